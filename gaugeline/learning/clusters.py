@@ -14,6 +14,11 @@ PROFILE = [f"avg_{name}" for name in MEASURES]
 DUST = 1e-12
 
 
+def k_means(**settings: int | str) -> KMeans:
+    """MLlib's k-means with the row solver; the default one fails if there are fewer distinct points than clusters."""
+    return KMeans(solver="row", **settings)
+
+
 def sensor_clusters(wide: DataFrame, clusters: int = 4, good_enough: float = 0.25, attempts: int = 10) -> DataFrame:
     """Each sensor's mean measures and its k-means cluster, with every measure scaled to unit variance.
 
@@ -41,7 +46,7 @@ def sensor_clusters(wide: DataFrame, clusters: int = 4, good_enough: float = 0.2
 
     tried = []
     for seed in range(attempts):
-        search = KMeans(k=clusters, seed=seed, initSteps=2 + min(seed, 3), maxIter=100, predictionCol="cluster_id")
+        search = k_means(k=clusters, seed=seed, initSteps=2 + min(seed, 3), maxIter=100, predictionCol="cluster_id")
         tried.append(search.fit(features))
         if shortfall(tried[-1]) <= (0, good_enough):
             break

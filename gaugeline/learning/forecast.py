@@ -1,13 +1,14 @@
-"""One-step forecasts by a robust autoregression that the whole fleet shares.
+"""One-step forecasts by a median autoregression that the whole fleet shares.
 
-Every input is a distance from the median of the last few points, in units of the series' own recent spread and
-clipped. That makes one set of weights fit all metrics, and keeps spikes out of both the fit and the forecast.
+A forecast starts at the previous value and is pulled towards the series' usual level and towards the value before.
+How hard depends on the situation: an excursion tends to last within a run and to be over after a pause. Pulls are
+differences within one series, so the same weights suit every metric and unit.
 """
 
 from datetime import datetime, timedelta
+from itertools import product
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -15,67 +16,79 @@ from gaugeline.functions.readings import finite_or_null
 from gaugeline.functions.times import time_literal
 from gaugeline.operators.series import SERIES, TIME, VALUE, ordered_points
 
-SHORT_PAST, LONG_PAST = 3, 16
-# Distances are cut off at this many interquartile ranges.
-CLIP = 2.0
-# After a longer pause the last points say less, so such steps get weights of their own.
-PAUSE = timedelta(minutes=10)
-SIGNALS = ("previous", "before_previous", "usual")
-FEATURES = tuple(f"{signal}_{when}" for when in ("running", "resumed") for signal in SIGNALS)
+# The usual level and spread are the median and interquartile range of this many earlier points.
+PAST = 16
+PAUSE = timedelta(minutes=30)
+# In spreads: values this close are alike, and one this far from the usual level may come from a broken probe.
+NEAR, WILD = 2, 10
+PULLS = ("to_usual", "to_earlier")
+# Situations are numbered 2 * (after a pause) + (away from the usual level).
+SITUATIONS = 4
 
 
 def _past(window: WindowSpec) -> dict[str, Column]:
     return {
         "previous_value": F.lag(VALUE).over(window),
-        "before_previous": F.lag(VALUE, 2).over(window),
-        "resumed": F.col(TIME) - F.lag(TIME).over(window) > PAUSE,
-        "short": F.sort_array(F.collect_list(VALUE).over(window.rowsBetween(-SHORT_PAST, -1))),
-        "long": F.sort_array(F.collect_list(VALUE).over(window.rowsBetween(-LONG_PAST, -1))),
+        "earlier_value": F.lag(VALUE, 2).over(window),
+        "after_pause": F.col(TIME) - F.lag(TIME).over(window) > PAUSE,
+        "past": F.sort_array(F.collect_list(VALUE).over(window.rowsBetween(-PAST, -1))),
     }
 
 
-def _quantile(ascending: str, share: float) -> Column:
-    return F.get(ascending, F.rint(share * (F.size(ascending) - 1)).cast("int"))
+def _past_quantile(share: float) -> Column:
+    return F.get("past", F.rint(share * (F.size("past") - 1)).cast("int"))
 
 
 def steps(readings: DataFrame) -> DataFrame:
-    """Every point but a series' first, with features from strictly earlier points and its own value as `label`."""
-    past = ordered_points(readings).with_neighbours(_past, before=LONG_PAST).rows
-    anchor = F.when(F.size("short") < SHORT_PAST, F.col("previous_value")).otherwise(_quantile("short", 0.5))
-    scaled = past.where(F.col("previous_value").isNotNull()).withColumns(
-        {"anchor": anchor, "spread": _quantile("long", 0.75) - _quantile("long", 0.25)}
+    """Every point but a series' first, described by its own time and strictly earlier points."""
+    previous, usual, spread, start = map(F.col, ("previous_value", "usual", "spread", "start"))
+    is_glitch = F.abs(previous - usual) > F.greatest(WILD * spread, 3 * F.abs(usual))
+    to_usual, to_earlier = usual - start, F.col("earlier_value") - start
+    return (
+        ordered_points(readings)
+        .with_neighbours(_past, before=PAST)
+        .rows.where(previous.isNotNull())
+        .withColumns({"usual": _past_quantile(0.5), "spread": _past_quantile(0.75) - _past_quantile(0.25)})
+        .withColumn("start", F.when(is_glitch, usual).otherwise(previous))
+        .select(
+            *SERIES,
+            TIME,
+            VALUE,
+            previous,
+            start,
+            to_usual.alias("to_usual"),
+            F.when(F.abs(to_earlier) <= NEAR * spread, to_earlier).otherwise(0.0).alias("to_earlier"),
+            (2 * F.col("after_pause").cast("int") + (F.abs(to_usual) > NEAR * spread).cast("int")).alias("situation"),
+            (spread + F.abs(to_usual)).alias("scale"),
+        )
     )
 
-    def distance(value: Column) -> Column:
-        ratio = F.zeroifnull(finite_or_null(F.try_divide(value - F.col("anchor"), "spread")))
-        return F.greatest(F.least(ratio, F.lit(CLIP)), F.lit(-CLIP))
 
-    signals = dict(zip(SIGNALS, (F.col("previous_value"), F.col("before_previous"), _quantile("long", 0.5))))
-    features = (
-        F.when(F.col("resumed") == (when == "resumed"), distance(value)).otherwise(0.0).alias(f"{signal}_{when}")
-        for when in ("running", "resumed")
-        for signal, value in signals.items()
-    )
-    label = distance(F.col(VALUE)).alias("label")
-    return scaled.select(*SERIES, TIME, VALUE, "previous_value", "anchor", "spread", label, *features)
-
-
-def fit(all_steps: DataFrame, cutoff: datetime) -> dict[str, float]:
-    """The weight of each feature, by ridge regression on the steps before `cutoff`."""
-    training = all_steps.where((F.col(TIME) < time_literal(cutoff)) & (F.col("spread") > 0))
-    if training.where(F.col("label") != 0).isEmpty():
-        return dict.fromkeys(FEATURES, 0.0)
-    # Falls are learnt as the mirror image of rises, which also leaves no intercept to fit.
-    mirrored = training.select("*", F.explode(F.lit([1.0, -1.0])).alias("sign")).select(
-        *((F.col(name) * F.col("sign")).alias(name) for name in ("label", *FEATURES))
-    )
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(mirrored)
-    model = LinearRegression(solver="normal", fitIntercept=False, regParam=1e-3).fit(vectors)
-    return dict(zip(FEATURES, map(float, model.coefficients)))
+def _predicted(weights: np.ndarray) -> Column:
+    pulled = (F.get(F.lit(column.tolist()), "situation") * F.col(pull) for pull, column in zip(PULLS, weights.T))
+    return sum(pulled, F.col("start"))
+
+
+def fit(all_steps: DataFrame, cutoff: datetime, passes: int = 3) -> np.ndarray:
+    """The weight of each pull in each situation that gives the steps before `cutoff` the least absolute error.
+
+    This is iteratively reweighted least squares: each pass sums the normal equations in one aggregation. Errors are
+    measured in each step's own `scale`, and a light ridge keeps the weights of a rare situation near zero.
+    """
+    training = all_steps.where(F.col(TIME) < time_literal(cutoff))
+    scale, pulls = F.col("scale"), list(map(F.col, PULLS))
+    weights = np.zeros((SITUATIONS, len(PULLS)))
+    for _ in range(passes):
+        miss = F.greatest(F.abs(F.col(VALUE) - _predicted(weights)), scale / 10)
+        terms = (F.try_divide(a * b, scale * miss) for a, b in product(pulls, [*pulls, F.col(VALUE) - F.col("start")]))
+        sums = F.array(*(F.zeroifnull(F.sum(finite_or_null(term))) for term in terms))
+        for situation, flat in training.groupBy("situation").agg(sums).collect():
+            equations = np.reshape(flat, (len(PULLS), -1))
+            weights[situation] = np.linalg.solve(equations[:, :-1] + np.eye(len(PULLS)), equations[:, -1])
+    return weights
 
 
-def forecast(weights: dict[str, float], new_steps: DataFrame) -> DataFrame:
+def forecast(weights: np.ndarray, new_steps: DataFrame) -> DataFrame:
     """The steps with their `forecast_value`, which is always finite."""
-    shift = F.col("spread") * sum(weight * F.col(name) for name, weight in weights.items())
-    expected = F.coalesce(finite_or_null(F.col("anchor") + shift), "anchor")
+    expected = F.coalesce(finite_or_null(_predicted(weights)), "start")
     return new_steps.select(*SERIES, TIME, VALUE, "previous_value", expected.alias("forecast_value"))

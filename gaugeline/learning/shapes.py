@@ -8,13 +8,13 @@ clusters, and a run's novelty is its distance from the nearest of them.
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.folds import greatest, row_count
 from gaugeline.functions.readings import CRITICAL_LIMIT, all_finite, clean_metric_name
+from gaugeline.learning.clusters import k_means
 from gaugeline.operators.joins import with_salted_lookup
 from gaugeline.operators.ordered import OrderedGroups
 from gaugeline.operators.series import SERIES, TIME, VALUE, ordered_points, with_adjacent
@@ -54,7 +54,7 @@ def usual_shapes(shapes: DataFrame, clusters: int = 16, min_share: float = 0.02)
     vectors = VectorAssembler(inputCols=SHAPE, outputCol="features").transform(shapes.where(all_finite(*SHAPE)))
     if vectors.isEmpty():
         return []
-    model = KMeans(k=clusters, seed=1, maxIter=10).fit(vectors)
+    model = k_means(k=clusters, seed=1, maxIter=10).fit(vectors)
     sizes = model.summary.clusterSizes
     return [center.tolist() for center, size in zip(model.clusterCenters(), sizes) if size >= min_share * sum(sizes)]
 

@@ -62,7 +62,7 @@ class OrderedGroups:
         """
         like = rows if like is None else like
         if not keys:
-            sole_key = F.hash(*order) * 0
+            sole_key = F.pmod(F.hash(*order), F.lit(1))
             rows, like, keys = rows.withColumn(SOLE_KEY, sole_key), like.withColumn(SOLE_KEY, sole_key), [SOLE_KEY]
         cuts, most_cuts = _find_cuts(like, keys, order)
         if cuts is None:

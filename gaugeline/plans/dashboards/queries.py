@@ -20,7 +20,8 @@ def live_sensor_picker(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_sensor_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live feed's table and trend lines for the sensors that report CRITICAL in it."""
-    return dashboards.live_panel(live_feed(spark, data_dir), selection=F.col("status") == "CRITICAL")
+    reports_critical = F.col("sensor_id").isNotNull() & (F.col("status") == "CRITICAL")
+    return dashboards.live_panel(live_feed(spark, data_dir), selection=reports_critical)
 
 
 def live_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
