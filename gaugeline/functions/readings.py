@@ -42,7 +42,11 @@ def finite_or_null(value: Column | str) -> Column:
 
 def clean_metric_name(name: Column | str = "metric_name") -> Column:
     """The name without its unit, in upper case: `Vibration (Hz)` becomes `VIBRATION`."""
-    return F.upper(F.regexp_replace(name, UNIT_PATTERN, ""))
+    name = as_column(name)
+    # Nearly every name is one line that ends in its unit, and cutting that off is far cheaper than the pattern.
+    ends_in_unit = name.endswith(")") & ~name.contains("\n")
+    bare = F.when(ends_in_unit, F.substring_index(name, " (", 1)).otherwise(F.regexp_replace(name, UNIT_PATTERN, ""))
+    return F.upper(bare)
 
 
 def health_flag_sql(value: str) -> str:

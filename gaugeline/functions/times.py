@@ -41,18 +41,18 @@ def hour_of(time: Column | str) -> Column:
     return midnight_of(time) + F.make_dt_interval(hours=F.hour(time))
 
 
-def _exact_seconds(start: Column | str, end: Column | str) -> Column:
-    return (as_column(end) - as_column(start)).cast("decimal(18,6)")
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    return F.call_function("div", as_column(end) - as_column(start), F.lit(MICROSECOND))
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Seconds from `start` to `end`, fractions included."""
-    return _exact_seconds(start, end).cast("double")
+    return micros_between(start, end) / 1e6
 
 
 def to_micros(time: Column | str) -> Column:
     """Microseconds since 1970, reading the wall clock as UTC."""
-    return (_exact_seconds(time_literal(EPOCH), time) * 1_000_000).cast("long")
+    return micros_between(time_literal(EPOCH), time)
 
 
 def from_micros(count: Column | str) -> Column:
