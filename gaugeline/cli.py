@@ -63,6 +63,10 @@ def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job.start(messages, None if args.once else timedelta(seconds=args.every)).awaitTermination()
 
 
+def run_compaction(spark: SparkSession, args: argparse.Namespace) -> None:
+    STREAM_JOBS[args.job](spark, args.home).compact()
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gaugeline", description=__doc__)
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
@@ -101,6 +105,10 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", type=float, default=30, help="seconds between micro-batches (default: 30)")
     stream.add_argument("--once", action="store_true", help="stop when the waiting messages are used up")
     stream.set_defaults(action=run_stream)
+
+    compact = commands.add_parser("compact", parents=[stored], help="merge the small files of a stopped streaming job")
+    compact.add_argument("job", choices=STREAM_JOBS)
+    compact.set_defaults(action=run_compaction)
     return parser
 
 

@@ -4,19 +4,25 @@ Spark's casts are lenient: they accept padding, `NaN`, `1d`, bare dates and zone
 are faults, so the form of the text is checked before it is cast. Each snippet gives null for text it rejects.
 """
 
-DECIMAL_PATTERN = r"\A[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\z"
-TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
+DECIMAL_PATTERN = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
+TIME_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 
 
-def decimal_sql(text: str) -> str:
-    """A finite decimal number, with or without an exponent."""
+def matches_sql(text: str, pattern: str) -> str:
+    """Whether the whole text matches."""
+    return rf"{text} RLIKE r'\A{pattern}\z'"
+
+
+def decimal_sql(text: str, known_form: str = "false") -> str:
+    """A finite decimal number, with or without an exponent. Where `known_form` holds, the text is simply cast."""
     number = f"try_cast({text} AS DOUBLE)"
-    return f"CASE WHEN {text} RLIKE r'{DECIMAL_PATTERN}' AND abs({number}) < double('Infinity') THEN {number} END"
+    is_decimal = f"{matches_sql(text, DECIMAL_PATTERN)} AND abs({number}) < double('Infinity')"
+    return f"CASE WHEN {known_form} OR {is_decimal} THEN {number} END"
 
 
-def time_sql(text: str) -> str:
+def time_sql(text: str, known_form: str = "false") -> str:
     """A real `yyyy-MM-dd HH:mm:ss`, where `T` may replace the space and up to six fraction digits may follow."""
-    return f"CASE WHEN {text} RLIKE r'{TIME_PATTERN}' THEN try_cast({text} AS TIMESTAMP_NTZ) END"
+    return f"CASE WHEN {known_form} OR {matches_sql(text, TIME_PATTERN)} THEN try_cast({text} AS TIMESTAMP_NTZ) END"
 
 
 def sealed_json_sql(text: str) -> str:

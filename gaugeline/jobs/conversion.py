@@ -11,10 +11,9 @@ from gaugeline.functions.readings import maintenance_flag
 from gaugeline.functions.times import time_literal
 from gaugeline.jobs.intake import CSV_BATCH_PATTERN
 from gaugeline.operators import gold, silver
-from gaugeline.sources.csv_files import BAD_LINE_SCHEMA, bad_lines, good_lines, read_csv
+from gaugeline.sources.csv_files import BAD_LINE_SCHEMA, read_csv
 from gaugeline.storage.folders import FileEntry, Folder, Location
 from gaugeline.storage.ledger import Claim, FileLedger
-from gaugeline.storage.scratch import cached
 from gaugeline.storage.table import Table
 
 
@@ -40,9 +39,9 @@ class BatchConversion:
                 release(claim.files)
 
     def _convert(self, claim: Claim) -> None:
-        with cached(read_csv(self.spark, self.landing.uris(claim.files), schemas.WIDE_ROW)) as lines:
-            self.quarantine.append(bad_lines(lines), claim.step)
-            rows = good_lines(lines).select(
+        with read_csv(self.spark, self.landing.uris(claim.files), schemas.WIDE_ROW) as lines:
+            self.quarantine.append(lines.bad, claim.step)
+            rows = lines.good.select(
                 *schemas.WIDE_ROW.names,
                 time_literal(claim.taken_at).alias("processed_at"),
                 F.regexp_replace("file_name", r"\.csv\z", ".parquet").alias("file_name"),

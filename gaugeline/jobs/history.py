@@ -15,7 +15,8 @@ class HistoryTable:
     """Keeps open and closed versions apart, so that a run reads and rewrites the open ones only."""
 
     def __init__(self, spark: SparkSession, location: Location):
-        self.table = Table(spark, location, schemas.schema_of(schemas.HISTORY, state=schemas.TEXT), ["state"])
+        schema = schemas.schema_of(schemas.HISTORY, state=schemas.TEXT)
+        self.table = Table(spark, location, schema, ["state"], rebalance=False)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("state")

@@ -1,48 +1,52 @@
 """Hourly statistics that are maintained load by load instead of being rebuilt."""
 
-from datetime import date, datetime, time
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline import schemas
 from gaugeline.functions.readings import finite_or_null
-from gaugeline.functions.times import DAY, date_of, hour_of, time_literal
+from gaugeline.functions.times import date_of, hour_of
 from gaugeline.operators import silver, tallies
+from gaugeline.schemas import COUNT, DATE, TEXT, TIME, schema_of
 from gaugeline.storage.folders import Location
 from gaugeline.storage.merges import combine_into
-from gaugeline.storage.scratch import empty_frame
+from gaugeline.storage.scratch import new_folder
 from gaugeline.storage.table import Step, Table
 
-HOUR_ID = ("sensor_id", "metric_name", "observation_hour", "reading_date")
+HOUR_ID = {"sensor_id": TEXT, "metric_name": TEXT, "observation_hour": TIME, "reading_date": DATE}
 
 
 class HourlyStatsTable:
     """A load is one date of `load_timestamp`. It rewrites only the days of its readings, however far back they lie."""
 
     def __init__(self, spark: SparkSession, location: Location):
-        schema = _tally_load(empty_frame(spark, schemas.STAGED_READING), date.min).schema
+        self.spark = spark
+        schema = schema_of(tallies.schema(**HOUR_ID), load_count=COUNT, last_load_date=DATE)
         self.table = Table(spark, location, schema, ["reading_date"])
 
     def applied_loads(self) -> list[date]:
         return sorted(map(date.fromisoformat, self.table.steps()))
 
-    def apply_load(self, staged: DataFrame, load_date: date) -> None:
-        """Add one complete load. It is recorded in the same commit, so applying it again changes nothing."""
-        start, loaded = datetime.combine(load_date, time()), F.col("load_timestamp")
-        load = staged.where((loaded >= time_literal(start)) & (loaded < time_literal(start) + DAY))
-        combine_into(self.table, _tally_load(load, load_date), _add_up, Step(load_date.isoformat()))
-
     def refresh(self, staged: DataFrame) -> "HourlyStatsTable":
-        """Apply, oldest first, the loads in staging that have not been applied yet."""
-        load_dates = {row[0] for row in staged.select(date_of("load_timestamp")).distinct().collect()}
-        for load_date in sorted(load_dates.difference(self.applied_loads())):
-            self.apply_load(staged, load_date)
+        """Apply, oldest first, the loads in `staged` that have not been applied yet. They must be complete.
+
+        Staging is read once however many loads wait. Each load is recorded in the commit that adds it, so a
+        stopped refresh continues with the next one.
+        """
+        waiting = staged.where(~date_of("load_timestamp").isin(self.applied_loads()))
+        loads = Table(self.spark, new_folder(self.spark, "loads"), partition_by=["last_load_date"])
+        loads.replace(_tally_per_load(waiting))
+        days_per_load = loads.read().groupBy("last_load_date").agg(F.collect_set("reading_date")).collect()
+        for load_date, days in sorted(days_per_load):
+            combine_into(self.table, loads.read([load_date]), _add_up, Step(load_date.isoformat()), days)
         return self
 
     def read(self) -> DataFrame:
         return self.table.read().select(
-            *HOUR_ID[:-1],
+            "sensor_id",
+            "metric_name",
+            "observation_hour",
             tallies.mean().alias("avg_reading"),
             F.col("max_value").alias("max_reading"),
             F.col("min_value").alias("min_reading"),
@@ -52,15 +56,14 @@ class HourlyStatsTable:
         )
 
 
-def _tally_load(load: DataFrame, load_date: date) -> DataFrame:
-    timed = silver.clean(load).where(F.col("ingestion_timestamp").isNotNull())
-    hours = timed.withColumns(
-        {"observation_hour": hour_of("ingestion_timestamp"), "reading_date": date_of("ingestion_timestamp")}
-    )
-    return hours.groupBy(*HOUR_ID).agg(
-        *tallies.of_readings(finite_or_null("metric_value")),
-        F.lit(1).cast("long").alias("load_count"),
-        F.lit(load_date.isoformat()).cast("date").alias("last_load_date"),
+def _tally_per_load(staged: DataFrame) -> DataFrame:
+    time = F.col("ingestion_timestamp")
+    return (
+        silver.clean(staged)
+        .where(time.isNotNull())
+        .withColumns({"observation_hour": hour_of(time), "reading_date": date_of(time)})
+        .groupBy(*HOUR_ID, date_of("load_timestamp").alias("last_load_date"))
+        .agg(*tallies.of_readings(finite_or_null("metric_value")), F.lit(1).cast("long").alias("load_count"))
     )
 
 

@@ -10,18 +10,22 @@ from gaugeline.functions.times import time_literal
 from gaugeline.schemas import COUNT, TEXT, TIME, schema_of
 from gaugeline.sources.csv_files import read_lines
 from gaugeline.storage.folders import FileEntry, Folder, Location, decoded_name, for_each_file, listing_frame
-from gaugeline.storage.ledger import Claim, FileLedger, Patience
+from gaugeline.storage.ledger import USUAL_PATIENCE, Claim, FileLedger, Patience
 from gaugeline.storage.table import Table
 
 CSV_BATCH_PATTERN = "sensor_batch_*.csv"
 
 
 def archive_files(spark: SparkSession, source: Folder, entries: Sequence[FileEntry], archive: Folder) -> None:
-    """Move the listed files. One that was moved already, or replaced by a newer delivery, is left alone."""
+    """Move the listed files. One that was moved already, or replaced by a newer delivery, is left alone.
+
+    Nothing in the archive is overwritten: a later delivery of an archived name gets its modification time appended.
+    """
 
     def move(entry: FileEntry) -> None:
+        name = entry.stored_name
         if source.holds(entry):
-            source.move(entry.stored_name, archive)
+            source.move(name, archive, f"{name}.{entry.modified_ns}" if archive.has(name) else name)
 
     for_each_file(spark, entries, move)
 
@@ -30,14 +34,19 @@ class FileIntake:
     """Takes matching files from `landing`, notes their size in lines under `home` and moves them to `archive`."""
 
     def __init__(
-        self, spark: SparkSession, landing: Location, archive: Location, home: Location, pattern: str = CSV_BATCH_PATTERN
+        self,
+        spark: SparkSession,
+        landing: Location,
+        archive: Location,
+        home: Location,
+        pattern: str = CSV_BATCH_PATTERN,
     ):
         self.spark = spark
         self.landing, self.archive, home = (Folder.at(spark, place) for place in (landing, archive, home))
         self.taken = Table(spark, home / "taken", schema_of(file_name=TEXT, taken_at=TIME, line_count=COUNT))
         self._ledger = FileLedger(spark, home / "ledger", self.landing, pattern)
 
-    def run(self, run_time: datetime, patience: Patience = Patience()) -> int:
+    def run(self, run_time: datetime, patience: Patience = USUAL_PATIENCE) -> int:
         """Take what is new and return the number of files. If nothing arrives in time, nothing changes."""
         taken = 0
         for claim in self._ledger.claims(run_time, patience):

@@ -2,17 +2,17 @@
 
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from gaugeline.jobs import lake
-from gaugeline.jobs.checks import check_counts, check_rows
+from gaugeline.jobs import checks, lake
 from gaugeline.jobs.history import HistoryTable
 from gaugeline.jobs.intake import archive_files
 from gaugeline.jobs.staging import StageLoader
 from gaugeline.jobs.warehouse import Warehouse
 from gaugeline.operators.quality import silver_checks
+from gaugeline.session import side_by_side
 from gaugeline.storage.folders import Folder, Location
-from gaugeline.storage.ledger import Claim, FileLedger, Patience
+from gaugeline.storage.ledger import USUAL_PATIENCE, Claim, FileLedger, Patience
 
 PARQUET_BATCH_PATTERN = "sensor_batch_*.parquet"
 
@@ -20,7 +20,8 @@ PARQUET_BATCH_PATTERN = "sensor_batch_*.parquet"
 class ScheduledRun:
     """Reads batch files from `landing`, CSV files from `stage` and the messages that `messages_sql` yields.
 
-    The lake's zones, the archive and all tables are kept under `home`.
+    The lake's zones, the archive and all tables are kept under `home`. Rows that were `staged_before` the first
+    run count as part of staging and are read where they lie.
     """
 
     def __init__(
@@ -31,9 +32,11 @@ class ScheduledRun:
         messages_sql: str,
         home: Location,
         schema_prefix: str = "",
+        staged_before: DataFrame | None = None,
     ):
         self.spark = spark
         self.messages_sql = messages_sql
+        self.staged_before = staged_before
         self.landing, home = Folder.at(spark, landing), Folder.at(spark, home)
         self.zones = [home / "lake" / zone for zone in lake.ZONES]
         self.archive = home / "archive"
@@ -42,7 +45,7 @@ class ScheduledRun:
         self.warehouse = Warehouse(spark, home / "warehouse", schema_prefix)
         self._ledger = FileLedger(spark, home / "ledger", self.landing, PARQUET_BATCH_PATTERN, retake_replaced=True)
 
-    def run(self, run_time: datetime, patience: Patience = Patience()) -> bool:
+    def run(self, run_time: datetime, patience: Patience = USUAL_PATIENCE) -> bool:
         """Finish a stopped run, then do a new one if a batch file arrives in time. Say whether anything ran.
 
         Each step can be repeated without effect, so a stopped run simply goes through them again, with the files
@@ -50,11 +53,20 @@ class ScheduledRun:
         """
         ran = False
         for claim in self._ledger.claims(run_time, patience):
-            for step in (self.upload, self.load_staging, self.snapshot, self.build_models, self.check, self.clear_landing):
-                step(claim)
+            self.upload(claim)
+            self.load_staging(claim)
+            self.snapshot(claim)
+            self.build_models(claim)
+            self.check(claim)
+            self.clear_landing(claim)
             ran = True
         return ran
 
+    def staged(self) -> DataFrame:
+        """All of staging."""
+        loaded = self.loader.staging.read()
+        return loaded if self.staged_before is None else loaded.unionByName(self.staged_before)
+
     def upload(self, claim: Claim) -> None:
         still_waiting = set(self.landing.files()).intersection(claim.files)
         lake.upload(self.spark, self.landing, self.zones, sorted(still_waiting))
@@ -63,14 +75,18 @@ class ScheduledRun:
         self.loader.run(claim.taken_at)
 
     def snapshot(self, claim: Claim) -> None:
-        self.history.snapshot(self.loader.staging.read(), claim.taken_at)
+        self.history.snapshot(self.staged(), claim.taken_at)
 
     def build_models(self, claim: Claim) -> None:
         self.warehouse.build(self.messages_sql, self.history.table.select_sql(), claim.step)
 
     def check(self, claim: Claim) -> None:
-        check_rows(self.warehouse.read("silver_readings"), silver_checks())
-        check_counts(self.loader.staging.read(), self.warehouse.master.read())
+        side_by_side(
+            self.spark,
+            lambda: checks.check_arrivals(self.warehouse.read("sensor_messages"), [claim.taken_at]),
+            lambda: checks.check_rows(self.warehouse.read("silver_readings"), silver_checks()),
+            lambda: checks.check_counts(self.staged(), self.warehouse.master.read()),
+        )
 
     def clear_landing(self, claim: Claim) -> None:
         archive_files(self.spark, self.landing, claim.files, self.archive)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from gaugeline import schemas
 from gaugeline.functions.times import time_literal
-from gaugeline.sources.csv_files import BAD_LINE_SCHEMA, bad_lines, good_lines, read_csv
+from gaugeline.sources.csv_files import BAD_LINE_SCHEMA, read_csv
 from gaugeline.storage.folders import Folder, Location
 from gaugeline.storage.ledger import Claim, FileLedger
-from gaugeline.storage.scratch import cached
+from gaugeline.storage.scratch import materialize
 from gaugeline.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -20,7 +20,8 @@ log = logging.getLogger(__name__)
 def validate_stage(spark: SparkSession, stage: Location) -> DataFrame:
     """Every line that would keep its file from loading. Nothing is loaded or recorded."""
     folder = Folder.at(spark, stage)
-    return bad_lines(read_csv(spark, folder.uris(folder.files()), schemas.READING))
+    with read_csv(spark, folder.uris(folder.files()), schemas.READING) as lines:
+        return materialize(lines.bad)
 
 
 class StageLoader:
@@ -33,20 +34,41 @@ class StageLoader:
         self.errors = Table(spark, home / "errors", BAD_LINE_SCHEMA)
         self._ledger = FileLedger(spark, home / "ledger", self.stage, "*")
 
-    def run(self, run_time: datetime) -> None:
+    def run(self, run_time: datetime) -> "StageLoader":
+        """Finish a stopped load, then load the files that are new, stamped with `run_time`."""
         for claim in self._ledger.claims(run_time):
             if not self.staging.has_applied(claim.step):
                 self._load(claim)
+        return self
+
+    def report(self) -> DataFrame:
+        """The load history: for each file taken, whether it loaded, with how many rows, and its first bad line."""
+        loaded = self.staging.read().groupBy(F.col("metadata_filename").alias("file_name")).count()
+        faults = (
+            self.errors.read()
+            .groupBy("file_name")
+            .agg(F.count("*").alias("bad_lines"), F.min(F.struct("line_number", "reason")).alias("first"))
+        )
+        outcome = F.when(F.isnotnull("bad_lines"), "rejected").when(F.isnull("count"), "empty").otherwise("loaded")
+        files = self._ledger.taken().join(loaded, "file_name", "left").join(faults, "file_name", "left")
+        return files.select(
+            "file_name",
+            F.col("taken_at").alias("load_timestamp"),
+            outcome.alias("outcome"),
+            F.zeroifnull("count").alias("rows_loaded"),
+            F.zeroifnull("bad_lines").alias("bad_lines"),
+            F.col("first.line_number").alias("first_bad_line"),
+            F.col("first.reason").alias("first_reason"),
+        )
 
     def _load(self, claim: Claim) -> None:
-        with cached(read_csv(self.spark, self.stage.uris(claim.files), schemas.READING)) as lines:
-            rejected = self.errors.append(bad_lines(lines), claim.step).read_last_written().select("file_name").distinct()
-            accepted = good_lines(lines).join(rejected, "file_name", "left_anti")
-            rows = accepted.select(
+        with read_csv(self.spark, self.stage.uris(claim.files), schemas.READING) as lines:
+            rejected = self.errors.append(lines.bad, claim.step).read_last_written().select("file_name").distinct()
+            rows = lines.good.join(rejected, "file_name", "left_anti").select(
                 *schemas.READING.names,
                 F.col("file_name").alias("metadata_filename"),
                 time_literal(claim.taken_at).alias("load_timestamp"),
             )
             self.staging.append(rows, claim.step)
         if count := rejected.count():
-            log.warning("Rejected %d of %d files; their bad lines are in %s", count, len(claim.files), self.errors.folder.uri)
+            log.warning("Rejected %d of %d files; see %s", count, len(claim.files), self.errors.folder.uri)

@@ -1,15 +1,13 @@
 """Build the bronze, silver and gold models and publish them in the session's catalog."""
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline import schemas
 from gaugeline.operators import bronze, gold, master, silver
+from gaugeline.session import side_by_side
 from gaugeline.storage.folders import Folder, Location
 from gaugeline.storage.scratch import empty_frame, materialize
 from gaugeline.storage.table import Step, Table
@@ -57,7 +55,8 @@ class Warehouse:
         retry from merging twice. A table switches to its new files only once they are complete.
         """
         for schema in sorted(set(MODEL_SCHEMAS.values())):
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.prefix}{schema} LOCATION {_quoted((self.home / schema).uri)}")
+            location = _quoted((self.home / schema).uri)
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.prefix}{schema} LOCATION {location}")
         self._define("sensor_messages", messages_sql)
         self._define("sensor_history", history_sql)
         self._define("bronze_readings", bronze.typed_messages_sql(self.name("sensor_messages"), bronze.BRONZE_COLUMNS))
@@ -66,17 +65,13 @@ class Warehouse:
         # The JSON is parsed once, and all tables are built from the same messages even if more are landing.
         status = materialize(self.read("status_readings"))
         typed = status.withColumnRenamed("ingestion_ts", "ingestion_timestamp")
-        self._side_by_side(
-            lambda: self._rebuild("silver_readings", silver.silver_readings(typed)),
+        side_by_side(
+            self.spark,
+            lambda: self._rebuild_silver_and_its_summaries(typed),
             lambda: self._rebuild("hourly_sensor_stats", gold.hourly_sensor_stats(status)),
             lambda: self._rebuild("document_sensors", empty_frame(self.spark, schemas.DOCUMENT_SENSOR)),
             lambda: self._merge_master(bronze.bronze_readings(typed), step, full_refresh),
         )
-        cleaned = self.read("silver_readings")
-        self._side_by_side(
-            lambda: self._rebuild("sensor_metric_summary", gold.sensor_metric_summary(cleaned)),
-            lambda: self._rebuild("hourly_metric_stats", gold.hourly_metric_stats(cleaned)),
-        )
 
         inputs = {"master": self.name(MASTER_MODEL), "history": self.name("sensor_history")}
         self._define("metric_health_summary", gold.METRIC_HEALTH_SUMMARY_VIEW.format(**inputs))
@@ -105,21 +100,24 @@ class Warehouse:
     def _rebuild(self, model: str, rows: DataFrame) -> None:
         self._publish(model, Table(self.spark, self._folder(model)).replace(rows))
 
+    def _rebuild_silver_and_its_summaries(self, typed: DataFrame) -> None:
+        self._rebuild("silver_readings", silver.silver_readings(typed))
+        cleaned = self.read("silver_readings")
+        side_by_side(
+            self.spark,
+            lambda: self._rebuild("sensor_metric_summary", gold.sensor_metric_summary(cleaned)),
+            lambda: self._rebuild("hourly_metric_stats", gold.hourly_metric_stats(cleaned)),
+        )
+
     def _merge_master(self, readings: DataFrame, step: Step | None, full_refresh: bool) -> None:
         rows = master.latest_per_sensor(readings) if full_refresh else master.merge(self.master.read(), readings)
         self._publish(MASTER_MODEL, self.master.replace(rows, step))
 
     def _publish(self, model: str, table: Table) -> None:
-        name, location = self.name(model), _quoted(table.uris()[0])
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({table.read().schema.toDDL()}) USING parquet LOCATION {location}")
+        name, columns, location = self.name(model), table.read().schema.toDDL(), _quoted(table.uris()[0])
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION {location}")
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
 
-    def _side_by_side(self, *builds: Callable[[], None]) -> None:
-        """Submit independent builds together, so that the tail of one does not leave the cluster idle."""
-        with ThreadPoolExecutor(len(builds)) as pool:
-            for running in [pool.submit(inheritable_thread_target(self.spark)(build)) for build in builds]:
-                running.result()
-
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.folds import least
 from gaugeline.functions.readings import CRITICAL_LIMIT
 from gaugeline.functions.times import HALF_HOUR, seconds_between, time_literal
+from gaugeline.operators.ordered import Neighbours
 from gaugeline.operators.series import SERIES, TIME, VALUE, ordered_points
 
 SHORT_PAST, LONG_PAST = 4, 30
@@ -38,7 +39,7 @@ def _features(window: WindowSpec) -> dict[str, Column]:
 def cases(readings: DataFrame, horizon: timedelta = HALF_HOUR) -> DataFrame:
     """The points at or below the limit, with features from their past and `turned_critical` from their future."""
     is_critical = F.col(VALUE) > CRITICAL_LIMIT
-    described = ordered_points(readings).with_neighbours(_features, before=LONG_PAST)
+    described = ordered_points(readings, Neighbours(_features, before=LONG_PAST))
     followed = described.with_running(reverse=True, next_alarm=least(F.when(is_critical, F.col(TIME)))).rows
     turned = F.coalesce(F.col("next_alarm") - F.col(TIME) <= horizon, F.lit(False))
     return followed.where(~is_critical).select(

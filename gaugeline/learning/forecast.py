@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.readings import finite_or_null
 from gaugeline.functions.times import time_literal
+from gaugeline.operators.ordered import Neighbours
 from gaugeline.operators.series import SERIES, TIME, VALUE, ordered_points
 
 # The usual level and spread are the median and interquartile range of this many earlier points.
@@ -45,8 +46,7 @@ def steps(readings: DataFrame) -> DataFrame:
     is_glitch = F.abs(previous - usual) > F.greatest(WILD * spread, 3 * F.abs(usual))
     to_usual, to_earlier = usual - start, F.col("earlier_value") - start
     return (
-        ordered_points(readings)
-        .with_neighbours(_past, before=PAST)
+        ordered_points(readings, Neighbours(_past, before=PAST))
         .rows.where(previous.isNotNull())
         .withColumns({"usual": _past_quantile(0.5), "spread": _past_quantile(0.75) - _past_quantile(0.25)})
         .withColumn("start", F.when(is_glitch, usual).otherwise(previous))

@@ -119,7 +119,8 @@ def multivariate_anomalies(wide: DataFrame, limit: float = ANOMALY_LIMIT) -> Dat
     score = F.lit(None).cast("double")
     if precision is not None:
         score = sum(_weighted_residuals(axis, MEASURES) ** 2 for axis in np.linalg.cholesky(precision).T)
-    scored = with_salted_lookup(rows, moments, ["sensor_id"], "rows").select(*rows.columns, score.alias("anomaly_score"))
+    with_means = with_salted_lookup(rows, moments, ["sensor_id"], "rows")
+    scored = with_means.select(*rows.columns, score.alias("anomaly_score"))
     return scored.withColumn("is_anomaly", F.zeroifnull("anomaly_score") > limit)
 
 

@@ -17,7 +17,7 @@ from gaugeline.functions.readings import CRITICAL_LIMIT, all_finite, clean_metri
 from gaugeline.learning.clusters import k_means
 from gaugeline.operators.joins import with_salted_lookup
 from gaugeline.operators.ordered import OrderedGroups
-from gaugeline.operators.series import SERIES, TIME, VALUE, ordered_points, with_adjacent
+from gaugeline.operators.series import SERIES, TIME, VALUE, adjacent, ordered_points
 from gaugeline.storage.scratch import materialize
 
 METRICS = ("TEMPERATURE", "VIBRATION")
@@ -30,7 +30,7 @@ def run_shapes(readings: DataFrame, max_pause: timedelta = timedelta(minutes=10)
     """One row per run with a point for every piece of its shape. A flat run's shape is all zeros."""
     time, value = F.col(TIME), F.col(VALUE)
     continues = time - F.col("previous_time") <= max_pause
-    numbered = with_adjacent(ordered_points(readings), previous=True).with_running(
+    numbered = ordered_points(readings, adjacent(previous=True)).with_running(
         started_at=greatest(F.when(continues, None).otherwise(time)), position=row_count()
     )
     jump = F.when(continues, F.abs(value - F.col("previous_value")))
@@ -64,7 +64,8 @@ def novelty(centers: list[list[float]]) -> Column:
     shape = F.array(*SHAPE)
 
     def squared_distance(center: Column) -> Column:
-        return F.aggregate(F.zip_with(shape, center, lambda a, b: a - b), F.lit(0.0), lambda sum_, gap: sum_ + gap * gap)
+        gaps = F.zip_with(shape, center, lambda one, other: one - other)
+        return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
 
     return F.sqrt(F.array_min(F.transform(F.lit(centers).cast("array<array<double>>"), squared_distance)))
 

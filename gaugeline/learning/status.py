@@ -61,8 +61,8 @@ def predict(model: DataFrame, readings: DataFrame) -> DataFrame:
     wanted = banded.groupBy("metric_name", "band").agg(F.count("*").alias("readings"))
 
     def refine(shares: Column, cell: Column) -> Column:
-        seen = sum(cell["counts"][place] for place in range(len(DEVICE_STATUSES)))
-        blended = F.zip_with(cell["counts"], shares, lambda n, share: (n + PRIOR_WEIGHT * share) / (seen + PRIOR_WEIGHT))
+        weight = PRIOR_WEIGHT + sum(cell["counts"][place] for place in range(len(DEVICE_STATUSES)))
+        blended = F.zip_with(cell["counts"], shares, lambda count, share: (count + PRIOR_WEIGHT * share) / weight)
         return F.coalesce(blended, shares)
 
     even_shares = F.lit([1 / len(DEVICE_STATUSES)] * len(DEVICE_STATUSES))
@@ -78,4 +78,5 @@ def predict(model: DataFrame, readings: DataFrame) -> DataFrame:
             F.array_max("shares").alias("confidence"),
         )
     )
-    return with_salted_lookup(banded, materialize(verdicts), ["metric_name", "band"], "readings").drop("band", "readings")
+    judged = with_salted_lookup(banded, materialize(verdicts), ["metric_name", "band"], "readings")
+    return judged.drop("band", "readings")

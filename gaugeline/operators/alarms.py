@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.folds import greatest
 from gaugeline.functions.readings import CRITICAL_LIMIT, all_present, is_finite
+from gaugeline.functions.times import seconds_between
 from gaugeline.operators.components import connected_components
 from gaugeline.operators.joins import with_salted_lookup
-from gaugeline.operators.series import SERIES, TIME, VALUE, ordered_points, with_adjacent
+from gaugeline.operators.series import SERIES, TIME, VALUE, adjacent, ordered_points
 from gaugeline.storage.scratch import materialize
 
 
@@ -18,11 +19,10 @@ def alarm_episodes(readings: DataFrame, max_pause: timedelta = timedelta(minutes
     time, value = F.col(TIME), F.col(VALUE)
     continues = (F.col("previous_value") > CRITICAL_LIMIT) & (time - F.col("previous_time") <= max_pause)
     clears = (F.col("next_value") <= CRITICAL_LIMIT) & (F.col("next_time") - time <= max_pause)
-    series = with_adjacent(ordered_points(readings), previous=True, following=True)
-    labelled = series.with_running(started_at=greatest(F.when(continues, None).otherwise(time))).rows
+    critical = ordered_points(readings, adjacent(previous=True, following=True)).narrowed(value > CRITICAL_LIMIT)
     return (
-        labelled.where(value > CRITICAL_LIMIT)
-        .groupBy(*SERIES, "started_at")
+        critical.with_running(started_at=greatest(F.when(continues, None).otherwise(time)))
+        .rows.groupBy(*SERIES, "started_at")
         .agg(
             F.max(time).alias("ended_at"),
             F.count("*").alias("point_count"),
@@ -32,6 +32,20 @@ def alarm_episodes(readings: DataFrame, max_pause: timedelta = timedelta(minutes
     )
 
 
+def alarm_reliability(episodes: DataFrame) -> DataFrame:
+    """Per series that ever alarmed, the mean time from one episode's start to the next and until one clears."""
+    to_clear = seconds_between("started_at", "cleared_at")
+    first, last = F.min("started_at"), F.max("started_at")
+    return episodes.groupBy(*SERIES).agg(
+        F.count("*").alias("episode_count"),
+        F.count("cleared_at").alias("cleared_count"),
+        F.try_divide(seconds_between(first, last), F.count("*") - 1).alias("mean_seconds_between"),
+        F.avg(to_clear).alias("mean_seconds_to_clear"),
+        F.max(to_clear).alias("max_seconds_to_clear"),
+        last.alias("last_started_at"),
+    )
+
+
 def alarm_groups(readings: DataFrame) -> DataFrame:
     """Group the sensors that were critical at the same two or more moments, directly or through other sensors."""
     critical = readings.where(all_present("sensor_id", TIME) & (F.col(VALUE) > CRITICAL_LIMIT) & is_finite(VALUE))

@@ -1,4 +1,4 @@
-"""Audits of the stream itself: its fields, its offsets, its late readings and its devices' verdicts."""
+"""Audits of the stream itself: its fields, its offsets, its late readings, its clocks and its verdicts."""
 
 from datetime import timedelta
 
@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.parsing import evaluated_once_sql, json_items_sql, sole_item_sql
-from gaugeline.functions.readings import DEVICE_STATUSES, all_present, clean_metric_name, health_flag
-from gaugeline.functions.times import HALF_HOUR, from_micros, micros, slot_number
-from gaugeline.operators.bronze import once_per_message
+from gaugeline.functions.readings import ACCEPTED_METRICS, DEVICE_STATUSES, all_present, clean_metric_name, health_flag
+from gaugeline.functions.times import HALF_HOUR, from_micros, micros, seconds_between, slot_number
+from gaugeline.operators.bronze import PLAIN_OPENING, once_per_message
 from gaugeline.operators.joins import with_salted_lookup
 from gaugeline.storage.scratch import materialize
 
@@ -16,6 +16,8 @@ from gaugeline.storage.scratch import materialize
 OFFSET_STRETCH_BITS = 18
 # The first character of a JSON value tells its type; all others begin a number.
 JSON_TYPES = {'"': "string", "t": "boolean", "f": "boolean", "n": "null", "{": "object", "[": "array"}
+# Has the same fields and types as every payload that opens in the gateways' plain layout.
+BLANK_OPENING = '{"sensor_id":"","metric_name":"","metric_value":0,"status":"","ingestion_timestamp":""'
 
 
 def _json_type(value: Column) -> Column:
@@ -25,21 +27,28 @@ def _json_type(value: Column) -> Column:
 
 
 def payload_field_profile(messages: DataFrame) -> DataFrame:
-    """Which top-level fields occur with which JSON type, in what share of the objects, and from when to when."""
+    """Which top-level fields occur with which JSON type, in what share of the objects, and from when to when.
+
+    Only names and types matter. Blanking the usual fields makes most payloads equal, and each is then parsed once.
+    """
+    seen = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
+    blanked = messages.withColumn("payload", F.regexp_replace("payload", rf"\A{PLAIN_OPENING}", BLANK_OPENING))
     objects = (
-        once_per_message(messages, "create_time", "payload")
-        .selectExpr("create_time", evaluated_once_sql(items=json_items_sql("payload", "map<string, variant>")))
-        .selectExpr("create_time", f"{sole_item_sql('items')} AS fields")
+        once_per_message(blanked, "create_time", "payload")
+        .withColumns({"first_seen": F.col("create_time"), "last_seen": F.col("create_time")})
+        .groupBy("payload")
+        .agg(F.count("*").alias("messages"), *seen)
+        .selectExpr("* EXCEPT (payload)", evaluated_once_sql(items=json_items_sql("payload", "map<string, variant>")))
+        .selectExpr("* EXCEPT (items)", f"{sole_item_sql('items')} AS fields")
         .where(F.col("fields").isNotNull())
     )
     # Every object yields exactly one row at the first place, even an empty one, so these rows count the objects.
-    fields = objects.select("create_time", F.posexplode_outer("fields").alias("place", "field_name", "value"))
+    fields = objects.select("*", F.posexplode_outer("fields").alias("place", "field_name", "value"))
     profile = materialize(
         fields.groupBy("field_name", _json_type(F.col("value")).alias("json_type")).agg(
-            F.count("*").alias("message_count"),
-            F.count_if(F.zeroifnull("place") == 0).alias("objects"),
-            F.min("create_time").alias("first_seen"),
-            F.max("create_time").alias("last_seen"),
+            F.sum("messages").alias("message_count"),
+            F.sum(F.when(F.zeroifnull("place") == 0, F.col("messages"))).alias("objects"),
+            *seen,
         )
     )
     share = F.col("message_count") / profile.agg(F.sum("objects")).scalar()
@@ -114,6 +123,53 @@ def late_reading_audit(typed: DataFrame, run_interval: timedelta = HALF_HOUR) ->
     )
 
 
+def device_clocks(
+    typed: DataFrame, tolerance: timedelta = timedelta(minutes=1), reset_age: timedelta = timedelta(days=365)
+) -> DataFrame:
+    """Judge each sensor's clock against the times at which its messages were sent.
+
+    A reading older than `reset_age` comes from a clock that was reset. Among the others, delays on the way only
+    add to the lag, so the least lag is the best estimate of how far the clock is behind.
+    """
+    lag, least_lag, allowed = F.col("lag"), F.col("least_lag_seconds"), tolerance.total_seconds()
+    timed = typed.where(all_present("sensor_id", "ingestion_timestamp"))
+    lags = timed.withColumn("lag", seconds_between("ingestion_timestamp", "create_time"))
+    is_reset = lag > reset_age.total_seconds()
+    verdict = (
+        F.when(least_lag < -allowed, "ahead")
+        .when(F.col("reset_count") > 0, "reset")
+        .when(least_lag > allowed, "behind")
+        .otherwise("in_step")
+    )
+    return (
+        once_per_message(lags, "sensor_id", "lag")
+        .groupBy("sensor_id")
+        .agg(
+            F.count("*").alias("reading_count"),
+            F.count_if(lag < 0).alias("ahead_count"),
+            F.count_if(is_reset).alias("reset_count"),
+            F.min(F.when(~is_reset, lag)).alias("least_lag_seconds"),
+        )
+        .withColumn("clock", verdict)
+    )
+
+
+def metric_spellings(typed: DataFrame) -> DataFrame:
+    """Each raw metric name that reaches silver, what it is cleaned to, whether that is accepted, and who sends it."""
+    per_sensor = typed.where(all_present("sensor_id", "metric_name")).groupBy("metric_name", "sensor_id")
+    spellings = (
+        per_sensor.agg(F.count("*").alias("readings"), F.min("create_time").alias("first_seen"))
+        .groupBy(F.col("metric_name").alias("raw_name"))
+        .agg(
+            F.sum("readings").alias("reading_count"),
+            F.count("*").alias("sensor_count"),
+            F.min("first_seen").alias("first_seen"),
+        )
+    )
+    clean_name = clean_metric_name("raw_name")
+    return spellings.withColumns({"clean_name": clean_name, "accepted": clean_name.isin(*ACCEPTED_METRICS)})
+
+
 def status_flag_agreement(typed: DataFrame) -> DataFrame:
     """Per metric and computed flag, what the devices themselves reported and how often that agrees."""
     verdict = F.upper(F.trim("status"))

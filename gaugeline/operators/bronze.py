@@ -6,7 +6,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.parsing import decimal_sql, evaluated_once_sql, json_items_sql, sole_item_sql, time_sql
+from gaugeline.functions.parsing import (
+    TIME_PATTERN,
+    decimal_sql,
+    evaluated_once_sql,
+    json_items_sql,
+    matches_sql,
+    sole_item_sql,
+    time_sql,
+)
 from gaugeline.schemas import MESSAGE_ID
 
 PAYLOAD_FIELDS = ("sensor_id", "metric_name", "metric_value", "status", "ingestion_timestamp")
@@ -20,30 +28,59 @@ STATUS_COLUMNS = (
     "ingestion_timestamp AS ingestion_ts",
 )
 
+# The layout in which the gateways write nearly all payloads: the five fields in order and free of escapes, perhaps
+# followed by other text fields. Splitting such a payload at its quotes is cheaper than the JSON parser.
+_PLAIN_TEXT = r'"[^"\\\x00-\x1f]*"'
+PLAIN_OPENING = (
+    rf'\{{"sensor_id": {_PLAIN_TEXT}, "metric_name": {_PLAIN_TEXT}'
+    r', "metric_value": (?:0|-?[1-9]\d{0,20})(?:\.\d{1,20})?'
+    rf', "status": {_PLAIN_TEXT}, "ingestion_timestamp": "{TIME_PATTERN}"'
+)
+PLAIN_LAYOUT = PLAIN_OPENING + rf'(?:, "(?!{"|".join(PAYLOAD_FIELDS)})\w+": {_PLAIN_TEXT})*+\}}'
+_PLAIN_FIELDS = {
+    "sensor_id": "parts[3]",
+    "metric_name": "parts[7]",
+    "metric_value": "substr(parts[10], 3, length(parts[10]) - 4)",
+    "status": "parts[13]",
+    "ingestion_timestamp": "parts[17]",
+}
+
 # Decoding is a chain of select lists, which can be applied to a DataFrame or nested into the text of a view.
-# The first links put the payload's fields, as text, into the struct `fields`, null unless it is a JSON object.
+# The first links add `is_object`, `is_plain` and each field as `<name>_text`; the last ones type that text.
+_WORKING_COLUMNS = ("is_object", "is_plain", "typed_value", "typed_time", *(f"{name}_text" for name in PAYLOAD_FIELDS))
 _TEXT_FIELDS = f"struct<{', '.join(f'{name}: string' for name in PAYLOAD_FIELDS)}>"
-_FIELDS_OF_PAYLOAD = (
-    ("*", evaluated_once_sql(items=json_items_sql("payload", _TEXT_FIELDS))),
-    ("* EXCEPT (items)", f"{sole_item_sql('items')} AS fields"),
+_TEXT_OF_PAYLOAD = (
+    ("*", f"{matches_sql('payload', PLAIN_LAYOUT)} AS is_plain"),
+    ("*", f"if(is_plain, NULL, {json_items_sql('payload', _TEXT_FIELDS)}) AS items"),
+    ("*", f"{sole_item_sql('items')} AS fields", """if(is_plain, split(payload, '"'), NULL) AS parts"""),
+    (
+        "* EXCEPT (items, fields, parts)",
+        "parts IS NOT NULL OR fields IS NOT NULL AS is_object",
+        *(f"if(is_plain, {part}, fields.{name}) AS {name}_text" for name, part in _PLAIN_FIELDS.items()),
+    ),
+)
+_TEXT_OF_CONTENT = (
+    ("*", "true AS is_object", "false AS is_plain"),
+    ("*", *(f"record_content:{name}::string AS {name}_text" for name in PAYLOAD_FIELDS)),
 )
-_FIELDS_OF_CONTENT = (("*", evaluated_once_sql(fields=f"try_variant_get(record_content, '$', '{_TEXT_FIELDS}')")),)
 _TYPING = (
     (
         "*",
-        evaluated_once_sql(
-            metric_value=decimal_sql("fields.metric_value"), ingestion_timestamp=time_sql("fields.ingestion_timestamp")
-        ),
+        f"{decimal_sql('metric_value_text', known_form='is_plain')} AS typed_value",
+        f"{time_sql('ingestion_timestamp_text', known_form='is_plain')} AS typed_time",
     ),
     (
-        "* EXCEPT (fields)",
-        "fields.sensor_id",
-        "fields.metric_name",
-        "fields.status",
-        """CASE WHEN fields IS NULL THEN 'not_object'
-                WHEN fields.metric_value IS NOT NULL AND metric_value IS NULL THEN 'bad_value'
-                WHEN fields.ingestion_timestamp IS NOT NULL AND ingestion_timestamp IS NULL THEN 'bad_time'
-           END AS fault""",
+        f"* EXCEPT ({', '.join(_WORKING_COLUMNS)})",
+        evaluated_once_sql(
+            sensor_id="sensor_id_text",
+            metric_name="metric_name_text",
+            metric_value="typed_value",
+            status="status_text",
+            ingestion_timestamp="typed_time",
+            fault="""CASE WHEN NOT is_object THEN 'not_object'
+                          WHEN metric_value_text IS NOT NULL AND typed_value IS NULL THEN 'bad_value'
+                          WHEN ingestion_timestamp_text IS NOT NULL AND typed_time IS NULL THEN 'bad_time' END""",
+        ),
     ),
 )
 
@@ -54,12 +91,12 @@ def _select_each(rows: DataFrame, chain: Sequence[Sequence[str]]) -> DataFrame:
 
 def decode(messages: DataFrame) -> DataFrame:
     """Add the payload's typed fields and a `fault`, which is null for a readable message."""
-    return _select_each(messages, _FIELDS_OF_PAYLOAD + _TYPING)
+    return _select_each(messages, _TEXT_OF_PAYLOAD + _TYPING)
 
 
 def decode_landed(records: DataFrame) -> DataFrame:
     """`decode` for rows of the landing table, whose `record_content` is already parsed."""
-    return _select_each(records, _FIELDS_OF_CONTENT + _TYPING)
+    return _select_each(records, _TEXT_OF_CONTENT + _TYPING)
 
 
 def readable(decoded: DataFrame, strict: bool = False) -> DataFrame:
@@ -79,7 +116,7 @@ def typed_messages(messages: DataFrame, strict: bool = False) -> DataFrame:
 
 def typed_messages_sql(messages: str, columns: Sequence[str]) -> str:
     """The given columns of `typed_messages` over a named relation, as the text of a view."""
-    chain = _FIELDS_OF_PAYLOAD + _TYPING
+    chain = _TEXT_OF_PAYLOAD + _TYPING
     decoded = reduce(lambda inner, link: f"(SELECT {', '.join(link)} FROM {inner})", chain, messages)
     return f"SELECT {', '.join(columns)} FROM {decoded} WHERE fault IS NULL"
 

@@ -131,7 +131,7 @@ def metric_rollup(silver: DataFrame) -> DataFrame:
 
 def worst_sensors_daily(silver: DataFrame, places: int = 10) -> DataFrame:
     """Per day and metric, the sensors with the most critical readings. Each task forwards only its own leaders."""
-    critical = silver.where(F.col("metric_value") > CRITICAL_LIMIT).where(all_present("metric_name", "ingestion_timestamp"))
+    critical = silver.where(all_present(*READING.names) & (F.col("metric_value") > CRITICAL_LIMIT))
     per_sensor = (
         once_per_message(critical, *READING.names)
         .groupBy(date_of("ingestion_timestamp").alias("reading_date"), "metric_name", "sensor_id")

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.folds import greatest
 from gaugeline.functions.times import DAY, midnight_of, time_literal, to_micros
-from gaugeline.operators.joins import greatest_per_key, with_salted_lookup
+from gaugeline.operators.joins import greatest_per_key, same_keys
 from gaugeline.operators.ordered import OrderedGroups
-from gaugeline.schemas import HISTORY, READING
+from gaugeline.schemas import READING
 from gaugeline.storage.scratch import materialize
 
 # Where an open version ends, in microseconds: later than any time.
@@ -32,23 +32,18 @@ def snapshot(open_versions: DataFrame, staged: DataFrame, run_time: datetime) ->
     """What one run makes of the open versions: each of them, closed or still open, and the newly opened ones.
 
     A version closes if its sensor is gone from staging or has another value there. Closed versions never change,
-    so they are not an input. A sensor may have any number of open versions.
+    so they are not an input. Versions are matched on sensor and value together, which spreads those of a sensor
+    that has many; the sensors' current readings are stored first, so that Spark knows their size for both joins.
     """
     now = time_literal(run_time)
-    current = current_readings(staged).select("sensor_id", F.struct(*READING.names).alias("reading"))
-    is_current = F.col("reading").isNotNull() & F.col("metric_value").eqNullSafe(F.col("reading.metric_value"))
-
-    open_counts = open_versions.groupBy("sensor_id").agg(F.count("*").alias("open_count"))
-    sensors = materialize(open_counts.join(current, "sensor_id", "full"))
-    matched = with_salted_lookup(open_versions, sensors.where(F.isnotnull("open_count")), ["sensor_id"], "open_count")
-
-    unchanged = matched.where(is_current).select("sensor_id").distinct()
-    opened = sensors.where(F.isnotnull("reading")).join(unchanged, "sensor_id", "left_anti")
-    return (
-        matched.withColumn("valid_to", F.when(~is_current, now))
-        .select(*HISTORY.names)
-        .unionByName(opened.select("reading.*", now.alias("valid_from")), allowMissingColumns=True)
+    current, versions = materialize(current_readings(staged)).alias("current"), open_versions.alias("open")
+    agree = same_keys("open", "current", ["sensor_id", "metric_value"])
+    kept_or_closed = versions.join(current, agree, "left").select(
+        *(f"open.{name}" for name in (*READING.names, "valid_from")),
+        F.when(F.isnull("current.sensor_id"), now).alias("valid_to"),
     )
+    opened = current.join(versions.select("sensor_id", "metric_value").distinct(), agree, "left_anti")
+    return kept_or_closed.unionByName(opened.withColumn("valid_from", now), allowMissingColumns=True)
 
 
 def backfill(staged: DataFrame) -> DataFrame:
@@ -83,9 +78,8 @@ def spans(history: DataFrame) -> DataFrame:
 def integrity(history: DataFrame) -> DataFrame:
     """Per sensor: how many versions are open, have no length, overlap earlier ones or follow a gap."""
     start, end, copies, reach = F.col("start"), F.col("end"), F.col("copies"), F.col("reach")
-    versions = spans(history)
-    distinct = versions.groupBy("sensor_id", "start", "end").agg(F.count("*").alias("copies"))
-    ordered = OrderedGroups.of(distinct, ["sensor_id"], ["start", "end"], like=versions)
+    distinct = spans(history).groupBy("sensor_id", "start", "end").agg(F.count("*").alias("copies"))
+    ordered = OrderedGroups.of(materialize(distinct), ["sensor_id"], ["start", "end"])
     compared = ordered.with_running(inclusive=False, reach=greatest(F.when(end > start, end))).rows
     overlaps = F.when(end > start, F.when(start < reach, copies).otherwise(copies - 1))
     return (

@@ -18,7 +18,8 @@ def latest_per_sensor(bronze: DataFrame) -> DataFrame:
 
 
 def high_water_mark(master: DataFrame) -> datetime | None:
-    return master.agg(F.max("last_updated_at")).first()[0]
+    newest = master.select("last_updated_at").orderBy(F.desc_nulls_last("last_updated_at")).first()
+    return newest[0] if newest else None
 
 
 def merge(master: DataFrame, bronze: DataFrame) -> DataFrame:

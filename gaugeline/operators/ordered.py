@@ -1,28 +1,30 @@
 """Window functions over ordered groups of any size.
 
 A plain window sends a whole group to one task, and one sensor may hold a third of all rows. `OrderedGroups`
-cuts each oversized group into blocks of consecutive rows, runs the window block by block and passes on only what
-the adjoining blocks need: a few edge rows, or one aggregate per block. As in Spark's own range partitioning the
-cuts come from a sample; where they fall affects the balance of the tasks and never the result. If no group is
-oversized, the plan is the plain window.
+salts each oversized group by ranges of its order, called blocks, runs the window block by block and passes on only
+what the adjoining blocks need: copies of the rows near an edge, or one aggregate per block. The cuts come from a
+sample; where they fall affects the balance of the tasks and never the result. If no group is oversized, the plan
+is the plain window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeline.functions.folds import Fold
 from gaugeline.functions.times import floor_div
 from gaugeline.operators.joins import with_lookup
+from gaugeline.storage.scratch import materialize
 
 # Session setting that fixes the rows per block. By default they follow the size of the data and the cluster.
 BLOCK_ROWS_SETTING = "spark.gaugeline.blockRows"
-MIN_BLOCK_ROWS = 50_000
+MIN_BLOCK_ROWS = 100_000
 USUAL_MAX_BLOCK_ROWS = 2_000_000
 # Blocks grow rather than become more than this many, which bounds everything that is kept per block.
 MAX_BLOCKS = 200_000
@@ -42,9 +44,20 @@ def block_rows(spark: SparkSession, total_rows: int) -> int:
     return max(wanted, total_rows // MAX_BLOCKS + 1)
 
 
+class Neighbours(NamedTuple):
+    """Window columns that look at most `before` rows back and `after` rows ahead."""
+
+    columns: Callable[[WindowSpec], dict[str, Column]]
+    before: int = 0
+    after: int = 0
+
+
+NO_NEIGHBOURS = Neighbours(lambda window: {})
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows in groups by `keys`, each ordered by `order`, which must be unique within a group."""
+    """Rows in groups by `keys`, each ordered by `order`."""
 
     blocked: DataFrame
     keys: tuple[str, ...]
@@ -53,64 +66,64 @@ class OrderedGroups:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        neighbours: Neighbours = NO_NEIGHBOURS,
+        drop_repeats: bool = False,
+        at_most: int | None = None,
     ) -> OrderedGroups:
-        """Find the oversized groups and number their blocks. This counts and samples the rows right away.
+        """Cut the oversized groups into blocks and add the `neighbours` columns, in one shuffle and one sort.
 
-        `like` is sampled in their place if given. It must have the same keys and order values, but may repeat
-        them; pass the input of a deduplication to spare running that twice.
+        The order must be unique within a group, unless `drop_repeats` is set: then, of the rows at one position,
+        which may differ in one value, only the greatest is kept. The rows are sampled right away, and counted
+        unless their number is known to be `at_most` so many.
         """
-        like = rows if like is None else like
+        if neighbours.before + neighbours.after > SAMPLES_PER_BLOCK:
+            raise ValueError(f"A block can lend its neighbours at most {SAMPLES_PER_BLOCK} rows")
         if not keys:
-            sole_key = F.pmod(F.hash(*order), F.lit(1))
-            rows, like, keys = rows.withColumn(SOLE_KEY, sole_key), like.withColumn(SOLE_KEY, sole_key), [SOLE_KEY]
-        cuts, most_cuts = _find_cuts(like, keys, order)
-        if cuts is None:
-            return cls(rows.withColumns({BLOCK: F.lit(0), LAST_BLOCK: F.lit(0)}), tuple(keys), tuple(order), False)
-
-        located = with_lookup(rows, F.broadcast(cuts), keys).withColumn(BLOCK, F.lit(0))
-        for bit in reversed(range(most_cuts.bit_length())):
-            further = F.col(BLOCK) + (1 << bit)
-            is_past_cut = F.get("_cuts", further - 1) <= F.struct(*order)
-            located = located.withColumn(BLOCK, F.when(is_past_cut, further).otherwise(F.col(BLOCK)))
-        blocked = located.withColumn(LAST_BLOCK, F.zeroifnull(F.array_size("_cuts"))).drop("_cuts")
-        return cls(blocked, tuple(keys), tuple(order), True)
+            rows, keys = rows.withColumn(SOLE_KEY, F.pmod(F.hash(*order), F.lit(1))), [SOLE_KEY]
+        skew = _measure_skew(rows, keys, order, neighbours, rows.count() if at_most is None else at_most)
+        values = [name for name in rows.columns if name not in (*keys, *order)]
+        if drop_repeats and skew.has_piles:
+            greatest = [F.max(name).alias(name) for name in values]
+            rows = rows.groupBy(*keys, *order).agg(*greatest).select(*rows.columns) if values else rows.distinct()
+
+        groups = cls(_in_blocks(rows, keys, order, skew), tuple(keys), tuple(order), skew.marks is not None)
+        blocked = groups.blocked
+        if drop_repeats and not skew.has_piles:
+            position = F.struct(*order)
+            is_repeat = F.lead(position).over(groups.window().orderBy(*order, *values)).eqNullSafe(position)
+            blocked = blocked.withColumn("_is_repeat", is_repeat).where("NOT _is_repeat")
+        own = blocked.withColumns(neighbours.columns(groups.window())).where("NOT _is_lent")
+        return replace(groups, blocked=own.drop("_is_repeat", "_is_lent"))
 
     @property
     def rows(self) -> DataFrame:
         return self.blocked.drop(BLOCK, LAST_BLOCK, SOLE_KEY)
 
-    def small_groups(self) -> DataFrame:
-        """The rows of the groups that fit into one block."""
-        return self.blocked.where(F.col(LAST_BLOCK) == 0).drop(BLOCK, LAST_BLOCK, SOLE_KEY)
+    def window(self, reverse: bool = False) -> WindowSpec:
+        """The window over one block."""
+        order = map(F.desc, self.order) if reverse else self.order
+        return Window.partitionBy(*self.keys, BLOCK, LAST_BLOCK).orderBy(*order)
+
+    def small_groups(self) -> GroupedData:
+        """The groups that fit into one block, ready to be aggregated where they lie."""
+        return self.blocked.where(F.col(LAST_BLOCK) == 0).groupBy(*self.keys, BLOCK, LAST_BLOCK)
 
     def large_groups(self) -> OrderedGroups:
         """The groups that were cut, of which there are at most about `MAX_BLOCKS`."""
         return replace(self, blocked=self.blocked.where(F.col(LAST_BLOCK) > 0))
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
-        """Add or change columns other than the keys and the order, keeping every row."""
+        """Add or change columns other than the keys and the order."""
         return replace(self, blocked=change(self.blocked))
 
-    def window(self, reverse: bool = False) -> WindowSpec:
-        """The window over one block."""
-        return Window.partitionBy(*self.keys, BLOCK).orderBy(*(map(F.desc, self.order) if reverse else self.order))
-
-    def with_neighbours(
-        self, columns: Callable[[WindowSpec], dict[str, Column]], before: int = 0, after: int = 0
-    ) -> OrderedGroups:
-        """Add window columns that look at most `before` rows back and `after` rows ahead."""
-        if max(before, after) > SAMPLES_PER_BLOCK:
-            raise ValueError(f"A block can lend its neighbours at most {SAMPLES_PER_BLOCK} rows")
-        if not self.is_split:
-            return self.transform(lambda rows: rows.withColumns(columns(self.window())))
-        padded = self.blocked.withColumn("_borrowed", F.lit(False))
-        if before:
-            padded = padded.unionByName(self._lent_rows(before, to_next=True))
-        if after:
-            padded = padded.unionByName(self._lent_rows(after, to_next=False))
-        own = padded.withColumns(columns(self.window())).where(~F.col("_borrowed")).drop("_borrowed")
-        return replace(self, blocked=own)
+    def narrowed(self, condition: Column) -> OrderedGroups:
+        """Keep the few rows that matter to a running aggregate. Split groups are read twice by it, so are stored."""
+        kept = self.blocked.where(condition)
+        return replace(self, blocked=materialize(kept) if self.is_split else kept)
 
     def with_running(self, reverse: bool = False, inclusive: bool = True, **folds: Fold) -> OrderedGroups:
         """Add aggregates over all earlier rows of the group, or all later ones, with or without the row itself."""
@@ -130,36 +143,68 @@ class OrderedGroups:
         )
         return replace(self, blocked=merged.drop("_carry"))
 
-    def _lent_rows(self, count: int, to_next: bool) -> DataFrame:
-        """Copies of each block's last or first rows, moved into the block that follows or precedes it."""
-        lenders = self.blocked.where(F.col(BLOCK) < F.col(LAST_BLOCK) if to_next else F.col(BLOCK) > 0)
-        edge = lenders.withColumn("_place", F.row_number().over(self.window(reverse=to_next)))
-        moved = {BLOCK: F.col(BLOCK) + (1 if to_next else -1), "_borrowed": F.lit(True)}
-        return edge.where(F.col("_place") <= count).drop("_place").withColumns(moved)
 
+class _Skew(NamedTuple):
+    """What the sample shows.
 
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame | None, int]:
-    """The sorted cuts of each oversized group, and the most cuts that any group has."""
+    `marks` has a sorted array for each oversized group, with three positions per cut: the first row that is lent to
+    the next block, the first row of that block, and the first row that it does not lend back. `has_piles` says that
+    some block is swollen by repeats, which no cut can separate and which must be merged before the shuffle.
+    """
+
+    marks: DataFrame | None = None
+    most_marks: int = 0
+    has_piles: bool = False
+
+
+def _measure_skew(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], neighbours: Neighbours, total_rows: int
+) -> _Skew:
     spark = rows.sparkSession
-    total_rows = rows.count()
     size = block_rows(spark, total_rows)
     if total_rows <= size:
-        return None, 0
+        return _Skew()
     positions = rows.select(*keys, F.struct(*order).alias("position"))
-    sample = positions.sample(min(1.0, SAMPLES_PER_BLOCK / size), seed=1).distinct()
-    passed = F.row_number().over(Window.partitionBy(*keys).orderBy("position")) - 1
-    starts = (
-        sample.withColumn(BLOCK, floor_div(passed, SAMPLES_PER_BLOCK))
-        .where(F.col(BLOCK) > 0)
-        .groupBy(*keys, BLOCK)
-        .agg(F.min("position").alias("position"))
+    sample = positions.sample(min(1.0, SAMPLES_PER_BLOCK / size), seed=1).groupBy(*keys, "position").count()
+    passed = F.col("passed")
+    offsets = F.lit([-neighbours.before, 0, neighbours.after])
+    roles = F.filter(offsets, lambda offset: (passed > offset) & ((passed - offset) % SAMPLES_PER_BLOCK == 0))
+    blocks = (
+        sample.withColumn("passed", F.row_number().over(Window.partitionBy(*keys).orderBy("position")) - 1)
+        .groupBy(*keys, floor_div(passed, SAMPLES_PER_BLOCK))
+        .agg(
+            F.flatten(F.collect_list(F.array_repeat("position", F.size(roles)))).alias("_marks"),
+            (F.sum("count") > 2 * SAMPLES_PER_BLOCK).alias("has_piles"),
+        )
+    )
+    groups = blocks.groupBy(*keys).agg(
+        F.sort_array(F.flatten(F.collect_list("_marks"))).alias("_marks"), F.bool_or("has_piles").alias("has_piles")
     )
     # About MAX_BLOCKS cuts at most. They are fetched so that every later stage, retried or not, sees the same ones.
-    cuts = starts.groupBy(*keys).agg(F.sort_array(F.collect_list("position")).alias("_cuts"))
-    fixed = cuts.toArrow()
-    if not fixed.num_rows:
-        return None, 0
-    return spark.createDataFrame(fixed, cuts.schema), pc.max(pc.list_value_length(fixed["_cuts"])).as_py()
+    fixed = groups.where((F.size("_marks") > 1) | F.col("has_piles")).toArrow()
+    most_marks = pc.max(pc.list_value_length(fixed["_marks"])).as_py() or 0
+    marks = spark.createDataFrame(fixed, groups.schema).drop("has_piles") if most_marks > 1 else None
+    return _Skew(marks, most_marks, any(fixed["has_piles"].to_pylist()))
+
+
+def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], skew: _Skew) -> DataFrame:
+    """Give each row its block, by binary search in its group's marks, and lend the rows near a cut across it."""
+    if skew.marks is None:
+        return rows.withColumns({BLOCK: F.lit(0), LAST_BLOCK: F.lit(0), "_is_lent": F.lit(False)})
+    passed = F.col("_passed")
+    located = with_lookup(rows, F.broadcast(skew.marks), keys).withColumn("_passed", F.lit(0))
+    for bit in reversed(range(skew.most_marks.bit_length())):
+        is_past_mark = F.get("_marks", passed + ((1 << bit) - 1)) <= F.struct(*order)
+        located = located.withColumn("_passed", passed + F.when(is_past_mark, 1 << bit).otherwise(0))
+
+    def block(marks_passed: Column) -> Column:
+        return floor_div(marks_passed + 1, 3)
+
+    shifts = F.when(passed % 3 == 0, F.lit([0])).when(passed % 3 == 1, F.lit([0, 1])).otherwise(F.lit([0, -1]))
+    last_block = block(F.zeroifnull(F.array_size("_marks"))).alias(LAST_BLOCK)
+    copies = located.select(*rows.columns, passed, last_block).withColumn("_shift", F.explode(shifts))
+    shift = F.col("_shift")
+    return copies.withColumns({BLOCK: block(passed) + shift, "_is_lent": shift != 0}).drop("_passed", "_shift")
 
 
 def with_trailing(
@@ -170,28 +215,24 @@ def with_trailing(
     width: int,
     folds: dict[str, Callable[[Column], Fold]],
     ties: Sequence[str] = (),
-    like: DataFrame | None = None,
+    drop_repeats: bool = False,
 ) -> DataFrame:
     """Add aggregates of `value` over the group's earlier rows that lie at most `width` before the row.
 
-    `at` is a whole number; with `ties` it orders the rows of a group uniquely. Spark's sliding frames aggregate
+    `at` is a whole number; with `ties` it is the order of `OrderedGroups`. Spark's sliding frames aggregate
     every frame anew, which is quadratic in a dense series. Here the axis is cut into spans of one `width`, so a
     frame is the start of the row's own span plus the end of the span before: two running aggregates.
     """
     is_copy, sample = F.col("_is_copy"), F.col("_value")
-
-    def in_spans(source: DataFrame) -> DataFrame:
-        roles = F.when(value.isNull(), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
-        copies = source.withColumns({"_at": at, "_value": value}).withColumn("_is_copy", F.explode(roles))
-        return copies.withColumns(
-            {"_span": floor_div(F.col("_at"), width) + is_copy.cast("int"), "_at": F.pmod("_at", F.lit(width))}
-        )
-
+    roles = F.when(sample.isNull(), F.lit([False])).otherwise(F.lit([False, True]))
+    in_spans = (
+        rows.withColumns({"_at": at, "_value": value})
+        .withColumn("_is_copy", F.explode(roles))
+        .withColumns({"_span": floor_div(F.col("_at"), width) + is_copy.cast("int"), "_at": F.pmod("_at", width)})
+    )
     own = {name: fold(F.when(~is_copy, sample)) for name, fold in folds.items()}
     before = {f"_{name}_before": fold(F.when(is_copy, sample)) for name, fold in folds.items()}
-    spans = OrderedGroups.of(
-        in_spans(rows), [*keys, "_span"], ["_at", "_is_copy", *ties], None if like is None else in_spans(like)
-    )
+    spans = OrderedGroups.of(in_spans, [*keys, "_span"], ["_at", "_is_copy", *ties], drop_repeats=drop_repeats)
     scanned = spans.with_running(inclusive=False, **own).with_running(reverse=True, inclusive=False, **before)
     whole = (fold.merge(F.col(f"_{name}_before"), F.col(name)).alias(name) for name, fold in own.items())
     return scanned.rows.where(~is_copy).select(*rows.columns, *whole)

@@ -4,13 +4,13 @@ from datetime import timedelta
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gaugeline.functions import folds
 from gaugeline.functions.times import HOUR, micros, to_micros
 from gaugeline.operators.ordered import with_trailing
-from gaugeline.operators.series import SERIES, TIME, VALUE, ordered_points, points, usable
+from gaugeline.operators.series import SERIES, TIME, VALUE, ordered_points, usable
 from gaugeline.storage.scratch import materialize
 
 CLIPPED = "point_count long, kept_count long, center double, deviation double, rounds int"
@@ -21,13 +21,13 @@ def rolling_outliers(
 ) -> DataFrame:
     """Points more than `sigmas` standard deviations from the mean of their series' preceding `lookback`."""
     judged = with_trailing(
-        points(readings),
+        usable(readings),
         SERIES,
         at=to_micros(TIME),
         value=F.col(VALUE),
         width=micros(lookback),
         folds={"baseline": folds.moments, "lowest": folds.least, "highest": folds.greatest},
-        like=usable(readings),
+        drop_repeats=True,
     )
     count, mean = F.col("baseline.n"), F.col("baseline.mean")
     deviation = F.sqrt(F.try_divide("baseline.m2", count - 1))
@@ -75,12 +75,12 @@ def _clip(values: np.ndarray, sigmas: float) -> tuple[int, int, float, float, in
     return len(values), len(kept), kept[0], 0.0, passes
 
 
-def _clip_in_memory(series: DataFrame, min_points: int, sigmas: float) -> DataFrame:
+def _clip_in_memory(series: GroupedData, min_points: int, sigmas: float) -> DataFrame:
     @F.pandas_udf(CLIPPED)
     def clip(samples: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(_clip(values, sigmas) for values in samples)
 
-    gathered = series.groupBy(*SERIES).agg(F.collect_list(VALUE).alias("sample"))
+    gathered = series.agg(F.collect_list(VALUE).alias("sample"))
     clipped = gathered.where(F.size("sample") >= min_points).withColumn("clipped", clip("sample"))
     return clipped.select(*SERIES, "clipped.*")
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from gaugeline.functions.folds import greatest, row_count
 from gaugeline.functions.readings import health_flag
 from gaugeline.functions.times import DAY, EPOCH, ceil_div, from_micros, micros, to_micros
-from gaugeline.operators.bronze import once_per_message
 from gaugeline.operators.history import spans
 from gaugeline.operators.ordered import OrderedGroups
 from gaugeline.schemas import MESSAGE_ID
@@ -60,7 +59,7 @@ def timeline(history: DataFrame) -> DataFrame:
     """
     versions = _winners(_lasting_versions(history), "start", "end")
     edges = _lasting_versions(history).select("sensor_id", F.explode(F.array("start", "end")).alias("at"))
-    ordered = OrderedGroups.of(edges.distinct(), ["sensor_id"], ["at"], like=edges)
+    ordered = OrderedGroups.of(edges, ["sensor_id"], ["at"], drop_repeats=True)
     moments = materialize(ordered.with_running(stretch=row_count()).rows)
 
     covering = versions
@@ -90,10 +89,10 @@ def readings_as_of(silver: DataFrame, history: DataFrame) -> DataFrame:
     so no reading is ever compared with more than one version.
     """
     kept = ["sensor_id", "metric_value", "ingestion_timestamp"]
-    readings = once_per_message(silver, *kept).withColumn("at", to_micros("ingestion_timestamp"))
+    readings = silver.select(*MESSAGE_ID, *kept).withColumn("at", to_micros("ingestion_timestamp"))
     changes = timeline(history).select("sensor_id", "at", F.struct("at", "version").alias("change"))
     events = materialize(readings.unionByName(changes, allowMissingColumns=True))
     # A change has no message id, which sorts it ahead of the readings taken at the same moment.
-    ordered = OrderedGroups.of(events, ["sensor_id"], ["at", *MESSAGE_ID])
+    ordered = OrderedGroups.of(events, ["sensor_id"], ["at", *MESSAGE_ID], drop_repeats=True)
     carried = ordered.with_running(last_change=greatest("change")).rows
     return carried.where(F.col("change").isNull()).select(*MESSAGE_ID, *kept, "last_change.version.*")

@@ -5,12 +5,12 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gaugeline.functions.folds import row_count, total
 from gaugeline.operators.ordered import OrderedGroups
-from gaugeline.operators.series import SERIES, TIME, VALUE, points, usable
+from gaugeline.operators.series import SERIES, TIME, VALUE, usable
 from gaugeline.storage.scratch import materialize
 
 # A segment is named by its series and the number of points before it.
@@ -26,11 +26,10 @@ def level_segments(readings: DataFrame, min_points: int = 10, min_gain: float =
     Both sides keep at least `min_points`. Segments too large for one block are cut by distributed running sums,
     one level at a time; as soon as a segment fits into a block it is finished in memory.
     """
-    whole = F.lit(0).cast("long")
-    pending, like = (rows.withColumn("points_before", whole) for rows in (points(readings), usable(readings)))
+    whole = usable(readings).withColumn("points_before", F.lit(0).cast("long"))
+    segments = OrderedGroups.of(whole, SEGMENT, [TIME], drop_repeats=True, at_most=readings.count())
     finished = []
     while True:
-        segments = OrderedGroups.of(pending, SEGMENT, [TIME], like)
         finished.append(_segment_in_memory(segments.small_groups(), min_points, min_gain))
         if not segments.is_split:
             return reduce(DataFrame.unionByName, finished)
@@ -41,7 +40,7 @@ def level_segments(readings: DataFrame, min_points: int = 10, min_gain: float =
         skipped = F.when(F.col(TIME) > F.col("cut_after"), F.col("left_count")).otherwise(0)
         halves = large.rows.join(F.broadcast(verdicts.where(is_cut)), list(SEGMENT))
         pending = halves.select(*SERIES, TIME, VALUE, (F.col("points_before") + skipped).alias("points_before"))
-        like = pending
+        segments = OrderedGroups.of(pending, SEGMENT, [TIME])
 
 
 def _best_cuts(segments: OrderedGroups, min_points: int) -> DataFrame:
@@ -83,12 +82,12 @@ def _segments(values: np.ndarray, min_points: int, min_gain: float) -> Iterator[
         yield {"start": start, "size": size, "mean_value": part.mean()}
 
 
-def _segment_in_memory(rows: DataFrame, min_points: int, min_gain: float) -> DataFrame:
+def _segment_in_memory(groups: GroupedData, min_points: int, min_gain: float) -> DataFrame:
     @F.pandas_udf("array<struct<start: int, size: int, mean_value: double>>")
     def segments(samples: pd.Series) -> pd.Series:
         return samples.map(lambda values: list(_segments(values, min_points, min_gain)))
 
-    gathered = rows.groupBy(*SEGMENT).agg(F.sort_array(F.collect_list(F.struct(TIME, VALUE))).alias("points"))
+    gathered = groups.agg(F.sort_array(F.collect_list(F.struct(TIME, VALUE))).alias("points"))
     found = gathered.withColumn("found", segments(F.col("points")[VALUE]))
     start, size = F.col("start"), F.col("size")
     return found.select(*SERIES, "points", F.inline("found")).select(

@@ -28,7 +28,7 @@ from gaugeline.functions.times import (
     time_literal,
     to_micros,
 )
-from gaugeline.operators.ordered import OrderedGroups
+from gaugeline.operators.ordered import NO_NEIGHBOURS, Neighbours, OrderedGroups
 
 SERIES = ("sensor_id", "metric_name")
 TIME, VALUE = "ingestion_timestamp", "metric_value"
@@ -43,14 +43,15 @@ def points(readings: DataFrame) -> DataFrame:
     return usable(readings).groupBy(*SERIES, TIME).agg(F.max(VALUE).alias(VALUE))
 
 
-def ordered_points(readings: DataFrame) -> OrderedGroups:
-    return OrderedGroups.of(points(readings), SERIES, [TIME], like=usable(readings))
+def ordered_points(readings: DataFrame, neighbours: Neighbours = NO_NEIGHBOURS) -> OrderedGroups:
+    """The points of each series in time order. Counting the unfiltered readings needs only the files' footers."""
+    return OrderedGroups.of(usable(readings), SERIES, [TIME], neighbours, drop_repeats=True, at_most=readings.count())
 
 
-def with_adjacent(series: OrderedGroups, previous: bool = False, following: bool = False) -> OrderedGroups:
-    """Add `previous_time` and `previous_value`, `next_time` and `next_value`, or all four."""
+def adjacent(previous: bool = False, following: bool = False) -> Neighbours:
+    """The columns `previous_time` and `previous_value`, `next_time` and `next_value`, or all four."""
     shifts = ({"previous": F.lag} if previous else {}) | ({"next": F.lead} if following else {})
-    return series.with_neighbours(
+    return Neighbours(
         lambda window: {
             f"{side}_{name}": shift(column).over(window)
             for side, shift in shifts.items()
@@ -84,11 +85,11 @@ def stuck_stretches(readings: DataFrame, min_points: int = 5) -> DataFrame:
     """Runs of at least `min_points` consecutive points with exactly the same value."""
     time, value = F.col(TIME), F.col(VALUE)
     repeats = value.eqNullSafe(F.col("previous_value"))
-    series = with_adjacent(ordered_points(readings), previous=True, following=True)
-    labelled = series.with_running(started_at=greatest(F.when(~repeats, time))).rows
+    series = ordered_points(readings, adjacent(previous=True, following=True))
+    flat = series.narrowed(repeats | (value == F.col("next_value")) | F.lit(min_points < 2))
     return (
-        labelled.where(repeats | (value == F.col("next_value")) | F.lit(min_points < 2))
-        .groupBy(*SERIES, "started_at")
+        flat.with_running(started_at=greatest(F.when(~repeats, time)))
+        .rows.groupBy(*SERIES, "started_at")
         .agg(
             F.max(time).alias("ended_at"),
             F.max(value).alias("stuck_value"),
@@ -107,7 +108,7 @@ def health_durations(readings: DataFrame, hold: timedelta = HALF_HOUR) -> DataFr
     time, until, midnight, seconds = F.col(TIME), F.col("until"), F.col("midnight"), F.col("seconds")
     reachable_days = F.array(*(midnight_of(time) + days * DAY for days in range(hold // DAY + 2)))
     pieces = (
-        with_adjacent(ordered_points(readings), following=True)
+        ordered_points(readings, adjacent(following=True))
         .rows.withColumn("until", F.least("next_time", time + hold))
         .withColumn("midnight", F.explode(reachable_days))
         .where(midnight < until)
@@ -132,7 +133,7 @@ def resample(readings: DataFrame, step: timedelta = timedelta(minutes=5), reach:
     spacing, longest = micros(step), micros(reach)
     first_tick, last_tick = ceil_div(at, spacing), floor_div(F.least(next_at - 1, at + longest), spacing)
     grid = (
-        with_adjacent(ordered_points(readings), following=True)
+        ordered_points(readings, adjacent(following=True))
         .rows.withColumns({"at": to_micros(TIME), "next_at": to_micros("next_time")})
         .withColumn("tick", F.explode(F.when(first_tick <= last_tick, F.sequence(first_tick, last_tick))))
     )
@@ -158,10 +159,10 @@ def align_metrics(
     # The leading metric is numbered last, so that it sees the other points of the same moment.
     metrics = [*others, leading]
     number = F.array_position(F.lit([name.upper() for name in metrics]), clean_metric_name())
-    known = usable(readings).withColumn("metric", number).where(metric > 0)
-    distinct = known.groupBy("sensor_id", TIME, "metric").agg(F.max(VALUE).alias(VALUE))
+    known = usable(readings).select("sensor_id", TIME, number.alias("metric"), VALUE).where(metric > 0)
+    sensors = OrderedGroups.of(known, ["sensor_id"], [TIME, "metric"], drop_repeats=True, at_most=readings.count())
     latest = {name: greatest(F.when(metric == place, F.struct(TIME, VALUE))) for place, name in enumerate(others, 1)}
-    carried = OrderedGroups.of(distinct, ["sensor_id"], [TIME, "metric"], like=known).with_running(**latest).rows
+    carried = sensors.with_running(**latest).rows
 
     columns = ["sensor_id", TIME, F.col(VALUE).alias(leading)]
     for name in others:
@@ -174,10 +175,9 @@ def downsample(readings: DataFrame) -> DataFrame:
     """Each series' first, last, lowest and highest point per hour, which is all that a line chart can show."""
     time, value = F.col(TIME), F.col(VALUE)
     ranks = {"is_first": F.lit(0), "is_last": -to_micros(time), "is_min": value, "is_max": -value}
+    least = {role: F.min(F.struct(rank.alias("rank"), time, value)) for role, rank in ranks.items()}
     hours = points(readings).groupBy(*SERIES, hour_of(time))
-    chosen = hours.agg(
-        *(F.min(F.struct(rank.alias("rank"), time, value)).dropFields("rank").alias(role) for role, rank in ranks.items())
-    )
+    chosen = hours.agg(*(point.dropFields("rank").alias(role) for role, point in least.items()))
     return chosen.select(*SERIES, *ranks, F.inline(F.array_distinct(F.array(*ranks)))).select(
         *SERIES, TIME, VALUE, *((F.col(role)[TIME] == time).alias(role) for role in ranks)
     )

@@ -2,18 +2,19 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.parsing import time_sql
 from gaugeline.functions.readings import all_present, clean_metric_name, is_finite
 from gaugeline.operators.bronze import typed_messages
-from gaugeline.operators.joins import with_salted_lookup
 from gaugeline.schemas import MEASURES, MESSAGE_ID, READING
+from gaugeline.storage.scratch import materialize
 
 # When several sources hold a reading, the first one listed is believed.
 SOURCE_PRECEDENCE = ("stream", "staging", "batch")
 READING_ID = ("sensor_id", "metric_name", "ingestion_timestamp")
+FILE_VERSION = ("file_name", "processed_at")
 
 
 def clean(readings: DataFrame) -> DataFrame:
@@ -35,19 +36,34 @@ def reading_time() -> Column:
     return F.expr(time_sql("reading_time"))
 
 
-def with_version_range(wide: DataFrame) -> DataFrame:
-    """Add when each row's file was first and last converted, as `oldest_version` and `newest_version`."""
-    files = wide.groupBy("file_name").agg(
-        F.min("processed_at").alias("oldest_version"),
-        F.max("processed_at").alias("newest_version"),
-        F.count("*").alias("file_rows"),
-    )
-    return with_salted_lookup(wide, files, ["file_name"], "file_rows").drop("file_rows")
+def file_versions(wide: DataFrame) -> DataFrame:
+    """One row per conversion of a file, saying whether it `is_oldest` and whether it `is_newest`."""
+    in_order = Window.partitionBy("file_name").orderBy("processed_at")
+    ends = {"is_oldest": F.lag("processed_at"), "is_newest": F.lead("processed_at")}
+    versions = wide.select(*FILE_VERSION).distinct()
+    return versions.withColumns({name: beyond.over(in_order).isNull() for name, beyond in ends.items()})
+
+
+def _without_versions(wide: DataFrame, unwanted: Column) -> DataFrame:
+    """Few files are converted twice. Their list is stored, so Spark sees its size and need not shuffle the rows."""
+    dropped = materialize(file_versions(wide).where(unwanted))
+    return wide.join(dropped, list(FILE_VERSION), "left_anti").select(*wide.columns)
 
 
 def newest_versions(wide: DataFrame) -> DataFrame:
     """The rows of each file's latest conversion."""
-    return with_version_range(wide).where(F.col("processed_at") == F.col("newest_version")).select(*wide.columns)
+    return _without_versions(wide, ~F.col("is_newest"))
+
+
+def oldest_versions(wide: DataFrame) -> DataFrame:
+    """The rows of each file's first conversion."""
+    return _without_versions(wide, ~F.col("is_oldest"))
+
+
+def replacements(wide: DataFrame) -> DataFrame:
+    """The rows of the latest conversion of each file that has had several."""
+    wanted = materialize(file_versions(wide).where(F.col("is_newest") & ~F.col("is_oldest")))
+    return wide.join(wanted, list(FILE_VERSION), "left_semi").select(*wide.columns)
 
 
 def wide_to_long(wide: DataFrame) -> DataFrame:

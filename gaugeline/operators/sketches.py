@@ -60,7 +60,8 @@ def daily_sensor_sketches(silver: DataFrame) -> DataFrame:
     # Ids are hashed first because the sketch would skip the empty one.
     sketch = F.hll_sketch_agg(F.xxhash64("sensor_id"), SENSOR_SKETCH_BITS)
     dated = silver.where(all_present("metric_name", "ingestion_timestamp"))
-    return dated.groupBy(date_of("ingestion_timestamp").alias("reading_date"), "metric_name").agg(sketch.alias("sketch"))
+    day = date_of("ingestion_timestamp").alias("reading_date")
+    return dated.groupBy(day, "metric_name").agg(sketch.alias("sketch"))
 
 
 def active_sensors(sketches: DataFrame, days: int = 7) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.readings import health_flag
 from gaugeline.operators.joins import with_lookup
-from gaugeline.operators.ordered import BLOCK, SAMPLES_PER_BLOCK, OrderedGroups
+from gaugeline.operators.ordered import BLOCK, LAST_BLOCK, SAMPLES_PER_BLOCK, OrderedGroups
 from gaugeline.operators.series import SERIES, TIME, VALUE, ordered_points
 from gaugeline.schemas import NUMBER, schema_of
 
@@ -32,7 +32,7 @@ def smoothed_trend(readings: DataFrame, weight: float = 0.2) -> DataFrame:
             "added": F.when(opens_block, opening_value).otherwise(weight * value),
         }
     )
-    in_order = steps.sortWithinPartitions(*SERIES, BLOCK, TIME).select(*SERIES, TIME, VALUE, "kept", "added")
+    in_order = steps.sortWithinPartitions(*SERIES, BLOCK, LAST_BLOCK, TIME).drop(BLOCK, LAST_BLOCK, "seed")
     result = schema_of(in_order.drop("kept", "added").schema, smoothed_value=NUMBER)
     return in_order.mapInArrow(_run_recurrence, result).withColumn(
         "smoothed_status", health_flag("round(smoothed_value, 6)")

@@ -17,6 +17,7 @@ from gaugeline.jobs.scheduled import ScheduledRun
 from gaugeline.jobs.staging import StageLoader, validate_stage
 from gaugeline.operators import gold, silver
 from gaugeline.plans.periods import INTAKE_RUNS, RUN_TIME
+from gaugeline.session import side_by_side
 from gaugeline.sources.deliveries import DropFolder, earliest_deliveries, latest_deliveries
 from gaugeline.sources.tables import read_table, table_sql
 from gaugeline.storage.folders import Folder
@@ -36,48 +37,61 @@ def _parquet_batches(spark: SparkSession, data_dir: str) -> Folder:
     return DropFolder(spark).deliver_parquet(newest).folder
 
 
-def _converted(spark: SparkSession, data_dir: str, run_time: datetime) -> Table:
+def _conversion(spark: SparkSession, data_dir: str, run_time: datetime) -> BatchConversion:
     landing = DropFolder(spark).deliver_text(latest_deliveries(read_table(spark, data_dir, "batch_files")))
     conversion = BatchConversion(spark, landing.folder, new_folder(spark, "conversion"))
     conversion.run(run_time, release=landing.discard)
-    return conversion.converted
+    return conversion
 
 
 def scheduled_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """One whole scheduled run on copies of staging, the history and the master; returns the per-sensor analytics."""
+    """One whole scheduled run on copies of the history and the master; returns the per-sensor analytics."""
+    landing, stage = side_by_side(spark, lambda: _parquet_batches(spark, data_dir), lambda: _stage(spark, data_dir))
     site = ScheduledRun(
         spark,
-        landing=_parquet_batches(spark, data_dir),
-        stage=_stage(spark, data_dir),
+        landing,
+        stage,
         messages_sql=table_sql(data_dir, "sensor_messages"),
         home=new_folder(spark, "site"),
         schema_prefix=f"run_{uuid4().hex}_",
+        staged_before=read_table(spark, data_dir, "staged_readings"),
+    )
+    side_by_side(
+        spark,
+        lambda: site.history.start_from(read_table(spark, data_dir, "sensor_history")),
+        lambda: site.warehouse.master.replace(read_table(spark, data_dir, "sensor_master")),
     )
-    site.loader.staging.append(read_table(spark, data_dir, "staged_readings"))
-    site.history.start_from(read_table(spark, data_dir, "sensor_history"))
-    site.warehouse.master.replace(read_table(spark, data_dir, "sensor_master"))
     site.run(run_time, NO_WAITING)
     return gold.sensor_analytics(site.warehouse.master.read(), site.history.read())
 
 
 def batch_conversion(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Convert the latest delivery of each CSV batch file to Parquet, stamped with the run time."""
-    return _converted(spark, data_dir, run_time).read().select("file_name", *schemas.BATCH_FILE_ROW.names)
+    return _conversion(spark, data_dir, run_time).converted.read().select("file_name", *schemas.BATCH_FILE_ROW.names)
+
+
+def batch_quarantine(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """The lines that conversion set aside, with their file, place and reason, so that gateways can be fixed."""
+    return _conversion(spark, data_dir, run_time).quarantine.read()
 
 
 def batch_files_to_gold(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Carry the CSV batch files through conversion and staging into flagged hourly statistics."""
     home = new_folder(spark, "batch-gold")
     hourly = Table(spark, home / "hourly")
-    rebuild_hourly_gold(_converted(spark, data_dir, run_time), Table(spark, home / "staging"), hourly)
+    rebuild_hourly_gold(_conversion(spark, data_dir, run_time).converted, Table(spark, home / "staging"), hourly)
     return hourly.read()
 
 
 def stage_bulk_load(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Load the staged CSV files into an empty staging table, each once and whole or not at all."""
     loader = StageLoader(spark, _stage(spark, data_dir), new_folder(spark, "staging"))
-    loader.run(run_time)
-    return loader.staging.read().drop("load_timestamp")
+    return loader.run(run_time).staging.read().drop("load_timestamp")
+
+
+def stage_load_report(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Load the staged CSV files and say of each whether it loaded, with how many rows, or where it first failed."""
+    return StageLoader(spark, _stage(spark, data_dir), new_folder(spark, "staging")).run(run_time).report()
 
 
 def stage_load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,11 +115,9 @@ def file_intake_archive(spark: SparkSession, data_dir: str, run_times: Sequence[
 
 def lake_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upload each Parquet batch file's oldest version to both zones, then any newest one, and list the zones."""
-    versions = silver.with_version_range(read_table(spark, data_dir, "wide_readings"))
-    is_oldest, is_newest = (F.col("processed_at") == F.col(end) for end in ("oldest_version", "newest_version"))
-    home = new_folder(spark, "lake")
-    for is_due in (is_oldest, is_newest & ~is_oldest):
-        landing = DropFolder(spark).deliver_parquet(versions.where(is_due))
+    wide, home = read_table(spark, data_dir, "wide_readings"), new_folder(spark, "lake")
+    for versions in (silver.oldest_versions, silver.replacements):
+        landing = DropFolder(spark).deliver_parquet(versions(wide))
         lake.upload(spark, landing.folder, [home / zone for zone in lake.ZONES])
     inventories = (
         lake.zone_inventory(lake.read_zone(spark, home / zone)).select(F.lit(zone).alias("zone"), "*")

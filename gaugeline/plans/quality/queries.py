@@ -69,3 +69,13 @@ def late_reading_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_flag_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the status that devices report disagrees with the flag computed from their values."""
     return audits.status_flag_agreement(read_typed(spark, data_dir))
+
+
+def device_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sensors' clocks are ahead, behind or were reset; one that is ahead makes the master drop readings."""
+    return audits.device_clocks(read_typed(spark, data_dir))
+
+
+def metric_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a metric name, to find those behind the failures of the accepted-values test."""
+    return audits.metric_spellings(read_typed(spark, data_dir))

@@ -14,6 +14,11 @@ def alarm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return alarms.alarm_episodes(read_table(spark, data_dir, "staged_readings"))
 
 
+def alarm_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each series alarms and how long it takes to recover, for planning maintenance."""
+    return alarms.alarm_reliability(alarm_episodes(spark, data_dir))
+
+
 def alarm_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of sensors that turn critical at the same moments, and so probably share a machine or a cause."""
     return alarms.alarm_groups(read_table(spark, data_dir, "staged_readings"))

@@ -1,6 +1,6 @@
 """The streaming jobs, run over a data folder's recording of the topic until it is used up."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,8 +40,7 @@ def stream_master_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the master from the topic in daily micro-batches, under one global high-water mark."""
     job = MasterMerge(spark, new_folder(spark, "master"))
     replay = DailyReplay(read_table(spark, data_dir, "sensor_messages"))
-    for _ in replay:
-        job.catch_up(replay.stream)
+    replay.feed(job.start(replay.stream, every=timedelta(0)))
     return job.read()
 
 

@@ -2,10 +2,12 @@
 
 Spark's CSV reader forgives broken quoting, skips blank-looking lines and cannot say where a line stood. A load
 that must reject and report needs all three, so files are scanned as text, large ones in several splits, and
-typed with column expressions.
+typed with column expressions. Good lines are never shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,7 +15,9 @@ from pyspark.sql.types import StructType
 
 from gaugeline.functions.parsing import decimal_sql, time_sql
 from gaugeline.schemas import COUNT, NUMBER, TEXT, TIME, schema_of
+from gaugeline.session import session_settings
 from gaugeline.storage.folders import source_file_name
+from gaugeline.storage.scratch import cached, materialize
 
 # One field: quoted, with any quotes inside doubled, or free of quotes and commas.
 FIELD_PATTERN = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
@@ -23,24 +27,63 @@ SPLIT = ("file_name", "split_start")
 PARSERS = {NUMBER: (decimal_sql, "bad_value"), TIME: (time_sql, "bad_time")}
 
 
+class CsvLines(NamedTuple):
+    """The lines of some files, without headers and empty lines.
+
+    `good` has the file name and the declared columns. `bad` has the columns of `BAD_LINE_SCHEMA`, with line
+    numbers that count the header and empty lines.
+    """
+
+    good: DataFrame
+    bad: DataFrame
+
+
 def read_lines(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
     """Every line of the files, without its LF or CRLF, and the split in which it was read."""
+    # Left to itself, Spark looks up each named file in a task of its own.
+    listing_tasks = str(spark.sparkContext.defaultParallelism)
+    with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+        lines = spark.read.text(list(uris), lineSep="\n")
     line = F.col("value")
-    return spark.read.text(list(uris), lineSep="\n").select(
+    return lines.select(
         source_file_name().alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line_text"),
     )
 
 
-def read_csv(spark: SparkSession, uris: Sequence[str], schema: StructType) -> DataFrame:
-    """All lines, typed by position. Pass the result to `good_lines` and `bad_lines`."""
-    lines = read_lines(spark, uris).withColumn("read_order", F.monotonically_increasing_id())
-    numbered = lines.withColumn("line_in_split", F.row_number().over(Window.partitionBy(*SPLIT).orderBy("read_order")))
-    is_header = (F.col("split_start") == 0) & (F.col("line_in_split") == 1)
-    parsers = {column.name: PARSERS[column.dataType] for column in schema if column.dataType in PARSERS}
+@contextmanager
+def read_csv(spark: SparkSession, uris: Sequence[str], schema: StructType) -> Iterator[CsvLines]:
+    """The files' lines, typed by position, for use within a `with` block.
 
-    texts = numbered.withColumn("fields", _fields(F.col("line_text"))).withColumns(
+    The lines of a split get consecutive ids, so a line's place follows from the first id and size of each split.
+    Caching pins the splits to their tasks, which keeps the ids the same even where a lost piece is read again.
+    """
+    numbered = read_lines(spark, uris).withColumn("line_id", F.monotonically_increasing_id())
+    line_id, first_id = F.col("line_id"), F.col("first_id")
+    earlier = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    with cached(_judged(numbered, schema)) as lines:
+        sizes = lines.groupBy(*SPLIT).agg(
+            F.count("*").alias("lines"),
+            F.min(line_id).alias("first_id"),
+            F.min(F.when(F.col("is_good"), line_id)).alias("first_good_id"),
+        )
+        splits = materialize(sizes.withColumn("lines_before", F.zeroifnull(F.sum("lines").over(earlier))))
+        headers_like_data = splits.where((F.col("lines_before") == 0) & (first_id == F.col("first_good_id")))
+        good = lines.where("is_good").join(headers_like_data.select(first_id), line_id == first_id, "left_anti")
+        bad = (
+            lines.where(F.col("reason").isNotNull())
+            .join(splits, list(SPLIT))
+            .withColumn("line_number", F.col("lines_before") + line_id - first_id + 1)
+            .where(F.col("line_number") > 1)
+        )
+        yield CsvLines(good.select("file_name", *schema.names), bad.select(*BAD_LINE_SCHEMA.names))
+
+
+def _judged(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Add the declared columns, `is_good` and the `reason` of a faulty line, which alone keeps its text."""
+    parsers = {column.name: PARSERS[column.dataType] for column in schema if column.dataType in PARSERS}
+    texts = lines.withColumn("fields", _fields(F.col("line_text"))).withColumns(
         {f"{name}_text": _unquoted(F.get("fields", place)) for place, name in enumerate(schema.names)}
     )
     typed = texts.withColumns(
@@ -50,32 +93,17 @@ def read_csv(spark: SparkSession, uris: Sequence[str], schema: StructType) -> Da
     reason = F.when(~F.array_size("fields").eqNullSafe(len(schema)), "bad_shape")
     for name, (_, fault) in parsers.items():
         reason = reason.when(F.col(f"{name}_text").isNotNull() & F.col(name).isNull(), fault)
-    is_data = ~is_header & (F.col("line_text") != "")
-    return typed.withColumn("reason", F.when(is_data, reason)).select(
+    has_text = F.col("line_text") != ""
+    return typed.withColumn("reason", F.when(has_text, reason)).select(
         *SPLIT,
-        "line_in_split",
+        "line_id",
         "reason",
-        is_data.alias("is_data"),
+        (has_text & F.col("reason").isNull()).alias("is_good"),
         F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text"),
         *schema.names,
     )
 
 
-def good_lines(lines: DataFrame) -> DataFrame:
-    """The file name and the declared columns of each line without a fault."""
-    good = lines.where(F.col("is_data") & F.col("reason").isNull())
-    return good.drop("split_start", "line_in_split", "reason", "is_data", "line_text")
-
-
-def bad_lines(lines: DataFrame) -> DataFrame:
-    """Each faulty line with its reason and its number in the file, counting the header and empty lines."""
-    earlier = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
-    splits = lines.groupBy(*SPLIT).count().withColumn("lines_before", F.zeroifnull(F.sum("count").over(earlier)))
-    line_number = F.col("lines_before") + F.col("line_in_split")
-    faulty = lines.where(F.col("reason").isNotNull()).join(splits, list(SPLIT))
-    return faulty.select("file_name", line_number.alias("line_number"), "reason", "line_text")
-
-
 def _fields(line: Column) -> Column:
     """The line's fields with their quotes still on, or null if the quoting is broken."""
     closed = F.concat(line, F.lit(","))

@@ -51,7 +51,8 @@ class DropFolder:
                     out.write_batch(part)
             yield from ()
 
-        wide_readings.groupBy("file_name").applyInArrow(write, "done boolean").write.format("noop").mode("append").save()
+        written = wide_readings.groupBy("file_name").applyInArrow(write, "done boolean")
+        written.write.format("noop").mode("append").save()
         return self
 
     def discard(self, entries: Sequence[FileEntry]) -> None:

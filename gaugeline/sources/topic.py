@@ -1,10 +1,8 @@
 """The sensor topic as a streaming DataFrame of messages, live from Kafka or from a recording."""
 
-from collections.abc import Iterator
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline import schemas
 from gaugeline.functions.times import date_of, from_micros
@@ -26,8 +24,16 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def kafka_messages(spark: SparkSession, servers: str, topic: str = DEFAULT_TOPIC, **options: str) -> DataFrame:
-    """Subscribe to a topic from its start. The session needs the `spark-sql-kafka-0-10` package."""
-    defaults = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
+    """Subscribe to a topic from its start, with a busy partition read by several tasks.
+
+    The session needs the `spark-sql-kafka-0-10` package.
+    """
+    defaults = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": "earliest",
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
+    }
     return from_kafka_records(spark.readStream.format("kafka").options(**defaults | options).load())
 
 
@@ -50,7 +56,11 @@ class DailyReplay:
         dated.hint("rebalance", "day").write.partitionBy("day").parquet(self._pending.uri)
         self.stream = recorded_messages(spark, self._released)
 
-    def __iter__(self) -> Iterator[date]:
-        for name in self._pending.subfolders():
-            self._pending.move(name, self._released)
-            yield date.fromisoformat(name.removeprefix("day="))
+    def feed(self, query: StreamingQuery) -> None:
+        """Give a running query on `stream` one day per micro-batch, then stop it. A day appears in one rename."""
+        try:
+            for day in self._pending.subfolders():
+                self._pending.move(day, self._released)
+                query.processAllAvailable()
+        finally:
+            query.stop()

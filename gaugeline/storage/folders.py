@@ -142,10 +142,10 @@ class Folder:
         with self.open(name) as source, target.publish(name) as copy:
             shutil.copyfileobj(source, copy, 1 << 20)
 
-    def move(self, name: str, target: Folder) -> None:
+    def move(self, name: str, target: Folder, new_name: str | None = None) -> None:
         if not self.system.equals(target.system):
             raise ValueError(f"{self.uri} and {target.uri} must lie on the same file system")
-        self.system.move(f"{self.path}/{name}", f"{target.create().path}/{name}")
+        self.system.move(f"{self.path}/{name}", f"{target.create().path}/{new_name or name}")
 
 
 Location = Folder | str | os.PathLike

@@ -6,13 +6,15 @@ from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeline.functions.times import time_literal
 from gaugeline.schemas import COUNT, TEXT, TIME, schema_of
-from gaugeline.storage.folders import FileEntry, Folder, Location, listing_frame
+from gaugeline.storage.folders import FileEntry, Folder, Location, decoded_name, listing_frame
 from gaugeline.storage.table import Step, Table
 
 LEDGER_SCHEMA = schema_of(stored_name=TEXT, size=COUNT, modified_ns=COUNT, taken_at=TIME)
+ENTRIES_PER_FILE = 100_000
 
 
 class Patience(NamedTuple):
@@ -22,6 +24,7 @@ class Patience(NamedTuple):
     poll_interval: timedelta = timedelta(minutes=1)
 
 
+USUAL_PATIENCE = Patience()
 NO_WAITING = Patience(timeout=timedelta(0))
 
 
@@ -63,10 +66,14 @@ class FileLedger:
         if files:
             step = Step("claim", number + 1)
             taken = listing_frame(self.spark, files).withColumn("taken_at", time_literal(run_time))
-            self._table.append(taken.hint("rebalance"), step)
+            self._table.append(taken.coalesce(len(files) // ENTRIES_PER_FILE + 1), step)
             yield Claim(step, run_time, files)
             self._table.record(Step("finished", step.number))
 
+    def taken(self) -> DataFrame:
+        """The `file_name` of every file claimed so far, and when it was `taken_at`."""
+        return self._table.read().select(decoded_name(F.col("stored_name")).alias("file_name"), "taken_at")
+
     def _await_new_files(self, patience: Patience) -> list[FileEntry]:
         deadline = time.monotonic() + patience.timeout.total_seconds()
         while not (files := self._new_files()) and (remaining := deadline - time.monotonic()) > 0:

@@ -6,6 +6,7 @@ table. Nothing is overwritten or deleted. A table has one writer at a time.
 """
 
 import json
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime
@@ -52,7 +53,8 @@ def _commit_file(number: int) -> str:
 class Table:
     """A stored table. Methods that take `partitions` mean values of the first `partition_by` column.
 
-    `schema` is what the table looks like before its first write; afterwards the written schema counts.
+    `schema` is what the table looks like before its first write; afterwards the written schema counts. Rows are
+    shuffled to their partitions unless `rebalance` is off, which suits a table with only a few of them.
     """
 
     def __init__(
@@ -62,14 +64,16 @@ class Table:
         schema: StructType | None = None,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
-        options: Mapping[str, str | int] | None = None,
+        write_options: Mapping[str, str | int] | None = None,
+        rebalance: bool = True,
     ):
         self.spark = spark
         self.folder = Folder.at(spark, location)
         self.partition_by = tuple(partition_by)
         self._declared_schema = schema
         self._format = file_format
-        self._options = dict(options or {})
+        self._write_options = dict(write_options or {})
+        self._rebalance = rebalance
         self._commits = self.folder / "_commits"
         self._known = Commit()
 
@@ -142,6 +146,16 @@ class Table:
         self._commit(replace(base, schema=rows.schema.jsonValue(), folders=folders, last_written=written), step)
         return self
 
+    def compact(self, min_writes: int = 2) -> "Table":
+        """Rewrite as one write each partition that has grown by `min_writes` or more. No row changes."""
+        base = self._current()
+        writes = Counter(name.rpartition("/")[0] for name in base.folders)
+        retired = {name for name in base.folders if writes[name.rpartition("/")[0]] >= min_writes}
+        if retired:
+            written = self._write(self._scan(sorted(retired), self.schema))
+            self._commit(replace(base, folders=[name for name in base.folders if name not in retired] + written), None)
+        return self
+
     def record(self, step: Step) -> None:
         """Note a step as applied without changing any row."""
         if not self.has_applied(step):
@@ -166,12 +180,12 @@ class Table:
         """Store the rows in new folders and return their names."""
         write_id = f"w{uuid4().hex}"
         if not self.partition_by:
-            rows.write.options(**self._options).save((self.folder / f"write={write_id}").uri, self._format)
+            rows.write.options(**self._write_options).save((self.folder / f"write={write_id}").uri, self._format)
             return [f"write={write_id}"]
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        balanced = rows.hint("rebalance", *self.partition_by).withColumn("write", F.lit(write_id))
-        writer = balanced.write.options(**self._options).partitionBy(*self.partition_by, "write")
-        writer.save(self.folder.uri, self._format, "append")
+        balanced = rows.hint("rebalance", *self.partition_by) if self._rebalance else rows
+        writer = balanced.withColumn("write", F.lit(write_id)).write.options(**self._write_options)
+        writer.partitionBy(*self.partition_by, "write").save(self.folder.uri, self._format, "append")
         parents = self.folder.subfolders()
         for _ in self.partition_by[1:]:
             parents = [f"{parent}/{name}" for parent in parents for name in (self.folder / parent).subfolders()]
@@ -186,5 +200,5 @@ class Table:
         if not folders:
             return empty_frame(self.spark, schema)
         uris = [(self.folder / name).pattern for name in folders]
-        rows = self.spark.read.load(uris, self._format, schema, basePath=self.folder.uri, **self._options)
+        rows = self.spark.read.load(uris, self._format, schema, basePath=self.folder.uri, mode="FAILFAST")
         return rows.select(*schema.names)

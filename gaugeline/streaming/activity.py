@@ -102,7 +102,8 @@ class ArrivalMonitor(StreamJob):
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         elapsed = to_micros("create_time") - self._origin
-        first_check, last_check = ceil_div(elapsed, self._interval), ceil_div(elapsed + self._lookback, self._interval) - 1
+        first_check = ceil_div(elapsed, self._interval)
+        last_check = ceil_div(elapsed + self._lookback, self._interval) - 1
         seen_by = F.when(first_check <= last_check, F.sequence(first_check, last_check))
         return (
             messages.withColumn("check", F.explode_outer(seen_by))
@@ -116,9 +117,9 @@ class ArrivalMonitor(StreamJob):
         stream_time = self.counts.read().agg(F.max("newest")).scalar()
         just_passed = (F.col("as_of") < stream_time) & F.coalesce(F.col("as_of") >= reported_until, F.lit(True))
         silent = self.read().where(just_passed & ~F.col("healthy"))
-        silences, partitions, latest = silent.agg(F.count("*"), F.count_distinct("partition_id"), F.max("as_of")).first()
-        if silences:
-            log.warning("%d partitions were silent at %d checks in all, the last at %s", partitions, silences, latest)
+        checks, partitions, latest = silent.agg(F.count("*"), F.count_distinct("partition_id"), F.max("as_of")).first()
+        if checks:
+            log.warning("%d partitions were silent at %d checks in all, the last at %s", partitions, checks, latest)
 
     def read(self) -> DataFrame:
         """Every check for every partition seen so far, including the checks at which nothing had arrived."""

@@ -59,6 +59,12 @@ class StreamJob(ABC):
         self.start(messages).awaitTermination()
         return self
 
+    def compact(self, min_writes: int = 16) -> None:
+        """Merge the small files that micro-batches leave in the job's tables. The job must not be running."""
+        for table in vars(self).values():
+            if isinstance(table, Table):
+                table.compact(min_writes)
+
     def _apply_whole(self, batch: DataFrame, step: Step) -> None:
         if self.output_mode == "append":
             return self.apply(batch, step)
@@ -81,9 +87,3 @@ class DistinctLog(Table):
             new = missing_from(self, rows, self._keys, self._time)
             self.append(new.withColumn("day", date_of(self._time)), step)
         return self.read_last_written()
-
-
-def require_running(query: StreamingQuery) -> None:
-    """Raise unless the query is alive, for steps that should not go on while a stream is down."""
-    if not query.isActive:
-        raise RuntimeError(f"Streaming query {query.id} is not running") from query.exception()

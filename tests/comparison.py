@@ -19,7 +19,8 @@ def duckdb_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
 
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    rough = [(math.isnan(value), float(f"{value:.7g}") if value == value else 0) for value in row if isinstance(value, float)]
+    numbers = [value for value in row if isinstance(value, float)]
+    rough = [(True, 0) if math.isnan(number) else (False, float(f"{number:.7g}")) for number in numbers]
     return exact, rough, [value is None for value in row]
 
 

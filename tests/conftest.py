@@ -19,7 +19,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("gaugeline tests", local_cores=4, settings=settings)
+    session = build_session("gaugeline tests", local_cores=8, settings=settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -31,7 +31,8 @@ METRICS = ["Temperature (C)", "Vibration (Hz)"] * 4 + [
 ]
 BAD_TIMES = ["2024-02-30 08:15:00", "2024-03-09", "2024-03-09 24:00:00", "2024-03-09 01:00:00Z", " 2024-03-09 01:00:00"]
 BAD_NUMBERS = ["NaN", "Infinity", "1e999", " 1", "1d", "0x10", "1.2.3", "ERR"]
-BAD_PAYLOADS = [None, "", "null", "17", "ping", '[{"sensor_id": "a"}]', '{"sensor_id": "a"', '{"a": 1} x', "{}{}", "{'a': 1}"]
+BAD_PAYLOADS = [None, "", "null", "17", "ping", '[{"sensor_id": "a"}]']
+BAD_PAYLOADS += ['{"sensor_id": "a"', '{"a": 1} x', "{}{}", "{'a': 1}"]
 FILE_STEMS = ["1", "2", "3", "a b", "50%", "%41+", "x[1]*", "../up", "温度", "a:b=c"]
 
 
@@ -48,7 +49,7 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> Dat
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
-def payload(sensor: object, value: object, time: datetime | str | None, metric: object = "Vibration (Hz)", **more) -> str:
+def payload(sensor: object, value: object, time: object, metric: object = "Vibration (Hz)", **more) -> str:
     text = str(time) if isinstance(time, datetime) else time
     return json.dumps(dict(sensor_id=sensor, metric_name=metric, metric_value=value, ingestion_timestamp=text, **more))
 
@@ -120,7 +121,8 @@ class OddRows:
                 status=self.pick(["OK", "WARNING", "CRITICAL", " ok ", "\tOK", "", None, 3]),
                 **self.rarely({}, {"STATUS": "OK"}, {"relay": {"sensor_id": "r"}}, {"a.b": [1.5]}),
             )
-            sent = self.rarely(max(taken or START, START) + timedelta(minutes=self.pick([0, 1, 90])), self.time(), chance=0.2)
+            soon_after = max(taken or START, START) + timedelta(minutes=self.pick([0, 1, 90]))
+            sent = self.rarely(soon_after, self.time(), chance=0.2)
             partition = self.pick([0, 0, 1, 7])
             body = self.rarely(text, "{}", text.replace(", ", ",\r\n"), *BAD_PAYLOADS)
             rows.append((partition, offset + (2**32 - count) * partition, sent, self.pick(SENSORS), body))
@@ -129,16 +131,18 @@ class OddRows:
     def staged(self, count: int) -> list[tuple]:
         rows = [(self.pick(SENSORS), self.pick(METRICS), self.measure(), self.device_time()) for _ in range(count)]
         rows += series("flat", [self.rarely(0.1, 95.0, None) for _ in range(150)], start=1400)
-        rows += [(f"rare{self.random.randrange(30)}", "m", self.pick([1.0, 99.0, NAN, None]), self.time()) for _ in range(150)]
+        rows += [
+            (f"rare{self.random.randrange(30)}", "m", self.pick([1.0, 99.0, NAN, None]), self.time())
+            for _ in range(150)
+        ]
         return self.with_repeats([(*row, None, at(self.pick([0, 1439, 1440, 4400, 5800]))) for row in rows])
 
     def wide(self, count: int) -> list[tuple]:
         names = [f"sensor_batch_{stem}.parquet" for stem in FILE_STEMS] + ["_hidden.parquet", "other.PARQUET"]
-        rows = [
-            (self.pick(SENSORS), self.measure(), self.measure(), self.measure(), self.rarely(str(self.time()), None, *BAD_TIMES))
-            for _ in range(count)
-        ]
-        rows += [("steady", 0.1, float(step), self.value(), None) for step in range(4)] + [("broken", None, 1.0, 2.0, None)]
+        measured = ((self.pick(SENSORS), self.measure(), self.measure(), self.measure()) for _ in range(count))
+        rows = [(*row, self.rarely(str(self.time()), None, *BAD_TIMES)) for row in measured]
+        rows += [("steady", 0.1, float(step), self.value(), None) for step in range(4)]
+        rows.append(("broken", None, 1.0, 2.0, None))
         return self.with_repeats([(*row, at(self.pick([1570, 1630, 1630])), self.pick(names)) for row in rows])
 
     def wide_line(self) -> str:
@@ -167,7 +171,12 @@ class OddRows:
     def master(self) -> list[tuple]:
         sensors = ["busy", "a", "", "Ａ", "\U0001f321", *(f"rare{number}" for number in range(20, 40))]
         return [
-            (sensor, self.pick(METRICS), self.rarely(self.value(), None, NAN, chance=0.3), self.rarely(at(1500), at(600), None, chance=0.4))
+            (
+                sensor,
+                self.pick(METRICS),
+                self.rarely(self.value(), None, NAN, chance=0.3),
+                self.rarely(at(1500), at(600), None, chance=0.4),
+            )
             for sensor in sensors
         ]
 

@@ -102,7 +102,8 @@ def test_violins_are_close_to_the_exact_density(spark):
     for group, values in groups.items():
         steps, grid, bandwidths, density = np.array([row[2:] for row in found if row[:2] == group]).T
         bandwidth = 1.06 * np.std(values, ddof=1) * len(values) ** -0.2
-        exact = np.exp(-(((grid[:, None] - values) / bandwidth) ** 2) / 2).mean(axis=1) / bandwidth / math.sqrt(math.tau)
+        distances = (grid[:, None] - values) / bandwidth
+        exact = np.exp(-(distances**2) / 2).mean(axis=1) / bandwidth / math.sqrt(math.tau)
         assert list(steps) == list(range(50))
         assert grid == pytest.approx(np.linspace(min(values), max(values), 50))
         assert bandwidths == pytest.approx(bandwidth)
@@ -110,7 +111,8 @@ def test_violins_are_close_to_the_exact_density(spark):
 
 
 def test_the_plot_sample_is_fair_and_repeatable(spark):
-    rows = samples.series("s", [number / 100 for number in range(5000)]) + samples.series("rare", [99.0, 99.0, NAN, None])
+    rows = samples.series("s", [number / 100 for number in range(5000)])
+    rows += samples.series("rare", [99.0, 99.0, NAN, None])
     readings = frame(spark, rows, schemas.READING)
     drawn = distributions.plot_sample(readings).collect()
     assert Counter((row.status, row.stratum_size) for row in drawn) == {("HEALTHY", 5000): 200, ("CRITICAL", 2): 2}

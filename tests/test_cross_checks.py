@@ -1,19 +1,50 @@
 """Every query that has SQL beside it must return what DuckDB makes of that SQL."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import SparkSession
 
+from gaugeline.operators.ordered import BLOCK_ROWS_SETTING
 from gaugeline.plans import cross_check_sql, named_queries
 from tests.comparison import assert_matches_sql
+from tests.samples import write_data_folder
 
 QUERIES, SQL = named_queries(), cross_check_sql()
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_the_sample_tables(spark, data_root, name):
-    data_dir = str(data_root / "sf0.001")
+def cross_check(spark: SparkSession, name: str, data_dir: str) -> None:
     assert_matches_sql(QUERIES[name](spark, data_dir), SQL[name], data_dir)
 
 
+@pytest.fixture(scope="module")
+def no_data(tmp_path_factory) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_root, odd_data, no_data) -> Iterator[dict[tuple[str, str], Future]]:
+    """Runs the selected comparisons several at a time, since one small query leaves most cores idle."""
+    hot_keys = spark.newSession()
+    hot_keys.conf.set(BLOCK_ROWS_SETTING, "32")
+    sessions = {"sample tables": spark, "odd rows with hot keys": hot_keys, "empty tables": spark}
+    folders = {"sample tables": str(data_root / "sf0.001"), "odd rows with hot keys": odd_data, "empty tables": no_data}
+    selected = (test.callspec.params for test in request.session.items if "outcomes" in test.fixturenames)
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (name, tables): pool.submit(cross_check, sessions[tables], name, folders[tables])
+        for name, tables in ((params["name"], params["tables"]) for params in selected)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample tables", "odd rows with hot keys", "empty tables"])
 @pytest.mark.parametrize("name", SQL)
-def test_on_odd_rows_with_hot_keys(spark, odd_data, tiny_blocks, name):
-    assert_matches_sql(QUERIES[name](spark, odd_data), SQL[name], odd_data)
+def test_a_query_equals_its_sql(outcomes, name, tables):
+    outcomes[name, tables].result()
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - SQL.keys()))
+def test_the_other_queries_find_nothing_in_empty_tables(spark, no_data, name):
+    assert QUERIES[name](spark, no_data).collect() == []

@@ -106,6 +106,14 @@ def test_an_interrupted_move_is_finished_and_no_name_is_taken_twice(spark, tmp_p
     assert_rows(job.report(), [(name, "archived", at(0), 2) for name in names])
 
 
+def test_the_archive_keeps_every_delivery_of_a_name(spark, tmp_path, landing):
+    source, archive = Folder.at(spark, landing), Folder.at(spark, tmp_path / "archive")
+    for content in ("first", "second"):
+        (landing / "sensor_batch_1.csv").write_text(content)
+        intake.archive_files(spark, source, source.files(), archive)
+    assert [archive.read_text(entry.stored_name) for entry in archive.files()] == ["first", "second"]
+
+
 def test_an_upload_overwrites_its_own_names_and_completes_on_retry(spark, tmp_path, landing):
     zones = [tmp_path / zone for zone in lake.ZONES]
     for name in ("a.parquet", "b.parquet", "c.PARQUET"):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions import folds
 from gaugeline.operators.joins import with_lookup, with_salted_lookup
-from gaugeline.operators.ordered import BLOCK, BLOCK_ROWS_SETTING, OrderedGroups, with_trailing
+from gaugeline.operators.ordered import BLOCK, BLOCK_ROWS_SETTING, Neighbours, OrderedGroups, with_trailing
 from gaugeline.schemas import COUNT, NUMBER, TEXT, schema_of
 from gaugeline.session import session_settings
 from tests.comparison import assert_rows
@@ -39,16 +39,37 @@ def test_a_hot_group_is_cut_into_even_blocks_and_others_are_left_whole(spark):
     assert not OrderedGroups.of(rows, ["key"], ["id"]).is_split
 
 
-def test_neighbours_reach_across_blocks(spark, samples, tiny_blocks):
+@pytest.mark.parametrize("before, after", [(0, 1), (1, 1), (30, 2), (32, 0)])
+def test_neighbours_reach_across_blocks(spark, samples, tiny_blocks, before, after):
     def columns(window):
-        return {"next": F.lead("at", 2).over(window), "recent": F.sum("at").over(window.rowsBetween(-32, 0))}
+        return {"next": F.lead("at", after).over(window), "recent": F.sum("at").over(window.rowsBetween(-before, 0))}
 
     rows = frame(spark, samples, SCHEMA)
-    groups = OrderedGroups.of(rows, ["key"], ["at"])
-    expected = rows.withColumns(columns(Window.partitionBy("key").orderBy("at")))
-    assert_rows(groups.with_neighbours(columns, before=32, after=2).rows, expected)
+    groups = OrderedGroups.of(rows, ["key"], ["at"], Neighbours(columns, before, after))
+    assert_rows(groups.rows, rows.withColumns(columns(Window.partitionBy("key").orderBy("at"))))
     with pytest.raises(ValueError):
-        groups.with_neighbours(columns, before=33)
+        OrderedGroups.of(rows, ["key"], ["at"], Neighbours(columns, before=33))
+
+
+def test_a_group_can_be_cut_a_thousand_times_from_a_thin_sample(spark):
+    rows = spark.range(300_000).selectExpr("id % 2 AS key", "id div 4 AS at", "id AS value")
+    around = Neighbours(lambda window: {"span": F.lead("value").over(window) - F.lag("value", 2).over(window)}, 2, 1)
+    with session_settings(spark, {BLOCK_ROWS_SETTING: "128"}):
+        groups = OrderedGroups.of(rows, ["key"], ["at"], around, drop_repeats=True)
+    numbered = groups.with_running(number=folds.row_count()).blocked
+    found = numbered.selectExpr(f"max({BLOCK}) > 1000", "count(*)", "count_if(span = 12)", "every(number = at + 1)")
+    assert_rows(found, [(True, 150_000, 150_000 - 6, True)])
+
+
+@pytest.mark.parametrize("copies, shuffles", [(50, 1), (10_000, 2)])
+def test_repeats_cost_a_shuffle_of_their_own_only_if_they_pile_up(spark, capsys, copies, shuffles):
+    rows = spark.range(30_000).selectExpr("id % 2 AS key", f"greatest(id, {copies}) AS at", "id AS value")
+    with session_settings(spark, {BLOCK_ROWS_SETTING: "1000"}):
+        groups = OrderedGroups.of(rows, ["key"], ["at"], drop_repeats=True)
+    numbered = groups.blocked.withColumn("place", F.row_number().over(groups.window()))
+    numbered.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == shuffles
+    assert_rows(groups.rows, rows.groupBy("key", "at").max("value"))
 
 
 @pytest.mark.parametrize("reverse, inclusive", [(False, True), (True, False)])
@@ -76,7 +97,8 @@ def test_trailing_frames_equal_a_search_of_all_rows(spark, samples, either_block
     for key, at, _ in samples:
         seen = [v for k, a, v in samples if k == key and at - width <= a < at and v is not None]
         expected.append((key, at, len(seen), statistics.pvariance(seen)) if seen else (key, at, None, None))
-    found = with_trailing(frame(spark, samples, SCHEMA), ["key"], F.col("at"), F.col("value"), width, {"m": folds.moments})
+    rows = frame(spark, samples, SCHEMA)
+    found = with_trailing(rows, ["key"], F.col("at"), F.col("value"), width, {"m": folds.moments})
     assert_rows(found.selectExpr("key", "at", "m.n", "m.m2 / m.n"), expected)
 
 

@@ -36,7 +36,11 @@ def test_the_status_model_beats_the_commonest_label(spark, data_root):
 
 def test_the_status_model_learns_limits_per_unit_and_ignores_later_labels(spark, tmp_path):
     limits = {"Vibration (mm/s)": 5, "Pressure (hPa)": 1000}
-    taught = [(name, limit * factor / 50, "CRITICAL" if factor > 50 else "OK") for name, limit in limits.items() for factor in range(25, 75)]
+    taught = [
+        (name, limit * factor / 50, "CRITICAL" if factor > 50 else "OK")
+        for name, limit in limits.items()
+        for factor in range(25, 75)
+    ]
     asked = [("Vibration (mm/s)", 7, "WARNING"), ("Pressure (hPa)", 700, "ok"), ("unseen", -1e300, None)]
     timed = [(at(0), row) for row in taught * 5] + [(CUTOFF, row) for row in [*asked * 40, (None, 1, "OK")]]
     rows = [
@@ -70,21 +74,25 @@ def test_a_stored_early_warning_model_scores_like_the_fitted_one(spark, tmp_path
     cases = early_warning.cases(frame(spark, series("s", wandering(300, seed=1)), schemas.READING))
     model = early_warning.fit(cases, CUTOFF)
     model.save(str(tmp_path / "model"))
-    assert_rows(early_warning.score(PipelineModel.load(str(tmp_path / "model")), cases), early_warning.score(model, cases))
+    stored = PipelineModel.load(str(tmp_path / "model"))
+    assert_rows(early_warning.score(stored, cases), early_warning.score(model, cases))
 
 
 def test_forecasts_beat_the_previous_value(spark, data_root):
     steps = queries.next_value_forecast(spark, str(data_root / "sf0.01")).toPandas()
     assert np.isfinite(steps.forecast_value).all()
-    assert (steps.forecast_value - steps.metric_value).abs().mean() < (steps.previous_value - steps.metric_value).abs().mean()
+    errors = steps[["forecast_value", "previous_value"]].sub(steps.metric_value, axis=0).abs().mean()
+    assert errors.forecast_value < errors.previous_value
 
 
 def test_every_later_point_but_a_first_is_forecast_even_without_training(spark, tmp_path, tiny_blocks):
     values = wandering(100, seed=2)
-    rows = series("new", values, start=300) + series("new", [NAN, None, -1.0], start=300) + series("single", [1.0], start=301)
+    rows = series("new", values, start=300) + series("new", [NAN, None, -1.0], start=300)
+    rows += series("single", [1.0], start=301)
     found = queries.next_value_forecast(spark, write_data_folder(tmp_path, staged_readings=rows), CUTOFF)
     expected = [("new", "m", at(300 + place), values[place], values[place - 1]) for place in range(1, 100)]
-    assert_rows(found.where("NOT isnan(forecast_value) AND forecast_value IS NOT NULL").drop("forecast_value"), expected)
+    finite = found.where("NOT isnan(forecast_value) AND forecast_value IS NOT NULL")
+    assert_rows(finite.drop("forecast_value"), expected)
 
 
 @pytest.mark.parametrize("query", [queries.critical_early_warning, queries.next_value_forecast])
@@ -115,7 +123,8 @@ def test_few_distinct_profiles_each_get_a_cluster(spark, profiles):
     wide = frame(spark, rows + rows[:1] + [("s0", NAN, 5.0, 5.0), (None, 1.0, 1.0, 1.0)], schemas.WIDE_READING)
     found = clusters.sensor_clusters(wide).collect()
     assert_rows([row[:4] for row in found], rows)
-    assert len({row.cluster_id for row in found}) == len({(row.avg_temperature, row.cluster_id) for row in found}) == profiles
+    assert len({row.cluster_id for row in found}) == profiles
+    assert len({(row.avg_temperature, row.cluster_id) for row in found}) == profiles
 
 
 @pytest.mark.parametrize("pressure", [lambda vibration: 0.1, lambda vibration: 1000 + 3 * vibration])
@@ -133,7 +142,8 @@ def test_a_run_of_a_new_shape_ranks_first_though_it_is_within_limits(spark, eith
         course = [level + slope * step + rng.gauss(0, 0.5) for step in range(length)]
         rows += series(f"s{run % 10}", course, start=60 * run, metric="Temperature (C)")
     rows += series("wobbling", [60 + math.sin(step * math.pi / 3) for step in range(24)], metric="temperature")
-    rows += series("short", [1.0, NAN, None, 3.0], metric="Vibration") + series("other", [1.0, 9.0] * 9, metric="Pressure")
+    rows += series("short", [1.0, NAN, None, 3.0], metric="Vibration")
+    rows += series("other", [1.0, 9.0] * 9, metric="Pressure")
     ranked = shapes.shape_anomalies(frame(spark, rows + rows[:40], schemas.READING)).orderBy("novelty_rank").collect()
     assert [row.novelty_rank for row in ranked] == list(range(1, 152))
     assert (ranked[0].sensor_id, ranked[0].point_count, ranked[0].within_limits) == ("wobbling", 24, True)

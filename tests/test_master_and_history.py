@@ -18,7 +18,8 @@ def bronze_of(spark, *readings):
 
 def test_a_reading_without_a_time_wins_and_ties_go_to_the_later_message(spark):
     readings = bronze_of(spark, ("a", 1, None), ("a", 2, at(9)), ("b", 3, at(1)), ("b", None, at(1)), (None, 5, at(0)))
-    assert_rows(master.latest_per_sensor(readings), [("a", "m", 1.0, None), ("b", "m", None, at(1)), (None, "m", 5.0, at(0))])
+    latest = master.latest_per_sensor(readings)
+    assert_rows(latest, [("a", "m", 1.0, None), ("b", "m", None, at(1)), (None, "m", 5.0, at(0))])
 
 
 def test_the_merge_drops_all_that_is_not_above_the_global_mark(spark):
@@ -26,7 +27,8 @@ def test_the_merge_drops_all_that_is_not_above_the_global_mark(spark):
     late = [("a", 7, at(10)), ("a", 7, None), ("unknown", 7, at(5))]
     readings = bronze_of(spark, *late, ("b", None, at(11)), ("c", 8, at(12)), (None, 9, at(13)))
     merged = master.merge(frame(spark, stored, schemas.MASTER), readings)
-    assert_rows(merged, [stored[0], stored[2], ("b", "m", None, at(11)), ("c", "m", 8.0, at(12)), (None, "m", 9.0, at(13))])
+    taken = [("b", "m", None, at(11)), ("c", "m", 8.0, at(12)), (None, "m", 9.0, at(13))]
+    assert_rows(merged, [stored[0], stored[2], *taken])
 
 
 def test_a_master_without_a_mark_takes_everything(spark):
@@ -35,7 +37,8 @@ def test_a_master_without_a_mark_takes_everything(spark):
 
 
 def test_a_snapshot_closes_and_opens_versions_once(spark, tmp_path, stop_before_commit):
-    before = {"same": 1.0, "nan": NAN, "null": None, "changed": 1.0, "nulled": 1.0, "gone": 1.0, None: 1.0, "twice": 1.0}
+    before = {"same": 1.0, "nan": NAN, "null": None, "changed": 1.0, "nulled": 1.0}
+    before |= {"gone": 1.0, None: 1.0, "twice": 1.0}
     versions = [(sensor, "old", value, None, at(0), None) for sensor, value in [*before.items(), ("twice", 2.0)]]
     versions.append(("back", "old", 1.0, None, at(0), at(1)))
     now = {"same": 1.0, "nan": NAN, "null": None, "changed": 2.0, "nulled": None, "twice": 2.0, "back": 1.0, None: 1.0}
@@ -67,7 +70,9 @@ def test_deeply_overlapping_versions_give_each_reading_the_latest_in_force(spark
     monkeypatch.setattr(point_in_time, "EXPANSION", 8)
     rng = random.Random(5)
     starts = [at(rng.randrange(500)) for _ in range(150)]
-    versions = [(start, float(rng.randrange(3)), start + timedelta(minutes=rng.choice([0, 1, 3, 9, 400]))) for start in starts]
+    versions = [
+        (start, float(rng.randrange(3)), start + timedelta(minutes=rng.choice([0, 1, 3, 9, 400]))) for start in starts
+    ]
     history = frame(spark, [("s", "m", value, None, start, end) for start, value, end in versions], schemas.HISTORY)
     times = [at(minute) for minute in range(-1, 902)]
 

@@ -103,7 +103,7 @@ def test_a_late_load_corrects_its_hour_once(spark, tmp_path, stop_before_commit)
     with pytest.raises(InterruptedError):
         stats.refresh(staged)
     assert stats.applied_loads() == [date(2024, 3, 9)]
-    stats.refresh(staged).apply_load(staged, date(2024, 3, 9))
+    stats.refresh(staged).refresh(staged)
     assert_rows(stats.read(), [("a", "M", at(0), 2.0, 3.0, 1.0, 2, 2, date(2024, 3, 11))])
 
 

@@ -29,8 +29,9 @@ def exact_segments(values: list[float], start: int = 0) -> list[tuple]:
 
 def test_level_segments_equal_an_exact_search(spark, either_block_size):
     rng = random.Random(2)
+    levels = (1e6, 1e6 + 9, 1e6 + 3, 1e6 + 20)
     courses = {
-        "steps": [level + rng.gauss(0, 1) for level in (1e6, 1e6 + 9, 1e6 + 3, 1e6 + 20) for _ in range(rng.randrange(12, 50))],
+        "steps": [level + rng.gauss(0, 1) for level in levels for _ in range(rng.randrange(12, 50))],
         "noise": [rng.gauss(0, 1) for _ in range(90)],
         "tie": [0.1] * 15 + [0.7] * 8 + [0.1] * 15,
         "flat": [0.1] * 70,
@@ -83,7 +84,8 @@ def test_alarm_groups_equal_a_comparison_of_all_pairs(spark):
     moments |= {f"link{number}": set(range(700 + 2 * number, 704 + 2 * number)) for number in range(12)}
     moments |= {f"machine{number}": set(rng.sample(range(600, 612), 9)) for number in range(15)}
     rows = [(sensor, "m", 91.0, at(minute)) for sensor, minutes in moments.items() for minute in minutes]
-    rows += rows[:50] + [("once", "m", value, at(501)) for value in (90.0, NAN, INFINITY)] + series(None, [99.0] * 2, 500)
+    rows += rows[:50] + [("once", "m", value, at(501)) for value in (90.0, NAN, INFINITY)]
+    rows += series(None, [99.0] * 2, 500)
 
     group = least_connected([(a, b) for a, b in combinations(moments, 2) if len(moments[a] & moments[b]) > 1])
     expected = [(sensor, least, list(group.values()).count(least)) for sensor, least in group.items()]

@@ -63,6 +63,15 @@ def test_an_upsert_rewrites_only_the_days_it_touches(spark, table):
     assert [f"day={TUESDAY}" in uri for uri in before.intersection(table.uris())] == [True]
 
 
+def test_compaction_merges_only_the_partitions_that_have_grown(spark, table):
+    table.append(frame(spark, ROWS[:1], SCHEMA), Step("load", 2))
+    before = set(table.uris())
+    assert_rows(table.compact().read(), ROWS + ROWS[:1])
+    assert (len(table.uris()), len(before.intersection(table.uris()))) == (3, 2)
+    assert table.has_applied(Step("load", 2))
+    assert_rows(table.read_last_written(), ROWS[:1])
+
+
 @pytest.mark.parametrize("name", [*FILE_STEMS, "", ".", "..", "_x", "x.gz"])
 def test_any_name_can_be_stored_visibly_inside_its_folder(spark, tmp_path, name):
     folder = Folder.at(spark, tmp_path)
@@ -81,7 +90,8 @@ def test_a_drop_folder_removes_nothing_outside_itself(spark, tmp_path):
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(**settings: str) -> SimpleNamespace:
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_location(cluster(**{"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -23,8 +23,7 @@ from gaugeline.streaming.activity import ArrivalMonitor, Sessions
 from gaugeline.streaming.alerts import HealthChanges, HeatWithVibration
 from gaugeline.streaming.archive import Archive
 from gaugeline.streaming.current_state import LatestState, LiveFeed, MasterMerge
-from gaugeline.streaming.job import require_running
-from gaugeline.streaming.landing import Landing, LandingToGold
+from gaugeline.streaming.landing import LandingToGold
 from gaugeline.streaming.readings import DistinctSilver, HourlyFacts
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.samples import arrow_table, at, frame, payload
@@ -40,7 +39,9 @@ class Topic:
         self.folder, self.stream = folder, recorded_messages(spark, folder)
 
     def send(self, rows: list[tuple]) -> None:
-        parquet.write_table(arrow_table(rows, schemas.MESSAGE), self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
+        unfinished = self.folder / ".unfinished"
+        parquet.write_table(arrow_table(rows, schemas.MESSAGE), unfinished)
+        unfinished.rename(self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
 
 
 @pytest.fixture
@@ -177,15 +178,22 @@ def test_a_silent_partition_is_reported_once_its_check_has_passed(spark, tmp_pat
     assert caplog.messages == [f"1 partitions were silent at 1 checks in all, the last at {at(90)}"]
 
 
-def test_a_continuous_job_can_be_checked_for_health(spark, tmp_path, topic):
+def test_a_continuous_job_picks_up_messages_as_they_come(spark, tmp_path, topic):
     job = LiveFeed(spark, tmp_path / "home")
-    topic.send([(0, 0, at(0), None, payload("s", 1, at(0)))])
     query = job.start(topic.stream, every=timedelta(milliseconds=200))
     try:
-        query.processAllAvailable()
-        require_running(query)
+        for offset in range(2):
+            topic.send([(0, offset, at(0), None, payload("s", 1, at(0)))])
+            query.processAllAvailable()
+            assert job.read().count() == offset + 1
     finally:
         query.stop()
-    assert job.read().count() == 1
-    with pytest.raises(RuntimeError, match="not running"):
-        require_running(query)
+
+
+def test_copies_are_still_recognized_after_compaction(spark, tmp_path, topic):
+    job = DistinctSilver(spark, tmp_path / "home")
+    for offset, value in enumerate([1, 2, 1]):
+        topic.send([(0, offset, at(offset), None, payload("s", value, at(0)))])
+        job.catch_up(topic.stream).compact(min_writes=2)
+    assert len(job.silver.uris()) == 1
+    assert_rows(job.read().select("metric_value"), [(1.0,), (2.0,)])

@@ -1,5 +1,6 @@
 """Typing of JSON payloads and CSV lines. All corrupted text here is made up for the test."""
 
+import random
 from datetime import datetime
 
 import pytest
@@ -10,7 +11,7 @@ from gaugeline.functions.readings import clean_metric_name, health_flag
 from gaugeline.functions.times import from_micros, hour_of, to_micros
 from gaugeline.operators import bronze
 from gaugeline.session import session_settings
-from gaugeline.sources.csv_files import bad_lines, good_lines, read_csv
+from gaugeline.sources.csv_files import read_csv, read_lines
 from gaugeline.sources.topic import from_kafka_records
 from tests.comparison import assert_rows
 from tests.samples import BAD_NUMBERS, BAD_PAYLOADS, BAD_TIMES, NAN, at, frame, messages, payload
@@ -24,16 +25,43 @@ def test_each_fault_is_given_its_reason(spark):
 
 
 def test_readable_payloads_are_typed(spark):
+    skipped_time = datetime(2024, 3, 10, 2, 30, 0, 500_000)
+    escaped_and_nested = ' {"sensor\\u005fid": " a\\n", "METRIC_VALUE": "junk", "in": {"metric_value": 3}}\n'
     cases = {
         "{}": (None, None, None, None),
-        payload(17, "-1.5e2", "2024-03-10T02:30:00.5", None): ("17", None, -150.0, datetime(2024, 3, 10, 2, 30, 0, 500_000)),
-        ' {"sensor\\u005fid": " a\\n", "METRIC_VALUE": "junk", "in": {"metric_value": 3}}\n': (" a\n", None, None, None),
+        payload(17, "-1.5e2", "2024-03-10T02:30:00.5", None): ("17", None, -150.0, skipped_time),
+        escaped_and_nested: (" a\n", None, None, None),
         '{"sensor_id": "first", "sensor_id": "last"}': ("last", None, None, None),
     }
     typed = bronze.typed_messages(messages(spark, cases))
     assert_rows(typed.select(*schemas.READING.names), cases.values())
 
 
+def test_the_plain_layout_is_read_exactly_as_the_json_parser_would(spark):
+    rng = random.Random(7)
+    extras = [{}, {"firmware": "2.1"}, {"status_code": "7", "site": ""}]
+    plain = [
+        payload("é-1", value, None, status="OK").replace('"ingestion_timestamp": null, ', "")[:-1]
+        + "".join(f', "{name}": "{text}"' for name, text in ({"ingestion_timestamp": time} | extra).items())
+        + "}"
+        for value in (0, 7, -12.5, 0.25, 10**20)
+        for time in (at(90), "2024-02-30T08:15:00.25")
+        for extra in extras
+    ]
+    plain = [text.replace("\\u00e9", "é") for text in plain]
+    edits = ["", '"', "\\", "\t", "}", " ", "0", "-", ".", "e", ",", ', "sensor_id": "again"']
+    damaged = [
+        text[:place] + rng.choice(edits) + text[place + rng.randrange(2) :]
+        for text in plain
+        for place in range(len(text) + 1)
+    ]
+    sent = messages(spark, plain + damaged)
+    assert sent.where(sent.payload.rlike(rf"\A{bronze.PLAIN_LAYOUT}\z")).count() > 10 * len(plain)
+    # A leading space changes nothing for the parser but takes a payload out of the plain layout.
+    spaced = messages(spark, [f" {text}" for text in plain + damaged])
+    assert_rows(bronze.decode(sent).drop("payload"), bronze.decode(spaced).drop("payload"))
+
+
 def test_strict_mode_fails_on_an_unreadable_value_even_if_nobody_reads_it(spark):
     assert bronze.typed_messages(messages(spark, [payload("a", 1, None), "ping"]), strict=True).count() == 1
     with pytest.raises(PySparkException, match="bad_value in partition 0 at offset 1"):
@@ -54,7 +82,8 @@ def test_metric_names_lose_their_unit(spark):
 
 
 def test_limits_are_strict(spark):
-    cases = [(75.0, "HEALTHY"), (75.01, "WARNING"), (90.0, "WARNING"), (90.01, "CRITICAL"), (NAN, "CRITICAL"), (None, "HEALTHY")]
+    cases = [(75.0, "HEALTHY"), (75.01, "WARNING"), (90.0, "WARNING"), (90.01, "CRITICAL")]
+    cases += [(NAN, "CRITICAL"), (None, "HEALTHY")]
     values = frame(spark, [(None, None, value) for value, _ in cases], schemas.READING)
     assert_rows(values.select("metric_value", health_flag()), cases)
 
@@ -69,26 +98,27 @@ def test_times_ignore_the_session_zone(spark):
 
 
 def test_kafka_records_become_messages_timed_in_utc(spark):
-    records = spark.sql(
-        "SELECT 3 AS partition, 7L AS offset, timestamp_seconds(1710037800) AS timestamp, X'61' AS key, X'7B7D' AS value"
+    records = spark.range(1).selectExpr(
+        "3 AS partition", "7L AS offset", "timestamp_seconds(1710037800) AS timestamp", "X'61' key", "X'7B7D' value"
     )
     assert_rows(from_kafka_records(records), [(3, 7, datetime(2024, 3, 10, 2, 30), "a", "{}")])
 
 
 def test_csv_lines_are_judged_and_numbered(spark, tmp_path):
-    lines = ["header", '" a","2"" line, left","1e1",', "", ',"",,', " ", 'a"b,m,1,', "a,m,1,,", "a,m,NaN,junk", "a,m,1,junk"]
+    lines = ["header", '" a","2"" line, left","1e1",', "", ',"",,']
+    lines += [" ", 'a"b,m,1,', "a,m,1,,", "a,m,NaN,junk", "a,m,1,junk"]
     (tmp_path / "file.csv").write_bytes("\r\n".join(lines).encode())
-    judged = read_csv(spark, [str(tmp_path)], schemas.READING)
-    assert_rows(good_lines(judged).drop("file_name"), [(" a", '2" line, left', 10.0, None), (None, None, None, None)])
     reasons = {5: "bad_shape", 6: "bad_shape", 7: "bad_shape", 8: "bad_value", 9: "bad_time"}
-    assert_rows(bad_lines(judged), [("file.csv", number, why, lines[number - 1]) for number, why in reasons.items()])
+    with read_csv(spark, [str(tmp_path)], schemas.READING) as judged:
+        assert_rows(judged.good.drop("file_name"), [(" a", '2" line, left', 10.0, None), (None, None, None, None)])
+        assert_rows(judged.bad, [("file.csv", number, why, lines[number - 1]) for number, why in reasons.items()])
 
 
 def test_a_large_csv_file_is_read_in_splits_with_the_same_result(spark, tmp_path):
     lines = [f"s,m,{'ERR' if number % 97 == 0 else number},{at(number)}" for number in range(1, 1001)]
     (tmp_path / "large.csv").write_text("\n".join(lines))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
-        judged = read_csv(spark, [str(tmp_path)], schemas.READING)
-        assert judged.select("split_start").distinct().count() > 5
-        assert_rows(bad_lines(judged).select("line_number"), [(number,) for number in range(97, 1001, 97)])
-        assert_rows(good_lines(judged).select("metric_value"), [(float(n),) for n in range(2, 1001) if n % 97])
+        assert read_lines(spark, [str(tmp_path)]).select("split_start").distinct().count() > 5
+        with read_csv(spark, [str(tmp_path)], schemas.READING) as judged:
+            assert_rows(judged.bad.select("line_number"), [(number,) for number in range(97, 1001, 97)])
+            assert_rows(judged.good.select("metric_value"), [(float(n),) for n in range(2, 1001) if n % 97])
