@@ -16,27 +16,39 @@ from gaugeline.session import build_session
 from gaugeline.sources.topic import DEFAULT_TOPIC, kafka_messages, recorded_messages
 from gaugeline.storage.folders import Folder
 from gaugeline.storage.ledger import Patience
-from gaugeline.streaming.activity import Sessions
+from gaugeline.storage.table import tables_under
+from gaugeline.streaming.activity import ArrivalMonitor, Sessions
 from gaugeline.streaming.alerts import HealthChanges, HeatWithVibration
-from gaugeline.streaming.archive import Archive
+from gaugeline.streaming.archive import RECORDS_PER_FILE, Archive
 from gaugeline.streaming.current_state import LatestState, LiveFeed, MasterMerge
+from gaugeline.streaming.job import StreamJob
 from gaugeline.streaming.landing import Landing, LandingToGold
 from gaugeline.streaming.readings import DistinctSilver, HourlyFacts
 
-# Jobs that store the topic's name with its messages, and all others.
-TOPIC_JOBS = {"landing": Landing, "landing-to-gold": LandingToGold, "archive": Archive}
-STREAM_JOBS = TOPIC_JOBS | {
-    "master": MasterMerge,
-    "latest-state": LatestState,
-    "live-feed": LiveFeed,
-    "distinct-silver": DistinctSilver,
-    "hourly-facts": HourlyFacts,
-    "health-changes": HealthChanges,
-    "heat-vibration": HeatWithVibration,
-    "sessions": Sessions,
+# Each streaming job, with the command-line options that it takes.
+STREAM_JOBS = {
+    "landing": (Landing, ["topic"]),
+    "landing-to-gold": (LandingToGold, ["topic"]),
+    "archive": (Archive, ["topic", "records_per_file", "compression"]),
+    "master": (MasterMerge, []),
+    "latest-state": (LatestState, []),
+    "live-feed": (LiveFeed, []),
+    "distinct-silver": (DistinctSilver, []),
+    "hourly-facts": (HourlyFacts, []),
+    "health-changes": (HealthChanges, []),
+    "heat-vibration": (HeatWithVibration, []),
+    "sessions": (Sessions, []),
+    "arrivals": (ArrivalMonitor, ["first", "last"]),
 }
 
 
+def stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
+    job, options = STREAM_JOBS[args.job]
+    if missing := [f"--{name}" for name in options if getattr(args, name) is None]:
+        raise SystemExit(f"The {args.job} job needs {' and '.join(missing)}")
+    return job(spark, args.home, **{name: getattr(args, name) for name in options})
+
+
 def run_query(spark: SparkSession, args: argparse.Namespace) -> None:
     result = named_queries()[args.name](spark, args.data_dir)
     if args.output:
@@ -59,12 +71,17 @@ def run_schedule(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     messages = kafka_messages(spark, args.kafka, args.topic) if args.kafka else recorded_messages(spark, args.recording)
-    job = STREAM_JOBS[args.job](spark, args.home, **({"topic": args.topic} if args.job in TOPIC_JOBS else {}))
-    job.start(messages, None if args.once else timedelta(seconds=args.every)).awaitTermination()
+    stream_job(spark, args).start(messages, None if args.once else timedelta(seconds=args.every)).awaitTermination()
 
 
 def run_compaction(spark: SparkSession, args: argparse.Namespace) -> None:
-    STREAM_JOBS[args.job](spark, args.home).compact()
+    stream_job(spark, args).compact()
+
+
+def list_retired(spark: SparkSession, args: argparse.Namespace) -> None:
+    for table in tables_under(spark, args.home):
+        for uri in table.retired_uris():
+            print(uri)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -96,19 +113,26 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--wait", type=float, default=600, help="seconds to wait for a batch file (default: 600)")
     run.set_defaults(action=run_schedule)
 
-    stream = commands.add_parser("stream", parents=[stored], help="run a streaming job")
-    stream.add_argument("job", choices=STREAM_JOBS)
+    job = argparse.ArgumentParser(add_help=False, parents=[stored])
+    job.add_argument("job", choices=STREAM_JOBS)
+    job.add_argument("--topic", default=DEFAULT_TOPIC)
+    job.add_argument("--records-per-file", type=int, default=RECORDS_PER_FILE, help="archive: lines per JSON file")
+    job.add_argument("--compression", default="none", help="archive: codec of the JSON files")
+    job.add_argument("--first", type=datetime.fromisoformat, help="arrivals: time of the first check")
+    job.add_argument("--last", type=datetime.fromisoformat, help="arrivals: time of the last check")
+
+    stream = commands.add_parser("stream", parents=[job], help="run a streaming job")
     source = stream.add_mutually_exclusive_group(required=True)
     source.add_argument("--kafka", metavar="SERVERS")
     source.add_argument("--recording", metavar="PATH", help="Parquet file or folder of messages")
-    stream.add_argument("--topic", default=DEFAULT_TOPIC)
     stream.add_argument("--every", type=float, default=30, help="seconds between micro-batches (default: 30)")
     stream.add_argument("--once", action="store_true", help="stop when the waiting messages are used up")
     stream.set_defaults(action=run_stream)
 
-    compact = commands.add_parser("compact", parents=[stored], help="merge the small files of a stopped streaming job")
-    compact.add_argument("job", choices=STREAM_JOBS)
+    compact = commands.add_parser("compact", parents=[job], help="merge the small files of a stopped streaming job")
     compact.set_defaults(action=run_compaction)
+    retired = commands.add_parser("retired", parents=[stored], help="list the folders that no table needs any more")
+    retired.set_defaults(action=list_retired)
     return parser
 
 

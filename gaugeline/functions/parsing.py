@@ -44,6 +44,13 @@ def sole_item_sql(items: str) -> str:
     return f"CASE WHEN array_size({items}) = 2 THEN {items}[0] END"
 
 
+def json_object_sql(text: str) -> str:
+    """The text as a variant if it is exactly one JSON object. One that ends at its first brace needs no seal."""
+    ends_at_first_brace, opens_object = matches_sql(text, r"\{[^}]*\}"), matches_sql(text, r"\s*\{(?s:.*)")
+    sealed = sole_item_sql(f"(try_parse_json({sealed_json_sql(text)})::array<variant>)")
+    return f"CASE WHEN {ends_at_first_brace} THEN try_parse_json({text}) WHEN {opens_object} THEN {sealed} END"
+
+
 def evaluated_once_sql(**expressions: str) -> str:
     """Select-list item that adds the named columns behind a one-row generator.
 

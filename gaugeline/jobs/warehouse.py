@@ -59,8 +59,8 @@ class Warehouse:
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.prefix}{schema} LOCATION {location}")
         self._define("sensor_messages", messages_sql)
         self._define("sensor_history", history_sql)
-        self._define("bronze_readings", bronze.typed_messages_sql(self.name("sensor_messages"), bronze.BRONZE_COLUMNS))
-        self._define("status_readings", bronze.typed_messages_sql(self.name("sensor_messages"), bronze.STATUS_COLUMNS))
+        for view, columns in (("bronze_readings", bronze.BRONZE_COLUMNS), ("status_readings", bronze.STATUS_COLUMNS)):
+            self._define(view, bronze.typed_messages_sql(self.spark, self.name("sensor_messages"), columns))
 
         # The JSON is parsed once, and all tables are built from the same messages even if more are landing.
         status = materialize(self.read("status_readings"))

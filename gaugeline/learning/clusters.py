@@ -14,11 +14,6 @@ PROFILE = [f"avg_{name}" for name in MEASURES]
 DUST = 1e-12
 
 
-def k_means(**settings: int | str) -> KMeans:
-    """MLlib's k-means with the row solver; the default one fails if there are fewer distinct points than clusters."""
-    return KMeans(solver="row", **settings)
-
-
 def sensor_clusters(wide: DataFrame, clusters: int = 4, good_enough: float = 0.25, attempts: int = 10) -> DataFrame:
     """Each sensor's mean measures and its k-means cluster, with every measure scaled to unit variance.
 
@@ -44,10 +39,10 @@ def sensor_clusters(wide: DataFrame, clusters: int = 4, good_enough: float = 0.2
         used = sum(size > 0 for size in model.summary.clusterSizes)
         return clusters - used, model.summary.trainingCost / (sensors * len(scaled))
 
-    tried = []
+    # The default solver fails if there are fewer distinct points than clusters.
+    search, tried = KMeans(k=clusters, solver="row", maxIter=100, predictionCol="cluster_id"), []
     for seed in range(attempts):
-        search = k_means(k=clusters, seed=seed, initSteps=2 + min(seed, 3), maxIter=100, predictionCol="cluster_id")
-        tried.append(search.fit(features))
+        tried.append(search.fit(features, {search.seed: seed, search.initSteps: 2 + min(seed, 3)}))
         if shortfall(tried[-1]) <= (0, good_enough):
             break
     return min(tried, key=shortfall).transform(features).select("sensor_id", *PROFILE, "cluster_id")

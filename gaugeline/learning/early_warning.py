@@ -6,7 +6,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeline.functions.folds import least
@@ -18,21 +18,33 @@ from gaugeline.operators.series import SERIES, TIME, VALUE, ordered_points
 SHORT_PAST, LONG_PAST = 4, 30
 # Closeness to the limit halves about every seven units below it.
 CLOSENESS_SCALE = 10
+# Shares between 0 and 1 are summed as whole numbers of this many units.
+UNITS = 2**30
 FEATURES = ("closeness", "short_closeness", "long_closeness", "critical_share", "unrest", "log_pause", "maturity")
 
 
 def _features(window: WindowSpec) -> dict[str, Column]:
     """Bounded descriptions of a point and its past, so that a broken probe's 9999 weighs no more than a 91."""
+
+    def points_in(past: int) -> Column:
+        return F.least(F.row_number().over(window), F.lit(past + 1))
+
+    def recent_mean(share: Column, past: int) -> Column:
+        """A difference of running totals, which Spark need not add up anew for each row. Whole units keep it exact."""
+        running = F.sum((share * UNITS).cast("long")).over(window.rowsBetween(Window.unboundedPreceding, 0))
+        return (running - F.lag(running, past + 1, 0).over(window)) / UNITS / points_in(past)
+
     closeness = F.exp(F.least(F.col(VALUE) - CRITICAL_LIMIT, F.lit(0.0)) / CLOSENESS_SCALE)
-    short, long = window.rowsBetween(-SHORT_PAST, 0), window.rowsBetween(-LONG_PAST, 0)
+    long_closeness = recent_mean(closeness, LONG_PAST)
+    variance = recent_mean(closeness**2, LONG_PAST) - long_closeness**2
     return {
         "closeness": closeness,
-        "short_closeness": F.avg(closeness).over(short),
-        "long_closeness": F.avg(closeness).over(long),
-        "critical_share": F.avg((F.col(VALUE) > CRITICAL_LIMIT).cast("double")).over(long),
-        "unrest": F.stddev_pop(closeness).over(long),
+        "short_closeness": recent_mean(closeness, SHORT_PAST),
+        "long_closeness": long_closeness,
+        "critical_share": recent_mean((F.col(VALUE) > CRITICAL_LIMIT).cast("double"), LONG_PAST),
+        "unrest": F.sqrt(F.greatest(variance, F.lit(0.0))),
         "log_pause": F.log1p(F.coalesce(seconds_between(F.lag(TIME).over(window), TIME), F.lit(86_400.0))),
-        "maturity": F.count("*").over(long) / LONG_PAST,
+        "maturity": points_in(LONG_PAST) / LONG_PAST,
     }
 
 

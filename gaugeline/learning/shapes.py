@@ -1,84 +1,120 @@
 """Runs whose shape is new to the fleet, whatever their level.
 
-A run is a burst of points without a long pause. Its shape is its course with level and amplitude removed, reduced
-to a few means, plus how jagged it is. The usual shapes of a metric are the centres of its well-filled k-means
-clusters, and a run's novelty is its distance from the nearest of them.
+A run is a burst of points without a long pause. The shape of a stretch of consecutive points in it is its variogram:
+how much points that lie one, two, three and four steps apart differ, relative to the stretch's own spread. That is
+blind to level, amplitude and phase, and tells drifts, spikes, noise and oscillations apart. The usual shapes of a
+metric are the mean and covariance over all its stretches, and novelty is the squared Mahalanobis distance from them.
+A run is as novel as its strangest stretch, so a fault shows even if it lasts for only part of a long run.
 """
 
 from datetime import timedelta
-from functools import reduce
+from itertools import product
+from typing import NamedTuple
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeline.functions.folds import greatest, row_count
-from gaugeline.functions.readings import CRITICAL_LIMIT, all_finite, clean_metric_name
-from gaugeline.learning.clusters import k_means
-from gaugeline.operators.joins import with_salted_lookup
-from gaugeline.operators.ordered import OrderedGroups
-from gaugeline.operators.series import SERIES, TIME, VALUE, adjacent, ordered_points
+from gaugeline.functions.readings import CRITICAL_LIMIT, all_present, clean_metric_name, finite_or_null
+from gaugeline.functions.times import HALF_HOUR
+from gaugeline.operators.ordered import Neighbours, OrderedGroups
+from gaugeline.operators.series import SERIES, TIME, VALUE, ordered_points
 from gaugeline.storage.scratch import materialize
 
 METRICS = ("TEMPERATURE", "VIBRATION")
 RUN = (*SERIES, "started_at")
-PIECES = 8
-SHAPE = [*(f"piece_{number}" for number in range(PIECES)), "jaggedness"]
+STRETCH = [f"back_{steps}" for steps in range(8)]
+SHAPE = {f"variation_{steps}": steps for steps in (1, 2, 3, 4)}
+# Added before the logarithm is taken, so that points which repeat exactly are not infinitely strange.
+VARIATION_FLOOR = 0.1
+# Variance that every direction is granted, so that one in which no stretch has varied yet gives a finite novelty.
+RIDGE = 1e-3
+# The chi-squared distribution with four degrees of freedom exceeds this once in a thousand times.
+USUAL_LIMIT = 18.47
 
 
-def run_shapes(readings: DataFrame, max_pause: timedelta = timedelta(minutes=10)) -> DataFrame:
-    """One row per run with a point for every piece of its shape. A flat run's shape is all zeros."""
-    time, value = F.col(TIME), F.col(VALUE)
-    continues = time - F.col("previous_time") <= max_pause
-    numbered = ordered_points(readings, adjacent(previous=True)).with_running(
-        started_at=greatest(F.when(continues, None).otherwise(time)), position=row_count()
-    )
-    jump = F.when(continues, F.abs(value - F.col("previous_value")))
-    members = materialize(numbered.rows.select(*RUN, TIME, VALUE, "position", jump.alias("jump")))
-    runs = members.groupBy(*RUN).agg(F.min("position").alias("first_position"), F.count("*").alias("point_count"))
-
-    piece = F.floor((F.col("position") - F.col("first_position")) * PIECES / F.col("point_count"))
-    amplitude = F.when(F.min(value) < F.max(value), F.stddev_pop(value))
-    course = (F.avg(F.when(piece == number, value)) - F.avg(value) for number in range(PIECES))
-    sizes = zip(SHAPE, (*course, F.avg("jump")))
-    shape = (F.zeroifnull(F.try_divide(size, amplitude)).alias(name) for name, size in sizes)
+class UsualShapes(NamedTuple):
+    """What has been learnt about one metric."""
+
+    means: list[float]
+    covariance: np.ndarray
+
+    def distance(self) -> Column:
+        variances, axes = np.linalg.eigh(self.covariance)
+        offsets = [F.col(name) - mean for name, mean in zip(SHAPE, self.means)]
+        scaled_axes = (axes / np.sqrt(variances + RIDGE)).T.tolist()
+        return sum(sum(weight * offset for weight, offset in zip(axis, offsets)) ** 2 for axis in scaled_axes)
+
+
+def _looking_back(window: WindowSpec) -> dict[str, Column]:
+    earlier = {name: F.lag(VALUE, steps) for steps, name in enumerate(STRETCH)}
+    earlier |= {"previous_time": F.lag(TIME), "stretch_start": F.lag(TIME, len(STRETCH) - 1)}
+    return {name: column.over(window) for name, column in earlier.items()}
+
+
+def _mean_square(gaps: list[Column]) -> Column:
+    return sum(gap * gap for gap in gaps) / len(gaps)
+
+
+def stretch_shapes(readings: DataFrame, max_pause: timedelta = HALF_HOUR) -> DataFrame:
+    """Each point with the start of its run and the shape of the stretch that it ends, unless that is short or flat."""
+    series = ordered_points(readings, Neighbours(_looking_back, before=len(STRETCH) - 1))
+    continues = F.col(TIME) - F.col("previous_time") <= max_pause
+    in_runs = series.with_running(started_at=greatest(F.when(continues, None).otherwise(F.col(TIME)))).rows
+
+    values = list(map(F.col, STRETCH))
+    has_shape = (F.col("stretch_start") >= F.col("started_at")) & (F.least(*values) < F.greatest(*values))
+
+    def variation(steps: int) -> Column:
+        apart = _mean_square([later - earlier for later, earlier in zip(values, values[steps:])])
+        return finite_or_null(F.log(F.try_divide(apart / 2, "variance") + VARIATION_FLOOR))
+
     return (
-        with_salted_lookup(members, runs.where(F.col("point_count") >= PIECES), RUN, "point_count")
-        .groupBy(*RUN, "point_count")
-        .agg(F.max(time).alias("ended_at"), F.max(value).alias("peak_value"), *shape)
+        in_runs.withColumn("level", sum(values) / len(values))
+        .withColumn("variance", F.when(has_shape, _mean_square([value - F.col("level") for value in values])))
+        .withColumns({name: variation(steps) for name, steps in SHAPE.items()})
+        .select(*RUN, TIME, VALUE, clean_metric_name().alias("metric"), *SHAPE)
     )
 
 
-def usual_shapes(shapes: DataFrame, clusters: int = 16, min_share: float = 0.02) -> list[list[float]]:
-    """Centres of the clusters that hold at least `min_share` of the runs; a rare fault may fill a smaller one."""
-    vectors = VectorAssembler(inputCols=SHAPE, outputCol="features").transform(shapes.where(all_finite(*SHAPE)))
-    if vectors.isEmpty():
-        return []
-    model = k_means(k=clusters, seed=1, maxIter=10).fit(vectors)
-    sizes = model.summary.clusterSizes
-    return [center.tolist() for center, size in zip(model.clusterCenters(), sizes) if size >= min_share * sum(sizes)]
+def _describe(shapes: DataFrame) -> dict[str, UsualShapes]:
+    moments = F.array(*map(F.avg, SHAPE)), F.array(*(F.covar_pop(*pair) for pair in product(SHAPE, SHAPE)))
+    per_metric = shapes.where(all_present(*SHAPE)).groupBy("metric").agg(*moments).collect()
+    return {metric: UsualShapes(means, np.reshape(flat, (len(SHAPE), -1))) for metric, means, flat in per_metric}
 
 
-def novelty(centers: list[list[float]]) -> Column:
-    """A shape's distance from the nearest centre, null if there is none."""
-    shape = F.array(*SHAPE)
+def fit(shapes: DataFrame) -> dict[str, UsualShapes]:
+    """The usual shapes of each metric. They are fitted again without the strange ones, lest a fault hide itself."""
+    return _describe(shapes.where(novelty(_describe(shapes)) <= USUAL_LIMIT))
 
-    def squared_distance(center: Column) -> Column:
-        gaps = F.zip_with(shape, center, lambda one, other: one - other)
-        return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
 
-    return F.sqrt(F.array_min(F.transform(F.lit(centers).cast("array<array<double>>"), squared_distance)))
+def novelty(model: dict[str, UsualShapes]) -> Column:
+    """How novel a row's shape is for its metric; null without a shape."""
+    scores = (F.when(F.col("metric") == metric, usual.distance()) for metric, usual in model.items())
+    return F.coalesce(*scores, F.lit(None).cast("double"))
 
 
 def shape_anomalies(readings: DataFrame) -> DataFrame:
-    """All temperature and vibration runs, ranked from the most novel shape down.
+    """The temperature and vibration runs of at least one stretch, ranked from the most novel down.
 
-    `within_limits` marks the runs that no alarm on the critical limit would have caught.
+    `novel_at` is when the strangest stretch ended; a flat run has none and scores 0. `within_limits` marks the runs
+    that no alarm on the critical limit would have caught.
     """
-    shapes = materialize(run_shapes(readings.where(clean_metric_name().isin(*METRICS))))
-    per_metric = (shapes.where(clean_metric_name() == metric) for metric in METRICS)
-    scored = reduce(DataFrame.union, (runs.withColumn("novelty", novelty(usual_shapes(runs))) for runs in per_metric))
-    ranking = materialize(scored.drop(*SHAPE)).withColumn("familiarity", -F.col("novelty"))
+    shapes = materialize(stretch_shapes(readings.where(clean_metric_name().isin(*METRICS))))
+    runs = (
+        shapes.withColumn("novelty", novelty(fit(shapes)))
+        .groupBy(*RUN)
+        .agg(
+            F.max(TIME).alias("ended_at"),
+            F.count("*").alias("point_count"),
+            F.max(VALUE).alias("peak_value"),
+            (F.max(VALUE) <= CRITICAL_LIMIT).alias("within_limits"),
+            F.zeroifnull(F.max("novelty")).alias("novelty"),
+            F.max_by(TIME, "novelty").alias("novel_at"),
+        )
+        .where(F.col("point_count") >= len(STRETCH))
+    )
+    ranking = materialize(runs).withColumn("familiarity", -F.col("novelty"))
     ranked = OrderedGroups.of(ranking, [], ["familiarity", *RUN]).with_running(novelty_rank=row_count()).rows
-    within_limits = (F.col("peak_value") <= CRITICAL_LIMIT).alias("within_limits")
-    return ranked.select("novelty_rank", *RUN, "ended_at", "point_count", "peak_value", within_limits, "novelty")
+    return ranked.select("novelty_rank", *runs.columns)

@@ -12,8 +12,8 @@ from gaugeline.operators.bronze import PLAIN_OPENING, once_per_message
 from gaugeline.operators.joins import with_salted_lookup
 from gaugeline.storage.scratch import materialize
 
-# Offsets are audited in stretches of 2**18: small for one task, and few even in a partition of 10**12 messages.
-OFFSET_STRETCH_BITS = 18
+# Offsets are audited in stretches of 2**22: small for one task, and few even in a partition of 10**12 messages.
+OFFSET_STRETCH_BITS = 22
 # The first character of a JSON value tells its type; all others begin a number.
 JSON_TYPES = {'"': "string", "t": "boolean", "f": "boolean", "n": "null", "{": "object", "[": "array"}
 # Has the same fields and types as every payload that opens in the gateways' plain layout.
@@ -76,14 +76,29 @@ def _join_ranges(ranges: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def _offset_words(messages: DataFrame) -> DataFrame:
+    """Audit every 64 consecutive offsets as the bits of one number, so that only those numbers are shuffled."""
+    words = messages.groupBy("partition_id", F.shiftright("message_offset", 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, int(message_offset & 63))")).alias("bits"), F.count("*").alias("deliveries")
+    )
+    # A digit per offset from the last one present down to the first, 1 if it came and 0 if not.
+    digits, present = F.rtrim(F.bin("bits"), F.lit("0")), F.bit_count("bits")
+    last, gaps = F.col("word") * 64 + (F.length(F.bin("bits")) - 1), F.regexp_extract_all(digits, F.lit("(0+)"))
+    return words.select(
+        "partition_id",
+        (last - (F.length(digits) - 1)).alias("first_offset"),
+        last.alias("last_offset"),
+        present.alias("message_count"),
+        (F.col("deliveries") - present).alias("redeliveries"),
+        F.size(gaps).alias("gap_count"),
+        (F.length(digits) - present).alias("missing_offsets"),
+        F.length(F.array_max(gaps)).alias("largest_gap"),
+    )
+
+
 def offset_audit(messages: DataFrame, stretch_bits: int = OFFSET_STRETCH_BITS) -> DataFrame:
     """Lost and redelivered messages per topic partition. Offsets are merged into stretches, then the stretches."""
-    offset = F.col("message_offset")
-    singles = messages.groupBy("partition_id", offset).agg((F.count("*") - 1).alias("redeliveries"))
-    ranges = singles.withColumns(
-        {"stretch": F.shiftright(offset, stretch_bits), "first_offset": offset, "last_offset": offset}
-        | {"message_count": F.lit(1), "gap_count": F.lit(0), "missing_offsets": F.lit(0), "largest_gap": F.lit(0)}
-    )
+    ranges = _offset_words(messages).withColumn("stretch", F.shiftright("first_offset", stretch_bits))
     return _join_ranges(_join_ranges(ranges, "partition_id", "stretch"), "partition_id")
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.functions.parsing import (
@@ -85,18 +85,16 @@ _TYPING = (
 )
 
 
-def _select_each(rows: DataFrame, chain: Sequence[Sequence[str]]) -> DataFrame:
-    return reduce(lambda inner, columns: inner.selectExpr(*columns), chain, rows)
+def _decoding(messages: DataFrame) -> Sequence[Sequence[str]]:
+    return (_TEXT_OF_CONTENT if "record_content" in messages.columns else _TEXT_OF_PAYLOAD) + _TYPING
 
 
 def decode(messages: DataFrame) -> DataFrame:
-    """Add the payload's typed fields and a `fault`, which is null for a readable message."""
-    return _select_each(messages, _TEXT_OF_PAYLOAD + _TYPING)
+    """Add the typed fields and a `fault`, which is null for a readable message.
 
-
-def decode_landed(records: DataFrame) -> DataFrame:
-    """`decode` for rows of the landing table, whose `record_content` is already parsed."""
-    return _select_each(records, _TEXT_OF_CONTENT + _TYPING)
+    Messages have either a `payload` of JSON text or, if they come from the landing table, a parsed `record_content`.
+    """
+    return reduce(lambda inner, link: inner.selectExpr(*link), _decoding(messages), messages)
 
 
 def readable(decoded: DataFrame, strict: bool = False) -> DataFrame:
@@ -114,10 +112,10 @@ def typed_messages(messages: DataFrame, strict: bool = False) -> DataFrame:
     return readable(decode(messages), strict)
 
 
-def typed_messages_sql(messages: str, columns: Sequence[str]) -> str:
-    """The given columns of `typed_messages` over a named relation, as the text of a view."""
-    chain = _TEXT_OF_PAYLOAD + _TYPING
-    decoded = reduce(lambda inner, link: f"(SELECT {', '.join(link)} FROM {inner})", chain, messages)
+def typed_messages_sql(spark: SparkSession, relation: str, columns: Sequence[str]) -> str:
+    """The given columns of `typed_messages` over a relation of the catalog, as the text of a view."""
+    chain = _decoding(spark.table(relation))
+    decoded = reduce(lambda inner, link: f"(SELECT {', '.join(link)} FROM {inner})", chain, relation)
     return f"SELECT {', '.join(columns)} FROM {decoded} WHERE fault IS NULL"
 
 

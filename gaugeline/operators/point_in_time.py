@@ -90,9 +90,10 @@ def readings_as_of(silver: DataFrame, history: DataFrame) -> DataFrame:
     """
     kept = ["sensor_id", "metric_value", "ingestion_timestamp"]
     readings = silver.select(*MESSAGE_ID, *kept).withColumn("at", to_micros("ingestion_timestamp"))
-    changes = timeline(history).select("sensor_id", "at", F.struct("at", "version").alias("change"))
+    changes = timeline(history).select("sensor_id", "at", "version.*")
     events = materialize(readings.unionByName(changes, allowMissingColumns=True))
     # A change has no message id, which sorts it ahead of the readings taken at the same moment.
     ordered = OrderedGroups.of(events, ["sensor_id"], ["at", *MESSAGE_ID], drop_repeats=True)
-    carried = ordered.with_running(last_change=greatest("change")).rows
-    return carried.where(F.col("change").isNull()).select(*MESSAGE_ID, *kept, "last_change.version.*")
+    is_change, version = F.isnull("message_offset"), ["version_from", "version_value"]
+    carried = ordered.with_running(last_change=greatest(F.when(is_change, F.struct("at", *version)))).rows
+    return carried.where(~is_change).select(*MESSAGE_ID, *kept, *(f"last_change.{name}" for name in version))

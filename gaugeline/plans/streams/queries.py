@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugeline.functions.times import DAY
 from gaugeline.plans.periods import PERIOD_START, RUN_TIME
 from gaugeline.sources.tables import read_table, table_path
 from gaugeline.sources.topic import DailyReplay, recorded_messages
@@ -56,7 +57,7 @@ def stream_live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the hourly facts per sensor, setting aside readings sent more than an hour after their hour."""
-    return _run(HourlyFacts(spark, new_folder(spark, "hourly-facts")), data_dir)
+    return _run(HourlyFacts(spark, new_folder(spark, "hourly-facts"), period=DAY), data_dir)
 
 
 def stream_silver_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

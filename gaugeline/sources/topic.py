@@ -40,7 +40,9 @@ def kafka_messages(spark: SparkSession, servers: str, topic: str = DEFAULT_TOPIC
 def recorded_messages(spark: SparkSession, location: Location, **options: str | int) -> DataFrame:
     """Stream a Parquet file of messages, or a folder to which such files are added."""
     parent, _, name = Folder.at(spark, location).uri.rpartition("/")
-    # The file source refuses the path of a single file but takes a pattern that matches one.
+    if not Folder.at(spark, parent).has(name):
+        raise FileNotFoundError(f"There is no recording at {parent}/{name}")
+    # The file source refuses the path of a single file but takes a pattern, which may match one file or none.
     pattern = f"{escape_glob(parent)}/{{{escape_glob(name)}}}"
     return spark.readStream.schema(schemas.MESSAGE).options(recursiveFileLookup=True, **options).parquet(pattern)
 
@@ -52,8 +54,7 @@ class DailyReplay:
         spark = messages.sparkSession
         home = new_folder(spark, "replay")
         self._pending, self._released = home / "pending", (home / "released").create()
-        dated = messages.withColumn("day", date_of("create_time"))
-        dated.hint("rebalance", "day").write.partitionBy("day").parquet(self._pending.uri)
+        messages.withColumn("day", date_of("create_time")).write.partitionBy("day").parquet(self._pending.uri)
         self.stream = recorded_messages(spark, self._released)
 
     def feed(self, query: StreamingQuery) -> None:

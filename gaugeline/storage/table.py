@@ -7,7 +7,7 @@ table. Nothing is overwritten or deleted. A table has one writer at a time.
 
 import json
 from collections import Counter
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime
 from typing import NamedTuple
@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from gaugeline.storage.folders import Folder, Location
 from gaugeline.storage.scratch import empty_frame
 
+COMMITS = "_commits"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Partitions = Collection[date | str | None]
@@ -74,7 +75,7 @@ class Table:
         self._format = file_format
         self._write_options = dict(write_options or {})
         self._rebalance = rebalance
-        self._commits = self.folder / "_commits"
+        self._commits = self.folder / COMMITS
         self._known = Commit()
 
     @property
@@ -98,6 +99,12 @@ class Table:
         """The folders that hold the table now."""
         return [(self.folder / name).uri for name in self._current().folders]
 
+    def retired_uris(self) -> list[str]:
+        """The folders that held earlier versions. They can be removed once no running query reads those."""
+        current = self._current()
+        written = {name for number in range(1, current.number) for name in self._load(number).last_written}
+        return [(self.folder / name).uri for name in sorted(written - {*current.folders, *current.last_written})]
+
     def partitions(self) -> list[str]:
         """The values, as text, under which the table has rows."""
         return sorted({name.partition("/")[0].partition("=")[2] for name in self._current().folders})
@@ -166,9 +173,12 @@ class Table:
         while self._commits.has(_commit_file(number + 1)):
             number += 1
         if number != self._known.number:
-            self._known = Commit(**json.loads(self._commits.read_text(_commit_file(number))))
+            self._known = self._load(number)
         return self._known
 
+    def _load(self, number: int) -> Commit:
+        return Commit(**json.loads(self._commits.read_text(_commit_file(number))))
+
     def _commit(self, state: Commit, step: Step | None) -> None:
         state = replace(state, number=state.number + 1, steps=state.steps | dict([step] if step else []))
         if self._commits.has(_commit_file(state.number)):
@@ -202,3 +212,13 @@ class Table:
         uris = [(self.folder / name).pattern for name in folders]
         rows = self.spark.read.load(uris, self._format, schema, basePath=self.folder.uri, mode="FAILFAST")
         return rows.select(*schema.names)
+
+
+def tables_under(spark: SparkSession, home: Location) -> Iterator[Table]:
+    """Every table that has been written in a folder or below it."""
+    folder = Folder.at(spark, home)
+    if folder.has(COMMITS):
+        yield Table(spark, folder)
+    else:
+        for name in folder.subfolders():
+            yield from tables_under(spark, folder / name)

@@ -1,6 +1,7 @@
 """What all streaming jobs share: a checkpoint, a trigger and micro-batches that take effect once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from datetime import timedelta
 from typing import Self
 from uuid import uuid4
@@ -81,9 +82,14 @@ class DistinctLog(Table):
         super().__init__(spark, location, schema_of(schema, day=DATE), ["day"])
         self._keys, self._time = keys, time
 
-    def add_new(self, rows: DataFrame, step: Step) -> DataFrame:
-        """Append the rows whose keys are new and return them. Repeating the latest step returns the same rows."""
+    def add_new(
+        self, rows: DataFrame, step: Step, convert: Callable[[DataFrame], DataFrame] = lambda new: new
+    ) -> DataFrame:
+        """Append what `convert` makes of the rows whose keys are new, and return it.
+
+        Repeating the latest step returns the same rows.
+        """
         if not self.has_applied(step):
-            new = missing_from(self, rows, self._keys, self._time)
+            new = convert(missing_from(self, rows, self._keys, self._time))
             self.append(new.withColumn("day", date_of(self._time)), step)
         return self.read_last_written()

@@ -2,11 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeline.functions.parsing import evaluated_once_sql, sealed_json_sql, sole_item_sql
+from gaugeline.functions.parsing import evaluated_once_sql, json_object_sql, matches_sql
 from gaugeline.functions.times import floor_div, to_micros
 from gaugeline.operators import bronze, silver, tallies
 from gaugeline.schemas import COUNT, MESSAGE, MESSAGE_ID, SILVER_READING, TEXT, TIME, VARIANT, schema_of
@@ -37,17 +37,11 @@ class Landing(StreamJob):
         with session_settings(self.spark, {"spark.sql.variant.allowDuplicateKeys": "true"}):
             return super().start(messages, every)
 
-    def prepare(self, messages: DataFrame) -> DataFrame:
-        items = evaluated_once_sql(items=f"try_parse_json({sealed_json_sql('payload')})::array<variant>")
-        content = F.when(F.col("payload").rlike(r"\A\s*+\{"), F.expr(sole_item_sql("items")))
-        return messages.selectExpr("*", items).withColumn("record_content", content).drop("items")
-
     def apply(self, batch: DataFrame, step: Step) -> None:
-        is_object = F.col("record_content").isNotNull()
+        is_plain = matches_sql("payload", bronze.PLAIN_LAYOUT)
         with cached(batch):
-            self.dead_letters.add_new(batch.where(~is_object).select(*MESSAGE.names), step)
-            records = batch.where(is_object).withColumn("record_metadata", self._metadata())
-            self.records.add_new(records.select(*LANDED_RECORD.names), step)
+            self.dead_letters.add_new(batch.where(f"if({is_plain}, false, {json_object_sql('payload')} IS NULL)"), step)
+            self.records.add_new(batch, step, convert=self._as_records)
 
     def read(self) -> DataFrame:
         """The landed records with their metadata unpacked and their content as JSON text."""
@@ -62,11 +56,11 @@ class Landing(StreamJob):
         )
 
     def messages_sql(self) -> str:
-        """A query for what has landed so far in the form of messages, which is what the warehouse is built from."""
-        columns = "record_metadata:key::string AS message_key, to_json(record_content) AS payload"
-        return f"SELECT {', '.join(MESSAGE_STAMP.names)}, {columns} FROM ({self.records.select_sql()})"
+        """A query for the messages that have landed so far, which is what the warehouse is built from."""
+        return self.records.select_sql()
 
-    def _metadata(self) -> Column:
+    def _as_records(self, messages: DataFrame) -> DataFrame:
+        """Payloads are parsed after the search for copies, whose shuffle spreads a busy partition over all tasks."""
         metadata = F.struct(
             F.lit(self.topic).alias("topic"),
             F.col("partition_id").alias("partition"),
@@ -74,7 +68,9 @@ class Landing(StreamJob):
             floor_div(to_micros("create_time"), 1000).alias("CreateTime"),
             F.col("message_key").alias("key"),
         )
-        return F.to_variant_object(metadata)
+        parsed = messages.selectExpr("*", evaluated_once_sql(record_content=json_object_sql("payload")))
+        objects = parsed.where(F.col("record_content").isNotNull())
+        return objects.withColumn("record_metadata", F.to_variant_object(metadata)).select(*LANDED_RECORD.names)
 
 
 class LandingToGold(Landing):
@@ -88,7 +84,7 @@ class LandingToGold(Landing):
 
     def apply(self, batch: DataFrame, step: Step) -> None:
         super().apply(batch, step)
-        decoded = bronze.decode_landed(self.records.read_last_written())
+        decoded = bronze.decode(self.records.read_last_written())
         self.quarantine.append(decoded.where(F.col("fault").isNotNull()).select(*LANDED_RECORD.names, "fault"), step)
         readings = self.silver.append(silver.silver_readings(bronze.readable(decoded)), step).read_last_written()
         keys = ["sensor_id", "metric_name"]

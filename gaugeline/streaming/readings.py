@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.functions.times import HOUR, date_of, hour_of
+from gaugeline.functions.times import HOUR, hour_of, slot_number
 from gaugeline.operators import bronze, silver, tallies
-from gaugeline.schemas import COUNT, DATE, READING, TEXT, TIME, schema_of
+from gaugeline.schemas import COUNT, READING, TEXT, TIME, schema_of
 from gaugeline.storage.folders import Location
 from gaugeline.storage.merges import combine_into
 from gaugeline.storage.scratch import cached
@@ -38,13 +38,16 @@ class HourlyFacts(StreamJob):
     """Tallies readings per sensor and hour. One sent more than `lateness` after its hour ended goes to `late`.
 
     A reading is judged by its own message's time rather than by a watermark, so a device whose clock runs ahead
-    cannot close anybody else's hours.
+    cannot close anybody else's hours. The facts are partitioned by `period`, and a micro-batch rewrites the periods
+    that it touches: hours suit a job that runs all the time, days one that catches up now and then. A table must
+    keep the period that it started with.
     """
 
-    def __init__(self, spark: SparkSession, home: Location, lateness: timedelta = HOUR):
+    def __init__(self, spark: SparkSession, home: Location, lateness: timedelta = HOUR, period: timedelta = HOUR):
         super().__init__(spark, home)
-        self.lateness = lateness
-        self.facts = Table(spark, self.home / "facts", tallies.schema(sensor_id=TEXT, obs_hour=TIME, day=DATE), ["day"])
+        self.lateness, self.period = lateness, period
+        schema = tallies.schema(sensor_id=TEXT, obs_hour=TIME, period=COUNT)
+        self.facts = Table(spark, self.home / "facts", schema, ["period"])
         self.late = Table(spark, self.home / "late", LATE_READING)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -54,10 +57,10 @@ class HourlyFacts(StreamJob):
     def apply(self, batch: DataFrame, step: Step) -> None:
         hour = hour_of("ingestion_timestamp")
         is_late = F.col("create_time") - hour > HOUR + self.lateness
-        keys = ["sensor_id", "obs_hour", "day"]
+        keys = ["sensor_id", "obs_hour", "period"]
         with cached(batch):
             self.late.append(batch.where(is_late), step)
-            timely = batch.where(~is_late).withColumns({"obs_hour": hour, "day": date_of("ingestion_timestamp")})
+            timely = batch.where(~is_late).withColumns({"obs_hour": hour, "period": slot_number(hour, self.period)})
             new = timely.groupBy(*keys).agg(*tallies.of_readings(F.col("metric_value")))
             combine_into(self.facts, new, tallies.adding_up(keys), step)
 

@@ -148,3 +148,16 @@ def test_a_run_of_a_new_shape_ranks_first_though_it_is_within_limits(spark, eith
     assert [row.novelty_rank for row in ranked] == list(range(1, 152))
     assert (ranked[0].sensor_id, ranked[0].point_count, ranked[0].within_limits) == ("wobbling", 24, True)
     assert ranked[0].novelty > 3 * ranked[1].novelty
+
+
+def test_a_short_oscillation_shows_in_a_long_run_among_noisy_short_ones(spark):
+    rows = [
+        row
+        for run in range(200)
+        for row in series(f"s{run % 10}", wandering(8 + run % 9, seed=run), start=60 * run, metric="Vibration")
+    ]
+    shaking = [value + 25 * (-1) ** step * (90 <= step < 102) for step, value in enumerate(wandering(200, seed=-1))]
+    rows += series("shaking", shaking, metric="Vibration") + series("flat", [0.1] * 20, metric="Vibration")
+    ranked = shapes.shape_anomalies(frame(spark, rows, schemas.READING)).orderBy("novelty_rank").collect()
+    assert (ranked[0].sensor_id, ranked[-1].sensor_id) == ("shaking", "flat")
+    assert at(95) <= ranked[0].novel_at <= at(103)

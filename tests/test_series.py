@@ -97,3 +97,10 @@ def test_offset_gaps_are_found_within_and_between_stretches(spark):
     offsets = [3, 4, 4, 6, 7, 8, 40, 2**40]
     audit = audits.offset_audit(frame(spark, [(0, offset) for offset in offsets], schemas.MESSAGE), stretch_bits=2)
     assert_rows(audit, [(0, 3, 2**40, 7, 1, 3, 2**40 - 9, 2**40 - 41)])
+
+
+def test_offsets_at_the_edges_of_a_word_are_counted(spark):
+    partitions = {0: range(128), 1: [-65, -1, 0, 63, 64], 2: [2**63 - 3, 2**63 - 1]}
+    rows = [(partition, offset) for partition, offsets in partitions.items() for offset in offsets]
+    expected = [(0, 0, 127, 128, 0, 0, 0, 0), (1, -65, 64, 5, 0, 2, 125, 63), (2, 2**63 - 3, 2**63 - 1, 2, 0, 1, 1, 1)]
+    assert_rows(audits.offset_audit(frame(spark, rows, schemas.MESSAGE)), expected)

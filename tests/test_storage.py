@@ -8,7 +8,7 @@ from gaugeline.sources.deliveries import DropFolder
 from gaugeline.storage.folders import FileEntry, Folder, decode_name, encode_name
 from gaugeline.storage.merges import upsert_into
 from gaugeline.storage.scratch import shared_location
-from gaugeline.storage.table import Step, Table
+from gaugeline.storage.table import Step, Table, tables_under
 from tests.comparison import assert_rows
 from tests.samples import FILE_STEMS, frame
 
@@ -63,6 +63,13 @@ def test_an_upsert_rewrites_only_the_days_it_touches(spark, table):
     assert [f"day={TUESDAY}" in uri for uri in before.intersection(table.uris())] == [True]
 
 
+def test_a_table_does_not_need_its_retired_folders(spark, table, tmp_path):
+    before = set(table.uris())
+    upsert_into(table, frame(spark, [(1, 11, MONDAY)], SCHEMA), ["key"], Step("change"))
+    (found,) = tables_under(spark, tmp_path)
+    assert found.retired_uris() == sorted(before - set(table.uris())) != []
+
+
 def test_compaction_merges_only_the_partitions_that_have_grown(spark, table):
     table.append(frame(spark, ROWS[:1], SCHEMA), Step("load", 2))
     before = set(table.uris())

@@ -109,6 +109,11 @@ def test_batches_and_restarts_do_not_matter(
     assert_matches_sql(job(spark, tmp_path / "home").read(), SQL[query], odd_data)
 
 
+def test_a_missing_recording_is_an_error_and_not_a_silent_topic(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        recorded_messages(spark, tmp_path / "mistyped")
+
+
 def as_object(text: str | None) -> dict | None:
     try:
         return parsed if isinstance(parsed := json.loads(text), dict) else None
