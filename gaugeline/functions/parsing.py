@@ -6,6 +6,8 @@ are faults, so the form of the text is checked before it is cast. Each snippet g
 
 DECIMAL_PATTERN = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
 TIME_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
+# Arbitrary text that no payload is expected to hold.
+SEAL = "7c1e40b9"
 
 
 def matches_sql(text: str, pattern: str) -> str:
@@ -26,22 +28,22 @@ def time_sql(text: str, known_form: str = "false") -> str:
 
 
 def sealed_json_sql(text: str) -> str:
-    """The text as the first of two array items.
+    """The text as the first item of an array that ends with an object whose `seal` field is `SEAL`.
 
-    Spark's JSON readers stop after the first value and overlook whatever trails it. Sealed in an array, the
-    text is exactly one JSON value if the array parses and has two items.
+    Spark's JSON readers stop after the first value and overlook whatever trails it. The text is exactly one JSON
+    value if this array parses and the seal is its second and last item.
     """
-    return f"concat('[', {text}, ',null]')"
+    return f"""concat('[', {text}, ',{{"seal":"{SEAL}"}}]')"""
 
 
 def json_items_sql(text: str, item_type: str) -> str:
-    """The sealed text parsed as standard JSON, to be unpacked with `sole_item_sql`."""
+    """The sealed text parsed as standard JSON, for `sole_item_sql`. The type must have room for the seal."""
     options = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
     return f"from_json({sealed_json_sql(text)}, 'array<{item_type}>', {options})"
 
 
 def sole_item_sql(items: str) -> str:
-    return f"CASE WHEN array_size({items}) = 2 THEN {items}[0] END"
+    return f"CASE WHEN array_size({items}) = 2 AND contains(string({items}[1]), '{SEAL}') THEN {items}[0] END"
 
 
 def json_object_sql(text: str) -> str:

@@ -14,6 +14,8 @@ WARNING_LIMIT = 75
 TEMPERATURE_LIMIT = 80
 VIBRATION_LIMIT = 5
 
+# What broken probes send. Real values lie strictly between the two.
+BROKEN_PROBE_VALUES = (-999, 9999)
 # Clean metric names that the silver layer expects.
 ACCEPTED_METRICS = ("TEMPERATURE", "PRESSURE", "VIBRATION", "POWER CONSUMPTION")
 # Verdicts that devices send along with a reading.

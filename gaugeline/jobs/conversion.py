@@ -39,7 +39,7 @@ class BatchConversion:
                 release(claim.files)
 
     def _convert(self, claim: Claim) -> None:
-        with read_csv(self.spark, self.landing.uris(claim.files), schemas.WIDE_ROW) as lines:
+        with read_csv(self.spark, self.landing, claim.files, schemas.WIDE_ROW) as lines:
             self.quarantine.append(lines.bad, claim.step)
             rows = lines.good.select(
                 *schemas.WIDE_ROW.names,

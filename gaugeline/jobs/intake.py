@@ -69,7 +69,7 @@ class FileIntake:
         return listing_frame(self.spark, entries).select(decoded_name(F.col("stored_name")).alias("file_name"))
 
     def _measure(self, claim: Claim) -> DataFrame:
-        lines = read_lines(self.spark, self.landing.uris(claim.files))
+        lines = read_lines(self.spark, self.landing, claim.files)
         with_empty_files = lines.unionByName(self._names(claim.files), allowMissingColumns=True)
         return with_empty_files.groupBy("file_name").agg(
             time_literal(claim.taken_at).alias("taken_at"), F.count_if(F.col("line_text") != "").alias("line_count")

@@ -10,7 +10,7 @@ from gaugeline.functions.readings import finite_or_null
 from gaugeline.functions.times import date_of
 from gaugeline.operators.silver import reading_time
 from gaugeline.session import session_settings
-from gaugeline.storage.folders import FileEntry, Folder, Location, for_each_file, source_file_name
+from gaugeline.storage.folders import FileEntry, Folder, Location, for_each_file, source_file_name, task_count
 from gaugeline.storage.table import Table
 
 ZONES = ("raw", "curated")
@@ -35,7 +35,7 @@ def upload(
 def read_zone(spark: SparkSession, zone: Folder) -> DataFrame:
     """The rows of all batch files in a zone, each with its `file_name`."""
     rows = spark.read.schema(schemas.BATCH_FILE_ROW).parquet(zone.create().pattern)
-    return rows.withColumn("file_name", source_file_name())
+    return rows.withColumn("file_name", source_file_name()).coalesce(task_count(spark, zone.files()))
 
 
 def zone_inventory(rows: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 def validate_stage(spark: SparkSession, stage: Location) -> DataFrame:
     """Every line that would keep its file from loading. Nothing is loaded or recorded."""
     folder = Folder.at(spark, stage)
-    with read_csv(spark, folder.uris(folder.files()), schemas.READING) as lines:
+    with read_csv(spark, folder, folder.files(), schemas.READING) as lines:
         return materialize(lines.bad)
 
 
@@ -62,7 +62,7 @@ class StageLoader:
         )
 
     def _load(self, claim: Claim) -> None:
-        with read_csv(self.spark, self.stage.uris(claim.files), schemas.READING) as lines:
+        with read_csv(self.spark, self.stage, claim.files, schemas.READING) as lines:
             rejected = self.errors.append(lines.bad, claim.step).read_last_written().select("file_name").distinct()
             rows = lines.good.join(rejected, "file_name", "left_anti").select(
                 *schemas.READING.names,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.folds import greatest
 from gaugeline.functions.readings import CRITICAL_LIMIT, all_present, is_finite
 from gaugeline.functions.times import seconds_between
+from gaugeline.operators.coincidence import links
 from gaugeline.operators.components import connected_components
 from gaugeline.operators.joins import with_salted_lookup
 from gaugeline.operators.series import SERIES, TIME, VALUE, adjacent, ordered_points
@@ -50,48 +51,7 @@ def alarm_groups(readings: DataFrame) -> DataFrame:
     """Group the sensors that were critical at the same two or more moments, directly or through other sensors."""
     critical = readings.where(all_present("sensor_id", TIME) & (F.col(VALUE) > CRITICAL_LIMIT) & is_finite(VALUE))
     alarms = critical.select(F.col("sensor_id").alias("sensor"), F.col(TIME).alias("moment")).distinct()
-    members = materialize(connected_components(_links(materialize(alarms))))
+    members = materialize(connected_components(links(materialize(alarms))))
     sizes = members.groupBy("component").agg(F.count("*").alias("group_size"))
     sized = with_salted_lookup(members, sizes, ["component"], "group_size")
     return sized.select(F.col("node").alias("sensor_id"), F.col("component").alias("group_id"), "group_size")
-
-
-def _links(alarms: DataFrame) -> DataFrame:
-    """Edges that connect exactly the sensors which chains of links connect, without listing all linked pairs.
-
-    Two sensors that share two moments form a cycle of four in the graph of sensors and moments. Each cycle is found
-    from its busiest corner alone (Chiba and Nishizeki, 1985), so neither the sensors of a plant-wide alarm nor the
-    moments of a sensor that is always critical are paired with each other.
-    """
-    for side in ("moment", "sensor"):
-        degrees = alarms.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
-        shared = degrees.where(F.col(f"{side}_degree") > 1)
-        alarms = materialize(with_salted_lookup(alarms, shared, [side], f"{side}_degree"))
-
-    sensor_pairs = _opposite_corners(_paths(alarms, "sensor", via="moment"))
-    direct = sensor_pairs.select(F.col("start").alias("node"), F.col("end").alias("other"))
-
-    # All sensors between the same two moments are linked, and a star around the least is enough to connect them.
-    between = _paths(alarms, "moment", via="sensor")
-    stars = with_salted_lookup(between, materialize(_opposite_corners(between)), ["start", "end"], "paths")
-    return direct.union(stars.select("middle", "least_middle"))
-
-
-def _paths(alarms: DataFrame, side: str, via: str) -> DataFrame:
-    """Two-step paths `start`, `middle`, `end` on which no corner is busier than the start."""
-    steps = alarms.select(
-        F.struct(f"{side}_degree", side).alias("corner"),
-        F.col(via).alias("middle"),
-        F.col(f"{via}_degree").alias("middle_degree"),
-    )
-    downhill = steps.where(F.col("corner")[f"{side}_degree"] >= F.col("middle_degree"))
-    paths = downhill.alias("first").join(steps.alias("second"), "middle")
-    return paths.where(F.col("second.corner") < F.col("first.corner")).select(
-        F.col("first.corner")[side].alias("start"), "middle", F.col("second.corner")[side].alias("end")
-    )
-
-
-def _opposite_corners(paths: DataFrame) -> DataFrame:
-    """The starts and ends that more than one path joins."""
-    counted = paths.groupBy("start", "end").agg(F.count("*").alias("paths"), F.min("middle").alias("least_middle"))
-    return counted.where(F.col("paths") > 1)

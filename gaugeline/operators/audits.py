@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.parsing import evaluated_once_sql, json_items_sql, sole_item_sql
+from gaugeline.functions.payloads import PLAIN_OPENING
 from gaugeline.functions.readings import ACCEPTED_METRICS, DEVICE_STATUSES, all_present, clean_metric_name, health_flag
 from gaugeline.functions.times import HALF_HOUR, from_micros, micros, seconds_between, slot_number
-from gaugeline.operators.bronze import PLAIN_OPENING, once_per_message
+from gaugeline.operators.bronze import once_per_message
 from gaugeline.operators.joins import with_salted_lookup
 from gaugeline.storage.scratch import materialize
 

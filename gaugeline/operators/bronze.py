@@ -6,18 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.functions.parsing import (
-    TIME_PATTERN,
-    decimal_sql,
-    evaluated_once_sql,
-    json_items_sql,
-    matches_sql,
-    sole_item_sql,
-    time_sql,
-)
+from gaugeline.functions.payloads import decoding_steps
 from gaugeline.schemas import MESSAGE_ID
 
-PAYLOAD_FIELDS = ("sensor_id", "metric_name", "metric_value", "status", "ingestion_timestamp")
 BRONZE_COLUMNS = (*MESSAGE_ID, "sensor_id", "metric_name", "metric_value", "ingestion_timestamp AS last_updated_at")
 STATUS_COLUMNS = (
     *MESSAGE_ID,
@@ -28,73 +19,10 @@ STATUS_COLUMNS = (
     "ingestion_timestamp AS ingestion_ts",
 )
 
-# The layout in which the gateways write nearly all payloads: the five fields in order and free of escapes, perhaps
-# followed by other text fields. Splitting such a payload at its quotes is cheaper than the JSON parser.
-_PLAIN_TEXT = r'"[^"\\\x00-\x1f]*"'
-PLAIN_OPENING = (
-    rf'\{{"sensor_id": {_PLAIN_TEXT}, "metric_name": {_PLAIN_TEXT}'
-    r', "metric_value": (?:0|-?[1-9]\d{0,20})(?:\.\d{1,20})?'
-    rf', "status": {_PLAIN_TEXT}, "ingestion_timestamp": "{TIME_PATTERN}"'
-)
-PLAIN_LAYOUT = PLAIN_OPENING + rf'(?:, "(?!{"|".join(PAYLOAD_FIELDS)})\w+": {_PLAIN_TEXT})*+\}}'
-_PLAIN_FIELDS = {
-    "sensor_id": "parts[3]",
-    "metric_name": "parts[7]",
-    "metric_value": "substr(parts[10], 3, length(parts[10]) - 4)",
-    "status": "parts[13]",
-    "ingestion_timestamp": "parts[17]",
-}
-
-# Decoding is a chain of select lists, which can be applied to a DataFrame or nested into the text of a view.
-# The first links add `is_object`, `is_plain` and each field as `<name>_text`; the last ones type that text.
-_WORKING_COLUMNS = ("is_object", "is_plain", "typed_value", "typed_time", *(f"{name}_text" for name in PAYLOAD_FIELDS))
-_TEXT_FIELDS = f"struct<{', '.join(f'{name}: string' for name in PAYLOAD_FIELDS)}>"
-_TEXT_OF_PAYLOAD = (
-    ("*", f"{matches_sql('payload', PLAIN_LAYOUT)} AS is_plain"),
-    ("*", f"if(is_plain, NULL, {json_items_sql('payload', _TEXT_FIELDS)}) AS items"),
-    ("*", f"{sole_item_sql('items')} AS fields", """if(is_plain, split(payload, '"'), NULL) AS parts"""),
-    (
-        "* EXCEPT (items, fields, parts)",
-        "parts IS NOT NULL OR fields IS NOT NULL AS is_object",
-        *(f"if(is_plain, {part}, fields.{name}) AS {name}_text" for name, part in _PLAIN_FIELDS.items()),
-    ),
-)
-_TEXT_OF_CONTENT = (
-    ("*", "true AS is_object", "false AS is_plain"),
-    ("*", *(f"record_content:{name}::string AS {name}_text" for name in PAYLOAD_FIELDS)),
-)
-_TYPING = (
-    (
-        "*",
-        f"{decimal_sql('metric_value_text', known_form='is_plain')} AS typed_value",
-        f"{time_sql('ingestion_timestamp_text', known_form='is_plain')} AS typed_time",
-    ),
-    (
-        f"* EXCEPT ({', '.join(_WORKING_COLUMNS)})",
-        evaluated_once_sql(
-            sensor_id="sensor_id_text",
-            metric_name="metric_name_text",
-            metric_value="typed_value",
-            status="status_text",
-            ingestion_timestamp="typed_time",
-            fault="""CASE WHEN NOT is_object THEN 'not_object'
-                          WHEN metric_value_text IS NOT NULL AND typed_value IS NULL THEN 'bad_value'
-                          WHEN ingestion_timestamp_text IS NOT NULL AND typed_time IS NULL THEN 'bad_time' END""",
-        ),
-    ),
-)
-
-
-def _decoding(messages: DataFrame) -> Sequence[Sequence[str]]:
-    return (_TEXT_OF_CONTENT if "record_content" in messages.columns else _TEXT_OF_PAYLOAD) + _TYPING
-
 
 def decode(messages: DataFrame) -> DataFrame:
-    """Add the typed fields and a `fault`, which is null for a readable message.
-
-    Messages have either a `payload` of JSON text or, if they come from the landing table, a parsed `record_content`.
-    """
-    return reduce(lambda inner, link: inner.selectExpr(*link), _decoding(messages), messages)
+    """Add the typed fields of raw or landed messages, and a `fault`, which is null for a readable one."""
+    return reduce(lambda inner, step: inner.selectExpr(*step), decoding_steps(messages.columns), messages)
 
 
 def readable(decoded: DataFrame, strict: bool = False) -> DataFrame:
@@ -114,8 +42,8 @@ def typed_messages(messages: DataFrame, strict: bool = False) -> DataFrame:
 
 def typed_messages_sql(spark: SparkSession, relation: str, columns: Sequence[str]) -> str:
     """The given columns of `typed_messages` over a relation of the catalog, as the text of a view."""
-    chain = _decoding(spark.table(relation))
-    decoded = reduce(lambda inner, link: f"(SELECT {', '.join(link)} FROM {inner})", chain, relation)
+    steps = decoding_steps(spark.table(relation).columns)
+    decoded = reduce(lambda inner, step: f"(SELECT {', '.join(step)} FROM {inner})", steps, relation)
     return f"SELECT {', '.join(columns)} FROM {decoded} WHERE fault IS NULL"
 
 

@@ -51,9 +51,10 @@ def control_limits(readings: DataFrame, min_points: int = 10, sigmas: float = 3.
     series = ordered_points(readings)
     clipped = _clip_in_memory(series.small_groups(), min_points, sigmas)
     if series.is_split:
-        clipped = clipped.unionByName(_clip_distributed(series.large_groups().rows, sigmas))
+        large = _clip_distributed(series.large_groups().rows, sigmas)
+        clipped = clipped.unionByName(large.where(F.col("point_count") >= min_points))
     center, margin = F.col("center"), sigmas * F.col("deviation")
-    return clipped.where(F.col("point_count") >= min_points).select(
+    return clipped.select(
         *SERIES,
         "point_count",
         "kept_count",

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.readings import ACCEPTED_METRICS, all_present
+from gaugeline.functions.readings import ACCEPTED_METRICS, BROKEN_PROBE_VALUES, all_present
 from gaugeline.functions.times import HOUR, time_literal
 from gaugeline.operators.joins import greatest_per_key
 from gaugeline.operators.silver import READING_ID
@@ -28,6 +28,23 @@ def accepted_values(column: str, values: Sequence[str]) -> Check:
     return Check(f"accepted_values_{column}", ~F.col(column).isin(*values))
 
 
+def in_range(column: str, above: float, below: float) -> Check:
+    """Both bounds are strict. Null passes and NaN fails."""
+    return Check(f"in_range_{column}", (F.col(column) <= above) | (F.col(column) >= below))
+
+
+def not_after(column: str, limit: str) -> Check:
+    return Check(f"{column}_not_after_{limit}", F.col(column) > F.col(limit))
+
+
+def staging_checks() -> list[Check]:
+    return [
+        *map(not_null, READING.names),
+        in_range("metric_value", *BROKEN_PROBE_VALUES),
+        not_after("ingestion_timestamp", "load_timestamp"),
+    ]
+
+
 def silver_checks() -> list[Check]:
     return [*map(not_null, READING.names), accepted_values("metric_name", ACCEPTED_METRICS)]
 

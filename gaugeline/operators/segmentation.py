@@ -90,7 +90,8 @@ def _segment_in_memory(groups: GroupedData, min_points: int, min_gain: float) ->
     gathered = groups.agg(F.sort_array(F.collect_list(F.struct(TIME, VALUE))).alias("points"))
     found = gathered.withColumn("found", segments(F.col("points")[VALUE]))
     start, size = F.col("start"), F.col("size")
-    return found.select(*SERIES, "points", F.inline("found")).select(
+    # No list is empty. A plain `inline` would make Spark check that by running the function a second time.
+    return found.select(*SERIES, "points", F.inline_outer("found")).select(
         *SERIES,
         F.get("points", start)[TIME].alias("started_at"),
         F.get("points", start + size - 1)[TIME].alias("ended_at"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.jobs.hourly_refresh import HourlyStatsTable
 from gaugeline.jobs.warehouse import Warehouse
-from gaugeline.operators import bronze, gold, master, silver
+from gaugeline.operators import bronze, gold, master, silver, units
 from gaugeline.plans.inputs import read_silver, read_typed
 from gaugeline.sources.tables import read_table, table_sql
 from gaugeline.storage.scratch import new_folder
@@ -40,6 +40,11 @@ def unified_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return Table(spark, new_folder(spark, "unified")).replace(unified).read()
 
 
+def standard_unit_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged readings in one unit per quantity, so that sensors which report in psi and hPa can be compared."""
+    return units.in_standard_units(read_table(spark, data_dir, "staged_readings"))
+
+
 def sensor_metric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings, mean, peak and critical readings per sensor and metric."""
     return gold.sensor_metric_summary(read_silver(spark, data_dir))

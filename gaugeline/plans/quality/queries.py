@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.functions.times import HOUR
 from gaugeline.jobs import checks
-from gaugeline.operators import audits, bronze, quality
+from gaugeline.operators import audits, bronze, quality, repair
 from gaugeline.plans.inputs import read_silver, read_typed
 from gaugeline.plans.periods import RUN_TIME
 from gaugeline.sources.tables import read_table
@@ -20,6 +20,11 @@ def silver_quality_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_rows(read_silver(spark, data_dir), quality.silver_checks())
 
 
+def staging_quality_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many staged rows lack a field, hold the value of a broken probe or are timed after their own load."""
+    return checks.check_rows(read_table(spark, data_dir, "staged_readings"), quality.staging_checks())
+
+
 def count_reconciliation(
     spark: SparkSession, data_dir: str, source: str = "staged_readings", target: str = "sensor_master"
 ) -> DataFrame:
@@ -51,6 +56,11 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return Table(spark, new_folder(spark, "quarantine")).replace(rejected).read()
 
 
+def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings that can be won back from the quarantine, such as those with a decimal comma or an unset clock."""
+    return repair.repaired_readings(message_quarantine(spark, data_dir))
+
+
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema drift: which fields the payloads have, with which types, how often and since when."""
     return audits.payload_field_profile(read_table(spark, data_dir, "sensor_messages"))

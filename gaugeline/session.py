@@ -12,6 +12,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # These two let micro-batches and repeated plans share their generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -23,6 +26,7 @@ def build_session(name: str, local_cores: int | None = None, settings: Mapping[s
         chosen |= {
             "spark.master": f"local[{local_cores}]",
             "spark.driver.memory": "8g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": str(local_cores),
             "spark.sql.files.openCostInBytes": "512k",

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from gaugeline.functions.parsing import decimal_sql, time_sql
 from gaugeline.schemas import COUNT, NUMBER, TEXT, TIME, schema_of
 from gaugeline.session import session_settings
-from gaugeline.storage.folders import source_file_name
+from gaugeline.storage.folders import FileEntry, Folder, source_file_name, task_count
 from gaugeline.storage.scratch import cached, materialize
 
 # One field: quoted, with any quotes inside doubled, or free of quotes and commas.
@@ -38,28 +38,29 @@ class CsvLines(NamedTuple):
     bad: DataFrame
 
 
-def read_lines(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+def read_lines(spark: SparkSession, folder: Folder, files: Sequence[FileEntry]) -> DataFrame:
     """Every line of the files, without its LF or CRLF, and the split in which it was read."""
     # Left to itself, Spark looks up each named file in a task of its own.
     listing_tasks = str(spark.sparkContext.defaultParallelism)
     with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
-        lines = spark.read.text(list(uris), lineSep="\n")
+        lines = spark.read.text(folder.uris(files), lineSep="\n")
     line = F.col("value")
-    return lines.select(
+    located = lines.select(
         source_file_name().alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line_text"),
     )
+    return located.coalesce(task_count(spark, files))
 
 
 @contextmanager
-def read_csv(spark: SparkSession, uris: Sequence[str], schema: StructType) -> Iterator[CsvLines]:
+def read_csv(spark: SparkSession, folder: Folder, files: Sequence[FileEntry], schema: StructType) -> Iterator[CsvLines]:
     """The files' lines, typed by position, for use within a `with` block.
 
     The lines of a split get consecutive ids, so a line's place follows from the first id and size of each split.
     Caching pins the splits to their tasks, which keeps the ids the same even where a lost piece is read again.
     """
-    numbered = read_lines(spark, uris).withColumn("line_id", F.monotonically_increasing_id())
+    numbered = read_lines(spark, folder, files).withColumn("line_id", F.monotonically_increasing_id())
     line_id, first_id = F.col("line_id"), F.col("first_id")
     earlier = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
     with cached(_judged(numbered, schema)) as lines:

@@ -23,6 +23,8 @@ URI_PATTERN = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?P<host>//[^/]*)?(?P<p
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # Characters that would make Spark skip a file as hidden or unfinished, or unpack it as compressed.
 MISLEADING_PATTERN = re.compile(r"^[._]|\.(?=(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd|_COPYING_)$)", re.IGNORECASE)
+# What a task is given to read, and how much reading the opening of one more file is worth.
+TASK_BYTES, OPEN_COST_BYTES = 64 << 20, 32 << 10
 LISTING_SCHEMA = pa.schema([("stored_name", pa.string()), ("size", pa.int64()), ("modified_ns", pa.int64())])
 
 
@@ -151,6 +153,12 @@ class Folder:
 Location = Folder | str | os.PathLike
 
 
+def task_count(spark: SparkSession, entries: Sequence[FileEntry]) -> int:
+    """How many tasks should read the files. Spark alone gives a task 32 at most, and so writes tiny files again."""
+    work = sum(entry.size + OPEN_COST_BYTES for entry in entries)
+    return max(spark.sparkContext.defaultParallelism, work // TASK_BYTES)
+
+
 def listing_frame(spark: SparkSession, entries: Sequence[FileEntry]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist([entry._asdict() for entry in entries], LISTING_SCHEMA))
 

@@ -1,12 +1,10 @@
 """Land the topic in an append-only table of semi-structured records, and carry it on to silver and gold."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline.functions.parsing import evaluated_once_sql, json_object_sql, matches_sql
+from gaugeline.functions.payloads import PLAIN_LAYOUT
 from gaugeline.functions.times import floor_div, to_micros
 from gaugeline.operators import bronze, silver, tallies
 from gaugeline.schemas import COUNT, MESSAGE, MESSAGE_ID, SILVER_READING, TEXT, TIME, VARIANT, schema_of
@@ -32,14 +30,10 @@ class Landing(StreamJob):
         self.records = DistinctLog(spark, self.home / "records", LANDED_RECORD, MESSAGE_ID, "create_time")
         self.dead_letters = DistinctLog(spark, self.home / "dead_letters", MESSAGE, MESSAGE_ID, "create_time")
 
-    def start(self, messages: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        # A query keeps the settings it starts with. With this one, an object that repeats a field still lands.
-        with session_settings(self.spark, {"spark.sql.variant.allowDuplicateKeys": "true"}):
-            return super().start(messages, every)
-
     def apply(self, batch: DataFrame, step: Step) -> None:
-        is_plain = matches_sql("payload", bronze.PLAIN_LAYOUT)
-        with cached(batch):
+        is_plain = matches_sql("payload", PLAIN_LAYOUT)
+        # With this setting, an object that repeats a field still lands.
+        with session_settings(batch.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}), cached(batch):
             self.dead_letters.add_new(batch.where(f"if({is_plain}, false, {json_object_sql('payload')} IS NULL)"), step)
             self.records.add_new(batch, step, convert=self._as_records)
 

@@ -32,7 +32,7 @@ METRICS = ["Temperature (C)", "Vibration (Hz)"] * 4 + [
 BAD_TIMES = ["2024-02-30 08:15:00", "2024-03-09", "2024-03-09 24:00:00", "2024-03-09 01:00:00Z", " 2024-03-09 01:00:00"]
 BAD_NUMBERS = ["NaN", "Infinity", "1e999", " 1", "1d", "0x10", "1.2.3", "ERR"]
 BAD_PAYLOADS = [None, "", "null", "17", "ping", '[{"sensor_id": "a"}]']
-BAD_PAYLOADS += ['{"sensor_id": "a"', '{"a": 1} x', "{}{}", "{'a': 1}"]
+BAD_PAYLOADS += ['{"sensor_id": "a"', '{"a": 1} x', "{}{}", "{'a': 1}", '{"a": 1}, {"b": 2}]', '{"a": 1},null]']
 FILE_STEMS = ["1", "2", "3", "a b", "50%", "%41+", "x[1]*", "../up", "温度", "a:b=c"]
 
 

@@ -53,3 +53,15 @@ def test_hot_keys_are_windowed_by_block_without_products_or_python(plan_of, tiny
     windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan)
     assert windows and all("_block" in window for window in windows)
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition|Python", plan)
+
+
+@pytest.mark.parametrize("name", ["alarm_episodes", "health_durations", "aligned_metrics", "smoothed_trend"])
+def test_series_are_deduplicated_and_windowed_in_one_shuffle_and_one_sort(plan_of, name):
+    plan = plan_of(name)
+    assert (count_nodes(plan, "Exchange"), count_nodes(plan, "Sort")) == (1, 1)
+
+
+@pytest.mark.parametrize("name", ["control_limits", "level_segments"])
+def test_in_memory_steps_run_once_and_where_the_series_lies(plan_of, name):
+    plan = plan_of(name)
+    assert (count_nodes(plan, "ArrowEvalPython"), count_nodes(plan, "Exchange")) == (1, 1)

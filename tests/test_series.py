@@ -6,7 +6,7 @@ from fractions import Fraction
 from itertools import accumulate, combinations, pairwise
 
 from gaugeline import schemas
-from gaugeline.operators import alarms, audits, outliers, segmentation, smoothing
+from gaugeline.operators import alarms, audits, coincidence, outliers, segmentation, smoothing
 from gaugeline.operators.components import connected_components
 from gaugeline.session import session_settings
 from tests.comparison import assert_rows
@@ -93,6 +93,25 @@ def test_alarm_groups_equal_a_comparison_of_all_pairs(spark):
     assert_rows(alarms.alarm_groups(frame(spark, rows, schemas.READING)), expected)
 
 
+def test_links_are_found_where_every_moment_has_another_lead(spark):
+    """Many separate small plants, each with busy sensors that take the lead at a moment and link to nobody."""
+    rng, moments = random.Random(8), {}
+    for plant in range(60):
+        shared = range(1000 * plant, 1000 * plant + rng.randrange(4, 16))
+        for number in range(rng.randrange(2, 12)):
+            moments[f"{plant}-{number}"] = set(rng.sample(shared, rng.randrange(1, 5)))
+        for number, minute in enumerate(rng.sample(shared, rng.randrange(len(shared))), start=1):
+            moments[f"{plant}-busy{number}"] = {minute, *range(shared[0] + 20 * number, shared[0] + 20 * number + 6)}
+    rows = [(sensor, "m", 91.0, at(minute)) for sensor, minutes in moments.items() for minute in minutes]
+    group = least_connected([(a, b) for a, b in combinations(moments, 2) if len(moments[a] & moments[b]) > 1])
+    assert_rows(alarms.alarm_groups(frame(spark, rows, schemas.READING)).drop("group_size"), group.items())
+
+
+def test_a_machine_that_always_alarms_together_needs_one_edge_per_sensor(spark):
+    machine = spark.range(300 * 300).selectExpr("id div 300 AS sensor", "id % 300 AS moment")
+    assert coincidence.links(machine).count() == 300
+
+
 def test_offset_gaps_are_found_within_and_between_stretches(spark):
     offsets = [3, 4, 4, 6, 7, 8, 40, 2**40]
     audit = audits.offset_audit(frame(spark, [(0, offset) for offset in offsets], schemas.MESSAGE), stretch_bits=2)

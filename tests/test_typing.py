@@ -7,12 +7,14 @@ import pytest
 from pyspark.errors import PySparkException
 
 from gaugeline import schemas
+from gaugeline.functions.payloads import PLAIN_LAYOUT
 from gaugeline.functions.readings import clean_metric_name, health_flag
 from gaugeline.functions.times import from_micros, hour_of, to_micros
-from gaugeline.operators import bronze
+from gaugeline.operators import bronze, repair, units
 from gaugeline.session import session_settings
 from gaugeline.sources.csv_files import read_csv, read_lines
 from gaugeline.sources.topic import from_kafka_records
+from gaugeline.storage.folders import Folder
 from tests.comparison import assert_rows
 from tests.samples import BAD_NUMBERS, BAD_PAYLOADS, BAD_TIMES, NAN, at, frame, messages, payload
 
@@ -56,7 +58,7 @@ def test_the_plain_layout_is_read_exactly_as_the_json_parser_would(spark):
         for place in range(len(text) + 1)
     ]
     sent = messages(spark, plain + damaged)
-    assert sent.where(sent.payload.rlike(rf"\A{bronze.PLAIN_LAYOUT}\z")).count() > 10 * len(plain)
+    assert sent.where(sent.payload.rlike(rf"\A{PLAIN_LAYOUT}\z")).count() > 10 * len(plain)
     # A leading space changes nothing for the parser but takes a payload out of the plain layout.
     spaced = messages(spark, [f" {text}" for text in plain + damaged])
     assert_rows(bronze.decode(sent).drop("payload"), bronze.decode(spaced).drop("payload"))
@@ -68,6 +70,27 @@ def test_strict_mode_fails_on_an_unreadable_value_even_if_nobody_reads_it(spark)
         bronze.typed_messages(messages(spark, ["{}", payload("a", "ERR", None)]), strict=True).count()
 
 
+def test_only_unambiguous_faults_are_repaired(spark):
+    values = {"-1,5": -1.5, " 7 ": 7.0, "[2.5]": 2.5, "1,234": None, "[1,5]": None, "ERR": None}
+    texts = [payload("a", 3, "clock not set"), *(payload("a", value, at(9)) for value in values)]
+    found = repair.repaired_readings(bronze.quarantine(messages(spark, texts)))
+    assert_rows(
+        found.select("metric_value", "ingestion_timestamp", "value_repaired", "time_estimated"),
+        [(3.0, at(0), False, True), *((value, at(9), True, False) for value in values.values() if value)],
+    )
+
+
+def test_known_units_are_converted_and_others_left_open(spark):
+    cases = {
+        ("Temperature (°F)", 212.0): ("F", 100.0, "C"),
+        ('PRESSURE(BAR, 2" line)', 1.5): ("BAR", 1500.0, "hPa"),
+        ("Speed (rpm)", 9.0): ("rpm", None, None),
+        ("Pressure ()", 9.0): (None, None, None),
+    }
+    converted = units.in_standard_units(frame(spark, [("a", *case) for case in cases], schemas.READING))
+    assert_rows(converted.select("sent_unit", "standard_value", "standard_unit"), cases.values())
+
+
 def test_metric_names_lose_their_unit(spark):
     cases = {
         "Vibration (Hz) (axis X)": "VIBRATION",
@@ -108,8 +131,9 @@ def test_csv_lines_are_judged_and_numbered(spark, tmp_path):
     lines = ["header", '" a","2"" line, left","1e1",', "", ',"",,']
     lines += [" ", 'a"b,m,1,', "a,m,1,,", "a,m,NaN,junk", "a,m,1,junk"]
     (tmp_path / "file.csv").write_bytes("\r\n".join(lines).encode())
+    folder = Folder.at(spark, tmp_path)
     reasons = {5: "bad_shape", 6: "bad_shape", 7: "bad_shape", 8: "bad_value", 9: "bad_time"}
-    with read_csv(spark, [str(tmp_path)], schemas.READING) as judged:
+    with read_csv(spark, folder, folder.files(), schemas.READING) as judged:
         assert_rows(judged.good.drop("file_name"), [(" a", '2" line, left', 10.0, None), (None, None, None, None)])
         assert_rows(judged.bad, [("file.csv", number, why, lines[number - 1]) for number, why in reasons.items()])
 
@@ -117,8 +141,9 @@ def test_csv_lines_are_judged_and_numbered(spark, tmp_path):
 def test_a_large_csv_file_is_read_in_splits_with_the_same_result(spark, tmp_path):
     lines = [f"s,m,{'ERR' if number % 97 == 0 else number},{at(number)}" for number in range(1, 1001)]
     (tmp_path / "large.csv").write_text("\n".join(lines))
+    folder = Folder.at(spark, tmp_path)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
-        assert read_lines(spark, [str(tmp_path)]).select("split_start").distinct().count() > 5
-        with read_csv(spark, [str(tmp_path)], schemas.READING) as judged:
+        assert read_lines(spark, folder, folder.files()).select("split_start").distinct().count() > 5
+        with read_csv(spark, folder, folder.files(), schemas.READING) as judged:
             assert_rows(judged.bad.select("line_number"), [(number,) for number in range(97, 1001, 97)])
             assert_rows(judged.good.select("metric_value"), [(float(n),) for n in range(2, 1001) if n % 97])
