@@ -1,14 +1,9 @@
 """Connected components of a graph given as a DataFrame of edges."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.operators.joins import with_salted_lookup
-from gaugeline.operators.ordered import block_rows
 from gaugeline.storage.scratch import materialize
 
 
@@ -16,17 +11,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of the edges, whose columns are `node` and `other`, with the least node of its `component`.
 
     Large-star and small-star steps alternate until every component is a star around its least node (Kiveris et al.,
-    2014), which takes a number of passes that grows with the logarithm of a chain's length. Once the remaining
-    edges are counted to fit into one block, the rest is done in memory.
+    2014), which takes a number of passes that grows with the logarithm of a chain's length.
     """
     edges = materialize(_downward(edges.select("node", "other")))
-    size = edges.count()
-    limit = block_rows(edges.sparkSession, size)
-    while size > limit and not _is_settled(edges):
+    while not _is_settled(edges):
         edges = materialize(_small_star(materialize(_large_star(edges))))
-        size = edges.count()
-    if size <= limit:
-        return edges.coalesce(1).mapInPandas(_label_in_memory, edges.schema).toDF("node", "component")
     return edges.union(edges.select("other", "other").distinct()).toDF("node", "component")
 
 
@@ -56,17 +45,4 @@ def _is_settled(edges: DataFrame) -> bool:
     """Whether every node that points somewhere has no other edge."""
     ends = edges.select(F.posexplode(F.array("other", "node")).alias("points", "end"))
     nodes = ends.groupBy("end").agg(F.max("points").alias("points"), F.count("*").alias("degree"))
-    return nodes.where((F.col("points") == 1) & (F.col("degree") > 1)).isEmpty()
-
-
-def _label_in_memory(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    ends = [batch.to_numpy() for batch in batches]
-    if not ends:
-        return
-    numbers, nodes = pd.factorize(np.concatenate(ends).ravel(), sort=True)
-    root = np.arange(len(nodes))
-    while np.ptp(roots := root[numbers].reshape(-1, 2), axis=1).any():
-        np.minimum.at(root, roots.max(axis=1), roots.min(axis=1))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pd.DataFrame({"node": nodes, "other": nodes[root]})
+    return nodes.where((F.col("points") == 1) & (F.col("degree") > 1)).count() == 0

@@ -29,14 +29,16 @@ def with_salted_lookup(
 ) -> DataFrame:
     """Inner `with_lookup` for a lookup too large to broadcast and keys that may hold any share of the rows.
 
-    The lookup has one row per key, and its `row_count` column says about how many rows have that key. The rows
-    of the largest keys are scattered over one salt per `rows_per_salt` rows, and their lookup rows repeated to
-    match. Only the list of those keys is broadcast, and it has at most `MAX_SALTED_KEYS` entries.
+    The lookup has one row per key, and its `row_count` column says about how many rows have that key. A salt takes
+    `rows_per_salt` rows, or one `MAX_SALTED_KEYS`th of all rows if that is more. Every larger key is scattered over
+    salts and its lookup row repeated to match. Only those keys are broadcast, and there cannot be more of them
+    than `MAX_SALTED_KEYS`.
     """
-    salts = F.greatest(F.ceil(F.col(row_count) / rows_per_salt), F.lit(1))
-    largest = lookup.where(salts > 1).orderBy(F.desc(row_count)).limit(MAX_SALTED_KEYS)
-    marked = with_lookup(rows, F.broadcast(largest.select(*keys, salts.alias("_salts"))), keys)
-    scattered = marked.withColumn("_salt", F.zeroifnull(F.pmod(F.xxhash64(*rows.columns), F.col("_salts"))))
+    share = lookup.agg(F.greatest(F.sum(row_count) / MAX_SALTED_KEYS, F.lit(rows_per_salt))).scalar()
+    lookup = lookup.withColumn("_salts", F.greatest(F.ceil(F.col(row_count) / share), F.lit(1)))
+    salts = F.col("_salts")
+    marked = with_lookup(rows, F.broadcast(lookup.where(salts > 1).select(*keys, salts)), keys)
+    scattered = marked.withColumn("_salt", F.zeroifnull(F.pmod(F.xxhash64(*rows.columns), salts)))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return with_lookup(scattered, repeated, [*keys, "_salt"], "inner").drop("_salts", "_salt")
 

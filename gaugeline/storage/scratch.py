@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugeline.storage.folders import Folder
+from gaugeline.storage.folders import Folder, escape_glob
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -27,9 +27,13 @@ def shared_location(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, label: str) -> Folder:
+def new_location(spark: SparkSession, label: str) -> str:
     """A place in the shared folder that nobody has used before."""
-    return Folder.at(spark, shared_location(spark)) / f"{label}-{uuid4().hex}"
+    return f"{shared_location(spark).rstrip('/')}/{label}-{uuid4().hex}"
+
+
+def new_folder(spark: SparkSession, label: str) -> Folder:
+    return Folder.at(spark, new_location(spark, label))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -38,9 +42,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     Like `checkpoint()` this cuts the lineage; being Parquet, the copy also has a known size and prunes columns.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "intermediate")
-    rows.write.parquet(folder.uri)
-    return spark.read.schema(rows.schema).parquet(folder.pattern)
+    location = new_location(spark, "intermediate")
+    rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(escape_glob(location))
 
 
 @contextmanager
