@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from gaugeline.operators.joins import with_salted_lookup
 from gaugeline.storage.scratch import materialize
 
+# How many paths through one sensor or moment a single task is asked to form.
+PATHS_PER_TASK = 1_000_000
+
 
 def links(alarms: DataFrame) -> DataFrame:
     """Edges, `node` and `other`, that connect exactly what chains of links connect among distinct alarms.
@@ -32,8 +35,10 @@ def links(alarms: DataFrame) -> DataFrame:
     meetings = materialize(alarms.groupBy("sensor", "lead").agg(rows, is_settled.alias("is_settled")))
     alarms = _with_figures(alarms, meetings, ["sensor", "lead"])
     # The settled sensors of a moment are connected through its lead, so only the others make work there.
-    moments = alarms.groupBy("moment").agg(rows, F.count_if(~F.col("is_settled")).alias("moment_load"))
+    load = F.count_if(~F.col("is_settled")).alias("moment_load")
+    moments = alarms.groupBy("moment").agg(rows, load, F.count("*").alias("moment_size"))
     remaining = _with_figures(alarms, moments.where("moment_load > 0"), ["moment"])
+    remaining = remaining.withColumn("sensor_size", F.col("sensor_load"))
     return _cycles(remaining).union(meetings.where("is_settled").select("sensor", "lead"))
 
 
@@ -51,8 +56,8 @@ def _cycles(alarms: DataFrame) -> DataFrame:
 
     # All sensors between the same two moments are linked, and a star around the least is enough to connect them.
     steps = _steps(alarms, "moment", via="sensor")
-    moment_paths = _paths(steps, steps, ["middle"])
-    stars = with_salted_lookup(moment_paths, materialize(_opposite_corners(moment_paths)), ["start", "end"], "paths")
+    moment_paths = materialize(_paths(steps, steps, ["middle"]))
+    stars = with_salted_lookup(moment_paths, _opposite_corners(moment_paths), ["start", "end"], "paths")
     return direct.union(stars.select("middle", "least_middle"))
 
 
@@ -60,15 +65,26 @@ def _steps(alarms: DataFrame, side: str, via: str) -> DataFrame:
     """Each alarm as a step from a `corner`, which sorts by how busy it is, to a `middle` on the other side."""
     corner = F.struct(F.col(f"{side}_load").alias("load"), F.col(side).alias("name"))
     middle, middle_load = F.col(via).alias("middle"), F.col(f"{via}_load").alias("middle_load")
-    return alarms.select(corner.alias("corner"), middle, middle_load, "is_settled")
+    salts = F.ceil(F.sqrt(F.col(f"{via}_size") / PATHS_PER_TASK * F.col(f"{via}_load"))).alias("salts")
+    return alarms.select(corner.alias("corner"), middle, middle_load, salts, "is_settled")
 
 
 def _paths(first: DataFrame, second: DataFrame, on: list[str]) -> DataFrame:
-    """Two-step paths `start`, `middle`, `end` on which no corner is busier than the start."""
+    """Two-step paths `start`, `middle`, `end` on which no corner is busier than the start.
+
+    A busy middle is spread over a square of `salts` by `salts` cells. A first step lies in one row of it and a
+    second step in one column, so every two meet in exactly one cell.
+    """
+
+    def in_cells(steps: DataFrame, own: str, every: str) -> DataFrame:
+        placed = steps.withColumn(own, F.pmod(F.xxhash64("corner"), F.col("salts")))
+        return placed.withColumn(every, F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+
     downhill = first.where(F.col("corner.load") >= F.col("middle_load"))
     return (
-        downhill.alias("first")
-        .join(second.alias("second"), on)
+        in_cells(downhill, "row", every="column")
+        .alias("first")
+        .join(in_cells(second, "column", every="row").alias("second"), [*on, "row", "column"])
         .where(F.col("second.corner") < F.col("first.corner"))
         .select(F.col("first.corner.name").alias("start"), "middle", F.col("second.corner.name").alias("end"))
     )

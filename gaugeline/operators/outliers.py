@@ -1,10 +1,11 @@
 """What is unusual for a series by its own standards, whatever the metric's unit."""
 
 from datetime import timedelta
+from typing import TypeVar
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gaugeline.functions import folds
@@ -14,6 +15,10 @@ from gaugeline.operators.series import SERIES, TIME, VALUE, ordered_points, usab
 from gaugeline.storage.scratch import materialize
 
 CLIPPED = "point_count long, kept_count long, center double, deviation double, rounds int"
+# A point within this share of a limit lies on it. That is far more than rounding can move a sum, in any order.
+LIMIT_TOLERANCE = 1e-9
+
+Numbers = TypeVar("Numbers", np.ndarray, Column)
 
 
 def rolling_outliers(
@@ -46,7 +51,8 @@ def rolling_outliers(
 def control_limits(readings: DataFrame, min_points: int = 10, sigmas: float = 3.0) -> DataFrame:
     """Each series' normal range: discard what lies beyond `sigmas` deviations, and repeat until nothing does.
 
-    A series that fits into one block is clipped in memory. Larger ones take one distributed aggregation per pass.
+    Every pass measures the kept values from the least of them and judges them by `_is_beyond`. Only the place of the
+    sums depends on size: in one task for a series that fits into a block, and over many for a larger one.
     """
     series = ordered_points(readings)
     clipped = _clip_in_memory(series.small_groups(), min_points, sigmas)
@@ -65,13 +71,18 @@ def control_limits(readings: DataFrame, min_points: int = 10, sigmas: float = 3.
     )
 
 
+def _is_beyond(offset: Numbers, mean: Numbers, variance: Numbers, sigmas: float) -> Numbers:
+    return (offset - mean) * (offset - mean) > variance * (sigmas * sigmas * (1 + LIMIT_TOLERANCE))
+
+
 def _clip(values: np.ndarray, sigmas: float) -> tuple[int, int, float, float, int]:
     kept, passes = np.sort(values), 0
     while kept[0] < kept[-1]:
-        center, deviation = kept.mean(), kept.std(ddof=1)
-        outside = np.abs(kept - center) > sigmas * deviation
+        offsets = kept - kept[0]
+        mean, variance = offsets.mean(), offsets.var(ddof=1)
+        outside = _is_beyond(offsets, mean, variance, sigmas)
         if not outside.any():
-            return len(values), len(kept), center, deviation, passes
+            return len(values), len(kept), kept[0] + mean, np.sqrt(variance), passes
         kept, passes = kept[~outside], passes + 1
     return len(values), len(kept), kept[0], 0.0, passes
 
@@ -91,24 +102,26 @@ def _clip_distributed(series: DataFrame, sigmas: float) -> DataFrame:
 
     The bounds are broadcast: only series that were cut into blocks come here, and their number is limited.
     """
-    value, center, margin = F.col(VALUE), F.col("center"), sigmas * F.col("deviation")
+    value, lowest, highest = F.col(VALUE), F.col("lowest"), F.col("highest")
     values = materialize(series.select(*SERIES, VALUE))
+    bounds = F.min(value).alias("lowest"), F.max(value).alias("highest")
+
+    def within(ranges: DataFrame) -> DataFrame:
+        return values.join(F.broadcast(ranges), list(SERIES)).where(value.between(lowest, highest))
+
+    def described(ranges: DataFrame) -> DataFrame:
+        moments = F.avg(value - lowest).alias("mean"), F.zeroifnull(F.variance(value - lowest)).alias("variance")
+        return within(ranges).groupBy(*ranges.columns).agg(F.count("*").alias("kept_count"), *moments)
+
+    def is_beyond(point: Column) -> Column:
+        return _is_beyond(point - lowest, F.col("mean"), F.col("variance"), sigmas)
 
-    def describe(kept: DataFrame, *carried: str) -> DataFrame:
-        is_flat = F.min(value) == F.max(value)
-        return kept.groupBy(*SERIES, *carried).agg(
-            F.count("*").alias("kept_count"),
-            F.when(is_flat, F.min(value)).otherwise(F.avg(value)).alias("center"),
-            F.when(is_flat, 0.0).otherwise(F.stddev(value)).alias("deviation"),
-            F.min(value).alias("lowest"),
-            F.max(value).alias("highest"),
-        )
-
-    has_outliers = F.greatest(center - F.col("lowest"), F.col("highest") - center) > margin
-    is_kept = value.between(F.col("lowest"), F.col("highest")) & (F.abs(value - center) <= margin)
-    state = materialize(describe(values).withColumns({"point_count": F.col("kept_count"), "rounds": F.lit(0)}))
+    has_outliers = is_beyond(lowest) | is_beyond(highest)
+    whole = values.groupBy(*SERIES).agg(*bounds, F.count("*").alias("point_count"), F.lit(0).alias("rounds"))
+    state = materialize(described(whole))
     while not (unsettled := state.where(has_outliers)).isEmpty():
-        kept = values.join(F.broadcast(unsettled), list(SERIES)).where(is_kept)
-        narrowed = describe(kept, "point_count", "rounds").withColumn("rounds", F.col("rounds") + 1)
-        state = materialize(state.where(~has_outliers).unionByName(narrowed))
-    return state.drop("lowest", "highest")
+        kept = within(unsettled).where(~is_beyond(value))
+        narrowed = kept.groupBy(*SERIES, "point_count", (F.col("rounds") + 1).alias("rounds")).agg(*bounds)
+        state = materialize(state.where(~has_outliers).unionByName(described(narrowed)))
+    figures = (lowest + F.col("mean")).alias("center"), F.sqrt("variance").alias("deviation")
+    return state.select(*SERIES, "point_count", "kept_count", *figures, "rounds")

@@ -2,10 +2,11 @@
 
 from collections.abc import Iterator
 from functools import reduce
+from typing import TypeVar
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gaugeline.functions.folds import row_count, total
@@ -16,15 +17,18 @@ from gaugeline.storage.scratch import materialize
 # A segment is named by its series and the number of points before it.
 SEGMENT = (*SERIES, "points_before")
 RESULT = (*SERIES, "started_at", "ended_at", "point_count", "mean_value")
-# Gains are compared at this many decimals, so that floating-point noise does not decide a tie.
-GAIN_DECIMALS = 12
+# Gains within this share of each other are equal. That is far more than rounding can move a sum, in any order.
+GAIN_TOLERANCE = 1e-9
+
+Numbers = TypeVar("Numbers", np.ndarray, Column)
 
 
 def level_segments(readings: DataFrame, min_points: int = 10, min_gain: float = 0.2) -> DataFrame:
     """Cut a segment at the point that removes most of its squared error, while that share reaches `min_gain`.
 
-    Both sides keep at least `min_points`. Segments too large for one block are cut by distributed running sums,
-    one level at a time; as soon as a segment fits into a block it is finished in memory.
+    Both sides keep at least `min_points`, and the earliest of equally good cuts wins. Every segment is measured from
+    its least value and judged by `_gain` and `_reaches`. Only the place of the sums depends on size: over many tasks,
+    one level at a time, while a segment is too large for one block, and then in one task.
     """
     whole = usable(readings).withColumn("points_before", F.lit(0).cast("long"))
     segments = OrderedGroups.of(whole, SEGMENT, [TIME], drop_repeats=True, at_most=readings.count())
@@ -35,7 +39,7 @@ def level_segments(readings: DataFrame, min_points: int = 10, min_gain: float =
             return reduce(DataFrame.unionByName, finished)
         large = segments.large_groups().transform(materialize)
         verdicts = materialize(_best_cuts(large, min_points))
-        is_cut = F.coalesce(F.col("gain") >= min_gain, F.lit(False))
+        is_cut = F.coalesce(_reaches(F.col("best_gain"), min_gain), F.lit(False))
         finished.append(verdicts.where(~is_cut).select(*RESULT))
         skipped = F.when(F.col(TIME) > F.col("cut_after"), F.col("left_count")).otherwise(0)
         halves = large.rows.join(F.broadcast(verdicts.where(is_cut)), list(SEGMENT))
@@ -43,27 +47,41 @@ def level_segments(readings: DataFrame, min_points: int = 10, min_gain: float =
         segments = OrderedGroups.of(pending, SEGMENT, [TIME])
 
 
+def _gain(excess: Numbers, left: Numbers, size: Numbers, variance: Numbers) -> Numbers:
+    """The share of the squared error that a cut removes if the `left` points before it exceed the mean by `excess`."""
+    return excess * excess / left / (size - left) / variance
+
+
+def _reaches(gain: Numbers, bar: Numbers | float) -> Numbers:
+    return gain >= bar * (1 - GAIN_TOLERANCE)
+
+
 def _best_cuts(segments: OrderedGroups, min_points: int) -> DataFrame:
     """Each oversized segment's figures and its best cut, if it has one. Such segments are few enough to broadcast."""
-    value, size, left, excess = F.col(VALUE), F.col("point_count"), F.col("left_count"), F.col("excess")
-    figures = segments.rows.groupBy(*SEGMENT).agg(
+    offset, size, left = F.col(VALUE) - F.col("lowest"), F.col("point_count"), F.col("left_count")
+
+    def beside(rows: DataFrame, per_segment: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(per_segment), list(SEGMENT))
+
+    measured = beside(segments.rows, segments.rows.groupBy(*SEGMENT).agg(F.min(VALUE).alias("lowest")))
+    figures = measured.groupBy(*SEGMENT, "lowest").agg(
         F.min(TIME).alias("started_at"),
         F.max(TIME).alias("ended_at"),
         F.count("*").alias("point_count"),
-        F.avg(value).alias("mean_value"),
-        F.when(F.min(value) < F.max(value), F.var_pop(value)).alias("variance"),
-    )
-    scanned = segments.transform(lambda rows: rows.join(F.broadcast(figures), list(SEGMENT))).with_running(
-        left_count=row_count(), excess=total(value - F.col("mean_value"))
+        F.avg(offset).alias("mean"),
+        F.var_pop(offset).alias("variance"),
     )
-    gain = F.round(F.try_divide(excess * excess / left / (size - left), "variance"), GAIN_DECIMALS)
-    best = (
-        scanned.rows.where((left >= min_points) & (size - left >= min_points))
-        .groupBy(*SEGMENT)
-        .agg(F.min(F.struct((-gain).alias("loss"), F.col(TIME).alias("cut_after"), left)).alias("cut"))
-        .select(*SEGMENT, F.nanvl(-F.col("cut.loss"), F.lit(0.0)).alias("gain"), "cut.cut_after", "cut.left_count")
+    figures = materialize(figures.withColumn("mean_value", F.col("lowest") + F.col("mean")))
+    scanned = segments.transform(lambda rows: beside(rows, figures)).with_running(
+        left_count=row_count(), excess=total(offset - F.col("mean"))
     )
-    return figures.join(best, list(SEGMENT), "left")
+    gain = F.when(F.col("variance") > 0, F.nanvl(_gain(F.col("excess"), left, size, F.col("variance")), F.lit(0.0)))
+    allowed = scanned.rows.where((left >= min_points) & (size - left >= min_points))
+    cuts = materialize(allowed.select(*SEGMENT, TIME, left, gain.alias("gain")))
+    rated = beside(cuts, cuts.groupBy(*SEGMENT).agg(F.max("gain").alias("best_gain")))
+    best = rated.where(_reaches(F.col("gain"), F.col("best_gain"))).groupBy(*SEGMENT, "best_gain")
+    earliest = best.agg(F.min(TIME).alias("cut_after"), F.min(left).alias("left_count"))
+    return figures.join(earliest, list(SEGMENT), "left")
 
 
 def _segments(values: np.ndarray, min_points: int, min_gain: float) -> Iterator[dict]:
@@ -71,15 +89,15 @@ def _segments(values: np.ndarray, min_points: int, min_gain: float) -> Iterator[
     while pending:
         start, size = pending.pop()
         part = values[start : start + size]
-        if size >= 2 * min_points and part.min() < part.max():
+        offsets = part - part.min()
+        if size >= 2 * min_points and (variance := offsets.var()) > 0:
             left = np.arange(min_points, size - min_points + 1)
-            excess = np.cumsum(part - part.mean())[left - 1]
-            gains = np.round(excess * excess / left / (size - left) / part.var(), GAIN_DECIMALS)
-            if gains.max() >= min_gain:
-                cut = int(left[gains.argmax()])
+            gains = _gain(np.cumsum(offsets - offsets.mean())[left - 1], left, size, variance)
+            if _reaches(gains.max(), min_gain):
+                cut = int(left[_reaches(gains, gains.max()).argmax()])
                 pending += [(start, cut), (start + cut, size - cut)]
                 continue
-        yield {"start": start, "size": size, "mean_value": part.mean()}
+        yield {"start": start, "size": size, "mean_value": part.min() + offsets.mean()}
 
 
 def _segment_in_memory(groups: GroupedData, min_points: int, min_gain: float) -> DataFrame:

@@ -5,7 +5,7 @@ WITH RECURSIVE passes AS (
     HAVING count(*) >= 10
     UNION ALL
     SELECT sensor_id, metric_name, point_count, [x FOR x IN kept IF abs(x - center) <= margin] AS remaining, rounds + 1
-    FROM (SELECT *, list_avg(kept) AS center, 3 * list_stddev_samp(kept) AS margin FROM passes)
+    FROM (SELECT *, list_avg(kept) AS center, 3 * list_stddev_samp(kept) * sqrt(1 + 1e-9) AS margin FROM passes)
     WHERE list_min(kept) < list_max(kept) AND len(remaining) < len(kept)
 )
 SELECT DISTINCT ON (sensor_id, metric_name)

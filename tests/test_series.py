@@ -14,7 +14,7 @@ from tests.samples import INFINITY, NAN, at, frame, series
 
 
 def squared_error(values: list[float]) -> Fraction:
-    exact = list(map(Fraction, values))
+    exact = [Fraction(str(value)) for value in values]
     return sum(value * value for value in exact) - sum(exact) ** 2 / len(exact)
 
 
@@ -37,7 +37,11 @@ def test_level_segments_equal_an_exact_search(spark, either_block_size):
         "flat": [0.1] * 70,
         "short": [1.0] * 9 + [9.0] * 10,
         "single": [3.0],
+        "fine tie": [1013.25] * 15 + [1013.255] * 3 + [1013.26] * 15,
     }
+    for number in range(40):
+        level, step, side = rng.randrange(10**7) / 1000, rng.choice([0.005, 0.1, 7]), rng.randrange(15, 19)
+        courses[f"tie {number}"] = [round(level + step * rise, 3) for rise in [0] * side + [1] * 3 + [2] * side]
     rows = [row for sensor, values in courses.items() for row in series(sensor, values)]
     rows += rows[:20] + series("flat", [NAN, None, INFINITY, -5.0]) + series(None, [1.0]) + [("flat", "m", 9.0, None)]
     expected = [(sensor, "m", *segment) for sensor, values in courses.items() for segment in exact_segments(values)]
@@ -50,6 +54,18 @@ def test_control_limits_take_as_many_passes_as_needed(spark, either_block_size):
     assert_rows(found, [("s", "m", 66, 60, 0.1, 0.1, 0.1, 6)])
 
 
+def test_points_exactly_on_a_control_limit_stay_and_those_just_beyond_go(spark, either_block_size):
+    rng = random.Random(3)
+    shapes = [(50.0, 3.0)] + [(rng.randrange(10**6) / 100, rng.choice([0.03, 0.3, 6.0])) for _ in range(40)]
+    rows = series("beyond", [50.0] * 65 + [53.0001] + [53.0] * 3 + [47.0] * 4)
+    expected = [("beyond", "m", 73, 65, 50.0, 50.0, 50.0, 2)]
+    for number, (center, margin) in enumerate(shapes):
+        limits = [round(center - margin, 2), round(center + margin, 2)]
+        rows += series(f"s{number}", rng.sample([center] * 65 + limits * 4, 73))
+        expected.append((f"s{number}", "m", 73, 73, center, *limits, 0))
+    assert_rows(outliers.control_limits(frame(spark, rows, schemas.READING)), expected)
+
+
 def test_smoothing_remembers_a_huge_spike_across_blocks_and_batches(spark, either_block_size):
     courses = {"spiked": [1e40] + [1.0] * 399, "other": [80.0, 100.0, 70.0]}
     rows = [row for sensor, values in courses.items() for row in series(sensor, values)]
@@ -68,7 +84,7 @@ def least_connected(links: list[tuple]) -> dict:
     return least
 
 
-def test_components_follow_long_chains(spark, either_block_size):
+def test_components_follow_long_chains(spark):
     nodes = random.Random(4).sample([f"n{number}" for number in range(68)] + ["Ａ", "\U0001f321"], 70)
     links = [*pairwise(nodes[:50]), *((nodes[50], node) for node in nodes[51:]), ("Ａx", "\U0001f321x")]
     edges = frame(spark, links, schemas.schema_of(node=schemas.TEXT, other=schemas.TEXT))
@@ -93,8 +109,9 @@ def test_alarm_groups_equal_a_comparison_of_all_pairs(spark):
     assert_rows(alarms.alarm_groups(frame(spark, rows, schemas.READING)), expected)
 
 
-def test_links_are_found_where_every_moment_has_another_lead(spark):
+def test_links_are_found_where_every_moment_has_another_lead(spark, monkeypatch):
     """Many separate small plants, each with busy sensors that take the lead at a moment and link to nobody."""
+    monkeypatch.setattr(coincidence, "PATHS_PER_TASK", 3)
     rng, moments = random.Random(8), {}
     for plant in range(60):
         shared = range(1000 * plant, 1000 * plant + rng.randrange(4, 16))
