@@ -1,5 +1,7 @@
 """Operating profiles: groups of sensors with similar typical measures."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -13,12 +15,14 @@ PROFILE = [f"avg_{name}" for name in MEASURES]
 # A spread this small, relative to the level, is floating-point dust on a constant.
 DUST = 1e-12
 
+log = logging.getLogger(__name__)
+
 
 def sensor_clusters(wide: DataFrame, clusters: int = 4, good_enough: float = 0.25, attempts: int = 10) -> DataFrame:
     """Each sensor's mean measures and its k-means cluster, with every measure scaled to unit variance.
 
     K-means can settle in a poor optimum. It is started again, up to `attempts` times, until all clusters are used
-    and leave no more than the share `good_enough` of the variance; the best attempt counts.
+    and leave no more than the share `good_enough` of the variance; failing that, the best counts, with a warning.
     """
     means = (F.avg(name).alias(label) for name, label in zip(MEASURES, PROFILE))
     profiles = materialize(complete_rows(wide).groupBy("sensor_id").agg(*means))
@@ -45,4 +49,7 @@ def sensor_clusters(wide: DataFrame, clusters: int = 4, good_enough: float = 0.2
         tried.append(search.fit(features, {search.seed: seed, search.initSteps: 2 + min(seed, 3)}))
         if shortfall(tried[-1]) <= (0, good_enough):
             break
+    else:
+        message = "After %d attempts, k-means leaves %d clusters unused and %.2f of the variance unexplained"
+        log.warning(message, attempts, *min(map(shortfall, tried)))
     return min(tried, key=shortfall).transform(features).select("sensor_id", *PROFILE, "cluster_id")

@@ -5,6 +5,7 @@ How hard depends on the situation: an excursion tends to last within a run and t
 differences within one series, so the same weights suit every metric and unit.
 """
 
+import logging
 from datetime import datetime, timedelta
 from itertools import product
 
@@ -26,6 +27,8 @@ PULLS = ("to_usual", "to_earlier")
 # Situations are numbered 2 * (after a pause) + (away from the usual level).
 SITUATIONS = 4
 
+log = logging.getLogger(__name__)
+
 
 def _past(window: WindowSpec) -> dict[str, Column]:
     return {
@@ -69,22 +72,27 @@ def _predicted(weights: np.ndarray) -> Column:
     return sum(pulled, F.col("start"))
 
 
-def fit(all_steps: DataFrame, cutoff: datetime, passes: int = 3) -> np.ndarray:
+def fit(all_steps: DataFrame, cutoff: datetime, tolerance: float = 0.01, max_passes: int = 50) -> np.ndarray:
     """The weight of each pull in each situation that gives the steps before `cutoff` the least absolute error.
 
     This is iteratively reweighted least squares: each pass sums the normal equations in one aggregation. Errors are
     measured in each step's own `scale`, and a light ridge keeps the weights of a rare situation near zero.
+    The fit ends with the first pass that moves no weight by more than `tolerance`, and warns if there is none.
     """
     training = all_steps.where(F.col(TIME) < time_literal(cutoff))
     scale, pulls = F.col("scale"), list(map(F.col, PULLS))
     weights = np.zeros((SITUATIONS, len(PULLS)))
-    for _ in range(passes):
+    for _ in range(max_passes):
+        before = weights.copy()
         miss = F.greatest(F.abs(F.col(VALUE) - _predicted(weights)), scale / 10)
         terms = (F.try_divide(a * b, scale * miss) for a, b in product(pulls, [*pulls, F.col(VALUE) - F.col("start")]))
         sums = F.array(*(F.zeroifnull(F.sum(finite_or_null(term))) for term in terms))
         for situation, flat in training.groupBy("situation").agg(sums).collect():
             equations = np.reshape(flat, (len(PULLS), -1))
             weights[situation] = np.linalg.solve(equations[:, :-1] + np.eye(len(PULLS)), equations[:, -1])
+        if np.abs(weights - before).max() <= tolerance:
+            return weights
+    log.warning("The forecast's weights had not settled after %d passes", max_passes)
     return weights
 
 

@@ -5,6 +5,7 @@ how much points that lie one, two, three and four steps apart differ, relative t
 blind to level, amplitude and phase, and tells drifts, spikes, noise and oscillations apart. The usual shapes of a
 metric are the mean and covariance over all its stretches, and novelty is the squared Mahalanobis distance from them.
 A run is as novel as its strangest stretch, so a fault shows even if it lasts for only part of a long run.
+A flat stretch has no variogram. It is scored by its rarity: if one run in a hundred has one, like the top hundredth.
 """
 
 from datetime import timedelta
@@ -16,13 +17,19 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeline.functions.folds import greatest, row_count
-from gaugeline.functions.readings import CRITICAL_LIMIT, all_present, clean_metric_name, finite_or_null
+from gaugeline.functions.readings import (
+    TEMPERATURE_LIMIT,
+    VIBRATION_LIMIT,
+    all_present,
+    clean_metric_name,
+    finite_or_null,
+)
 from gaugeline.functions.times import HALF_HOUR
 from gaugeline.operators.ordered import Neighbours, OrderedGroups
 from gaugeline.operators.series import SERIES, TIME, VALUE, ordered_points
 from gaugeline.storage.scratch import materialize
 
-METRICS = ("TEMPERATURE", "VIBRATION")
+METRIC_LIMITS = {"TEMPERATURE": TEMPERATURE_LIMIT, "VIBRATION": VIBRATION_LIMIT}
 RUN = (*SERIES, "started_at")
 STRETCH = [f"back_{steps}" for steps in range(8)]
 SHAPE = {f"variation_{steps}": steps for steps in (1, 2, 3, 4)}
@@ -58,13 +65,13 @@ def _mean_square(gaps: list[Column]) -> Column:
 
 
 def stretch_shapes(readings: DataFrame, max_pause: timedelta = HALF_HOUR) -> DataFrame:
-    """Each point with the start of its run and the shape of the stretch that it ends, unless that is short or flat."""
+    """Each point with the start of its run and, if it ends a stretch, whether that `is_flat` or else its shape."""
     series = ordered_points(readings, Neighbours(_looking_back, before=len(STRETCH) - 1))
     continues = F.col(TIME) - F.col("previous_time") <= max_pause
     in_runs = series.with_running(started_at=greatest(F.when(continues, None).otherwise(F.col(TIME)))).rows
 
     values = list(map(F.col, STRETCH))
-    has_shape = (F.col("stretch_start") >= F.col("started_at")) & (F.least(*values) < F.greatest(*values))
+    is_flat = F.when(F.col("stretch_start") >= F.col("started_at"), F.least(*values) == F.greatest(*values))
 
     def variation(steps: int) -> Column:
         apart = _mean_square([later - earlier for later, earlier in zip(values, values[steps:])])
@@ -72,9 +79,9 @@ def stretch_shapes(readings: DataFrame, max_pause: timedelta = HALF_HOUR) -> Dat
 
     return (
         in_runs.withColumn("level", sum(values) / len(values))
-        .withColumn("variance", F.when(has_shape, _mean_square([value - F.col("level") for value in values])))
+        .withColumn("variance", F.when(~is_flat, _mean_square([value - F.col("level") for value in values])))
         .withColumns({name: variation(steps) for name, steps in SHAPE.items()})
-        .select(*RUN, TIME, VALUE, clean_metric_name().alias("metric"), *SHAPE)
+        .select(*RUN, TIME, VALUE, clean_metric_name().alias("metric"), is_flat.alias("is_flat"), *SHAPE)
     )
 
 
@@ -95,23 +102,39 @@ def novelty(model: dict[str, UsualShapes]) -> Column:
     return F.coalesce(*scores, F.lit(None).cast("double"))
 
 
+def flat_novelty(scored: DataFrame) -> dict[str, float]:
+    """Per metric, the `novelty` that is exceeded by as large a share of the runs as have a flat stretch."""
+    runs = scored.groupBy("metric", *RUN).agg(F.max("is_flat").alias("has_flat"), F.max("novelty").alias("novelty"))
+    levels = np.linspace(0, 1, 1001)
+    figures = F.avg(F.col("has_flat").cast("int")), F.percentile_approx("novelty", levels.tolist())
+    per_metric = runs.groupBy("metric").agg(*figures).collect()
+    return {metric: np.interp(1 - share, levels, scores) for metric, share, scores in per_metric if share and scores}
+
+
+def _of_metric(figures: dict[str, float]) -> Column:
+    by_metric = (F.when(F.col("metric") == metric, float(figure)) for metric, figure in figures.items())
+    return F.coalesce(*by_metric, F.lit(None).cast("double"))
+
+
 def shape_anomalies(readings: DataFrame) -> DataFrame:
     """The temperature and vibration runs of at least one stretch, ranked from the most novel down.
 
-    `novel_at` is when the strangest stretch ended; a flat run has none and scores 0. `within_limits` marks the runs
-    that no alarm on the critical limit would have caught.
+    `novel_at` is when the strangest stretch ended. `within_limits` marks the runs that stay at or below their own
+    metric's limit, and so would have raised no alarm.
     """
-    shapes = materialize(stretch_shapes(readings.where(clean_metric_name().isin(*METRICS))))
+    shapes = materialize(stretch_shapes(readings.where(clean_metric_name().isin(*METRIC_LIMITS))))
+    scored = shapes.withColumn("novelty", novelty(fit(shapes)))
+    if_flat = F.zeroifnull(_of_metric(flat_novelty(scored)))
     runs = (
-        shapes.withColumn("novelty", novelty(fit(shapes)))
+        scored.withColumn("novelty", F.when(F.col("is_flat"), if_flat).otherwise(F.col("novelty")))
         .groupBy(*RUN)
         .agg(
             F.max(TIME).alias("ended_at"),
             F.count("*").alias("point_count"),
             F.max(VALUE).alias("peak_value"),
-            (F.max(VALUE) <= CRITICAL_LIMIT).alias("within_limits"),
+            F.bool_and(F.col(VALUE) <= _of_metric(METRIC_LIMITS)).alias("within_limits"),
             F.zeroifnull(F.max("novelty")).alias("novelty"),
-            F.max_by(TIME, "novelty").alias("novel_at"),
+            F.max_by(TIME, F.struct("novelty", TIME)).alias("novel_at"),
         )
         .where(F.col("point_count") >= len(STRETCH))
     )

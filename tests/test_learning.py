@@ -159,5 +159,18 @@ def test_a_short_oscillation_shows_in_a_long_run_among_noisy_short_ones(spark):
     shaking = [value + 25 * (-1) ** step * (90 <= step < 102) for step, value in enumerate(wandering(200, seed=-1))]
     rows += series("shaking", shaking, metric="Vibration") + series("flat", [0.1] * 20, metric="Vibration")
     ranked = shapes.shape_anomalies(frame(spark, rows, schemas.READING)).orderBy("novelty_rank").collect()
-    assert (ranked[0].sensor_id, ranked[-1].sensor_id) == ("shaking", "flat")
-    assert at(95) <= ranked[0].novel_at <= at(103)
+    shaking, flat = (next(row for row in ranked if row.sensor_id == name) for name in ("shaking", "flat"))
+    assert {shaking.novelty_rank, flat.novelty_rank} == {1, 2}
+    assert at(95) <= shaking.novel_at <= at(103)
+
+
+def test_limits_go_by_metric_and_flatness_by_how_rare_it_is(spark):
+    peaks = {("Temperature", 80.0): True, ("Temperature", 85.0): False}
+    peaks |= {("Vibration", 5.0): True, ("Vibration", 6.0): False}
+    rows = [row for metric, peak in peaks for row in series(str(peak), [peak] * 9, metric=metric)]
+    rows += [row for run in range(38) for row in series(f"s{run}", wandering(9, seed=run), metric="Vibration")]
+    ranked = shapes.shape_anomalies(frame(spark, rows, schemas.READING)).collect()
+    flat = {(row.metric_name, row.peak_value): row for row in ranked if not row.sensor_id.startswith("s")}
+    assert {key: row.within_limits for key, row in flat.items()} == peaks
+    assert flat["Temperature", 85.0].novelty == 0
+    assert {flat["Vibration", 5.0].novelty_rank, flat["Vibration", 6.0].novelty_rank} == {2, 3}
