@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.functions.readings import finite_or_null
-from gaugeline.functions.times import date_of, hour_of
+from gaugeline.functions.times import date_of, hour_of, time_literal
 from gaugeline.operators import silver, tallies
 from gaugeline.schemas import COUNT, DATE, TEXT, TIME, schema_of
 from gaugeline.storage.folders import Location
@@ -29,17 +29,21 @@ class HourlyStatsTable:
         return sorted(map(date.fromisoformat, self.table.steps()))
 
     def refresh(self, staged: DataFrame) -> "HourlyStatsTable":
-        """Apply, oldest first, the loads in `staged` that have not been applied yet. They must be complete.
+        """Apply, oldest first, the rows of each load that were loaded after those applied so far.
 
-        Staging is read once however many loads wait. Each load is recorded in the commit that adds it, so a
-        stopped refresh continues with the next one.
+        A day can thus be refreshed while it is still being loaded. Staging is read once however many loads wait.
+        Each load's latest `load_timestamp` is recorded in the commit that adds it, so a stopped refresh continues
+        with the next one.
         """
-        waiting = staged.where(~date_of("load_timestamp").isin(self.applied_loads()))
+        marks = [Step(*step).moment for step in self.table.steps().items()]
+        applied = F.create_map(*(item for mark in marks for item in (F.lit(mark.date()), time_literal(mark))))
+        applied_until = F.try_element_at(applied.cast("map<date, timestamp_ntz>"), date_of("load_timestamp"))
+        waiting = staged.where(F.coalesce(F.col("load_timestamp") > applied_until, F.lit(True)))
         loads = Table(self.spark, new_folder(self.spark, "loads"), partition_by=["last_load_date"])
-        loads.replace(_tally_per_load(waiting))
-        days_per_load = loads.read().groupBy("last_load_date").agg(F.collect_set("reading_date")).collect()
-        for load_date, days in sorted(days_per_load):
-            combine_into(self.table, loads.read([load_date]), _add_up, Step(load_date.isoformat()), days)
+        per_load = loads.replace(_tally_per_load(waiting)).read().groupBy("last_load_date")
+        for load_date, days, until in sorted(per_load.agg(F.collect_set("reading_date"), F.max("until")).collect()):
+            step = Step.at(load_date.isoformat(), until)
+            combine_into(self.table, loads.read([load_date]).drop("until"), _add_up, step, days)
         return self
 
     def read(self) -> DataFrame:
@@ -63,10 +67,14 @@ def _tally_per_load(staged: DataFrame) -> DataFrame:
         .where(time.isNotNull())
         .withColumns({"observation_hour": hour_of(time), "reading_date": date_of(time)})
         .groupBy(*HOUR_ID, date_of("load_timestamp").alias("last_load_date"))
-        .agg(*tallies.of_readings(finite_or_null("metric_value")), F.lit(1).cast("long").alias("load_count"))
+        .agg(*tallies.of_readings(finite_or_null("metric_value")), F.max("load_timestamp").alias("until"))
+        .withColumn("load_count", F.lit(1).cast("long"))
     )
 
 
 def _add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
-    loads = [F.sum("load_count").alias("load_count"), F.max("last_load_date").alias("last_load_date")]
+    """An hour has at most one row on each side. If both are of the same load, that load counts once."""
+    latest = F.max("last_load_date")
+    is_same_load = (F.count("*") > 1) & (F.min("last_load_date") == latest)
+    loads = [(F.sum("load_count") - is_same_load.cast("int")).alias("load_count"), latest.alias("last_load_date")]
     return stored.unionByName(new).groupBy(*HOUR_ID).agg(*tallies.of_tallies(), *loads)
