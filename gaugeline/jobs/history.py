@@ -39,6 +39,18 @@ class HistoryTable:
             self.table.replace(_with_state(changed), step, partitions=["open"])
         return self
 
+    def repair(self, quarantine: Table, run_time: datetime) -> DataFrame:
+        """Store the repaired history, once it is seen to be sound, and return it with the column `shortened`.
+
+        The rows set aside go to `quarantine` first. Repeating a run changes neither table.
+        """
+        step, repaired = Step.at("repair", run_time), history.repair(self.read())
+        if not history.integrity(repaired.kept).where(~F.col("sound")).isEmpty():
+            raise RuntimeError(f"The repair left overlapping versions, so {self.table.folder.uri} stays as it was")
+        quarantine.append(repaired.set_aside, step)
+        self.table.replace(_with_state(repaired.kept.drop("shortened")), step)
+        return repaired.kept
+
 
 def _with_state(versions: DataFrame) -> DataFrame:
     return versions.withColumn("state", F.when(F.col("valid_to").isNull(), "open").otherwise("closed"))

@@ -4,6 +4,7 @@ A feed is a top-N, which every task works out for its own rows before one merges
 a feed, so its unpartitioned windows, exact percentiles and broadcasts see no more than N rows.
 """
 
+import math
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +16,8 @@ from gaugeline.schemas import MESSAGE_ID
 # Rows that each dashboard fetches, and rows that it lists in its table.
 LIVE_FEED_ROWS, LIVE_TABLE_ROWS = 200, 20
 GOLD_FEED_ROWS, GOLD_TABLE_ROWS = 500, 10
+# A box's whiskers reach this many times its height beyond it, and a little further for rounding.
+WHISKER_REACH, WHISKER_SLACK = 1.5, 1e-6
 
 # Sensors picked on a dashboard: their ids, a relation with a `sensor_id` column, a condition that one of a
 # sensor's feed rows must meet, or None for all.
@@ -96,7 +99,7 @@ def sensor_picker(feed: DataFrame) -> DataFrame:
     return sensors.select(position.alias("picker_position"), "sensor_id", "feed_rows")
 
 
-def box_stats(feed: DataFrame, value: str) -> DataFrame:
+def box_stats(feed: DataFrame, value: str, *more: Column) -> DataFrame:
     """Extremes and linearly interpolated quartiles of the feed's finite values, by metric and status."""
     quartiles = F.percentile(value, [0.25, 0.5, 0.75])
     return (
@@ -107,10 +110,37 @@ def box_stats(feed: DataFrame, value: str) -> DataFrame:
             F.min(value).alias("min_value"),
             *(quartiles[place].alias(name) for place, name in enumerate(["q1", "median_value", "q3"])),
             F.max(value).alias("max_value"),
+            *more,
         )
     )
 
 
+def distribution_plots(feed: DataFrame, value: str, violin_steps: int = 0) -> DataFrame:
+    """`box_stats` with whiskers and outliers, repeated for each `step` of the group's violin if it has one.
+
+    A violin needs two different values. It is their Gaussian kernel density, with Silverman's bandwidth, at even
+    steps from the least to the greatest.
+    """
+    size, lowest, highest = F.col("value_count"), F.col("min_value"), F.col("max_value")
+    boxes = box_stats(feed, value, F.collect_list(value).alias("values"), F.stddev(value).alias("deviation"))
+    reach = WHISKER_REACH * (F.col("q3") - F.col("q1")) + WHISKER_SLACK
+    inliers = F.filter("values", lambda one: F.greatest(F.col("q1") - one, one - F.col("q3")) <= reach)
+    bandwidth, along = 1.06 * F.col("deviation") * F.pow(size, -0.2), F.col("step") / max(violin_steps - 1, 1)
+
+    def add_kernel(total: Column, one: Column) -> Column:
+        return total + F.exp(-F.pow(F.try_divide(F.col("grid_value") - one, bandwidth), 2) / 2)
+
+    density = F.try_divide(F.aggregate("values", F.lit(0.0), add_kernel), size * bandwidth * math.sqrt(2 * math.pi))
+    steps = F.when(lowest < highest, F.lit(list(range(violin_steps))).cast("array<int>"))
+    return (
+        boxes.select("metric_name", "status", F.explode_outer(steps).alias("step"), *boxes.columns[2:])
+        .withColumns({"lower_whisker": F.array_min(inliers), "upper_whisker": F.array_max(inliers)})
+        .withColumns({"outlier_count": size - F.size(inliers), "grid_value": lowest * (1 - along) + highest * along})
+        .withColumn("density", density)
+        .drop("values", "deviation")
+    )
+
+
 def kpis(feed: DataFrame) -> DataFrame:
     """The gold feed's headline: critical sensors, mean vibration (0 if there is none) and sensors shown."""
     is_vibration = F.col("metric_name").ilike("%vibration%") & is_finite("metric_value")

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 from gaugeline.functions.folds import greatest
 from gaugeline.functions.times import DAY, midnight_of, time_literal, to_micros
 from gaugeline.operators.joins import greatest_per_key, same_keys
-from gaugeline.operators.ordered import OrderedGroups
-from gaugeline.schemas import READING
+from gaugeline.operators.ordered import Neighbours, OrderedGroups
+from gaugeline.schemas import HISTORY, READING
 from gaugeline.storage.scratch import materialize
 
 # Where an open version ends, in microseconds: later than any time.
@@ -93,3 +94,35 @@ def integrity(history: DataFrame) -> DataFrame:
         )
         .withColumn("sound", (F.col("overlap_count") == 0) & (F.col("empty_versions") == 0))
     )
+
+
+class Repair(NamedTuple):
+    """The `kept` versions, which say whether they were `shortened`, and the rows `set_aside`.
+
+    Those have their `reason`, and equal rows are given once with their number of `copies`.
+    """
+
+    kept: DataFrame
+    set_aside: DataFrame
+
+
+def repair(history: DataFrame) -> Repair:
+    """Leave each sensor at most one version in force at any time. Gaps stay, and no versions are joined.
+
+    Versions without a sensor or without length go. Of those that begin together, the greatest by value, end, reading
+    time and name stays. A version that is still in force when the next begins ends there.
+    """
+    valid_from, valid_to, next_from = F.col("valid_from"), F.col("valid_to"), F.col("next_from")
+    flaw = F.when(F.isnull("sensor_id"), "no_sensor").when(valid_to <= valid_from, "no_length")
+    distinct = materialize(history.groupBy(*HISTORY.names).agg(F.count("*").alias("copies")))
+    order = ["start", "metric_value", "end", "ingestion_timestamp", "metric_name"]
+    following = Neighbours(lambda window: {"next_from": F.lead(valid_from).over(window)}, after=1)
+    ranked = materialize(OrderedGroups.of(spans(distinct.where(flaw.isNull())), ["sensor_id"], order, following).rows)
+
+    is_kept = ~next_from.eqNullSafe(valid_from)
+    end = F.least(valid_to, next_from)
+    kept = ranked.where(is_kept).withColumns({"shortened": ~end.eqNullSafe(valid_to), "valid_to": end})
+    spare = F.col("copies") - is_kept.cast("int")
+    losers = ranked.select(*HISTORY.names, spare.alias("copies"), F.when(is_kept, "repeat").otherwise("outranked"))
+    set_aside = distinct.withColumn("reason", flaw).where(flaw.isNotNull()).union(losers.where(F.col("copies") > 0))
+    return Repair(kept.select(*HISTORY.names, "shortened"), set_aside)

@@ -1,9 +1,13 @@
-"""What the live and the gold dashboard show for a data folder."""
+"""What the live and the gold dashboard show for a data folder.
+
+A `selection` names the sensors picked on a dashboard, and applies after its feed has been cut to length.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.operators import bronze, dashboards, distributions
+from gaugeline.operators.dashboards import Selection
 from gaugeline.plans.inputs import read_typed
 from gaugeline.sources.tables import read_table
 
@@ -18,15 +22,16 @@ def live_sensor_picker(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.sensor_picker(live_feed(spark, data_dir))
 
 
-def live_sensor_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live feed's table and trend lines for the sensors that report CRITICAL in it."""
-    reports_critical = F.col("sensor_id").isNotNull() & (F.col("status") == "CRITICAL")
-    return dashboards.live_panel(live_feed(spark, data_dir), selection=reports_critical)
+def live_sensor_panel(spark: SparkSession, data_dir: str, selection: Selection = None) -> DataFrame:
+    """The live feed's table and trend lines for the selected sensors, by default those that report CRITICAL in it."""
+    if selection is None:
+        selection = F.col("sensor_id").isNotNull() & (F.col("status") == "CRITICAL")
+    return dashboards.live_panel(live_feed(spark, data_dir), selection)
 
 
-def live_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_box_stats(spark: SparkSession, data_dir: str, selection: Selection = None) -> DataFrame:
     """Box-plot figures of the live feed by metric and reported status."""
-    return dashboards.box_stats(live_feed(spark, data_dir), "current_value")
+    return dashboards.box_stats(dashboards.select_sensors(live_feed(spark, data_dir), selection), "current_value")
 
 
 def gold_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,15 +44,26 @@ def gold_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.kpis(gold_feed(spark, data_dir))
 
 
-def gold_asset_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gold feed's picker, trend points and table for the sensors that have an open version in the history."""
-    open_versions = read_table(spark, data_dir, "sensor_history").where(F.col("valid_to").isNull())
-    return dashboards.asset_panel(gold_feed(spark, data_dir), selection=open_versions)
+def gold_asset_panel(spark: SparkSession, data_dir: str, selection: Selection = None) -> DataFrame:
+    """The gold feed's picker, trend points and table for the selection, by default sensors with an open version."""
+    if selection is None:
+        selection = read_table(spark, data_dir, "sensor_history").where(F.col("valid_to").isNull())
+    return dashboards.asset_panel(gold_feed(spark, data_dir), selection)
 
 
-def gold_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_box_stats(spark: SparkSession, data_dir: str, selection: Selection = None) -> DataFrame:
     """Box-plot figures of the gold feed by metric and health flag."""
-    return dashboards.box_stats(gold_feed(spark, data_dir), "metric_value")
+    return dashboards.box_stats(dashboards.select_sensors(gold_feed(spark, data_dir), selection), "metric_value")
+
+
+def selection_distributions(
+    spark: SparkSession, data_dir: str, live_selection: Selection = None, gold_selection: Selection = None
+) -> DataFrame:
+    """Boxes with whiskers for the sensors that each dashboard's panel shows, and violins for the gold one."""
+    live = dashboards.distribution_plots(live_sensor_panel(spark, data_dir, live_selection), "current_value")
+    assets = gold_asset_panel(spark, data_dir, gold_selection)
+    gold = dashboards.distribution_plots(assets, "metric_value", violin_steps=50)
+    return live.select(F.lit("live").alias("dashboard"), "*").union(gold.select(F.lit("gold"), "*"))
 
 
 def violin_density(spark: SparkSession, data_dir: str) -> DataFrame:

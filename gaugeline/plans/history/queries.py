@@ -10,6 +10,7 @@ from gaugeline.plans.inputs import read_silver
 from gaugeline.plans.periods import HISTORY_START, RUN_TIME
 from gaugeline.sources.tables import read_table
 from gaugeline.storage.scratch import new_folder
+from gaugeline.storage.table import Table
 
 
 def history_snapshot(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -39,3 +40,10 @@ def readings_as_of_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, the history's open versions, overlaps, gaps and versions of no length."""
     return history.integrity(read_table(spark, data_dir, "sensor_history"))
+
+
+def history_repair(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Mend a stored copy of the history, so that each sensor has at most one version in force at any time."""
+    home = new_folder(spark, "history-repair")
+    stored = HistoryTable(spark, home / "history").start_from(read_table(spark, data_dir, "sensor_history"))
+    return stored.repair(Table(spark, home / "quarantine"), run_time)
