@@ -3,20 +3,24 @@
 import argparse
 import logging
 from collections.abc import Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import SparkSession
 
+from gaugeline import schemas
+from gaugeline.functions.times import utc_now
 from gaugeline.jobs.conversion import BatchConversion
+from gaugeline.jobs.history import HistoryTable
 from gaugeline.jobs.intake import archive_files
+from gaugeline.jobs.retention import StagingRetention
 from gaugeline.jobs.scheduled import ScheduledRun
 from gaugeline.plans import named_queries
 from gaugeline.session import build_session
 from gaugeline.sources.topic import DEFAULT_TOPIC, kafka_messages, recorded_messages
 from gaugeline.storage.folders import Folder
 from gaugeline.storage.ledger import Patience
-from gaugeline.storage.table import tables_under
+from gaugeline.storage.table import Table, tables_under
 from gaugeline.streaming.activity import ArrivalMonitor, Sessions
 from gaugeline.streaming.alerts import HealthChanges, HeatWithVibration
 from gaugeline.streaming.archive import RECORDS_PER_FILE, Archive
@@ -58,20 +62,33 @@ def run_query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def run_conversion(spark: SparkSession, args: argparse.Namespace) -> None:
-    conversion = BatchConversion(spark, args.landing, args.home)
-    release = args.archive and partial(archive_files, spark, conversion.landing, archive=Folder.at(spark, args.archive))
-    conversion.run(args.at, release)
+    conversion = BatchConversion(spark, args.landing, args.home, args.output)
+    archive = Folder.at(spark, args.archive or Folder.at(spark, args.home) / "archive")
+    conversion.run(args.at, release=partial(archive_files, conversion.landing, archive=archive))
 
 
 def run_schedule(spark: SparkSession, args: argparse.Namespace) -> None:
-    site = ScheduledRun(spark, args.landing, args.stage, Landing(spark, args.stream_home).messages_sql(), args.home)
+    site = ScheduledRun(spark, args.landing, args.stage, Landing(spark, args.stream_home).records, args.home)
     ran = site.run(args.at, Patience(timeout=timedelta(seconds=args.wait)))
     print("The run is complete." if ran else "No batch file arrived; nothing was changed.")
 
 
 def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     messages = kafka_messages(spark, args.kafka, args.topic) if args.kafka else recorded_messages(spark, args.recording)
-    stream_job(spark, args).start(messages, None if args.once else timedelta(seconds=args.every)).awaitTermination()
+    if args.once:
+        stream_job(spark, args).catch_up(messages)
+    else:
+        stream_job(spark, args).follow(messages, timedelta(seconds=args.every))
+
+
+def run_retention(spark: SparkSession, args: argparse.Namespace) -> None:
+    home = Folder.at(spark, args.home) / "staging"
+    StagingRetention(Table(spark, home / "readings", schemas.STAGED_READING), home).run(args.before)
+
+
+def run_repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    home = Folder.at(spark, args.home)
+    HistoryTable(spark, home / "history").repair(Table(spark, home / "history_quarantine"), utc_now())
 
 
 def run_compaction(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -100,11 +117,12 @@ def build_parser() -> argparse.ArgumentParser:
     stored.add_argument("--home", required=True, help="shared folder in which the job keeps its tables and progress")
     batch = argparse.ArgumentParser(add_help=False, parents=[stored])
     batch.add_argument("--landing", required=True, help="folder in which batch files arrive")
-    now = datetime.now(UTC).replace(tzinfo=None)
+    now = utc_now()
     batch.add_argument("--at", type=datetime.fromisoformat, default=now, help="time of the run (default: now, in UTC)")
 
     convert = commands.add_parser("convert", parents=[batch], help="convert new CSV batch files to Parquet")
-    convert.add_argument("--archive", help="move converted CSV files here instead of leaving them")
+    convert.add_argument("--archive", help="where converted CSV files are moved (default: archive under --home)")
+    convert.add_argument("--output", help="where the Parquet files go (default: the landing folder)")
     convert.set_defaults(action=run_conversion)
 
     run = commands.add_parser("run", parents=[batch], help="do one scheduled run")
@@ -113,6 +131,12 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--wait", type=float, default=600, help="seconds to wait for a batch file (default: 600)")
     run.set_defaults(action=run_schedule)
 
+    retain = commands.add_parser("retain", parents=[stored], help="move old loads from staging to its cold table")
+    retain.add_argument("--before", type=datetime.fromisoformat, required=True, help="loads before this time are old")
+    retain.set_defaults(action=run_retention)
+    repair = commands.add_parser("repair-history", parents=[stored], help="mend overlapping versions of the history")
+    repair.set_defaults(action=run_repair)
+
     job = argparse.ArgumentParser(add_help=False, parents=[stored])
     job.add_argument("job", choices=STREAM_JOBS)
     job.add_argument("--topic", default=DEFAULT_TOPIC)

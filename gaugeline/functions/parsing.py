@@ -15,16 +15,16 @@ def matches_sql(text: str, pattern: str) -> str:
     return rf"{text} RLIKE r'\A{pattern}\z'"
 
 
-def decimal_sql(text: str, known_form: str = "false") -> str:
-    """A finite decimal number, with or without an exponent. Where `known_form` holds, the text is simply cast."""
+def decimal_sql(text: str) -> str:
+    """A finite decimal number, with or without an exponent."""
     number = f"try_cast({text} AS DOUBLE)"
     is_decimal = f"{matches_sql(text, DECIMAL_PATTERN)} AND abs({number}) < double('Infinity')"
-    return f"CASE WHEN {known_form} OR {is_decimal} THEN {number} END"
+    return f"CASE WHEN {is_decimal} THEN {number} END"
 
 
-def time_sql(text: str, known_form: str = "false") -> str:
+def time_sql(text: str) -> str:
     """A real `yyyy-MM-dd HH:mm:ss`, where `T` may replace the space and up to six fraction digits may follow."""
-    return f"CASE WHEN {known_form} OR {matches_sql(text, TIME_PATTERN)} THEN try_cast({text} AS TIMESTAMP_NTZ) END"
+    return f"CASE WHEN {matches_sql(text, TIME_PATTERN)} THEN try_cast({text} AS TIMESTAMP_NTZ) END"
 
 
 def sealed_json_sql(text: str) -> str:

@@ -1,77 +1,41 @@
 """How a message's JSON becomes typed fields.
 
 Decoding is a series of steps, each a SQL select list over the step before, so that the same definition serves
-DataFrames and catalog views. The first steps find each field's text, as `<name>_text`; the last ones type it.
+DataFrames and catalog views. Landing stores its outcome, so batch and stream read every message alike.
 """
 
-from gaugeline.functions.parsing import (
-    TIME_PATTERN,
-    decimal_sql,
-    evaluated_once_sql,
-    json_items_sql,
-    matches_sql,
-    sole_item_sql,
-    time_sql,
-)
+from gaugeline.functions.parsing import decimal_sql, evaluated_once_sql, json_items_sql, sole_item_sql, time_sql
+from gaugeline.schemas import NUMBER, TEXT, TIME, schema_of
 
 SelectList = tuple[str, ...]
 
-FIELDS = ("sensor_id", "metric_name", "metric_value", "status", "ingestion_timestamp")
-
-# The layout in which the gateways write nearly all payloads: the five fields in order and free of escapes, perhaps
-# followed by other text fields. Splitting such a payload at its quotes is cheaper than the JSON parser.
-PLAIN_TEXT = r'"[^"\\\x00-\x1f]*"'
-PLAIN_OPENING = (
-    rf'\{{"sensor_id": {PLAIN_TEXT}, "metric_name": {PLAIN_TEXT}'
-    r', "metric_value": (?:0|-?[1-9]\d{0,20})(?:\.\d{1,20})?'
-    rf', "status": {PLAIN_TEXT}, "ingestion_timestamp": "{TIME_PATTERN}"'
+# The fields of a payload, and the `fault` that makes it unreadable, if any.
+DECODED = schema_of(
+    sensor_id=TEXT, metric_name=TEXT, metric_value=NUMBER, status=TEXT, ingestion_timestamp=TIME, fault=TEXT
 )
-PLAIN_LAYOUT = PLAIN_OPENING + rf'(?:, "(?!{"|".join(FIELDS)})\w+": {PLAIN_TEXT})*+\}}'
-# Where each field lies among the `parts` between the quotes. The number has ": " before it and ", " after it.
-PLAIN_PLACES = {
-    "sensor_id": "parts[3]",
-    "metric_name": "parts[7]",
-    "metric_value": "substr(parts[10], 3, length(parts[10]) - 4)",
-    "status": "parts[13]",
-    "ingestion_timestamp": "parts[17]",
-}
+# Under these session settings an object that repeats a field is parsed, and the last value counts.
+REPEATED_FIELDS_ALLOWED = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 
 def decoding_steps(columns: list[str]) -> list[SelectList]:
-    """The steps that add the typed `FIELDS` and a `fault` to messages with the given columns.
-
-    Messages have either a `payload` of JSON text or, if they come from the landing table, a parsed `record_content`.
-    """
-    return [*(_text_of_content() if "record_content" in columns else _text_of_payload()), *_typing(columns)]
-
-
-def _text_of_payload() -> list[SelectList]:
-    all_as_text = f"struct<{', '.join(f'{name}: string' for name in (*FIELDS, 'seal'))}>"
-    texts = (f"if(is_plain, {place}, parsed.{name}) AS {name}_text" for name, place in PLAIN_PLACES.items())
-    return [
-        ("*", f"{matches_sql('payload', PLAIN_LAYOUT)} AS is_plain"),
-        ("*", f"if(is_plain, NULL, {json_items_sql('payload', all_as_text)}) AS items"),
-        ("*", f"{sole_item_sql('items')} AS parsed", """if(is_plain, split(payload, '"'), NULL) AS parts"""),
-        ("*", "parts IS NOT NULL OR parsed IS NOT NULL AS is_object", *texts),
-    ]
-
-
-def _text_of_content() -> list[SelectList]:
-    texts = (f"record_content:{name}::string AS {name}_text" for name in FIELDS)
-    return [("*", "false AS is_plain", "true AS is_object", *texts)]
-
-
-def _typing(kept: list[str]) -> list[SelectList]:
-    value = decimal_sql("metric_value_text", known_form="is_plain")
-    time = time_sql("ingestion_timestamp_text", known_form="is_plain")
+    """The steps that add the `DECODED` columns to messages with a `payload`. Landed messages have them already."""
+    if set(DECODED.names) <= set(columns):
+        return []
+    all_as_text = f"struct<{', '.join(f'{name}: string' for name in (*DECODED.names[:-1], 'seal'))}>"
+    value, time = decimal_sql("parsed.metric_value"), time_sql("parsed.ingestion_timestamp")
     decoded = evaluated_once_sql(
-        sensor_id="sensor_id_text",
-        metric_name="metric_name_text",
+        sensor_id="parsed.sensor_id",
+        metric_name="parsed.metric_name",
         metric_value="typed_value",
-        status="status_text",
+        status="parsed.status",
         ingestion_timestamp="typed_time",
-        fault="""CASE WHEN NOT is_object THEN 'not_object'
-                      WHEN metric_value_text IS NOT NULL AND typed_value IS NULL THEN 'bad_value'
-                      WHEN ingestion_timestamp_text IS NOT NULL AND typed_time IS NULL THEN 'bad_time' END""",
+        fault="""CASE WHEN parsed IS NULL THEN 'not_object'
+                      WHEN parsed.metric_value IS NOT NULL AND typed_value IS NULL THEN 'bad_value'
+                      WHEN parsed.ingestion_timestamp IS NOT NULL AND typed_time IS NULL THEN 'bad_time' END""",
     )
-    return [("*", f"{value} AS typed_value", f"{time} AS typed_time"), (*(f"`{name}`" for name in kept), decoded)]
+    return [
+        ("*", f"{json_items_sql('payload', all_as_text)} AS items"),
+        ("*", f"{sole_item_sql('items')} AS parsed"),
+        ("*", f"{value} AS typed_value", f"{time} AS typed_time"),
+        (*(f"`{name}`" for name in columns), decoded),
+    ]

@@ -4,7 +4,7 @@ Spark's `date_trunc`, `timestampdiff` and `unix_micros` pass through the session
 readings taken during a daylight-saving gap. These helpers give the same answer in every zone.
 """
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,10 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
 
+def utc_now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 

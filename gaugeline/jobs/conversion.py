@@ -1,56 +1,75 @@
 """Convert wide CSV batch files to Parquet, and carry them on into hourly statistics."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline import schemas
-from gaugeline.functions.readings import maintenance_flag
 from gaugeline.functions.times import time_literal
-from gaugeline.jobs.intake import CSV_BATCH_PATTERN
 from gaugeline.operators import gold, silver
+from gaugeline.sources.batch_files import CSV_BATCH_PATTERN, write_batch_files
 from gaugeline.sources.csv_files import BAD_LINE_SCHEMA, read_csv
-from gaugeline.storage.folders import FileEntry, Folder, Location
+from gaugeline.storage.folders import Folder, Location, decoded_name
 from gaugeline.storage.ledger import Claim, FileLedger
 from gaugeline.storage.table import Table
 
 
 class BatchConversion:
-    """Keeps the `converted` rows and the `quarantine` of bad lines under `home`.
+    """Turns each CSV file in `landing` into one Parquet file in `output`, where the scheduled run looks for it.
 
-    A file that is delivered again is converted again, as a newer version with a later `processed_at`.
+    `output` is the landing folder itself unless it is given. Bad lines go to the `quarantine` under `home`. A file
+    that is delivered again is converted again, with a later `processed_at`, and replaces its earlier Parquet file.
     """
 
-    def __init__(self, spark: SparkSession, landing: Location, home: Location, pattern: str = CSV_BATCH_PATTERN):
+    def __init__(
+        self,
+        spark: SparkSession,
+        landing: Location,
+        home: Location,
+        output: Location | None = None,
+        pattern: str = CSV_BATCH_PATTERN,
+    ):
         self.spark = spark
-        self.landing, home = Folder.at(spark, landing), Folder.at(spark, home)
-        self.converted = Table(spark, home / "converted", schemas.WIDE_READING)
-        self.quarantine = Table(spark, home / "quarantine", BAD_LINE_SCHEMA)
+        self.landing, self.output, home = (Folder.at(spark, place) for place in (landing, output or landing, home))
+        stamped = schemas.schema_of(BAD_LINE_SCHEMA, processed_at=schemas.TIME)
+        self.quarantine = Table(spark, home / "quarantine", stamped)
         self._ledger = FileLedger(spark, home / "ledger", self.landing, pattern, retake_replaced=True)
 
-    def run(self, run_time: datetime, release: Callable[[Sequence[FileEntry]], None] | None = None) -> None:
-        """Convert the new files. `release` gets them once their rows are stored, to archive or remove them."""
+    def run(self, run_time: datetime, release: Callable[[DataFrame], None] | None = None) -> None:
+        """Convert the new files. `release` gets their listing once all is stored, to archive or remove them."""
         for claim in self._ledger.claims(run_time):
-            if not self.converted.has_applied(claim.step):
+            if not self.quarantine.has_applied(claim.step):
                 self._convert(claim)
             if release:
                 release(claim.files)
 
+    def report(self) -> DataFrame:
+        """Per Parquet `file_name`: the number of its `conversions`, and the last one's time and `bad_lines`."""
+        last_time = F.max("taken_at").alias("processed_at")
+        runs = self._ledger.taken().groupBy("file_name").agg(F.count("*").alias("conversions"), last_time)
+        faults = self.quarantine.read().groupBy("file_name", "processed_at").count()
+        return runs.join(faults, ["file_name", "processed_at"], "left").select(
+            _parquet_name(F.col("file_name")), "conversions", "processed_at", F.zeroifnull("count").alias("bad_lines")
+        )
+
     def _convert(self, claim: Claim) -> None:
-        with read_csv(self.spark, self.landing, claim.files, schemas.WIDE_ROW) as lines:
-            self.quarantine.append(lines.bad, claim.step)
-            rows = lines.good.select(
-                *schemas.WIDE_ROW.names,
-                time_literal(claim.taken_at).alias("processed_at"),
-                F.regexp_replace("file_name", r"\.csv\z", ".parquet").alias("file_name"),
-            )
-            self.converted.append(rows, claim.step)
-
-
-def rebuild_hourly_gold(converted: Table, staging: Table, hourly: Table) -> None:
-    """Reshape the newest version of every converted file into `staging`, and summarize that by hour into `hourly`."""
-    staging.replace(silver.wide_to_long(silver.newest_versions(converted.read())))
-    figures = gold.hourly_figures(silver.clean(staging.read()))
-    hourly.replace(figures.withColumn("health_status", maintenance_flag("max_reading")))
+        """The quarantine is written last, so its step also says that the claim's Parquet files are all there."""
+        stamp = time_literal(claim.taken_at).alias("processed_at")
+        with read_csv(self.landing, claim.files, schemas.WIDE_ROW) as lines:
+            claimed = claim.files.select(decoded_name(F.col("stored_name")).alias("file_name"))
+            found = claimed.join(lines.bad.where(F.col("reason") == "replaced"), "file_name", "left_anti")
+            name = _parquet_name(F.col("file_name"))
+            write_batch_files(lines.good.select(*schemas.WIDE_ROW.names, stamp, name), self.output, found.select(name))
+            self.quarantine.append(lines.bad.select("*", stamp), claim.step)
+
+
+def _parquet_name(csv_name: Column) -> Column:
+    return F.regexp_replace(csv_name, r"\.csv\z", ".parquet").alias("file_name")
+
+
+def rebuild_hourly_gold(converted: DataFrame, staging: Table, hourly: Table) -> None:
+    """Reshape converted rows into `staging`, and summarize that by hour into `hourly`."""
+    staging.replace(silver.wide_to_long(converted))
+    hourly.replace(gold.flagged_hourly_figures(silver.clean(staging.read())))

@@ -1,33 +1,36 @@
 """Gate runs on the arrival of batch files, take each file once and archive exactly what was taken."""
 
-from collections.abc import Sequence
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.functions.times import time_literal
 from gaugeline.schemas import COUNT, TEXT, TIME, schema_of
+from gaugeline.sources.batch_files import CSV_BATCH_PATTERN
 from gaugeline.sources.csv_files import read_lines
-from gaugeline.storage.folders import FileEntry, Folder, Location, decoded_name, for_each_file, listing_frame
+from gaugeline.storage.folders import FileEntry, Folder, Location, decoded_name, for_each_file, list_files
 from gaugeline.storage.ledger import USUAL_PATIENCE, Claim, FileLedger, Patience
 from gaugeline.storage.table import Table
 
-CSV_BATCH_PATTERN = "sensor_batch_*.csv"
+REPLACED = "_replaced"
 
 
-def archive_files(spark: SparkSession, source: Folder, entries: Sequence[FileEntry], archive: Folder) -> None:
+def archive_files(source: Folder, files: DataFrame, archive: Folder) -> None:
     """Move the listed files. One that was moved already, or replaced by a newer delivery, is left alone.
 
-    Nothing in the archive is overwritten: a later delivery of an archived name gets its modification time appended.
+    The archive holds the latest delivery under each name. Nothing is lost: an earlier one first moves aside, into
+    a hidden subfolder whose name begins with the modification time of the file that replaces it.
     """
 
     def move(entry: FileEntry) -> None:
-        name = entry.stored_name
         if source.holds(entry):
-            source.move(name, archive, f"{name}.{entry.modified_ns}" if archive.has(name) else name)
+            if archive.has(entry.stored_name):
+                archive.move(entry.stored_name, archive / REPLACED / f"{entry.modified_ns}-{uuid4().hex}")
+            source.move(entry.stored_name, archive)
 
-    for_each_file(spark, entries, move)
+    for_each_file(files, move)
 
 
 class FileIntake:
@@ -52,25 +55,24 @@ class FileIntake:
         for claim in self._ledger.claims(run_time, patience):
             if not self.taken.has_applied(claim.step):
                 self.taken.append(self._measure(claim), claim.step)
-            archive_files(self.spark, self.landing, claim.files, self.archive)
-            taken += len(claim.files)
+            archive_files(self.landing, claim.files, self.archive)
+            taken += claim.files.count()
         return taken
 
     def report(self) -> DataFrame:
         """One row per file name: archived if a run took it, otherwise waiting or, if it does not match, ignored."""
-        matching = self.landing.files(self._ledger.pattern)
-        others = sorted(set(self.landing.files()) - set(matching))
-        present = self._names(matching).withColumn("state", F.lit("waiting"))
-        present = present.union(self._names(others).withColumn("state", F.lit("ignored")))
+        listed, matching = (_names(list_files(self.spark, self.landing, like)) for like in ("*", self._ledger.pattern))
+        present = listed.join(matching.withColumn("state", F.lit("waiting")), "file_name", "left").fillna("ignored")
         state = F.when(F.col("taken_at").isNotNull(), "archived").otherwise(F.col("state"))
         return present.join(self.taken.read(), "file_name", "full").withColumn("state", state)
 
-    def _names(self, entries: Sequence[FileEntry]) -> DataFrame:
-        return listing_frame(self.spark, entries).select(decoded_name(F.col("stored_name")).alias("file_name"))
-
     def _measure(self, claim: Claim) -> DataFrame:
-        lines = read_lines(self.spark, self.landing, claim.files)
-        with_empty_files = lines.unionByName(self._names(claim.files), allowMissingColumns=True)
+        lines = read_lines(self.landing, claim.files)
+        with_empty_files = lines.unionByName(_names(claim.files), allowMissingColumns=True)
         return with_empty_files.groupBy("file_name").agg(
             time_literal(claim.taken_at).alias("taken_at"), F.count_if(F.col("line_text") != "").alias("line_count")
         )
+
+
+def _names(files: DataFrame) -> DataFrame:
+    return files.select(decoded_name(F.col("stored_name")).alias("file_name"))

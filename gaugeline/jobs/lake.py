@@ -1,41 +1,84 @@
 """Publish Parquet batch files to the zones of the lake, and compact them into a table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline import schemas
 from gaugeline.functions.readings import finite_or_null
 from gaugeline.functions.times import date_of
+from gaugeline.jobs.intake import archive_files
 from gaugeline.operators.silver import reading_time
 from gaugeline.session import session_settings
-from gaugeline.storage.folders import FileEntry, Folder, Location, for_each_file, source_file_name, task_count
+from gaugeline.sources.batch_files import PARQUET_BATCH_PATTERN, read_batch_files
+from gaugeline.storage.folders import FileEntry, Folder, Location, for_each_file, list_files
+from gaugeline.storage.ledger import USUAL_PATIENCE, Claim, FileLedger, Patience
 from gaugeline.storage.table import Table
 
 ZONES = ("raw", "curated")
 
 
-def upload(
-    spark: SparkSession, landing: Folder, zones: Sequence[Folder], entries: Sequence[FileEntry] | None = None
-) -> None:
-    """Copy the listed files, by default all Parquet files, to every zone under their own names.
+class LakeGate:
+    """Waits for Parquet batch files in `landing`, uploads them to the zones under `home` and archives them there."""
+
+    def __init__(self, spark: SparkSession, landing: Location, home: Location):
+        self.spark = spark
+        self.landing, self.home = Folder.at(spark, landing), Folder.at(spark, home)
+        self.zones = [self.home / "lake" / zone for zone in ZONES]
+        self.archive = self.home / "archive"
+        self._ledger = FileLedger(
+            spark, self.home / "ledger", self.landing, PARQUET_BATCH_PATTERN, retake_replaced=True
+        )
+
+    def run(self, run_time: datetime, patience: Patience = USUAL_PATIENCE) -> bool:
+        """Finish a stopped run, then do a new one if a batch file arrives in time. Say whether anything ran.
+
+        Each step can be repeated without effect, so a stopped run simply goes through them again, with the files
+        and the time that it started with.
+        """
+        ran = False
+        for claim in self._ledger.claims(run_time, patience):
+            for step in self.steps():
+                step(claim)
+            ran = True
+        return ran
+
+    def steps(self) -> list[Callable[[Claim], None]]:
+        return [self.upload, self.clear_landing]
+
+    def upload(self, claim: Claim) -> None:
+        upload(self.spark, self.landing, self.zones, claim.files)
+
+    def clear_landing(self, claim: Claim) -> None:
+        archive_files(self.landing, claim.files, self.archive)
+
+    def holdings(self) -> DataFrame:
+        """Per file with readable rows: how many each zone and the archive hold, and the curated ones' sensors."""
+        places = dict(zip((*ZONES, "archived"), (*self.zones, self.archive)))
+        stored = (
+            read_batch_files(self.spark, folder, ignoreCorruptFiles=True).withColumn("place", F.lit(place))
+            for place, folder in places.items()
+        )
+        counts = (F.count_if(F.col("place") == place).alias(f"{place}_rows") for place in places)
+        sensors = F.count_distinct(F.when(F.col("place") == "curated", F.col("sensor_id"))).alias("sensor_count")
+        return reduce(DataFrame.union, stored).groupBy("file_name").agg(*counts, sensors)
+
+
+def upload(spark: SparkSession, landing: Folder, zones: Sequence[Folder], files: DataFrame | None = None) -> None:
+    """Copy the listed files that are still there, by default all Parquet files, to every zone under their own names.
 
     Executors copy the bytes without decoding them. Each file appears whole and takes the place of an earlier one
     of its name, so a stopped upload is completed by running it again.
     """
 
     def copy(entry: FileEntry) -> None:
-        for zone in zones:
-            landing.copy(entry.stored_name, zone)
-
-    for_each_file(spark, landing.files("*.parquet") if entries is None else entries, copy)
-
+        if landing.holds(entry):
+            for zone in zones:
+                landing.copy(entry.stored_name, zone)
 
-def read_zone(spark: SparkSession, zone: Folder) -> DataFrame:
-    """The rows of all batch files in a zone, each with its `file_name`."""
-    rows = spark.read.schema(schemas.BATCH_FILE_ROW).parquet(zone.create().pattern)
-    return rows.withColumn("file_name", source_file_name()).coalesce(task_count(spark, zone.files()))
+    for_each_file(list_files(spark, landing, "*.parquet") if files is None else files, copy)
 
 
 def zone_inventory(rows: DataFrame) -> DataFrame:
@@ -54,7 +97,7 @@ def compact(spark: SparkSession, zone: Folder, target: Location, file_bytes: int
     A date gets one file per `file_bytes` of shuffled data. Readers switch only after the new files have been
     counted, and the zone itself is not touched.
     """
-    rows = read_zone(spark, zone).withColumn("reading_date", date_of(reading_time()))
+    rows = read_batch_files(spark, zone).withColumn("reading_date", date_of(reading_time()))
     table = Table(spark, target, partition_by=["reading_date"])
     with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(file_bytes)}):
         return table.replace(rows, expected_rows=rows.count())

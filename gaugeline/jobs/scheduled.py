@@ -1,24 +1,22 @@
 """The half-hourly run, from waiting batch files to finished models. Any scheduler can call it."""
 
-from datetime import datetime
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeline.jobs import checks, lake
+from gaugeline.jobs import checks
 from gaugeline.jobs.history import HistoryTable
-from gaugeline.jobs.intake import archive_files
+from gaugeline.jobs.lake import LakeGate
 from gaugeline.jobs.staging import StageLoader
-from gaugeline.jobs.warehouse import Warehouse
+from gaugeline.jobs.warehouse import Source, Warehouse
 from gaugeline.operators.quality import silver_checks
 from gaugeline.session import side_by_side
-from gaugeline.storage.folders import Folder, Location
-from gaugeline.storage.ledger import USUAL_PATIENCE, Claim, FileLedger, Patience
+from gaugeline.storage.folders import Location
+from gaugeline.storage.ledger import Claim
 
-PARQUET_BATCH_PATTERN = "sensor_batch_*.parquet"
 
-
-class ScheduledRun:
-    """Reads batch files from `landing`, CSV files from `stage` and the messages that `messages_sql` yields.
+class ScheduledRun(LakeGate):
+    """Reads batch files from `landing`, CSV files from `stage`, and the landed `messages`.
 
     The lake's zones, the archive and all tables are kept under `home`. Rows that were `staged_before` the first
     run count as part of staging and are read where they lie.
@@ -29,48 +27,26 @@ class ScheduledRun:
         spark: SparkSession,
         landing: Location,
         stage: Location,
-        messages_sql: str,
+        messages: Source,
         home: Location,
         schema_prefix: str = "",
         staged_before: DataFrame | None = None,
     ):
-        self.spark = spark
-        self.messages_sql = messages_sql
+        super().__init__(spark, landing, home)
+        self.messages = messages
         self.staged_before = staged_before
-        self.landing, home = Folder.at(spark, landing), Folder.at(spark, home)
-        self.zones = [home / "lake" / zone for zone in lake.ZONES]
-        self.archive = home / "archive"
-        self.loader = StageLoader(spark, stage, home / "staging")
-        self.history = HistoryTable(spark, home / "history")
-        self.warehouse = Warehouse(spark, home / "warehouse", schema_prefix)
-        self._ledger = FileLedger(spark, home / "ledger", self.landing, PARQUET_BATCH_PATTERN, retake_replaced=True)
-
-    def run(self, run_time: datetime, patience: Patience = USUAL_PATIENCE) -> bool:
-        """Finish a stopped run, then do a new one if a batch file arrives in time. Say whether anything ran.
+        self.loader = StageLoader(spark, stage, self.home / "staging")
+        self.history = HistoryTable(spark, self.home / "history")
+        self.warehouse = Warehouse(spark, self.home / "warehouse", schema_prefix)
 
-        Each step can be repeated without effect, so a stopped run simply goes through them again, with the files
-        and the time that it started with.
-        """
-        ran = False
-        for claim in self._ledger.claims(run_time, patience):
-            self.upload(claim)
-            self.load_staging(claim)
-            self.snapshot(claim)
-            self.build_models(claim)
-            self.check(claim)
-            self.clear_landing(claim)
-            ran = True
-        return ran
+    def steps(self) -> list[Callable[[Claim], None]]:
+        return [self.upload, self.load_staging, self.snapshot, self.build_models, self.check, self.clear_landing]
 
     def staged(self) -> DataFrame:
         """All of staging."""
         loaded = self.loader.staging.read()
         return loaded if self.staged_before is None else loaded.unionByName(self.staged_before)
 
-    def upload(self, claim: Claim) -> None:
-        still_waiting = set(self.landing.files()).intersection(claim.files)
-        lake.upload(self.spark, self.landing, self.zones, sorted(still_waiting))
-
     def load_staging(self, claim: Claim) -> None:
         self.loader.run(claim.taken_at)
 
@@ -78,7 +54,7 @@ class ScheduledRun:
         self.history.snapshot(self.staged(), claim.taken_at)
 
     def build_models(self, claim: Claim) -> None:
-        self.warehouse.build(self.messages_sql, self.history.table.select_sql(), claim.step)
+        self.warehouse.build(self.messages, self.history.table, claim.step)
 
     def check(self, claim: Claim) -> None:
         side_by_side(
@@ -87,6 +63,3 @@ class ScheduledRun:
             lambda: checks.check_rows(self.warehouse.read("silver_readings"), silver_checks()),
             lambda: checks.check_counts(self.staged(), self.warehouse.master.read()),
         )
-
-    def clear_landing(self, claim: Claim) -> None:
-        archive_files(self.spark, self.landing, claim.files, self.archive)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from gaugeline import schemas
 from gaugeline.functions.times import time_literal
 from gaugeline.sources.csv_files import BAD_LINE_SCHEMA, read_csv
-from gaugeline.storage.folders import Folder, Location
+from gaugeline.storage.folders import Folder, Location, list_files
 from gaugeline.storage.ledger import Claim, FileLedger
-from gaugeline.storage.scratch import materialize
+from gaugeline.storage.scratch import cached, materialize
 from gaugeline.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 def validate_stage(spark: SparkSession, stage: Location) -> DataFrame:
     """Every line that would keep its file from loading. Nothing is loaded or recorded."""
     folder = Folder.at(spark, stage)
-    with read_csv(spark, folder, folder.files(), schemas.READING) as lines:
+    with read_csv(folder, list_files(spark, folder), schemas.READING) as lines:
         return materialize(lines.bad)
 
 
@@ -62,13 +62,19 @@ class StageLoader:
         )
 
     def _load(self, claim: Claim) -> None:
-        with read_csv(self.spark, self.stage, claim.files, schemas.READING) as lines:
-            rejected = self.errors.append(lines.bad, claim.step).read_last_written().select("file_name").distinct()
+        """Each attempt judges the lines that it loads. A file replaced since it was claimed is rejected as such."""
+        with read_csv(self.stage, claim.files, schemas.READING) as lines, cached(lines.bad) as bad:
+            if self.errors.has_applied(claim.step):
+                reported = self.errors.read().select("file_name").distinct()
+                self.errors.append(bad.join(reported, "file_name", "left_anti"))
+            else:
+                self.errors.append(bad, claim.step)
+            rejected = bad.select("file_name").distinct()
             rows = lines.good.join(rejected, "file_name", "left_anti").select(
                 *schemas.READING.names,
                 F.col("file_name").alias("metadata_filename"),
                 time_literal(claim.taken_at).alias("load_timestamp"),
             )
             self.staging.append(rows, claim.step)
-        if count := rejected.count():
-            log.warning("Rejected %d of %d files; see %s", count, len(claim.files), self.errors.folder.uri)
+            if count := rejected.count():
+                log.warning("Rejected %d of %d files; see %s", count, claim.files.count(), self.errors.folder.uri)

@@ -9,8 +9,8 @@ from gaugeline import schemas
 from gaugeline.operators import bronze, gold, master, silver
 from gaugeline.session import side_by_side
 from gaugeline.storage.folders import Folder, Location
-from gaugeline.storage.scratch import empty_frame, materialize
-from gaugeline.storage.table import Step, Table
+from gaugeline.storage.scratch import cached, empty_frame
+from gaugeline.storage.table import Step, Table, quoted
 
 # The schema in which each input and each model is published.
 SOURCE_SCHEMAS = {"sensor_messages": "stg_schema", "sensor_history": "rpt_schema"}
@@ -28,6 +28,9 @@ MODEL_SCHEMAS = {
 }
 MASTER_MODEL = "master_full_load"
 
+# An input of the warehouse: a stored table, or a query that yields its rows.
+Source = Table | str
+
 
 class Warehouse:
     """Tables live under `home` and are registered as external tables; views are catalog views over them.
@@ -48,30 +51,30 @@ class Warehouse:
     def read(self, model: str) -> DataFrame:
         return self.spark.table(self.name(model))
 
-    def build(self, messages_sql: str, history_sql: str, step: Step | None = None, full_refresh: bool = False) -> None:
-        """Build every model from the two queries that yield the landed messages and the history.
+    def build(self, messages: Source, history: Source, step: Step | None = None, full_refresh: bool = False) -> None:
+        """Build every model from the landed messages and the history. Views follow those two from then on.
 
         Tables are rebuilt whole, except that the master is merged into unless `full_refresh` is set; `step` keeps a
         retry from merging twice. A table switches to its new files only once they are complete.
         """
         for schema in sorted(set(MODEL_SCHEMAS.values())):
-            location = _quoted((self.home / schema).uri)
+            location = quoted((self.home / schema).uri)
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.prefix}{schema} LOCATION {location}")
-        self._define("sensor_messages", messages_sql)
-        self._define("sensor_history", history_sql)
+        self._define("sensor_messages", messages)
+        self._define("sensor_history", history)
         for view, columns in (("bronze_readings", bronze.BRONZE_COLUMNS), ("status_readings", bronze.STATUS_COLUMNS)):
             self._define(view, bronze.typed_messages_sql(self.spark, self.name("sensor_messages"), columns))
 
-        # The JSON is parsed once, and all tables are built from the same messages even if more are landing.
-        status = materialize(self.read("status_readings"))
-        typed = status.withColumnRenamed("ingestion_ts", "ingestion_timestamp")
-        side_by_side(
-            self.spark,
-            lambda: self._rebuild_silver_and_its_summaries(typed),
-            lambda: self._rebuild("hourly_sensor_stats", gold.hourly_sensor_stats(status)),
-            lambda: self._rebuild("document_sensors", empty_frame(self.spark, schemas.DOCUMENT_SENSOR)),
-            lambda: self._merge_master(bronze.bronze_readings(typed), step, full_refresh),
-        )
+        # The messages are read once, and all tables are built from the same ones even if more are landing.
+        with cached(bronze.status_readings(bronze.typed_messages(self._rows(messages)))) as status:
+            typed = status.withColumnRenamed("ingestion_ts", "ingestion_timestamp")
+            side_by_side(
+                self.spark,
+                lambda: self._rebuild_silver_and_its_summaries(typed),
+                lambda: self._rebuild("hourly_sensor_stats", gold.hourly_sensor_stats(status)),
+                lambda: self._rebuild("document_sensors", empty_frame(self.spark, schemas.DOCUMENT_SENSOR)),
+                lambda: self._merge_master(bronze.bronze_readings(typed), step, full_refresh),
+            )
 
         inputs = {"master": self.name(MASTER_MODEL), "history": self.name("sensor_history")}
         self._define("metric_health_summary", gold.METRIC_HEALTH_SUMMARY_VIEW.format(**inputs))
@@ -94,8 +97,14 @@ class Warehouse:
     def _folder(self, model: str) -> Folder:
         return self.home / MODEL_SCHEMAS[model] / model
 
-    def _define(self, model: str, query: str) -> None:
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(model)} AS {query}")
+    def _rows(self, source: Source) -> DataFrame:
+        return source.read() if isinstance(source, Table) else self.spark.sql(source)
+
+    def _define(self, model: str, source: Source) -> None:
+        if isinstance(source, Table):
+            source.show_as(self.name(model))
+        else:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(model)} AS {source}")
 
     def _rebuild(self, model: str, rows: DataFrame) -> None:
         self._publish(model, Table(self.spark, self._folder(model)).replace(rows))
@@ -114,10 +123,6 @@ class Warehouse:
         self._publish(MASTER_MODEL, self.master.replace(rows, step))
 
     def _publish(self, model: str, table: Table) -> None:
-        name, columns, location = self.name(model), table.read().schema.toDDL(), _quoted(table.uris()[0])
+        name, columns, location = self.name(model), table.read().schema.toDDL(), quoted(table.uris()[0])
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION {location}")
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

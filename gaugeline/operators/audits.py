@@ -5,53 +5,50 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeline.functions.parsing import evaluated_once_sql, json_items_sql, sole_item_sql
-from gaugeline.functions.payloads import PLAIN_OPENING
+from gaugeline.functions.parsing import evaluated_once_sql, json_object_sql
+from gaugeline.functions.payloads import REPEATED_FIELDS_ALLOWED
 from gaugeline.functions.readings import ACCEPTED_METRICS, DEVICE_STATUSES, all_present, clean_metric_name, health_flag
 from gaugeline.functions.times import HALF_HOUR, from_micros, micros, seconds_between, slot_number
 from gaugeline.operators.bronze import once_per_message
 from gaugeline.operators.joins import with_salted_lookup
+from gaugeline.session import session_settings
 from gaugeline.storage.scratch import materialize
 
 # Offsets are audited in stretches of 2**22: small for one task, and few even in a partition of 10**12 messages.
 OFFSET_STRETCH_BITS = 22
-# The first character of a JSON value tells its type; all others begin a number.
-JSON_TYPES = {'"': "string", "t": "boolean", "f": "boolean", "n": "null", "{": "object", "[": "array"}
-# Has the same fields and types as every payload that opens in the gateways' plain layout.
-BLANK_OPENING = '{"sensor_id":"","metric_name":"","metric_value":0,"status":"","ingestion_timestamp":""'
+# How the name of a variant's type begins, and the JSON type that this means. All others are numbers.
+JSON_TYPES = {"STR": "string", "BOO": "boolean", "VOI": "null", "OBJ": "object", "ARR": "array"}
 
 
 def _json_type(value: Column) -> Column:
     types = F.create_map(*(F.lit(item) for pair in JSON_TYPES.items() for item in pair))
-    opening = F.substring(F.coalesce(F.to_json(value), F.lit("null")), 1, 1)
+    opening = F.substring(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), 1, 3)
     return F.coalesce(F.try_element_at(types, opening), F.lit("number"))
 
 
-def payload_field_profile(messages: DataFrame) -> DataFrame:
-    """Which top-level fields occur with which JSON type, in what share of the objects, and from when to when.
-
-    Only names and types matter. Blanking the usual fields makes most payloads equal, and each is then parsed once.
-    """
-    seen = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
-    blanked = messages.withColumn("payload", F.regexp_replace("payload", rf"\A{PLAIN_OPENING}", BLANK_OPENING))
+def _field_counts(messages: DataFrame) -> DataFrame:
     objects = (
-        once_per_message(blanked, "create_time", "payload")
-        .withColumns({"first_seen": F.col("create_time"), "last_seen": F.col("create_time")})
-        .groupBy("payload")
-        .agg(F.count("*").alias("messages"), *seen)
-        .selectExpr("* EXCEPT (payload)", evaluated_once_sql(items=json_items_sql("payload", "map<string, variant>")))
-        .selectExpr("* EXCEPT (items)", f"{sole_item_sql('items')} AS fields")
+        once_per_message(messages, "create_time", "payload")
+        .selectExpr("create_time", evaluated_once_sql(fields=f"({json_object_sql('payload')})::map<string, variant>"))
         .where(F.col("fields").isNotNull())
     )
     # Every object yields exactly one row at the first place, even an empty one, so these rows count the objects.
-    fields = objects.select("*", F.posexplode_outer("fields").alias("place", "field_name", "value"))
-    profile = materialize(
-        fields.groupBy("field_name", _json_type(F.col("value")).alias("json_type")).agg(
-            F.sum("messages").alias("message_count"),
-            F.sum(F.when(F.zeroifnull("place") == 0, F.col("messages"))).alias("objects"),
-            *seen,
-        )
+    fields = objects.select("create_time", F.posexplode_outer("fields").alias("place", "field_name", "value"))
+    return fields.groupBy("field_name", _json_type(F.col("value")).alias("json_type")).agg(
+        F.count("*").alias("message_count"),
+        F.count_if(F.zeroifnull("place") == 0).alias("objects"),
+        F.min("create_time").alias("first_seen"),
+        F.max("create_time").alias("last_seen"),
     )
+
+
+def payload_field_profile(messages: DataFrame) -> DataFrame:
+    """Which top-level fields occur with which JSON type, in what share of the objects, and from when to when.
+
+    Payloads are parsed as landing parses them, so a field that an object repeats counts once, with its last value.
+    """
+    with session_settings(messages.sparkSession, REPEATED_FIELDS_ALLOWED):
+        profile = materialize(_field_counts(messages))
     share = F.col("message_count") / profile.agg(F.sum("objects")).scalar()
     return profile.where(F.col("field_name").isNotNull()).select(
         "field_name", "json_type", "message_count", share.alias("share"), "first_seen", "last_seen"
@@ -119,8 +116,8 @@ def late_reading_audit(typed: DataFrame, run_interval: timedelta = HALF_HOUR) ->
         per_slot = readings.groupBy(*keys, "slot").agg(F.max(time).alias("newest"), F.count("*").alias("reading_count"))
         return per_slot.withColumn("mark", F.max("newest").over(earlier)).drop("newest")
 
-    runs = marks()
-    dropped = readings.join(runs, "slot").where(time <= mark).select(*columns)
+    runs = materialize(marks())
+    dropped = with_salted_lookup(readings, runs, ["slot"], "reading_count").where(time <= mark).select(*columns)
     sensors = marks("sensor_id").withColumnRenamed("mark", "own_mark")
     copies = dropped.groupBy(*columns).agg(F.count("*").alias("copies"))
     losses = (
@@ -140,34 +137,48 @@ def late_reading_audit(typed: DataFrame, run_interval: timedelta = HALF_HOUR) ->
 
 
 def device_clocks(
-    typed: DataFrame, tolerance: timedelta = timedelta(minutes=1), reset_age: timedelta = timedelta(days=365)
+    typed: DataFrame,
+    tolerance: timedelta = timedelta(minutes=1),
+    reset_age: timedelta = timedelta(days=365),
+    min_agreeing: int = 3,
 ) -> DataFrame:
     """Judge each sensor's clock against the times at which its messages were sent.
 
     A reading older than `reset_age` comes from a clock that was reset. Among the others, delays on the way only
-    add to the lag, so the least lag is the best estimate of how far the clock is behind.
+    add to the lag, so a single small lag shows a clock to be in step and a single negative one that it is ahead.
+    A large lag may just be a late message. A clock is therefore `behind` only if `min_agreeing` different reading
+    times, and half of all, lag by about the least lag: in the same whole `tolerance` or the next. Else it is `unknown`.
     """
     lag, least_lag, allowed = F.col("lag"), F.col("least_lag_seconds"), tolerance.total_seconds()
     timed = typed.where(all_present("sensor_id", "ingestion_timestamp"))
     lags = timed.withColumn("lag", seconds_between("ingestion_timestamp", "create_time"))
     is_reset = lag > reset_age.total_seconds()
+    counts = {"reading_count": F.lit(True), "ahead_count": lag < 0, "reset_count": is_reset}
+    moments = (
+        once_per_message(lags, "sensor_id", "ingestion_timestamp", "lag")
+        .groupBy("sensor_id", "ingestion_timestamp")
+        .agg(*(F.count_if(counts[name]).alias(name) for name in counts), F.min(F.when(~is_reset, lag)).alias("lag"))
+    )
+    totals = [F.sum(name).alias(name) for name in counts]
+    # All negative lags share a band, so a sensor has no more bands than `reset_age` has tolerances.
+    bands = moments.groupBy("sensor_id", F.when(lag < 0, -1).otherwise(F.floor(lag / allowed)).alias("band")).agg(
+        *totals, F.min(lag).alias("lag"), F.count(lag).alias("moments")
+    )
+    agrees = F.col("band") <= F.min("band").over(Window.partitionBy("sensor_id")) + 1
+    is_steady = F.sum("agreeing") >= F.greatest(F.lit(min_agreeing), F.sum("moments") / 2)
+    sensors = (
+        bands.withColumn("agreeing", F.when(agrees, F.col("moments")))
+        .groupBy("sensor_id")
+        .agg(*totals, F.min(lag).alias("least_lag_seconds"), is_steady.alias("is_steady"))
+    )
     verdict = (
         F.when(least_lag < -allowed, "ahead")
         .when(F.col("reset_count") > 0, "reset")
-        .when(least_lag > allowed, "behind")
-        .otherwise("in_step")
-    )
-    return (
-        once_per_message(lags, "sensor_id", "lag")
-        .groupBy("sensor_id")
-        .agg(
-            F.count("*").alias("reading_count"),
-            F.count_if(lag < 0).alias("ahead_count"),
-            F.count_if(is_reset).alias("reset_count"),
-            F.min(F.when(~is_reset, lag)).alias("least_lag_seconds"),
-        )
-        .withColumn("clock", verdict)
+        .when(least_lag <= allowed, "in_step")
+        .when(F.col("is_steady"), "behind")
+        .otherwise("unknown")
     )
+    return sensors.withColumn("clock", verdict).drop("is_steady")
 
 
 def metric_spellings(typed: DataFrame) -> DataFrame:

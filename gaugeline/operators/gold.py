@@ -61,6 +61,11 @@ def hourly_figures(silver: DataFrame) -> DataFrame:
     )
 
 
+def flagged_hourly_figures(silver: DataFrame) -> DataFrame:
+    """`hourly_figures` with a `health_status` for too much heat or vibration."""
+    return hourly_figures(silver).withColumn("health_status", maintenance_flag("max_reading"))
+
+
 def hourly_metric_stats(silver: DataFrame) -> DataFrame:
     """`hourly_figures` with the maintenance flag in two forms.
 

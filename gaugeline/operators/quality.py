@@ -112,7 +112,10 @@ def reconcile_master(staged: DataFrame, master: DataFrame) -> DataFrame:
 
 
 def recent_arrivals(messages: DataFrame, check_times: Sequence[datetime], within: timedelta = HOUR) -> DataFrame:
-    """Per check time, the records created less than `within` before it, or later. The scan skips all older ones."""
+    """Per check time, the records created less than `within` before it, or later.
+
+    The scan skips all older ones, and of the landing table, which is laid out by `day`, it opens no older file.
+    """
     created = F.col("create_time")
     results = (
         F.struct(
@@ -121,6 +124,9 @@ def recent_arrivals(messages: DataFrame, check_times: Sequence[datetime], within
         )
         for as_of in check_times
     )
-    recent = messages.where(created > time_literal(min(check_times) - within))
+    since = min(check_times) - within
+    recent = messages.where(created > time_literal(since))
+    if "day" in messages.columns:
+        recent = recent.where(F.col("day") >= since.date())
     report = recent.agg(F.array(*results).alias("results")).select(F.inline("results"))
     return report.withColumn("healthy", F.col("recent_records") > 0)

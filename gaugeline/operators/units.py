@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.readings import clean_metric_name
+from gaugeline.functions.readings import BROKEN_PROBE_VALUES, clean_metric_name
 
 # A unit in lower case: the standard unit that it converts to, the factor, and the offset added after that.
 CONVERSIONS = {
@@ -25,7 +25,11 @@ SENT_UNIT_PATTERN = r"\(°?([^,() ]*)"
 
 
 def in_standard_units(readings: DataFrame) -> DataFrame:
-    """Readings with a clean name, the unit that they were sent in and, if it is known, the value in a standard unit."""
+    """Readings with a clean name, the unit that they were sent in and, if it is known, the value in a standard unit.
+
+    The codes that broken probes send are no measurements, and get no standard value.
+    """
+    measured = F.when(~F.col("metric_value").isin(*BROKEN_PROBE_VALUES), F.col("metric_value"))
     entries = (
         (F.lit(sent), F.struct(F.lit(unit).alias("unit"), F.lit(factor).alias("factor"), F.lit(offset).alias("offset")))
         for sent, (unit, factor, offset) in CONVERSIONS.items()
@@ -41,7 +45,7 @@ def in_standard_units(readings: DataFrame) -> DataFrame:
             "ingestion_timestamp",
             F.col("metric_value").alias("sent_value"),
             "sent_unit",
-            (F.col("metric_value") * F.col("rule.factor") + F.col("rule.offset")).alias("standard_value"),
+            (measured * F.col("rule.factor") + F.col("rule.offset")).alias("standard_value"),
             F.col("rule.unit").alias("standard_unit"),
         )
     )

@@ -9,21 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline import schemas
-from gaugeline.functions.times import time_literal
+from gaugeline.functions.times import DAY, date_of, time_literal
 from gaugeline.jobs import lake
 from gaugeline.jobs.conversion import BatchConversion, rebuild_hourly_gold
 from gaugeline.jobs.intake import FileIntake
+from gaugeline.jobs.restatement import Restatement
+from gaugeline.jobs.retention import StagingRetention
 from gaugeline.jobs.scheduled import ScheduledRun
 from gaugeline.jobs.staging import StageLoader, validate_stage
 from gaugeline.operators import gold, silver
-from gaugeline.plans.periods import INTAKE_RUNS, RUN_TIME
+from gaugeline.plans.periods import INTAKE_RUNS, RETENTION_CUTOFF, RUN_TIME
 from gaugeline.session import side_by_side
+from gaugeline.sources.batch_files import read_batch_files
 from gaugeline.sources.deliveries import DropFolder, earliest_deliveries, latest_deliveries
 from gaugeline.sources.tables import read_table, table_sql
 from gaugeline.storage.folders import Folder
 from gaugeline.storage.ledger import NO_WAITING
 from gaugeline.storage.scratch import new_folder
-from gaugeline.storage.table import Table
+from gaugeline.storage.table import Step, Table
 
 
 def _stage(spark: SparkSession, data_dir: str) -> Folder:
@@ -39,7 +42,7 @@ def _parquet_batches(spark: SparkSession, data_dir: str) -> Folder:
 
 def _conversion(spark: SparkSession, data_dir: str, run_time: datetime) -> BatchConversion:
     landing = DropFolder(spark).deliver_text(latest_deliveries(read_table(spark, data_dir, "batch_files")))
-    conversion = BatchConversion(spark, landing.folder, new_folder(spark, "conversion"))
+    conversion = BatchConversion(spark, landing.folder, new_folder(spark, "conversion"), new_folder(spark, "converted"))
     conversion.run(run_time, release=landing.discard)
     return conversion
 
@@ -51,7 +54,7 @@ def scheduled_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_T
         spark,
         landing,
         stage,
-        messages_sql=table_sql(data_dir, "sensor_messages"),
+        messages=table_sql(data_dir, "sensor_messages"),
         home=new_folder(spark, "site"),
         schema_prefix=f"run_{uuid4().hex}_",
         staged_before=read_table(spark, data_dir, "staged_readings"),
@@ -67,22 +70,54 @@ def scheduled_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_T
 
 def batch_conversion(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Convert the latest delivery of each CSV batch file to Parquet, stamped with the run time."""
-    return _conversion(spark, data_dir, run_time).converted.read().select("file_name", *schemas.BATCH_FILE_ROW.names)
+    converted = read_batch_files(spark, _conversion(spark, data_dir, run_time).output)
+    return converted.select("file_name", *schemas.BATCH_FILE_ROW.names)
 
 
 def batch_quarantine(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The lines that conversion set aside, with their file, place and reason, so that gateways can be fixed."""
-    return _conversion(spark, data_dir, run_time).quarantine.read()
+    return _conversion(spark, data_dir, run_time).quarantine.read().drop("processed_at")
 
 
 def batch_files_to_gold(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Carry the CSV batch files through conversion and staging into flagged hourly statistics."""
     home = new_folder(spark, "batch-gold")
     hourly = Table(spark, home / "hourly")
-    rebuild_hourly_gold(_conversion(spark, data_dir, run_time).converted, Table(spark, home / "staging"), hourly)
+    converted = read_batch_files(spark, _conversion(spark, data_dir, run_time).output)
+    rebuild_hourly_gold(converted, Table(spark, home / "staging"), hourly)
     return hourly.read()
 
 
+def batch_files_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each midnight, convert the day's CSV batch files, upload them and archive them; say where each file stands."""
+    home, landing = new_folder(spark, "batch-lake"), DropFolder(spark)
+    dated = read_table(spark, data_dir, "batch_files").withColumn("day", date_of("arrived_at"))
+    deliveries = Table(spark, home / "deliveries", partition_by=["day"]).replace(dated)
+    conversion = BatchConversion(spark, landing.folder, home / "conversion")
+    gate = lake.LakeGate(spark, landing.folder, home / "site")
+    for day in deliveries.partitions():
+        midnight = datetime.fromisoformat(day) + DAY
+        landing.deliver_text(latest_deliveries(deliveries.read([day])))
+        conversion.run(midnight, release=landing.discard)
+        gate.run(midnight, NO_WAITING)
+    return conversion.report().join(gate.holdings(), "file_name", "left").fillna(0)
+
+
+def file_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build hourly statistics from each batch file's oldest version, then restate them for the corrected files."""
+    wide, job = read_table(spark, data_dir, "wide_readings"), Restatement(spark, new_folder(spark, "restatement"))
+    for number, versions in enumerate((silver.oldest_versions, silver.replacements)):
+        job.load(versions(wide), Step("load", number))
+    return job.report()
+
+
+def staging_retention(spark: SparkSession, data_dir: str, cutoff: datetime = RETENTION_CUTOFF) -> DataFrame:
+    """Move staging's old loads to a cold table, but for the rows that the history snapshot still needs."""
+    home = new_folder(spark, "retention")
+    staging = Table(spark, home / "staging").replace(read_table(spark, data_dir, "staged_readings"))
+    return StagingRetention(staging, home).run(cutoff).tiers(cutoff)
+
+
 def stage_bulk_load(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Load the staged CSV files into an empty staging table, each once and whole or not at all."""
     loader = StageLoader(spark, _stage(spark, data_dir), new_folder(spark, "staging"))
@@ -120,7 +155,7 @@ def lake_upload(spark: SparkSession, data_dir: str) -> DataFrame:
         landing = DropFolder(spark).deliver_parquet(versions(wide))
         lake.upload(spark, landing.folder, [home / zone for zone in lake.ZONES])
     inventories = (
-        lake.zone_inventory(lake.read_zone(spark, home / zone)).select(F.lit(zone).alias("zone"), "*")
+        lake.zone_inventory(read_batch_files(spark, home / zone)).select(F.lit(zone).alias("zone"), "*")
         for zone in lake.ZONES
     )
     return reduce(DataFrame.union, inventories)

@@ -8,3 +8,5 @@ HISTORY_START = datetime(2024, 2, 1)
 # Models learn from what came before this and are applied to what came after.
 TRAINING_CUTOFF = datetime(2024, 3, 11)
 INTAKE_RUNS = (datetime(2024, 3, 1), datetime(2024, 3, 7), datetime(2024, 3, 14))
+# Loads before this leave staging for the cold table.
+RETENTION_CUTOFF = datetime(2024, 3, 8)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeline.functions.times import DAY
 from gaugeline.plans.periods import PERIOD_START, RUN_TIME
 from gaugeline.sources.tables import read_table, table_path
-from gaugeline.sources.topic import DailyReplay, recorded_messages
+from gaugeline.sources.topic import Replay, recorded_messages
 from gaugeline.storage.scratch import new_folder
 from gaugeline.streaming.activity import ArrivalMonitor, Sessions
 from gaugeline.streaming.alerts import HealthChanges, HeatWithVibration
@@ -22,6 +22,11 @@ def _run(job: StreamJob, data_dir: str) -> DataFrame:
     return job.catch_up(recorded_messages(job.spark, table_path(data_dir, "sensor_messages"))).read()
 
 
+def _replay(job: StreamJob, replay: Replay) -> DataFrame:
+    replay.feed(job.start(replay.stream, every=timedelta(0)))
+    return job.read()
+
+
 def stream_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each message once in an append-only table of semi-structured metadata and content."""
     return _run(Landing(spark, new_folder(spark, "landing")), data_dir)
@@ -39,10 +44,8 @@ def stream_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_master_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the master from the topic in daily micro-batches, under one global high-water mark."""
-    job = MasterMerge(spark, new_folder(spark, "master"))
-    replay = DailyReplay(read_table(spark, data_dir, "sensor_messages"))
-    replay.feed(job.start(replay.stream, every=timedelta(0)))
-    return job.read()
+    replay = Replay.by_day(read_table(spark, data_dir, "sensor_messages"))
+    return _replay(MasterMerge(spark, new_folder(spark, "master")), replay)
 
 
 def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +70,8 @@ def stream_silver_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_health_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert whenever a series' health flag changes, recoveries included."""
-    return _run(HealthChanges(spark, new_folder(spark, "health-changes")), data_dir)
+    replay = Replay.in_sending_order(read_table(spark, data_dir, "sensor_messages"))
+    return _replay(HealthChanges(spark, new_folder(spark, "health-changes")), replay)
 
 
 def stream_heat_vibration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,4 +88,5 @@ def stream_arrival_windows(
     spark: SparkSession, data_dir: str, first: datetime = PERIOD_START, last: datetime = RUN_TIME
 ) -> DataFrame:
     """Every half hour, each partition's message count for the past hour, with silent partitions flagged."""
-    return _run(ArrivalMonitor(spark, new_folder(spark, "arrivals"), first, last), data_dir)
+    monitor = ArrivalMonitor(spark, new_folder(spark, "arrivals"), first, last, clock=lambda: datetime.max)
+    return _run(monitor, data_dir)

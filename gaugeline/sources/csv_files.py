@@ -1,24 +1,29 @@
 """Read CSV files against a declared schema and give every line a verdict.
 
-Spark's CSV reader forgives broken quoting, skips blank-looking lines and cannot say where a line stood. A load
-that must reject and report needs all three, so files are scanned as text, large ones in several splits, and
-typed with column expressions. Good lines are never shuffled.
+Spark's CSV reader forgives broken quoting, skips blank-looking lines and cannot say where a line stood, and its text
+reader needs every path beforehand. A load that must reject and report needs otherwise. So executors cut the files of
+a listing into lines, large files in several splits, and column expressions type those. Good lines are never shuffled.
 """
 
-from collections.abc import Iterator, Sequence
+import io
+from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeline.functions.parsing import decimal_sql, time_sql
 from gaugeline.schemas import COUNT, NUMBER, TEXT, TIME, schema_of
-from gaugeline.session import session_settings
-from gaugeline.storage.folders import FileEntry, Folder, source_file_name, task_count
-from gaugeline.storage.scratch import cached, materialize
+from gaugeline.storage.folders import FileEntry, Folder, decode_name, spread
+from gaugeline.storage.scratch import cached
 
+SPLIT_BYTES = 16 << 20
+LINES_AT_ONCE = 10_000
+LINE_SCHEMA = schema_of(file_name=TEXT, split_start=COUNT, line_in_split=COUNT, line_text=TEXT)
 # One field: quoted, with any quotes inside doubled, or free of quotes and commas.
 FIELD_PATTERN = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 BAD_LINE_SCHEMA = schema_of(file_name=TEXT, line_number=COUNT, reason=TEXT, line_text=TEXT)
@@ -38,49 +43,62 @@ class CsvLines(NamedTuple):
     bad: DataFrame
 
 
-def read_lines(spark: SparkSession, folder: Folder, files: Sequence[FileEntry]) -> DataFrame:
-    """Every line of the files, without its LF or CRLF, and the split in which it was read."""
-    # Left to itself, Spark looks up each named file in a task of its own.
-    listing_tasks = str(spark.sparkContext.defaultParallelism)
-    with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
-        lines = spark.read.text(folder.uris(files), lineSep="\n")
-    line = F.col("value")
-    located = lines.select(
-        source_file_name().alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line_text"),
-    )
-    return located.coalesce(task_count(spark, files))
+def read_lines(folder: Folder, files: DataFrame) -> DataFrame:
+    """Every line of the listed files, without its LF or CRLF, and its number from 1 in the split where it begins.
 
+    A file that is gone or has been replaced since it was listed gives a line whose text is null.
+    """
 
-@contextmanager
-def read_csv(spark: SparkSession, folder: Folder, files: Sequence[FileEntry], schema: StructType) -> Iterator[CsvLines]:
-    """The files' lines, typed by position, for use within a `with` block.
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, gathered = [], 0
+        for split in (row for batch in batches for row in batch.to_pylist()):
+            start = split.pop("split_start")
+            texts = _lines_of_split(folder, FileEntry(**split), start)
+            place = pa.repeat(decode_name(split["stored_name"]), len(texts)), pa.repeat(start, len(texts))
+            columns = [*place, np.arange(1, len(texts) + 1), pa.array(texts, pa.string())]
+            parts.append(pa.record_batch(columns, LINE_SCHEMA.names))
+            if (gathered := gathered + len(texts) + 1) >= LINES_AT_ONCE:
+                yield pa.concat_batches(parts)
+                parts, gathered = [], 0
+        if parts:
+            yield pa.concat_batches(parts)
 
-    The lines of a split get consecutive ids, so a line's place follows from the first id and size of each split.
-    Caching pins the splits to their tasks, which keeps the ids the same even where a lost piece is read again.
-    """
-    numbered = read_lines(spark, folder, files).withColumn("line_id", F.monotonically_increasing_id())
-    line_id, first_id = F.col("line_id"), F.col("first_id")
+    starts = F.explode(F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(SPLIT_BYTES)))
+    return spread(files.select(*FileEntry._fields, starts.alias("split_start"))).mapInArrow(read, LINE_SCHEMA)
+
+
+@contextmanager
+def read_csv(folder: Folder, files: DataFrame, schema: StructType) -> Iterator[CsvLines]:
+    """The lines of the listed files, typed by position, for use within a `with` block."""
+    is_header = (F.col("split_start") == 0) & (F.col("line_in_split") == 1) & ~F.col("reason").eqNullSafe("replaced")
     earlier = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
-    with cached(_judged(numbered, schema)) as lines:
-        sizes = lines.groupBy(*SPLIT).agg(
-            F.count("*").alias("lines"),
-            F.min(line_id).alias("first_id"),
-            F.min(F.when(F.col("is_good"), line_id)).alias("first_good_id"),
-        )
-        splits = materialize(sizes.withColumn("lines_before", F.zeroifnull(F.sum("lines").over(earlier))))
-        headers_like_data = splits.where((F.col("lines_before") == 0) & (first_id == F.col("first_good_id")))
-        good = lines.where("is_good").join(headers_like_data.select(first_id), line_id == first_id, "left_anti")
-        bad = (
-            lines.where(F.col("reason").isNotNull())
-            .join(splits, list(SPLIT))
-            .withColumn("line_number", F.col("lines_before") + line_id - first_id + 1)
-            .where(F.col("line_number") > 1)
-        )
+    with cached(_judged(read_lines(folder, files), schema)) as lines:
+        sizes = lines.groupBy(*SPLIT).agg(F.count("*").alias("lines"))
+        later_splits = sizes.withColumn("lines_before", F.sum("lines").over(earlier)).where(F.col("split_start") > 0)
+        faulty = lines.where(F.col("reason").isNotNull() & ~is_header).join(later_splits, list(SPLIT), "left")
+        bad = faulty.withColumn("line_number", F.zeroifnull("lines_before") + F.col("line_in_split"))
+        good = lines.where(F.col("is_good") & ~is_header)
         yield CsvLines(good.select("file_name", *schema.names), bad.select(*BAD_LINE_SCHEMA.names))
 
 
+def _lines_of_split(folder: Folder, entry: FileEntry, start: int) -> list[str | None]:
+    """The lines that begin within the split, the last one read to its end."""
+    try:
+        with io.BufferedReader(folder.open(entry.stored_name)) as file:
+            if start:
+                file.seek(start - 1)
+                file.readline()
+            content = file.read(max(start + SPLIT_BYTES - file.tell(), 0))
+            if content and not content.endswith(b"\n"):
+                content += file.readline()
+    except FileNotFoundError:
+        return [None]
+    if not folder.holds(entry):
+        return [None]
+    *ended, rest = content.decode(errors="replace").replace("\r\n", "\n").split("\n")
+    return [*ended, rest] if rest else ended
+
+
 def _judged(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add the declared columns, `is_good` and the `reason` of a faulty line, which alone keeps its text."""
     parsers = {column.name: PARSERS[column.dataType] for column in schema if column.dataType in PARSERS}
@@ -95,9 +113,9 @@ def _judged(lines: DataFrame, schema: StructType) -> DataFrame:
     for name, (_, fault) in parsers.items():
         reason = reason.when(F.col(f"{name}_text").isNotNull() & F.col(name).isNull(), fault)
     has_text = F.col("line_text") != ""
-    return typed.withColumn("reason", F.when(has_text, reason)).select(
+    return typed.withColumn("reason", F.when(F.isnull("line_text"), "replaced").when(has_text, reason)).select(
         *SPLIT,
-        "line_id",
+        "line_in_split",
         "reason",
         (has_text & F.col("reason").isNull()).alias("is_good"),
         F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text"),

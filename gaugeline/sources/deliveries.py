@@ -1,14 +1,9 @@
 """Unpack logs of file deliveries into real folders, so that the file jobs can be run over recorded traffic."""
 
-from collections.abc import Iterator, Sequence
-from itertools import chain
-
-import pyarrow as pa
-from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline import schemas
+from gaugeline.sources.batch_files import write_batch_files
 from gaugeline.storage.folders import FileEntry, encode_name, for_each_file, for_each_row
 from gaugeline.storage.scratch import new_folder
 
@@ -27,7 +22,6 @@ class DropFolder:
     """A new folder of this run's own, filled by the executors. A file replaces an earlier one of its name."""
 
     def __init__(self, spark: SparkSession):
-        self.spark = spark
         self.folder = new_folder(spark, "deliveries").create()
 
     def deliver_text(self, files: DataFrame) -> "DropFolder":
@@ -40,28 +34,16 @@ class DropFolder:
         return self
 
     def deliver_parquet(self, wide_readings: DataFrame) -> "DropFolder":
-        """Write one Parquet file per `file_name`. Rows pass through in batches, so a file need not fit in memory."""
-        folder, columns = self.folder, schemas.BATCH_FILE_ROW.names
-
-        def write(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = (batch.select(columns) for batch in batches)
-            first = next(parts)
-            with folder.publish(encode_name(key[0].as_py())) as file, parquet.ParquetWriter(file, first.schema) as out:
-                for part in chain([first], parts):
-                    out.write_batch(part)
-            yield from ()
-
-        written = wide_readings.groupBy("file_name").applyInArrow(write, "done boolean")
-        written.write.format("noop").mode("append").save()
+        """Write one Parquet file per `file_name`."""
+        write_batch_files(wide_readings, self.folder)
         return self
 
-    def discard(self, entries: Sequence[FileEntry]) -> None:
-        """Remove files that were delivered here. Entries that this folder does not list are left alone."""
+    def discard(self, files: DataFrame) -> None:
+        """Remove listed files that were delivered here. An entry that names anything else is left alone."""
         folder = self.folder
 
         def remove(entry: FileEntry) -> None:
-            if folder.holds(entry):
+            if "/" not in entry.stored_name and folder.holds(entry):
                 folder.system.delete_file(f"{folder.path}/{entry.stored_name}")
 
-        wanted = set(entries)
-        for_each_file(self.spark, [entry for entry in folder.files() if entry in wanted], remove)
+        for_each_file(files, remove)

@@ -1,6 +1,6 @@
 """The sensor topic as a streaming DataFrame of messages, live from Kafka or from a recording."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,6 +10,8 @@ from gaugeline.storage.folders import Folder, Location, escape_glob
 from gaugeline.storage.scratch import new_folder
 
 DEFAULT_TOPIC = "sensor_stream"
+# The most that one micro-batch takes. A backlog is worked off in as many as it needs.
+BATCH_MESSAGES, BATCH_BYTES = 4_000_000, 256 << 20
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -32,36 +34,53 @@ def kafka_messages(spark: SparkSession, servers: str, topic: str = DEFAULT_TOPIC
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": str(BATCH_MESSAGES),
         "minPartitions": str(spark.sparkContext.defaultParallelism),
     }
     return from_kafka_records(spark.readStream.format("kafka").options(**defaults | options).load())
 
 
-def recorded_messages(spark: SparkSession, location: Location, **options: str | int) -> DataFrame:
-    """Stream a Parquet file of messages, or a folder to which such files are added."""
+def recorded_messages(spark: SparkSession, location: Location, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    """Stream a Parquet file of messages, or a folder to which such files are added.
+
+    A micro-batch takes whole files up to `batch_bytes`, and at least one.
+    """
     parent, _, name = Folder.at(spark, location).uri.rpartition("/")
     if not Folder.at(spark, parent).has(name):
         raise FileNotFoundError(f"There is no recording at {parent}/{name}")
     # The file source refuses the path of a single file but takes a pattern, which may match one file or none.
     pattern = f"{escape_glob(parent)}/{{{escape_glob(name)}}}"
-    return spark.readStream.schema(schemas.MESSAGE).options(recursiveFileLookup=True, **options).parquet(pattern)
+    bound = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.schema(schemas.MESSAGE).options(recursiveFileLookup=True, **bound).parquet(pattern)
 
 
-class DailyReplay:
-    """Releases recorded messages to `stream` one `create_time` date after the other."""
+class Replay:
+    """Releases recorded messages to `stream` in the order of their `turn`, whatever files they were recorded in."""
 
-    def __init__(self, messages: DataFrame):
+    def __init__(self, messages: DataFrame, turn: Column):
         spark = messages.sparkSession
         home = new_folder(spark, "replay")
         self._pending, self._released = home / "pending", (home / "released").create()
-        messages.withColumn("day", date_of("create_time")).write.partitionBy("day").parquet(self._pending.uri)
-        self.stream = recorded_messages(spark, self._released)
+        messages.withColumn("turn", turn).write.partitionBy("turn").parquet(self._pending.uri)
+        self.stream = recorded_messages(spark, self._released, batch_bytes=None)
+
+    @classmethod
+    def by_day(cls, messages: DataFrame) -> "Replay":
+        """One turn for each date of sending."""
+        return cls(messages, date_of("create_time"))
+
+    @classmethod
+    def in_sending_order(cls, messages: DataFrame, batch_messages: int = BATCH_MESSAGES) -> "Replay":
+        """Turns of about `batch_messages` consecutive messages."""
+        turns = messages.count() // batch_messages + 1
+        ordered = messages.repartitionByRange(turns, "create_time", *schemas.MESSAGE_ID)
+        return cls(ordered, F.format_string("%010d", F.spark_partition_id()))
 
     def feed(self, query: StreamingQuery) -> None:
-        """Give a running query on `stream` one day per micro-batch, then stop it. A day appears in one rename."""
+        """Give a running query on `stream` one turn per micro-batch, then stop it. A turn appears in one rename."""
         try:
-            for day in self._pending.subfolders():
-                self._pending.move(day, self._released)
+            for turn in self._pending.subfolders():
+                self._pending.move(turn, self._released)
                 query.processAllAvailable()
         finally:
             query.stop()

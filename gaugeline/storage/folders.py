@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 import re
 import shutil
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
+from itertools import islice
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 from uuid import uuid4
@@ -17,14 +18,17 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 URI_PATTERN = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?P<host>//[^/]*)?(?P<path>/.*|)")
 # Hadoop's names for file systems that Arrow knows under another name.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # Characters that would make Spark skip a file as hidden or unfinished, or unpack it as compressed.
 MISLEADING_PATTERN = re.compile(r"^[._]|\.(?=(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd|_COPYING_)$)", re.IGNORECASE)
-# What a task is given to read, and how much reading the opening of one more file is worth.
-TASK_BYTES, OPEN_COST_BYTES = 64 << 20, 32 << 10
+# What must be escaped in any name: all of ASCII but letters, digits and four marks.
+UNSAFE_PATTERN = re.compile(r"[^\w.~\x80-\U0010ffff-]")
+MAX_NAME_BYTES = 255
+LISTING_PAGE = 10_000
 LISTING_SCHEMA = pa.schema([("stored_name", pa.string()), ("size", pa.int64()), ("modified_ns", pa.int64())])
 
 
@@ -37,8 +41,17 @@ class FileEntry(NamedTuple):
 
 
 def encode_name(name: str) -> str:
-    """A name under which any delivered file stays inside its folder and visible to Spark. Plain names are kept."""
-    return MISLEADING_PATTERN.sub(lambda match: f"%{ord(match[0]):02X}", quote(name or "\0", safe=""))
+    """A name under which any delivered file stays inside its folder and visible to Spark. Plain names are kept.
+
+    Not every machine can name a file in other scripts, so those are escaped too, unless that makes the name too long.
+    """
+
+    def escaped(match: re.Match) -> str:
+        return f"%{ord(match[0]):02X}"
+
+    safe = MISLEADING_PATTERN.sub(escaped, UNSAFE_PATTERN.sub(escaped, name or "\0"))
+    portable = quote(safe, safe="%")
+    return portable if len(portable) <= MAX_NAME_BYTES else safe
 
 
 def decode_name(stored_name: str) -> str:
@@ -110,19 +123,23 @@ class Folder:
     def subfolders(self) -> list[str]:
         return sorted(info.base_name for info in self._children() if not info.is_file)
 
-    def files(self, pattern: str = "*") -> list[FileEntry]:
-        """The visible files whose name matches, empty ones included. Case matters."""
-        return sorted(
-            FileEntry(info.base_name, info.size, info.mtime_ns)
-            for info in self._children()
-            if info.is_file and fnmatchcase(decode_name(info.base_name), pattern)
-        )
-
-    def uris(self, entries: Sequence[FileEntry]) -> list[str]:
-        return [escape_glob(f"{self.uri}/{entry.stored_name}") for entry in entries]
+    def files(self, pattern: str = "*") -> Iterator[FileEntry]:
+        """The visible files whose name matches, empty ones included, in no order. Case matters."""
+        return (entry for entry in self._entries() if fnmatchcase(decode_name(entry.stored_name), pattern))
+
+    def _entries(self) -> Iterator[FileEntry]:
+        """A mounted folder is read entry by entry. Arrow hands over the listing of any other in one piece."""
+        if not isinstance(self.system, fs.LocalFileSystem):
+            files = (info for info in self._children() if info.is_file)
+            yield from (FileEntry(info.base_name, info.size, info.mtime_ns) for info in files)
+        elif os.path.isdir(self.path):
+            for found in os.scandir(self.path):
+                if found.is_file() and not found.name.startswith((".", "_")):
+                    with suppress(FileNotFoundError):
+                        yield FileEntry(found.name, found.stat().st_size, found.stat().st_mtime_ns)
 
     def open(self, name: str) -> pa.NativeFile:
-        return self.system.open_input_stream(f"{self.path}/{name}", compression=None)
+        return self.system.open_input_file(f"{self.path}/{name}")
 
     @contextmanager
     def publish(self, name: str) -> Iterator[pa.NativeFile]:
@@ -144,23 +161,29 @@ class Folder:
         with self.open(name) as source, target.publish(name) as copy:
             shutil.copyfileobj(source, copy, 1 << 20)
 
-    def move(self, name: str, target: Folder, new_name: str | None = None) -> None:
+    def move(self, name: str, target: Folder) -> None:
         if not self.system.equals(target.system):
             raise ValueError(f"{self.uri} and {target.uri} must lie on the same file system")
-        self.system.move(f"{self.path}/{name}", f"{target.create().path}/{new_name or name}")
+        self.system.move(f"{self.path}/{name}", f"{target.create().path}/{name}")
 
 
 Location = Folder | str | os.PathLike
 
 
-def task_count(spark: SparkSession, entries: Sequence[FileEntry]) -> int:
-    """How many tasks should read the files. Spark alone gives a task 32 at most, and so writes tiny files again."""
-    work = sum(entry.size + OPEN_COST_BYTES for entry in entries)
-    return max(spark.sparkContext.defaultParallelism, work // TASK_BYTES)
+def list_files(spark: SparkSession, folder: Folder, pattern: str = "*") -> DataFrame:
+    """The folder's `files` as rows. An executor lists them page by page, each time the result is computed."""
+
+    def pages(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = folder.files(pattern)
+        while page := list(islice(entries, LISTING_PAGE)):
+            yield pa.record_batch(list(map(list, zip(*page))), LISTING_SCHEMA)
+
+    return spark.range(0, 1, 1, 1).mapInArrow(pages, from_arrow_schema(LISTING_SCHEMA))
 
 
-def listing_frame(spark: SparkSession, entries: Sequence[FileEntry]) -> DataFrame:
-    return spark.createDataFrame(pa.Table.from_pylist([entry._asdict() for entry in entries], LISTING_SCHEMA))
+def spread(files: DataFrame) -> DataFrame:
+    """Deal the rows to all cores. They are small but each stands for much work, which Spark cannot know."""
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, *files.columns)
 
 
 def for_each_row(rows: DataFrame, action: Callable[..., None]) -> None:
@@ -175,6 +198,5 @@ def for_each_row(rows: DataFrame, action: Callable[..., None]) -> None:
     rows.mapInArrow(run, "done boolean").write.format("noop").mode("append").save()
 
 
-def for_each_file(spark: SparkSession, entries: Sequence[FileEntry], action: Callable[[FileEntry], None]) -> None:
-    if entries:
-        for_each_row(listing_frame(spark, entries), lambda **row: action(FileEntry(**row)))
+def for_each_file(files: DataFrame, action: Callable[[FileEntry], None]) -> None:
+    for_each_row(spread(files.select(*FileEntry._fields)), lambda **row: action(FileEntry(**row)))

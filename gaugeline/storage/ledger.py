@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.times import time_literal
 from gaugeline.schemas import COUNT, TEXT, TIME, schema_of
-from gaugeline.storage.folders import FileEntry, Folder, Location, decoded_name, listing_frame
+from gaugeline.storage.folders import FileEntry, Folder, Location, decoded_name, list_files
+from gaugeline.storage.scratch import cached
 from gaugeline.storage.table import Step, Table
 
 LEDGER_SCHEMA = schema_of(stored_name=TEXT, size=COUNT, modified_ns=COUNT, taken_at=TIME)
-ENTRIES_PER_FILE = 100_000
 
 
 class Patience(NamedTuple):
@@ -29,11 +29,11 @@ NO_WAITING = Patience(timeout=timedelta(0))
 
 
 class Claim(NamedTuple):
-    """Files set aside for one run. Writes made under `step` are not repeated when the run is."""
+    """The listing of the files set aside for one run. Writes made under `step` are not repeated when the run is."""
 
     step: Step
     taken_at: datetime
-    files: list[FileEntry]
+    files: DataFrame
 
 
 class FileLedger:
@@ -56,37 +56,33 @@ class FileLedger:
 
         A claim is stored before it is yielded and counts as finished once the loop body has run through.
         """
-        number = self._table.steps().get("claim", 0)
-        if number and not self._table.has_applied(Step("finished", number)):
-            unfinished = self._table.read_last_written()
-            yield Claim(Step("claim", number), unfinished.first().taken_at, _entries(unfinished))
-            self._table.record(Step("finished", number))
+        if self._table.steps().get("finished", 0) < self._claims_made():
+            yield from self._latest_claim(self._table.read_last_written().first().taken_at)
             patience = NO_WAITING
-        files = self._await_new_files(patience)
-        if files:
-            step = Step("claim", number + 1)
-            taken = listing_frame(self.spark, files).withColumn("taken_at", time_literal(run_time))
-            self._table.append(taken.coalesce(len(files) // ENTRIES_PER_FILE + 1), step)
-            yield Claim(step, run_time, files)
-            self._table.record(Step("finished", step.number))
+        deadline = time.monotonic() + patience.timeout.total_seconds()
+        while not self._claim_new_files(run_time):
+            if (remaining := deadline - time.monotonic()) <= 0:
+                return
+            time.sleep(min(remaining, patience.poll_interval.total_seconds()))
+        yield from self._latest_claim(run_time)
 
     def taken(self) -> DataFrame:
         """The `file_name` of every file claimed so far, and when it was `taken_at`."""
         return self._table.read().select(decoded_name(F.col("stored_name")).alias("file_name"), "taken_at")
 
-    def _await_new_files(self, patience: Patience) -> list[FileEntry]:
-        deadline = time.monotonic() + patience.timeout.total_seconds()
-        while not (files := self._new_files()) and (remaining := deadline - time.monotonic()) > 0:
-            time.sleep(min(remaining, patience.poll_interval.total_seconds()))
-        return files
-
-    def _new_files(self) -> list[FileEntry]:
-        waiting = self.watched.files(self.pattern)
-        if not waiting or not self._table.has_files():
-            return waiting
-        return _entries(listing_frame(self.spark, waiting).join(self._table.read(), self._identity, "left_anti"))
-
-
-def _entries(listing: DataFrame) -> list[FileEntry]:
-    """Part of one folder listing, fetched back as names and sizes."""
-    return sorted(FileEntry(*row) for row in listing.select(*FileEntry._fields).collect())
+    def _claims_made(self) -> int:
+        return self._table.steps().get("claim", 0)
+
+    def _claim_new_files(self, run_time: datetime) -> bool:
+        waiting = list_files(self.spark, self.watched, self.pattern)
+        with cached(waiting.join(self._table.read(), self._identity, "left_anti")) as new:
+            if new.isEmpty():
+                return False
+            step = Step("claim", self._claims_made() + 1)
+            self._table.append(new.withColumn("taken_at", time_literal(run_time)), step)
+        return True
+
+    def _latest_claim(self, taken_at: datetime) -> Iterator[Claim]:
+        number = self._claims_made()
+        yield Claim(Step("claim", number), taken_at, self._table.read_last_written().drop("taken_at"))
+        self._table.record(Step("finished", number))

@@ -20,8 +20,11 @@ from pyspark.sql.types import StructType
 from gaugeline.storage.folders import Folder, Location
 from gaugeline.storage.scratch import empty_frame
 
-COMMITS = "_commits"
+COMMITS, VIEWS = "_commits", "_views"
+LATEST = "latest"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Appended folders are merged this many at a time, and no row more than this many times.
+WRITES_PER_MERGE, MAX_MERGES = 16, 3
 
 Partitions = Collection[date | str | None]
 
@@ -37,6 +40,11 @@ class Step(NamedTuple):
         """The step of a job whose runs are told apart by their time."""
         return cls(name, (moment - datetime.min) // datetime.resolution)
 
+    @property
+    def moment(self) -> datetime:
+        """The time that `at` was given."""
+        return datetime.min + self.number * datetime.resolution
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -51,6 +59,15 @@ def _commit_file(number: int) -> str:
     return f"{number:012d}.json"
 
 
+def _write_prefix(merges: int) -> str:
+    return "m" * merges + "w"
+
+
+def quoted(text: str) -> str:
+    """The text as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 class Table:
     """A stored table. Methods that take `partitions` mean values of the first `partition_by` column.
 
@@ -102,7 +119,7 @@ class Table:
     def retired_uris(self) -> list[str]:
         """The folders that held earlier versions. They can be removed once no running query reads those."""
         current = self._current()
-        written = {name for number in range(1, current.number) for name in self._load(number).last_written}
+        written = {name for number in range(1, current.number) for name in self._load(number).folders}
         return [(self.folder / name).uri for name in sorted(written - {*current.folders, *current.last_written})]
 
     def partitions(self) -> list[str]:
@@ -119,17 +136,24 @@ class Table:
         return self._scan(self._current().last_written, self.schema)
 
     def select_sql(self) -> str:
-        """A query for the table as it is now, without its partition columns, for use in catalog views."""
-        fields = [column for column in self.schema if column.name not in self.partition_by]
+        """A query for the table as it is now."""
         folders = self._current().folders
+        columns = ", ".join(
+            f"CAST({column.name if folders else 'NULL'} AS {column.dataType.simpleString()}) AS {column.name}"
+            for column in self.schema
+        )
         if not folders:
-            nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in fields)
-            return f"SELECT {', '.join(nulls)} LIMIT 0"
+            return f"SELECT {columns} LIMIT 0"
         pattern = f"{self.folder.pattern}/{{{','.join(folders)}}}"
-        return f"SELECT {', '.join(column.name for column in fields)} FROM {self._format}.`{pattern}`"
+        return f"SELECT {columns} FROM {self._format}.`{pattern}` WITH (basePath = {quoted(self.folder.uri)})"
+
+    def show_as(self, view: str) -> None:
+        """Publish the table as a catalog view, which every writer that shares the catalog keeps current."""
+        (self.folder / VIEWS).write_text(view, "")
+        self._point(view)
 
     def append(self, rows: DataFrame, step: Step | None = None) -> "Table":
-        return self.replace(rows, step, partitions=())
+        return self.replace(rows, step, partitions=())._merge_small_writes()
 
     def replace(
         self,
@@ -158,10 +182,7 @@ class Table:
         base = self._current()
         writes = Counter(name.rpartition("/")[0] for name in base.folders)
         retired = {name for name in base.folders if writes[name.rpartition("/")[0]] >= min_writes}
-        if retired:
-            written = self._write(self._scan(sorted(retired), self.schema))
-            self._commit(replace(base, folders=[name for name in base.folders if name not in retired] + written), None)
-        return self
+        return self._merge(sorted(retired), MAX_MERGES)
 
     def record(self, step: Step) -> None:
         """Note a step as applied without changing any row."""
@@ -169,7 +190,8 @@ class Table:
             self._commit(self._current(), step)
 
     def _current(self) -> Commit:
-        number = self._known.number or len(self._commits.files("*.json"))
+        """The note of the latest number may lag behind, so the commits after it are always looked for."""
+        number = self._known.number or (int(self._commits.read_text(LATEST)) if self._commits.has(LATEST) else 0)
         while self._commits.has(_commit_file(number + 1)):
             number += 1
         if number != self._known.number:
@@ -184,11 +206,36 @@ class Table:
         if self._commits.has(_commit_file(state.number)):
             raise RuntimeError(f"Another writer changed {self.folder.uri} meanwhile")
         self._commits.write_text(_commit_file(state.number), json.dumps(asdict(state)))
+        self._commits.write_text(LATEST, str(state.number))
         self._known = state
+        for view in (self.folder / VIEWS).files():
+            if self.spark.catalog.tableExists(view.stored_name):
+                self._point(view.stored_name)
+
+    def _point(self, view: str) -> None:
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {self.select_sql()}")
+
+    def _merge_small_writes(self) -> "Table":
+        """Join a partition's folders whenever it has `WRITES_PER_MERGE` that were merged equally often.
+
+        This keeps the folders few, and so the commits small, however many appends there have been.
+        """
+        for merges in range(MAX_MERGES):
+            alike = [name for name in self._current().folders if f"write={_write_prefix(merges)}" in name]
+            writes = Counter(name.rpartition("/")[0] for name in alike)
+            self._merge([name for name in alike if writes[name.rpartition("/")[0]] >= WRITES_PER_MERGE], merges + 1)
+        return self
+
+    def _merge(self, folders: list[str], merges: int) -> "Table":
+        if folders:
+            base = self._current()
+            written = self._write(self._scan(folders, self.schema), merges)
+            self._commit(replace(base, folders=sorted(set(base.folders) - set(folders)) + written), None)
+        return self
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, merges: int = 0) -> list[str]:
         """Store the rows in new folders and return their names."""
-        write_id = f"w{uuid4().hex}"
+        write_id = f"{_write_prefix(merges)}{uuid4().hex}"
         if not self.partition_by:
             rows.write.options(**self._write_options).save((self.folder / f"write={write_id}").uri, self._format)
             return [f"write={write_id}"]

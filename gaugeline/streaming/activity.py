@@ -1,7 +1,9 @@
 """When devices and topic partitions were sending, and when they fell silent."""
 
 import logging
+from collections.abc import Callable
 from datetime import date, datetime, timedelta
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,12 +12,15 @@ from gaugeline.functions.times import (
     EPOCH,
     HALF_HOUR,
     HOUR,
+    MICROSECOND,
     ceil_div,
     date_of,
     from_micros,
     micros,
     slot_number,
+    time_literal,
     to_micros,
+    utc_now,
 )
 from gaugeline.schemas import COUNT, DATE, MESSAGE, MESSAGE_ID, TEXT, TIME, schema_of
 from gaugeline.storage.folders import Location
@@ -81,6 +86,9 @@ class ArrivalMonitor(StreamJob):
 
     Spark's state holds one count per check and partition, so the monitored period bounds it. Messages outside the
     period are counted under one extra check at either end, which keeps their partitions known.
+
+    Silence is logged once per check, when the check is due: either a later message has come, or the stream is idle
+    and the `clock` has passed it. So a topic that stops altogether is reported too.
     """
 
     output_mode = "update"
@@ -93,12 +101,14 @@ class ArrivalMonitor(StreamJob):
         last: datetime,
         interval: timedelta = HALF_HOUR,
         lookback: timedelta = HOUR,
+        clock: Callable[[], datetime] = utc_now,
     ):
         super().__init__(spark, home)
         self._origin, self._interval, self._lookback = micros(first - EPOCH), micros(interval), micros(lookback)
         self._checks = (last - first) // interval + 1
         schema = schema_of(partition_id=COUNT, check=COUNT, recent_records=COUNT, newest=TIME)
         self.counts = Table(spark, self.home / "counts", schema)
+        self._clock, self._reported, self._reporting = clock, Table(spark, self.home / "reported"), Lock()
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         elapsed = to_micros("create_time") - self._origin
@@ -112,14 +122,12 @@ class ArrivalMonitor(StreamJob):
         )
 
     def apply(self, batch: DataFrame, step: Step) -> None:
-        reported_until = self.counts.read().agg(F.max("newest")).scalar()
         upsert_into(self.counts, batch, ["partition_id", "check"], step)
-        stream_time = self.counts.read().agg(F.max("newest")).scalar()
-        just_passed = (F.col("as_of") < stream_time) & F.coalesce(F.col("as_of") >= reported_until, F.lit(True))
-        silent = self.read().where(just_passed & ~F.col("healthy"))
-        checks, partitions, latest = silent.agg(F.count("*"), F.count_distinct("partition_id"), F.max("as_of")).first()
-        if checks:
-            log.warning("%d partitions were silent at %d checks in all, the last at %s", partitions, checks, latest)
+        if stream_time := self.counts.read().agg(F.max("newest")).first()[0]:
+            self._report_checks_before(stream_time)
+
+    def on_idle(self) -> None:
+        self._report_checks_before(self._clock())
 
     def read(self) -> DataFrame:
         """Every check for every partition seen so far, including the checks at which nothing had arrived."""
@@ -132,3 +140,20 @@ class ArrivalMonitor(StreamJob):
             F.zeroifnull("recent_records").alias("recent_records"),
             F.isnotnull("recent_records").alias("healthy"),
         )
+
+    def _report_checks_before(self, moment: datetime) -> None:
+        due = min(-((self._origin - micros(moment - EPOCH)) // self._interval), self._checks)
+        with self._reporting:
+            done = self._reported.steps().get("checks", 0)
+            if due <= done:
+                return
+            first, last = (EPOCH + (self._origin + check * self._interval) * MICROSECOND for check in (done, due - 1))
+            judged = self.read().where(F.col("as_of").between(time_literal(first), time_literal(last)))
+            partition, as_of = (F.when(~F.col("healthy"), F.col(name)) for name in ("partition_id", "as_of"))
+            figures = judged.agg(F.count("*"), F.count_distinct(partition), F.count(as_of), F.max(as_of))
+            heard, partitions, checks, latest = figures.first()
+            if not heard:
+                log.warning("No message at all had arrived by the check at %s", last)
+            elif checks:
+                log.warning("%d partitions were silent at %d checks in all, the last at %s", partitions, checks, latest)
+            self._reported.record(Step("checks", due))

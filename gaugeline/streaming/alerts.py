@@ -38,8 +38,9 @@ class HealthChanges(StreamJob):
     """Appends an alert whenever a series' flag changes; a series starts out healthy.
 
     Readings are followed in the order in which they were sent, and one that is not newer than all before it is
-    ignored. Micro-batches must therefore come in that order; within one, order does not matter. The rule is a
-    running maximum, which unlike a per-key state function can be spread over tasks when one sensor floods a batch.
+    ignored. Micro-batches must therefore come in that order, which `Replay.in_sending_order` sees to for a recording;
+    within one, order does not matter. The rule is a running maximum, which unlike a per-key state function can be
+    spread over tasks when one sensor floods a batch.
     """
 
     def __init__(self, spark: SparkSession, home: Location):

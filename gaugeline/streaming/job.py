@@ -1,7 +1,6 @@
 """What all streaming jobs share: a checkpoint, a trigger and micro-batches that take effect once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 from datetime import timedelta
 from typing import Self
 from uuid import uuid4
@@ -55,13 +54,27 @@ class StreamJob(ABC):
             .start(checkpointLocation=checkpoint.uri)
         )
 
+    def on_idle(self) -> None:
+        """Called when every message so far has been processed, even if there was none."""
+
     def catch_up(self, messages: DataFrame) -> Self:
-        """Process the messages that are waiting, then stop."""
+        """Process the messages that are waiting, in as many micro-batches as the source's bound asks for, then stop."""
         self.start(messages).awaitTermination()
+        self.on_idle()
         return self
 
-    def compact(self, min_writes: int = 16) -> None:
-        """Merge the small files that micro-batches leave in the job's tables. The job must not be running."""
+    def follow(self, messages: DataFrame, every: timedelta) -> None:
+        """Process messages as they come, until the query is stopped."""
+        query = self.start(messages, every)
+        while not query.awaitTermination(max(every.total_seconds(), 1)):
+            if query.status["message"].startswith("Waiting") and not query.status["isDataAvailable"]:
+                self.on_idle()
+
+    def compact(self, min_writes: int = 2) -> None:
+        """Merge each partition of the job's tables into one write, with the job stopped.
+
+        This is optional: a running job merges its small writes as it goes, and leaves a few dozen per partition.
+        """
         for table in vars(self).values():
             if isinstance(table, Table):
                 table.compact(min_writes)
@@ -82,14 +95,14 @@ class DistinctLog(Table):
         super().__init__(spark, location, schema_of(schema, day=DATE), ["day"])
         self._keys, self._time = keys, time
 
-    def add_new(
-        self, rows: DataFrame, step: Step, convert: Callable[[DataFrame], DataFrame] = lambda new: new
-    ) -> DataFrame:
-        """Append what `convert` makes of the rows whose keys are new, and return it.
+    def add_new(self, rows: DataFrame, step: Step) -> DataFrame:
+        """Append one copy of each row whose keys are new, and return those. Repeating the latest step does too."""
+        with cached(rows.dropDuplicates(list(self._keys))) as distinct:
+            return self.add_distinct(distinct, step)
 
-        Repeating the latest step returns the same rows.
-        """
+    def add_distinct(self, rows: DataFrame, step: Step) -> DataFrame:
+        """`add_new` for rows that are cheap to read again and hold no key twice."""
         if not self.has_applied(step):
-            new = convert(missing_from(self, rows, self._keys, self._time))
+            new = missing_from(self, rows, self._keys, self._time)
             self.append(new.withColumn("day", date_of(self._time)), step)
         return self.read_last_written()

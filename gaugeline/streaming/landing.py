@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from gaugeline.functions.parsing import evaluated_once_sql, json_object_sql, matches_sql
-from gaugeline.functions.payloads import PLAIN_LAYOUT
+from gaugeline.functions.parsing import evaluated_once_sql, json_object_sql
+from gaugeline.functions.payloads import DECODED, REPEATED_FIELDS_ALLOWED
 from gaugeline.functions.times import floor_div, to_micros
 from gaugeline.operators import bronze, silver, tallies
 from gaugeline.schemas import COUNT, MESSAGE, MESSAGE_ID, SILVER_READING, TEXT, TIME, VARIANT, schema_of
@@ -18,7 +19,8 @@ from gaugeline.streaming.job import DistinctLog, StreamJob
 
 # The id and time are kept as plain columns next to the metadata, so that lookups for copies can skip files.
 MESSAGE_STAMP = schema_of(partition_id=COUNT, message_offset=COUNT, create_time=TIME)
-LANDED_RECORD = schema_of(MESSAGE_STAMP, record_metadata=VARIANT, record_content=VARIANT)
+# So are the decoded fields: models never parse a landed message again, and their filters reach the scan.
+LANDED_RECORD = StructType([*schema_of(MESSAGE_STAMP, record_metadata=VARIANT, record_content=VARIANT), *DECODED])
 
 
 class Landing(StreamJob):
@@ -31,11 +33,14 @@ class Landing(StreamJob):
         self.dead_letters = DistinctLog(spark, self.home / "dead_letters", MESSAGE, MESSAGE_ID, "create_time")
 
     def apply(self, batch: DataFrame, step: Step) -> None:
-        is_plain = matches_sql("payload", PLAIN_LAYOUT)
-        # With this setting, an object that repeats a field still lands.
-        with session_settings(batch.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}), cached(batch):
-            self.dead_letters.add_new(batch.where(f"if({is_plain}, false, {json_object_sql('payload')} IS NULL)"), step)
-            self.records.add_new(batch, step, convert=self._as_records)
+        """Payloads are parsed after copies are dropped, since that shuffle spreads a busy partition over all tasks."""
+        is_object = F.col("record_content").isNotNull()
+        with (
+            session_settings(batch.sparkSession, REPEATED_FIELDS_ALLOWED),
+            cached(self._parsed(batch.dropDuplicates(list(MESSAGE_ID)))) as parsed,
+        ):
+            self.dead_letters.add_distinct(parsed.where(~is_object).select(*MESSAGE.names), step)
+            self.records.add_distinct(parsed.where(is_object).select(*LANDED_RECORD.names), step)
 
     def read(self) -> DataFrame:
         """The landed records with their metadata unpacked and their content as JSON text."""
@@ -49,12 +54,7 @@ class Landing(StreamJob):
             "to_json(record_content) AS record_content",
         )
 
-    def messages_sql(self) -> str:
-        """A query for the messages that have landed so far, which is what the warehouse is built from."""
-        return self.records.select_sql()
-
-    def _as_records(self, messages: DataFrame) -> DataFrame:
-        """Payloads are parsed after the search for copies, whose shuffle spreads a busy partition over all tasks."""
+    def _parsed(self, messages: DataFrame) -> DataFrame:
         metadata = F.struct(
             F.lit(self.topic).alias("topic"),
             F.col("partition_id").alias("partition"),
@@ -62,9 +62,9 @@ class Landing(StreamJob):
             floor_div(to_micros("create_time"), 1000).alias("CreateTime"),
             F.col("message_key").alias("key"),
         )
-        parsed = messages.selectExpr("*", evaluated_once_sql(record_content=json_object_sql("payload")))
-        objects = parsed.where(F.col("record_content").isNotNull())
-        return objects.withColumn("record_metadata", F.to_variant_object(metadata)).select(*LANDED_RECORD.names)
+        parsed = bronze.decode(messages).selectExpr("*", evaluated_once_sql(record_content=json_object_sql("payload")))
+        dead_letter = F.when(F.col("record_content").isNull(), F.col("payload"))
+        return parsed.withColumns({"record_metadata": F.to_variant_object(metadata), "payload": dead_letter})
 
 
 class LandingToGold(Landing):
@@ -72,14 +72,14 @@ class LandingToGold(Landing):
 
     def __init__(self, spark: SparkSession, home: Location, topic: str = DEFAULT_TOPIC):
         super().__init__(spark, home, topic)
-        self.quarantine = Table(spark, self.home / "quarantine", schema_of(LANDED_RECORD, fault=TEXT))
+        self.quarantine = Table(spark, self.home / "quarantine", LANDED_RECORD)
         self.silver = Table(spark, self.home / "silver", SILVER_READING)
         self.gold = Table(spark, self.home / "gold", tallies.schema(sensor_id=TEXT, metric_name=TEXT))
 
     def apply(self, batch: DataFrame, step: Step) -> None:
         super().apply(batch, step)
-        decoded = bronze.decode(self.records.read_last_written())
-        self.quarantine.append(decoded.where(F.col("fault").isNotNull()).select(*LANDED_RECORD.names, "fault"), step)
+        decoded = self.records.read_last_written()
+        self.quarantine.append(decoded.where(F.col("fault").isNotNull()).select(*LANDED_RECORD.names), step)
         readings = self.silver.append(silver.silver_readings(bronze.readable(decoded)), step).read_last_written()
         keys = ["sensor_id", "metric_name"]
         new = readings.groupBy(*keys).agg(*tallies.of_readings(F.col("metric_value")))

@@ -34,6 +34,7 @@ BAD_NUMBERS = ["NaN", "Infinity", "1e999", " 1", "1d", "0x10", "1.2.3", "ERR"]
 BAD_PAYLOADS = [None, "", "null", "17", "ping", '[{"sensor_id": "a"}]']
 BAD_PAYLOADS += ['{"sensor_id": "a"', '{"a": 1} x', "{}{}", "{'a': 1}", '{"a": 1}, {"b": 2}]', '{"a": 1},null]']
 FILE_STEMS = ["1", "2", "3", "a b", "50%", "%41+", "x[1]*", "../up", "温度", "a:b=c"]
+LONG_NAME = "温度" * 20 + ".csv"
 
 
 def at(minutes: float) -> datetime:

@@ -11,14 +11,19 @@ from pyarrow import parquet
 from gaugeline import schemas
 from gaugeline.jobs import intake, lake
 from gaugeline.jobs.conversion import BatchConversion
+from gaugeline.jobs.restatement import Restatement
+from gaugeline.jobs.retention import StagingRetention
 from gaugeline.jobs.staging import StageLoader
 from gaugeline.operators import silver
 from gaugeline.plans.ingestion import queries
+from gaugeline.sources.batch_files import read_batch_files
 from gaugeline.sources.deliveries import DropFolder
-from gaugeline.storage.folders import Folder
+from gaugeline.storage import folders
+from gaugeline.storage.folders import Folder, list_files
 from gaugeline.storage.ledger import NO_WAITING, Patience
+from gaugeline.storage.table import Step, Table
 from tests.comparison import assert_rows
-from tests.samples import arrow_table, at, frame
+from tests.samples import LONG_NAME, NAN, arrow_table, at, frame, write_data_folder
 
 
 @pytest.fixture
@@ -35,22 +40,28 @@ def test_csv_files_are_removed_only_after_their_rows_are_stored(spark, tmp_path,
     def deliver(name: str, content: str) -> None:
         drop.deliver_text(frame(spark, [(name, None, content)], schemas.DELIVERY))
 
+    def converted() -> list[tuple]:
+        rows = read_batch_files(spark, drop.folder, pathGlobFilter="*.parquet")
+        return rows.select("temperature", "processed_at").collect()
+
     drop = DropFolder(spark)
     deliver("sensor_batch_1.csv", "header\na,1,2,3,soon\nb,ERR,2,3,\n")
     deliver("notes.txt", "")
     conversion = BatchConversion(spark, drop.folder, tmp_path)
-    stop_before_commit("converted")
+    stop_before_commit("quarantine")
     with pytest.raises(InterruptedError):
         conversion.run(at(0), drop.discard)
-    assert len(drop.folder.files()) == 2
+    assert drop.folder.has("sensor_batch_1.csv")
 
     conversion.run(at(1), drop.discard)
+    assert converted() == [(1.0, at(0))]
     deliver("sensor_batch_1.csv", "header\na,4,,,\n")
     for minute in (2, 3):
         conversion.run(at(minute), drop.discard)
-    assert [entry.stored_name for entry in drop.folder.files()] == ["notes.txt"]
-    assert_rows(conversion.converted.read().select("temperature", "processed_at"), [(1.0, at(0)), (4.0, at(2))])
-    assert_rows(conversion.quarantine.read(), [("sensor_batch_1.csv", 3, "bad_value", "b,ERR,2,3,")])
+    assert names_in(Path(drop.folder.path)) == ["notes.txt", "sensor_batch_1.parquet"]
+    assert converted() == [(4.0, at(2))]
+    assert_rows(conversion.quarantine.read(), [("sensor_batch_1.csv", 3, "bad_value", "b,ERR,2,3,", at(0))])
+    assert_rows(conversion.report(), [("sensor_batch_1.parquet", 2, at(2), 0)])
 
 
 def test_each_stage_file_loads_once_and_whole_or_not_at_all(spark, tmp_path, landing, stop_before_commit, caplog):
@@ -88,8 +99,8 @@ def test_the_intake_waits_for_a_file_and_ends_cleanly_without_one(spark, tmp_pat
 
 
 def test_an_interrupted_move_is_finished_and_no_name_is_taken_twice(spark, tmp_path, landing, monkeypatch):
-    def move_one_then_stop(spark, source, entries, archive):
-        source.move(entries[0].stored_name, archive)
+    def move_one_then_stop(source, files, archive):
+        source.move(min(files.collect()).stored_name, archive)
         raise InterruptedError
 
     job = intake.FileIntake(spark, landing, tmp_path / "archive", tmp_path / "home")
@@ -110,8 +121,9 @@ def test_the_archive_keeps_every_delivery_of_a_name(spark, tmp_path, landing):
     source, archive = Folder.at(spark, landing), Folder.at(spark, tmp_path / "archive")
     for content in ("first", "second"):
         (landing / "sensor_batch_1.csv").write_text(content)
-        intake.archive_files(spark, source, source.files(), archive)
-    assert [archive.read_text(entry.stored_name) for entry in archive.files()] == ["first", "second"]
+        intake.archive_files(source, list_files(spark, source), archive)
+    assert [archive.read_text(entry.stored_name) for entry in archive.files()] == ["second"]
+    assert sorted(path.read_text() for path in (tmp_path / "archive").rglob("*.csv")) == ["first", "second"]
 
 
 def test_an_upload_overwrites_its_own_names_and_completes_on_retry(spark, tmp_path, landing):
@@ -155,3 +167,77 @@ def test_a_large_day_is_compacted_into_several_files(spark, tmp_path, landing):
     inventory = lake.date_inventory(compacted).first()
     assert (inventory.row_count, inventory.source_files) == (24_000, 12)
     assert 1 < inventory.stored_files <= 12
+
+
+def test_more_files_than_one_page_are_each_loaded_once(spark, tmp_path, landing, monkeypatch):
+    monkeypatch.setattr(folders, "LISTING_PAGE", 7)
+    loader = StageLoader(spark, landing, tmp_path / "home")
+    for run, numbers in enumerate([range(40), range(30, 65), []]):
+        for number in numbers:
+            (landing / f"{number}.csv").write_text(f"header\na,m,{number},\n")
+        loader.run(at(run))
+    expected = [(float(number), f"{number}.csv", at(number >= 40)) for number in range(65)]
+    assert_rows(loader.staging.read().select("metric_value", "metadata_filename", "load_timestamp"), expected)
+
+
+def test_a_file_replaced_between_a_stop_and_the_retry_loads_nothing(spark, tmp_path, landing, stop_before_commit):
+    for name in ("kept.csv", "replaced.csv"):
+        (landing / name).write_text("header\na,m,1,\n")
+    loader = StageLoader(spark, landing, tmp_path / "home")
+    for attempt in range(2):
+        stop_before_commit("readings")
+        with pytest.raises(InterruptedError):
+            loader.run(at(attempt))
+        (landing / "replaced.csv").write_text("header\nb,m,2,\nb,m,ERR,\n")
+    assert_rows(loader.run(at(2)).staging.read().select("metadata_filename"), [("kept.csv",)])
+    assert_rows(loader.errors.read(), [("replaced.csv", 1, "replaced", None)])
+
+
+def test_only_lf_and_crlf_end_a_line_and_any_name_counts(spark, tmp_path):
+    stage = [("cut.csv", at(0), f"header\r\na,m,1,{at(0)}\r"), (LONG_NAME, at(0), "header\r\nb,m,2,\r\n")]
+    batches = [("sensor_batch_cr.csv", at(0), "header\n\r"), ("sensor_batch_mark.csv", at(0), "\ufeff\nline\r\n\r\n")]
+    data_dir = write_data_folder(tmp_path, stage_files=stage, batch_files=batches)
+    assert_rows(queries.stage_bulk_load(spark, data_dir), [("b", "m", 2.0, None, LONG_NAME)])
+    assert_rows(queries.stage_load_errors(spark, data_dir), [("cut.csv", 2, "bad_time", f"a,m,1,{at(0)}\r")])
+    assert_rows(queries.file_intake_archive(spark, data_dir, [at(1)]).select("line_count"), [(2,), (2,)])
+
+
+def test_a_correction_restates_its_hours_once_in_spite_of_stops(spark, tmp_path, stop_before_commit):
+    def load(number: int, *rows: tuple) -> None:
+        wide = [(sensor, value, None, None, str(time), at(number), name) for name, sensor, value, time in rows]
+        job.load(frame(spark, wide, schemas.WIDE_READING), Step("load", number))
+
+    job, other_day = Restatement(spark, tmp_path), at(3000)
+    load(0, ("x", "a", 90.0, at(1)), ("y", "a", 70.0, at(2)), ("z", "b", 1.0, at(0)), ("y", "c", 2.0, other_day))
+    before, folders_before = job.gold.read().collect(), set(job.gold.uris())
+    corrections = ("x", "a", 80.0, at(1)), ("z", "b", NAN, at(0))
+    for table in ("restated", "staging", "gold"):
+        stop_before_commit(table)
+        with pytest.raises(InterruptedError):
+            load(1, *corrections)
+        assert_rows(job.gold.read(), before)
+    for _ in range(2):
+        load(1, *corrections)
+    assert len(folders_before.intersection(job.gold.uris())) == 1
+    expected = [
+        ("a", at(0), 75.0, 80.0, 70.0, 2, "NORMAL", 2, "CRITICAL"),
+        ("b", at(0), None, None, None, 0, None, 1, "NORMAL"),
+        ("c", other_day, 2.0, 2.0, 2.0, 1, "NORMAL", 1, "NORMAL"),
+    ]
+    assert_rows(job.report().drop("metric_name"), expected)
+
+
+def test_retention_loses_no_row_if_a_load_comes_between_a_stop_and_the_retry(spark, tmp_path, stop_before_commit):
+    def staged(*minutes: int):
+        return frame(spark, [("a", "m", float(n), at(n), None, at(n)) for n in minutes], schemas.STAGED_READING)
+
+    staging = Table(spark, tmp_path / "staging").replace(staged(1, 1, 2))
+    retention = StagingRetention(staging, tmp_path)
+    stop_before_commit("staging")
+    with pytest.raises(InterruptedError):
+        retention.run(at(10))
+    staging.append(staged(10))
+    tiers = retention.run(at(10)).run(at(10)).tiers(at(10)).select("metric_value", "tier")
+    assert_rows(tiers, [(1.0, "cold"), (1.0, "cold"), (2.0, "pinned"), (10.0, "recent")])
+    tiers = retention.run(at(11)).tiers(at(11)).select("metric_value", "tier")
+    assert_rows(tiers, [(1.0, "cold"), (1.0, "cold"), (2.0, "cold"), (10.0, "pinned")])

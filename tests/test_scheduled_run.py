@@ -1,6 +1,7 @@
 """The scheduled run, the warehouse that it builds, and the command line that starts it."""
 
 import logging
+import re
 from datetime import date
 from pathlib import Path
 from uuid import uuid4
@@ -13,10 +14,12 @@ from gaugeline.jobs import checks
 from gaugeline.jobs.hourly_refresh import HourlyStatsTable
 from gaugeline.jobs.scheduled import ScheduledRun
 from gaugeline.jobs.warehouse import Warehouse
-from gaugeline.sources.tables import table_path, table_sql
+from gaugeline.operators import quality
+from gaugeline.sources.tables import table_sql
 from gaugeline.storage.ledger import NO_WAITING
+from gaugeline.storage.table import Table
 from tests.comparison import assert_rows
-from tests.samples import at, frame, messages, payload, write_data_folder
+from tests.samples import arrow_table, at, frame, messages, payload, write_data_folder
 
 BATCH_FILE = "sensor_batch_1.parquet"
 
@@ -114,18 +117,43 @@ def test_a_quiet_hour_is_a_warning_and_not_a_failure(spark, caplog):
     assert [record.levelname for record in caplog.records] == ["INFO", "WARNING"]
 
 
+def test_a_day_can_be_refreshed_while_it_is_being_loaded(spark, tmp_path):
+    rows = [("a", "M", float(minute), at(0), None, at(minute)) for minute in (30, 60, 90, 1500)]
+    stats = HourlyStatsTable(spark, tmp_path / "stats")
+    for loaded, load_count in [(1, 1), (3, 1), (3, 1), (4, 2)]:
+        stats.refresh(frame(spark, rows[:loaded], schemas.STAGED_READING))
+        assert_rows(stats.read().select("reading_count", "load_count"), [(loaded, load_count)])
+
+
 def test_the_command_line_carries_a_recording_and_files_into_the_catalog(spark, plant, capsys):
     def run(*words: object) -> None:
         cli.main([str(word) for word in words], spark)
 
-    run("stream", "landing", "--once", "--recording", table_path(plant, "sensor_messages"), "--home", plant / "stream")
-    batch = ["--landing", plant / "landing", "--at", at(30)]
-    run("run", *batch, "--stage", plant / "stage", "--stream-home", plant / "stream", "--home", plant / "home")
-    assert_rows(spark.table("rpt_schema.sensor_analytics"), [("a", "m", 95.0, "CRITICAL", 1, at(30), at(30))])
+    def land(offset: int, sensor: str) -> None:
+        message = (0, offset, at(0), None, payload(sensor, 95, at(0), "m"))
+        parquet.write_table(arrow_table([message], schemas.MESSAGE), plant / "topic" / f"{offset}.parquet")
+        run("stream", "landing", "--once", "--recording", plant / "topic", "--home", plant / "stream")
 
+    (plant / "topic").mkdir()
+    land(0, "a")
     (plant / "landing" / "sensor_batch_2.csv").write_text("header\na,1,2,3,\n")
+    batch = ["--landing", plant / "landing", "--at", at(30)]
     run("convert", *batch, "--home", plant / "conversion", "--archive", plant / "done")
-    assert (plant / "done" / "sensor_batch_2.csv").exists()
+    run("run", *batch, "--stage", plant / "stage", "--stream-home", plant / "stream", "--home", plant / "home")
+    assert_rows(spark.table("rpt_schema.sensor_analytics"), [("a", "m", 95.0, "CRITICAL", 1, at(30), at(30))])
+    assert (plant / "done" / "sensor_batch_2.csv").exists() and not list((plant / "landing").iterdir())
+    for place in ("lake/raw", "lake/curated", "archive"):
+        assert parquet.read_table(plant / "home" / place / "sensor_batch_2.parquet")["pressure"].to_pylist() == [3.0]
+
+    land(1, "b")
+    assert_rows(spark.table("stg_schema.bronze_readings").select("sensor_id"), [("a",), ("b",)])
+    quality.recent_arrivals(spark.table("stg_schema.sensor_messages"), [at(30)]).explain("formatted")
+    assert re.search(r"PartitionFilters: .*day#\d+ >= 2024-03-08", capsys.readouterr().out)
+
+    run("retain", "--home", plant / "home", "--before", at(60))
+    run("repair-history", "--home", plant / "home")
+    assert_rows(Table(spark, plant / "home/staging/cold").read().select("metric_value"), [(1.0,)])
+    assert spark.table("rpt_schema.sensor_history").count() == 1
 
     run("query", "live_feed", plant, "--output", plant / "feed")
     assert parquet.read_table(plant / "feed")["current_value"].to_pylist() == [95.0]

@@ -3,14 +3,16 @@ from types import SimpleNamespace
 
 import pytest
 
-from gaugeline.schemas import COUNT, DATE, schema_of
+from gaugeline.schemas import COUNT, DATE, TIME, schema_of
 from gaugeline.sources.deliveries import DropFolder
+from gaugeline.storage import merges
+from gaugeline.storage import table as tables
 from gaugeline.storage.folders import FileEntry, Folder, decode_name, encode_name
 from gaugeline.storage.merges import upsert_into
 from gaugeline.storage.scratch import shared_location
 from gaugeline.storage.table import Step, Table, tables_under
 from tests.comparison import assert_rows
-from tests.samples import FILE_STEMS, frame
+from tests.samples import FILE_STEMS, LONG_NAME, at, frame
 
 SCHEMA = schema_of(key=COUNT, value=COUNT, day=DATE)
 MONDAY, TUESDAY = date(2024, 3, 4), date(2024, 3, 5)
@@ -34,7 +36,7 @@ def test_a_step_is_applied_once_across_instances(spark, table):
     assert_rows(reopened.append(frame(spark, ROWS, SCHEMA), Step("load", 1)).read(), ROWS)
     reopened.append(frame(spark, ROWS[:1], SCHEMA), Step("load", 2))
     assert_rows(table.read(), ROWS + ROWS[:1])
-    assert_rows(spark.sql(table.select_sql()), [row[:2] for row in ROWS + ROWS[:1]])
+    assert_rows(spark.sql(table.select_sql()), ROWS + ROWS[:1])
 
 
 def test_readers_keep_the_version_they_started_with(spark, table):
@@ -79,7 +81,7 @@ def test_compaction_merges_only_the_partitions_that_have_grown(spark, table):
     assert_rows(table.read_last_written(), ROWS[:1])
 
 
-@pytest.mark.parametrize("name", [*FILE_STEMS, "", ".", "..", "_x", "x.gz"])
+@pytest.mark.parametrize("name", [*FILE_STEMS, LONG_NAME, "", ".", "..", "_x", "x.gz"])
 def test_any_name_can_be_stored_visibly_inside_its_folder(spark, tmp_path, name):
     folder = Folder.at(spark, tmp_path)
     folder.write_text(encode_name(name), "")
@@ -91,7 +93,7 @@ def test_a_drop_folder_removes_nothing_outside_itself(spark, tmp_path):
     outsider.write_text("")
     drop = DropFolder(spark)
     climb = "../" * drop.folder.path.count("/")
-    drop.discard([FileEntry(f"{climb}{outsider}", 0, outsider.stat().st_mtime_ns)])
+    drop.discard(spark.createDataFrame([FileEntry(f"{climb}{outsider}", 0, outsider.stat().st_mtime_ns)]))
     assert outsider.exists()
 
 
@@ -103,3 +105,26 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_location(cluster(**{"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_location(cluster())
+
+
+def test_many_appends_leave_few_folders_and_a_view_follows_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "WRITES_PER_MERGE", 3)
+    Table(spark, tmp_path, SCHEMA, ["day"]).show_as("followed")
+    rows = [(key, key, MONDAY) for key in range(10)]
+    for row in rows:
+        table = Table(spark, tmp_path, SCHEMA, ["day"]).append(frame(spark, [row], SCHEMA))
+        assert len(table.uris()) <= 4
+    assert len(table.uris()) == 2
+    assert_rows(spark.table("followed"), rows)
+    assert_rows(table.read_last_written(), rows[-1:])
+    assert len(table.retired_uris()) + 2 == len(list(tmp_path.glob("day=*/write=*")))
+
+
+@pytest.mark.parametrize("limit", [2, 1000])
+def test_stored_copies_are_found_whatever_the_lookups_limits(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(merges, "MAX_STRETCHES", limit)
+    monkeypatch.setattr(merges, "MAX_BROADCAST_KEYS", limit)
+    schema = schema_of(key=COUNT, time=TIME, day=DATE)
+    rows = [(key, at(key**3), at(key**3).date()) for key in range(20)] + [(None, None, None), (7, None, None)]
+    table = Table(spark, tmp_path, schema, ["day"]).append(frame(spark, rows[::2], schema))
+    assert_rows(merges.missing_from(table, frame(spark, rows, schema), ["key", "time"], "time"), rows[1::2])

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import threading
 from datetime import timedelta
 from itertools import groupby
 from pathlib import Path
@@ -13,11 +14,11 @@ from pyspark.errors import StreamingQueryException
 from gaugeline import schemas
 from gaugeline.functions.times import EPOCH
 from gaugeline.jobs.replay import replay_archive
-from gaugeline.operators import bronze, silver
+from gaugeline.operators import bronze, gold, silver
 from gaugeline.plans import cross_check_sql
 from gaugeline.plans.periods import PERIOD_START, RUN_TIME
 from gaugeline.plans.streams import queries
-from gaugeline.sources.topic import recorded_messages
+from gaugeline.sources.topic import Replay, recorded_messages
 from gaugeline.storage.table import Table
 from gaugeline.streaming.activity import ArrivalMonitor, Sessions
 from gaugeline.streaming.alerts import HealthChanges, HeatWithVibration
@@ -143,10 +144,10 @@ def test_every_message_ends_up_in_exactly_one_table(spark, tmp_path, topic, odd_
     unreadable = bronze.quarantine(distinct).where("reason LIKE 'bad%'")
     assert_rows(job.quarantine.read().select("message_offset", "fault"), unreadable.select("message_offset", "reason"))
     assert_rows(job.silver.read(), silver.from_messages(distinct))
-    assert_rows(silver.from_messages(spark.sql(job.messages_sql())), job.silver.read())
+    assert_rows(silver.from_messages(spark.sql(job.records.select_sql())), job.silver.read())
 
 
-def test_the_archive_keeps_to_its_layout_and_can_be_replayed(spark, tmp_path, topic):
+def test_the_archive_keeps_to_its_layout_and_can_be_replayed(spark, tmp_path, topic, stop_before_commit):
     rows = [(offset % 2, offset, at(offset), None, payload("s", offset, at(offset))) for offset in range(50)]
     topic.send(rows + rows)
     archive = Archive(spark, tmp_path / "home", topic="plant", records_per_file=10).catch_up(topic.stream)
@@ -156,6 +157,10 @@ def test_the_archive_keeps_to_its_layout_and_can_be_replayed(spark, tmp_path, to
 
     stored = silver.from_messages(frame(spark, rows[20:], schemas.MESSAGE)).selectExpr("*", "false AS replayed")
     table = Table(spark, tmp_path / "silver").replace(stored)
+    stop_before_commit("silver")
+    with pytest.raises(InterruptedError):
+        replay_archive(archive.read(), table)
+    assert table.read().count() == 30
     for _ in range(2):
         repaired = replay_archive(archive.read(), table).read()
         assert_rows(repaired.select("metric_value", "replayed"), [(float(offset), offset < 20) for offset in range(50)])
@@ -173,7 +178,7 @@ def test_lateness_is_judged_by_a_readings_own_message(spark, tmp_path, topic):
 
 
 def test_a_silent_partition_is_reported_once_its_check_has_passed(spark, tmp_path, topic, caplog):
-    job = ArrivalMonitor(spark, tmp_path / "home", first=at(30), last=at(600))
+    job = ArrivalMonitor(spark, tmp_path / "home", first=at(30), last=at(600), clock=lambda: at(0))
     with caplog.at_level(logging.WARNING, "gaugeline"):
         topic.send([(0, 0, at(1)), (1, 0, at(1)), (0, 1, at(61))])
         job.catch_up(topic.stream)
@@ -202,3 +207,50 @@ def test_copies_are_still_recognized_after_compaction(spark, tmp_path, topic):
         job.catch_up(topic.stream).compact(min_writes=2)
     assert len(job.silver.uris()) == 1
     assert_rows(job.read().select("metric_value"), [(1.0,), (2.0,)])
+
+
+def test_a_topic_that_stops_sending_is_reported_once(spark, tmp_path, topic, caplog):
+    def warnings_at(minute: int) -> list[str]:
+        caplog.clear()
+        with caplog.at_level(logging.WARNING, "gaugeline"):
+            ArrivalMonitor(spark, tmp_path / "home", at(0), at(180), clock=lambda: at(minute)).catch_up(topic.stream)
+        return caplog.messages
+
+    assert warnings_at(1) == [f"No message at all had arrived by the check at {at(0)}"]
+    topic.send([(0, 0, at(1))])
+    assert warnings_at(90) == []
+    assert warnings_at(121) == [f"1 partitions were silent at 2 checks in all, the last at {at(120)}"]
+    assert warnings_at(150) == []
+    assert warnings_at(9999) == [f"1 partitions were silent at 2 checks in all, the last at {at(180)}"]
+
+
+def test_a_followed_stream_notices_that_it_is_idle(spark, tmp_path, topic):
+    job, noticed = LiveFeed(spark, tmp_path / "home"), threading.Event()
+    job.on_idle = noticed.set
+    follower = threading.Thread(target=job.follow, args=(topic.stream, timedelta(milliseconds=300)))
+    follower.start()
+    try:
+        assert noticed.wait(60)
+    finally:
+        for query in spark.streams.active:
+            query.stop()
+        follower.join()
+
+
+def test_a_backlog_is_drained_in_bounded_batches_and_decoded_as_in_batch(spark, tmp_path, topic):
+    texts = [payload(sensor, 1, at(0)) for sensor in (17.0, 17, {"b": 1, "a": [1.50]}, 1e22, True)]
+    rows = [(0, offset, at(offset), None, text) for offset, text in enumerate(texts)]
+    for first in range(4):
+        topic.send(rows[first : first + 2])
+    job = LandingToGold(spark, tmp_path / "home").catch_up(recorded_messages(spark, topic.folder, batch_bytes=1))
+    assert list(job.records.steps().values()) == [3]
+    assert_rows(job.read(), gold.sensor_metric_summary(silver.from_messages(frame(spark, rows, schemas.MESSAGE))))
+    assert job.read().count() == len(texts)
+
+
+def test_a_shuffled_recording_is_replayed_in_sending_order(spark, tmp_path, odd_tables, odd_data):
+    replay = Replay.in_sending_order(frame(spark, odd_tables["sensor_messages"], schemas.MESSAGE), batch_messages=500)
+    job = HealthChanges(spark, tmp_path / "home")
+    replay.feed(job.start(replay.stream, every=timedelta(0)))
+    assert list(job.alerts.steps().values()) == [2]
+    assert_matches_sql(job.read(), SQL["stream_health_changes"], odd_data)

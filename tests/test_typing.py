@@ -1,20 +1,18 @@
 """Typing of JSON payloads and CSV lines. All corrupted text here is made up for the test."""
 
-import random
 from datetime import datetime
 
 import pytest
 from pyspark.errors import PySparkException
 
 from gaugeline import schemas
-from gaugeline.functions.payloads import PLAIN_LAYOUT
 from gaugeline.functions.readings import clean_metric_name, health_flag
 from gaugeline.functions.times import from_micros, hour_of, to_micros
-from gaugeline.operators import bronze, repair, units
-from gaugeline.session import session_settings
+from gaugeline.operators import audits, bronze, repair, units
+from gaugeline.sources import csv_files
 from gaugeline.sources.csv_files import read_csv, read_lines
 from gaugeline.sources.topic import from_kafka_records
-from gaugeline.storage.folders import Folder
+from gaugeline.storage.folders import Folder, list_files
 from tests.comparison import assert_rows
 from tests.samples import BAD_NUMBERS, BAD_PAYLOADS, BAD_TIMES, NAN, at, frame, messages, payload
 
@@ -39,29 +37,11 @@ def test_readable_payloads_are_typed(spark):
     assert_rows(typed.select(*schemas.READING.names), cases.values())
 
 
-def test_the_plain_layout_is_read_exactly_as_the_json_parser_would(spark):
-    rng = random.Random(7)
-    extras = [{}, {"firmware": "2.1"}, {"status_code": "7", "site": ""}]
-    plain = [
-        payload("é-1", value, None, status="OK").replace('"ingestion_timestamp": null, ', "")[:-1]
-        + "".join(f', "{name}": "{text}"' for name, text in ({"ingestion_timestamp": time} | extra).items())
-        + "}"
-        for value in (0, 7, -12.5, 0.25, 10**20)
-        for time in (at(90), "2024-02-30T08:15:00.25")
-        for extra in extras
-    ]
-    plain = [text.replace("\\u00e9", "é") for text in plain]
-    edits = ["", '"', "\\", "\t", "}", " ", "0", "-", ".", "e", ",", ', "sensor_id": "again"']
-    damaged = [
-        text[:place] + rng.choice(edits) + text[place + rng.randrange(2) :]
-        for text in plain
-        for place in range(len(text) + 1)
-    ]
-    sent = messages(spark, plain + damaged)
-    assert sent.where(sent.payload.rlike(rf"\A{PLAIN_LAYOUT}\z")).count() > 10 * len(plain)
-    # A leading space changes nothing for the parser but takes a payload out of the plain layout.
-    spaced = messages(spark, [f" {text}" for text in plain + damaged])
-    assert_rows(bronze.decode(sent).drop("payload"), bronze.decode(spaced).drop("payload"))
+def test_the_field_profile_takes_every_object_and_each_name_once(spark):
+    texts = ['{"a": 1, "a": 2}', '{"b": {"x": 1, "x": 2}}', '{"a": 1e999, "c": null, "d": [], "e": "1"}', "{}", "[1]"]
+    profile = audits.payload_field_profile(messages(spark, texts)).select("field_name", "json_type", "share")
+    kinds = {"b": "object", "c": "null", "d": "array", "e": "string"}
+    assert_rows(profile, [("a", "number", 0.5), *((name, kind, 0.25) for name, kind in kinds.items())])
 
 
 def test_strict_mode_fails_on_an_unreadable_value_even_if_nobody_reads_it(spark):
@@ -84,6 +64,7 @@ def test_known_units_are_converted_and_others_left_open(spark):
     cases = {
         ("Temperature (°F)", 212.0): ("F", 100.0, "C"),
         ('PRESSURE(BAR, 2" line)', 1.5): ("BAR", 1500.0, "hPa"),
+        ("Pressure (psi)", 9999.0): ("psi", None, "hPa"),
         ("Speed (rpm)", 9.0): ("rpm", None, None),
         ("Pressure ()", 9.0): (None, None, None),
     }
@@ -133,17 +114,18 @@ def test_csv_lines_are_judged_and_numbered(spark, tmp_path):
     (tmp_path / "file.csv").write_bytes("\r\n".join(lines).encode())
     folder = Folder.at(spark, tmp_path)
     reasons = {5: "bad_shape", 6: "bad_shape", 7: "bad_shape", 8: "bad_value", 9: "bad_time"}
-    with read_csv(spark, folder, folder.files(), schemas.READING) as judged:
+    with read_csv(folder, list_files(spark, folder), schemas.READING) as judged:
         assert_rows(judged.good.drop("file_name"), [(" a", '2" line, left', 10.0, None), (None, None, None, None)])
         assert_rows(judged.bad, [("file.csv", number, why, lines[number - 1]) for number, why in reasons.items()])
 
 
-def test_a_large_csv_file_is_read_in_splits_with_the_same_result(spark, tmp_path):
-    lines = [f"s,m,{'ERR' if number % 97 == 0 else number},{at(number)}" for number in range(1, 1001)]
-    (tmp_path / "large.csv").write_text("\n".join(lines))
+@pytest.mark.parametrize("split_bytes", [13, 4000])
+def test_a_large_csv_file_is_read_in_splits_with_the_same_result(spark, tmp_path, monkeypatch, split_bytes):
+    monkeypatch.setattr(csv_files, "SPLIT_BYTES", split_bytes)
+    lines = [f"é,m,{'ERR' if number % 97 == 0 else number},{at(number)}" for number in range(1, 1001)]
+    (tmp_path / "large.csv").write_bytes("\r\n".join(lines).encode())
     folder = Folder.at(spark, tmp_path)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
-        assert read_lines(spark, folder, folder.files()).select("split_start").distinct().count() > 5
-        with read_csv(spark, folder, folder.files(), schemas.READING) as judged:
-            assert_rows(judged.bad.select("line_number"), [(number,) for number in range(97, 1001, 97)])
-            assert_rows(judged.good.select("metric_value"), [(float(n),) for n in range(2, 1001) if n % 97])
+    assert read_lines(folder, list_files(spark, folder)).select("split_start").distinct().count() > 5
+    with read_csv(folder, list_files(spark, folder), schemas.READING) as judged:
+        assert_rows(judged.bad.select("line_number"), [(number,) for number in range(97, 1001, 97)])
+        assert_rows(judged.good.select("metric_value"), [(float(n),) for n in range(2, 1001) if n % 97])
