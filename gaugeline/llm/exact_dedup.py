@@ -1,8 +1,8 @@
 """Exact deduplication of arriving batches against immutable snapshots that are screened by binary fuse filters.
 
 Texts are equal if they are identical after lower-casing A to Z; null counts as empty. Each batch becomes a snapshot:
-its distinct texts in buckets by SHA-256 digest, and one static filter per bucket. Only the digests that a snapshot's
-filter lets through are joined to its buckets, where the bytes decide. Texts are shuffled once, when they are stored.
+its distinct texts in buckets by SHA-256 digest, and static filters of those digests. Only the digests that a snapshot's
+filters let through are joined to its buckets, where the bytes decide. Texts are shuffled once, when they are stored.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.llm.corpus import ascii_lower, descending_batches, one_row_per_id, texts, without
@@ -21,11 +21,13 @@ from gaugeline.storage.folders import escape_glob
 from gaugeline.storage.scratch import materialize, new_location
 
 ENTRY_SCHEMA = "digest binary, body binary, doc_id long, copies long"
-FILTER_SCHEMA = "snapshot int, bucket int, filter binary"
+# A filter covers a block: the digests that agree in their first `depth` bits, about `FILTER_KEYS` at most.
+FILTER_SCHEMA = "snapshot int, depth int, block long, filter binary"
+FILTER_KEYS = 500_000
 
 
 class Snapshots:
-    """The texts of all batches so far, kept at `location`. A task holds the digests of one bucket of one batch."""
+    """The texts of all batches so far, kept at `location`."""
 
     def __init__(self, spark: SparkSession, location: str, buckets: int | None = None):
         self._spark = spark
@@ -42,7 +44,7 @@ class Snapshots:
         earlier = self._store.live()[: snapshot.number]
         if not earlier:
             return entries.select("digest", "copies", F.col("doc_id").alias("keep_id"))
-        positives = materialize(self._screen(entries, earlier))
+        positives = materialize(self._screen(snapshot, earlier))
         matches = reduce(DataFrame.union, (self._verify(entries, positives, other) for other in earlier))
         first = matches.groupBy("digest").agg(F.min_by("keep_id", "snapshot").alias("keep_id"))
         judged = entries.join(first, "digest", "left")
@@ -50,21 +52,26 @@ class Snapshots:
 
     def _take_snapshot(self, docs: DataFrame, batch: str) -> Segment:
         snapshot = self._store.write(_distinct_texts(docs), batch)
-        number = snapshot.number
+        number, entries = snapshot.number, self._store.read(snapshot)
+        depth = max(entries.count() // FILTER_KEYS, self._store.buckets - 1).bit_length()
 
         def build(key: tuple, digests: pd.DataFrame) -> pd.DataFrame:
-            return pd.DataFrame([(number, key[0], FuseFilter.of(_filter_keys(digests)).to_bytes())])
+            return pd.DataFrame([(number, depth, key[0], FuseFilter.of(_filter_keys(digests)).to_bytes())])
 
-        filters = self._bucketed(self._store.read(snapshot)).groupBy("bucket").applyInPandas(build, FILTER_SCHEMA)
-        filters.write.parquet(self._store.path(snapshot, "filters"))
+        _blocks(entries, depth).applyInPandas(build, FILTER_SCHEMA).write.parquet(self._store.path(snapshot, "filters"))
         self._store.commit(snapshot)
         return snapshot
 
-    def _screen(self, entries: DataFrame, snapshots: Sequence[Segment]) -> DataFrame:
-        """The `snapshot` and `digest` pairs that the filters cannot rule out. A filter goes to its bucket's task."""
-        paths = (escape_glob(self._store.path(snapshot, "filters")) for snapshot in snapshots)
-        filters = self._spark.read.schema(FILTER_SCHEMA).parquet(*paths)
-        together = self._bucketed(entries).groupBy("bucket").cogroup(filters.groupBy("bucket"))
+    def _screen(self, incoming: Segment, earlier: Sequence[Segment]) -> DataFrame:
+        """The `snapshot` and `digest` pairs that the filters cannot rule out.
+
+        Digests and filters meet in the finest blocks of any snapshot, so a task holds one filter of each at a time.
+        """
+        depth = self._filters(incoming, *earlier).agg(F.max("depth")).first()[0] or 0
+        finer = F.call_function("shiftleft", F.lit(1).cast("long"), depth - F.col("depth"))
+        covered = F.sequence(F.col("block") * finer, (F.col("block") + 1) * finer - 1)
+        filters = self._filters(*earlier).withColumn("block", F.explode(covered)).groupBy("block")
+        together = _blocks(self._store.read(incoming), depth).cogroup(filters)
         return together.applyInPandas(_positives, "snapshot int, digest binary")
 
     def _verify(self, entries: DataFrame, positives: DataFrame, snapshot: Segment) -> DataFrame:
@@ -76,8 +83,9 @@ class Snapshots:
         same_bytes = F.least("body", "stored_body") == F.greatest("body", "stored_body")
         return incoming.join(stored.hint("merge"), "digest").where(same_bytes).select("digest", "snapshot", "keep_id")
 
-    def _bucketed(self, entries: DataFrame) -> DataFrame:
-        return entries.select(F.pmod(F.hash("digest"), F.lit(self._store.buckets)).alias("bucket"), "digest")
+    def _filters(self, *snapshots: Segment) -> DataFrame:
+        paths = (escape_glob(self._store.path(snapshot, "filters")) for snapshot in snapshots)
+        return self._spark.read.schema(FILTER_SCHEMA).parquet(*paths)
 
 
 def exact_duplicates(docs: DataFrame, batches: int = 3) -> DataFrame:
@@ -113,9 +121,14 @@ def _distinct_texts(docs: DataFrame) -> DataFrame:
     return _digested(docs).groupBy("digest").agg(*figures)
 
 
+def _blocks(entries: DataFrame, depth: int) -> GroupedData:
+    first_bits = F.conv(F.hex(F.substring("digest", 1, 4)), 16, 10).cast("long")
+    return entries.select(F.shiftright(first_bits, 32 - depth).alias("block"), "digest").groupBy("block")
+
+
 def _filter_keys(digests: pd.DataFrame) -> np.ndarray:
-    """The first 64 bits of each digest."""
-    return np.frombuffer(b"".join(digests["digest"]), "<u8")[::4]
+    """The last 64 bits of each digest."""
+    return np.frombuffer(b"".join(digests["digest"]), "<u8")[3::4]
 
 
 def _positives(digests: pd.DataFrame, filters: pd.DataFrame) -> pd.DataFrame:

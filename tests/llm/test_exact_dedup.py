@@ -55,6 +55,17 @@ def test_snapshots_outlast_a_stop_and_a_repeated_batch(spark, tmp_path, monkeypa
         assert kept_ids(exact_dedup.Snapshots(spark, location).ingest(second, "tuesday")) == [(2, 1), (5, 2)]
 
 
+def test_snapshots_of_very_different_sizes_screen_each_other(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "FILTER_KEYS", 10)
+    snapshots = exact_dedup.Snapshots(spark, tmp_path, buckets=1)
+    batches = {0: range(3), 1000: range(200), 2000: [2, 199, 200]}
+    found = [
+        kept_ids(snapshots.ingest(documents(spark, [(first + at, str(at)) for at in numbers]), str(first)))
+        for first, numbers in batches.items()
+    ]
+    assert found[1:] == [[(at, 1) for at in [0, 1, 2, *range(1003, 1200)]], [(2, 1), (1199, 1), (2200, 1)]]
+
+
 def test_equal_digests_with_other_bytes_are_not_copies(spark, tmp_path, monkeypatch):
     digested = exact_dedup._digested
     monkeypatch.setattr(exact_dedup, "_digested", lambda docs: digested(docs).withColumn("digest", F.lit(b"x" * 32)))
