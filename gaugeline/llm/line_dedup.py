@@ -107,8 +107,8 @@ def drop_common_lines(docs: DataFrame, min_length: int = 20, min_documents: int
 
 def _merged_into(newer: DataFrame, older: DataFrame) -> DataFrame:
     both = newer.alias("newer").join(older.alias("older").hint("merge"), "line_hash", "full")
-    documents = F.zeroifnull("older.documents") + F.zeroifnull("newer.documents")
-    return both.select("line_hash", F.coalesce("older.owner", "newer.owner").alias("owner"), documents.alias("documents"))
+    documents = (F.zeroifnull("older.documents") + F.zeroifnull("newer.documents")).alias("documents")
+    return both.select("line_hash", F.coalesce("older.owner", "newer.owner").alias("owner"), documents)
 
 
 def _remaining_text(lines: Column) -> Column:

@@ -11,7 +11,9 @@ from gaugeline.llm.line_features import FEATURES, Lines, measure_lines
 from gaugeline.llm.tasks import Columns, lists, map_slices, offsets, ranges
 
 STRETCH_LINES = 64
-EXAMPLE_SCHEMA = "doc_id long, stretch long, good boolean, importance double, features array<float>, lengths array<long>"
+EXAMPLE_SCHEMA = (
+    "doc_id long, stretch long, good boolean, importance double, features array<float>, lengths array<long>"
+)
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 8_000) -> LineCrf:

@@ -22,7 +22,7 @@ NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven t
     seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion
     dozen half""".split()
 UNIT_SIGNS = "%‰°"
-UNIT_SHORT_FORMS = "mm cm m km ft yd mi mg g kg lb lbs oz ml l ms sec min h hr hrs mph kph kw kwh hz usd eur gbp".split()
+UNIT_SYMBOLS = "mm cm m km ft yd mi mg g kg lb lbs oz ml l ms sec min h hr hrs mph kph kw kwh hz usd eur gbp".split()
 UNIT_NOUNS = """millimeter millimetre centimeter centimetre meter metre kilometer kilometre yard mile acre hectare
     milligram gram kilogram ton tonne pound ounce milliliter millilitre liter litre gallon pint cup
     second minute hour day week month year dollar euro cent degree watt volt joule calorie""".split()
@@ -33,7 +33,7 @@ FUNCTION_WORDS = """a an the this that these those each every all some any no i
 WORD_TYPES = {
     **dict.fromkeys(FUNCTION_WORDS, WORDING),
     **dict.fromkeys(NUMBER_WORDS, NUMBER),
-    **dict.fromkeys([*UNIT_SHORT_FORMS, *UNIT_NOUNS, *(f"{noun}s" for noun in UNIT_NOUNS), *UNIT_OTHERS], UNIT),
+    **dict.fromkeys([*UNIT_SYMBOLS, *UNIT_NOUNS, *(f"{noun}s" for noun in UNIT_NOUNS), *UNIT_OTHERS], UNIT),
 }
 
 

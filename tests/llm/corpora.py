@@ -35,8 +35,8 @@ ODD_TEXTS = [
     "TWO  WORDS",
     "two words",
     "12345 !!! 67",
-    "Ünïcode İ ß ﬁ 漢字かな 😀 no break ́\x00 end",
-    "üNïCODE İ ß ﬁ 漢字かな 😀 NO break ́\x00 end",
+    "Ünïcode İ ß ﬁ 漢字かな 😀\xa0no\u2003break \u0301\x00 end",
+    "üNïCODE İ ß ﬁ 漢字かな 😀\xa0NO\u2003break \u0301\x00 end",
     "  it's we'll\r\n  indented \n\n <|endoftext|> <s>  </s>   ",
     "x" * 3000,
     "\n".join(prose(seed, 40) for seed in range(2200)),

@@ -15,7 +15,8 @@ QUESTION = (
     "How much does {2} still have in the basket, out of the {5} that were picked?"
 )
 ORIGINAL = QUESTION.format("Alice", "Bob", "Alice", "12 kg", "5", "12")
-ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, "which river runs through the capital"), (3, "two words"), (4, None), (5, "")]
+ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, "which river runs through the capital")]
+ITEMS += [(3, "two words"), (4, None), (5, "")]
 CASES = {
     "as written": (ORIGINAL, True),
     "in capitals, spaced out": (ORIGINAL.upper().replace(" ", " |\n"), True),
@@ -93,4 +94,4 @@ def test_slots_are_typed_and_runs_of_them_merged():
     _, tokens = tokenise(characters)
     found = [characters.joined[start:end] for start, end in zip(tokens.starts, tokens.ends)]
     assert found == ["The", "Mary Ann", "paid", "$", "3.50", "for", "5", "km", "twenty-one", "NASA", "漢", "字"]
-    assert tokens.types.tolist() == [WORDING, NAME, WORDING, UNIT, NUMBER, WORDING, NUMBER, UNIT, NUMBER, *[WORDING] * 3]
+    assert list(tokens.types) == [WORDING, NAME, WORDING, UNIT, NUMBER, WORDING, NUMBER, UNIT, NUMBER, *[WORDING] * 3]

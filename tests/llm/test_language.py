@@ -63,7 +63,7 @@ def test_scores_equal_a_plain_backoff(spark, model):
 
 
 def test_only_texts_without_letters_are_undetermined(spark, model):
-    rows = [*odd_rows(), (80, "́"), (81, "漢字")]
+    rows = [*odd_rows(), (80, "\u0301"), (81, "漢字")]
     found = language.identify_languages(documents(spark, rows), model).collect()
     expected = [(at, not any(map(str.isalpha, text or ""))) for at, text in rows]
     assert_rows([(at, lang == "und") for at, lang, _ in found], expected)
@@ -71,7 +71,8 @@ def test_only_texts_without_letters_are_undetermined(spark, model):
 
 
 def test_the_filter_keeps_every_known_language(spark, model):
-    rows = [(at, prose(99, 12, parts)) for at, parts in enumerate(SYLLABLES.values())] + [(7, "漢字"), (8, "1"), (9, None)]
+    rows = [(at, prose(99, 12, parts)) for at, parts in enumerate(SYLLABLES.values())]
+    rows += [(7, "漢字"), (8, "1"), (9, None)]
     docs = documents(spark, rows)
     assert_rows(language.drop_unidentified(docs, model), docs.where("doc_id < 3"))
 

@@ -43,7 +43,8 @@ def test_the_bounds_by_hand(spark):
         (3, f"{exact}\n{short}\n{exact}"),
         (0, exact),
     ]
-    expected = [(1, 4, 1, f"{short}\n{pair}\n{pair}"), (2, 3, 1, f"{short}\n{pair}"), (3, 3, 0, rows[2][1]), (0, 1, 1, "")]
+    expected = [(1, 4, 1, f"{short}\n{pair}\n{pair}"), (2, 3, 1, f"{short}\n{pair}")]
+    expected += [(3, 3, 0, rows[2][1]), (0, 1, 1, "")]
     assert_rows(line_dedup.drop_common_lines(documents(spark, rows)), expected)
 
 
@@ -51,7 +52,7 @@ def test_the_bounds_by_hand(spark):
 def test_odd_rows_in_any_number_of_batches(spark, batches):
     chance = random.Random(3)
     pool = [f"Shared line É number {at}" for at in range(150)] + [FOOTER] * 60 + ["", "short"] * 9
-    forms = [str, str, str.upper, str.lower, " {}\r".format, " {}".format]
+    forms = [str, str, str.upper, str.lower, " {}\r".format, "\xa0{}".format]
     texts = ("\n".join(chance.choice(forms)(line) for line in chance.choices(pool, k=8)) for _ in range(120))
     rows = [*odd_rows(), *enumerate(texts, 100), (None, FOOTER), *[(99, "a row that is there three times")] * 3]
     assert_rows(line_dedup.drop_common_lines(documents(spark, rows), batches=batches), plain_removal(rows))

@@ -59,7 +59,9 @@ def test_a_line_is_judged_in_the_light_of_its_neighbours(model):
 
 def test_odd_rows_get_scores_that_do_not_depend_on_each_other(spark, model):
     found = quality.score_quality(documents(spark, odd_rows(), partitions=1), model).select("doc_id", "score")
-    alone = [(at, model.judge(measure_lines([text]))[1].item() if (text or "").strip() else 0.0) for at, text in odd_rows()]
+    alone = [
+        (at, model.judge(measure_lines([text]))[1].item() if (text or "").strip() else 0.0) for at, text in odd_rows()
+    ]
     assert all(0 <= score <= 1 for _, score in alone)
     assert_rows(found, alone)
 

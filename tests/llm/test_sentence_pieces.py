@@ -44,7 +44,8 @@ def test_odd_rows_and_random_pieces_there_and_back(spark, library, model_path):
     rows = [*odd_rows(), *enumerate(texts, 100)]
     encoded = sentence_pieces.encode(documents(spark, rows), model_path)
     assert_rows(encoded, library_rows(library, rows))
-    assert_rows(sentence_pieces.decode(encoded, model_path), [(at, (text or "").replace("▁", " ")) for at, text in rows])
+    decoded = sentence_pieces.decode(encoded, model_path)
+    assert_rows(decoded, [(at, (text or "").replace("▁", " ")) for at, text in rows])
 
 
 def test_odd_ids_decode_to_something_defined(spark, library, model_path):

@@ -77,7 +77,8 @@ def test_wrong_estimates_change_the_search_but_lose_no_pair(crowding):
         for bucket, row in zip(buckets.view(np.int64), rows):
             filed.setdefault(bucket, []).append(row)
     probes = (probe for buckets, rows in layout.probes(prints) for probe in zip(buckets, rows))
-    assert {frozenset((row, other)) for bucket, row in probes for other in filed.get(bucket, ())} >= plain_pairs(prints, 2)
+    candidates = {frozenset((row, other)) for bucket, row in probes for other in filed.get(bucket, ())}
+    assert candidates >= plain_pairs(prints, 2)
     assert (layout.thresholds(prints)[-1] == 2).any() == (crowding == 200_000)
 
 
