@@ -18,6 +18,7 @@ LIVE_FEED_ROWS, LIVE_TABLE_ROWS = 200, 20
 GOLD_FEED_ROWS, GOLD_TABLE_ROWS = 500, 10
 # A box's whiskers reach this many times its height beyond it, and a little further for rounding.
 WHISKER_REACH, WHISKER_SLACK = 1.5, 1e-6
+VIOLIN_STEPS = 50
 
 # Sensors picked on a dashboard: their ids, a relation with a `sensor_id` column, a condition that one of a
 # sensor's feed rows must meet, or None for all.
@@ -141,6 +142,15 @@ def distribution_plots(feed: DataFrame, value: str, violin_steps: int = 0) -> Da
     )
 
 
+def selection_distributions(
+    live: DataFrame, gold: DataFrame, live_selection: Selection = None, gold_selection: Selection = None
+) -> DataFrame:
+    """The `distribution_plots` of both feeds for their selected sensors, by default all. Only gold has violins."""
+    boxes = distribution_plots(select_sensors(live, live_selection), "current_value")
+    violins = distribution_plots(select_sensors(gold, gold_selection), "metric_value", VIOLIN_STEPS)
+    return boxes.select(F.lit("live").alias("dashboard"), "*").union(violins.select(F.lit("gold"), "*"))
+
+
 def kpis(feed: DataFrame) -> DataFrame:
     """The gold feed's headline: critical sensors, mean vibration (0 if there is none) and sensors shown."""
     is_vibration = F.col("metric_name").ilike("%vibration%") & is_finite("metric_value")

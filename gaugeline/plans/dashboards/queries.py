@@ -12,6 +12,14 @@ from gaugeline.plans.inputs import read_typed
 from gaugeline.sources.tables import read_table
 
 
+def _or_critical(selection: Selection) -> Selection:
+    return F.col("sensor_id").isNotNull() & (F.col("status") == "CRITICAL") if selection is None else selection
+
+
+def _or_open(spark: SparkSession, data_dir: str, selection: Selection) -> Selection:
+    return read_table(spark, data_dir, "sensor_history").where(F.isnull("valid_to")) if selection is None else selection
+
+
 def live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 200 newest raw readings with their reported status."""
     return dashboards.live_feed(bronze.status_readings(read_typed(spark, data_dir)))
@@ -24,9 +32,7 @@ def live_sensor_picker(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_sensor_panel(spark: SparkSession, data_dir: str, selection: Selection = None) -> DataFrame:
     """The live feed's table and trend lines for the selected sensors, by default those that report CRITICAL in it."""
-    if selection is None:
-        selection = F.col("sensor_id").isNotNull() & (F.col("status") == "CRITICAL")
-    return dashboards.live_panel(live_feed(spark, data_dir), selection)
+    return dashboards.live_panel(live_feed(spark, data_dir), _or_critical(selection))
 
 
 def live_box_stats(spark: SparkSession, data_dir: str, selection: Selection = None) -> DataFrame:
@@ -46,9 +52,7 @@ def gold_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_asset_panel(spark: SparkSession, data_dir: str, selection: Selection = None) -> DataFrame:
     """The gold feed's picker, trend points and table for the selection, by default sensors with an open version."""
-    if selection is None:
-        selection = read_table(spark, data_dir, "sensor_history").where(F.col("valid_to").isNull())
-    return dashboards.asset_panel(gold_feed(spark, data_dir), selection)
+    return dashboards.asset_panel(gold_feed(spark, data_dir), _or_open(spark, data_dir, selection))
 
 
 def gold_box_stats(spark: SparkSession, data_dir: str, selection: Selection = None) -> DataFrame:
@@ -60,10 +64,8 @@ def selection_distributions(
     spark: SparkSession, data_dir: str, live_selection: Selection = None, gold_selection: Selection = None
 ) -> DataFrame:
     """Boxes with whiskers for the sensors that each dashboard's panel shows, and violins for the gold one."""
-    live = dashboards.distribution_plots(live_sensor_panel(spark, data_dir, live_selection), "current_value")
-    assets = gold_asset_panel(spark, data_dir, gold_selection)
-    gold = dashboards.distribution_plots(assets, "metric_value", violin_steps=50)
-    return live.select(F.lit("live").alias("dashboard"), "*").union(gold.select(F.lit("gold"), "*"))
+    selections = _or_critical(live_selection), _or_open(spark, data_dir, gold_selection)
+    return dashboards.selection_distributions(live_feed(spark, data_dir), gold_feed(spark, data_dir), *selections)
 
 
 def violin_density(spark: SparkSession, data_dir: str) -> DataFrame:
