@@ -38,11 +38,14 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.02, range_b
     spark = docs.sparkSession
     records = docs.select(F.struct("*").alias("record"), record_size(), _key())
     ranges = _balanced_ranges(materialize(records.select("key", "size")), shards, tolerance, range_bytes)
-    ranges["shard"] = _shard_numbers(ranges["bytes"].to_numpy(), shards)
+    sizes = ranges["bytes"].to_numpy()
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(sizes.sum() // range_bytes) + 1)
+    ranges["shard"], ranges["task"] = _dealt(sizes, shards), _dealt(sizes, tasks)
     ranges["rows_before"] = ranges.groupby("shard")["rows"].cumsum() - ranges["rows"]
-    places = _per_range(spark, ranges[["shard", "rows_before"]], "shard int, rows_before long")
-    placed = records.withColumn("range", _range_number(spark, ranges["first"][1:])).join(places, "range")
-    slot = F.col("rows_before") + F.row_number().over(Window.partitionBy("range").orderBy("key")) - 1
+    places = _per_range(spark, ranges[["shard", "task", "rows_before"]], "shard int, task int, rows_before long")
+    numbered = records.withColumn("range", _range_number(spark, ranges["first"][1:]))
+    placed = numbered.join(places, "range").repartitionById(tasks, "task")
+    slot = F.col("rows_before") + F.row_number().over(Window.partitionBy("task", "range").orderBy("key")) - 1
     return placed.select("record", "size", "shard", slot.alias("slot"))
 
 
@@ -129,9 +132,9 @@ def _splitters(sample: pd.DataFrame, overfull: pd.Series) -> list[str]:
     return [*groups, *(groups[groups.duplicated()] + "~")]
 
 
-def _shard_numbers(sizes: np.ndarray, shards: int) -> np.ndarray:
-    """Deal consecutive ranges to shards, ending each shard at the range boundary nearest to its ideal end."""
-    bounds, later = offsets(sizes), np.arange(1, shards)
-    nearest = np.searchsorted(bounds[:-1] + sizes / 2, bounds[-1] / shards * later)
-    spare = np.clip(np.maximum.accumulate(nearest - later), 0, max(len(sizes) - shards, 0))
+def _dealt(sizes: np.ndarray, parts: int) -> np.ndarray:
+    """Deal consecutive ranges to parts, ending each part at the range boundary nearest to its ideal end."""
+    bounds, later = offsets(sizes), np.arange(1, parts)
+    nearest = np.searchsorted(bounds[:-1] + sizes / 2, bounds[-1] / parts * later)
+    spare = np.clip(np.maximum.accumulate(nearest - later), 0, max(len(sizes) - parts, 0))
     return np.searchsorted(later + spare, np.arange(len(sizes)), side="right")
