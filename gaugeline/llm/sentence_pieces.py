@@ -17,7 +17,7 @@ from sentencepiece import SentencePieceProcessor
 from gaugeline.llm.corpus import texts
 from gaugeline.llm.tasks import Columns, PerWorker, byte_buffers, from_byte_buffers, map_slices, offsets
 from gaugeline.llm.viterbi import Segmenter
-from gaugeline.llm.word_cache import SLICE_BYTES, WordCache
+from gaugeline.llm.word_cache import SLICE_BYTES, WORD_END, WordCache
 
 # How SentencePiece writes a space inside a piece, and how it shows an unknown piece.
 SPACE_MARK, UNKNOWN_SURFACE = "▁", " ⁇ "
@@ -44,9 +44,10 @@ class PieceCodec:
         scores = {piece: library.get_score(number) for piece, number in self._ids.items()}
         # A BPE model stores whole-numbered ranks where a unigram model stores log probabilities.
         self._segmenter = Segmenter(scores, by_merges=all(score.is_integer() for score in scores.values()))
-        # Where no piece runs from a word into a space, all paths meet there, and each word need be searched only once.
-        by_word = not any(" " in piece.lstrip(" ") for piece in scores)
-        self._cache = WordCache(lambda words: map(self._word_ids, words), by_word)
+        # If no piece runs past the end of a word, all paths meet there, and each word need be searched only once.
+        # The unknown piece, which a model without byte pieces uses for a whole run of characters, may do so.
+        by_word = bool(self._byte_ids) and not any(map(WORD_END.search, scores))
+        self._cache = WordCache(lambda words: list(map(self._word_ids, words)), by_word)
 
     def encode(self, values: pa.Array) -> pa.ListArray:
         normalised = [self._library.normalize(text).replace(SPACE_MARK, " ") for text in values.to_pylist()]
@@ -56,7 +57,8 @@ class PieceCodec:
         numbers = ids.flatten().fill_null(-1).to_numpy()
         numbers = np.where((numbers >= 0) & (numbers < len(self._surfaces)), numbers, self._library.unk_id())
         data, bounds = byte_buffers(self._surfaces.take(numbers))
-        joined = from_byte_buffers(data, bounds[offsets(ids.value_lengths().fill_null(0).to_numpy())], pa.large_binary())
+        text_bounds = bounds[offsets(ids.value_lengths().fill_null(0).to_numpy())]
+        joined = from_byte_buffers(data, text_bounds, pa.large_binary())
         decoded = [text.decode(errors="replace").removeprefix(self._prefix) for text in joined.to_pylist()]
         return pa.array(decoded, pa.string())
 

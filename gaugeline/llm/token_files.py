@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from gaugeline.llm.corpus import texts
 from gaugeline.llm.tasks import Columns, PerWorker, map_slices, offsets, slices
-from gaugeline.llm.word_cache import SLICE_BYTES, WordCache
+from gaugeline.llm.word_cache import SLICE_BYTES, WORD_END, WordCache
 from gaugeline.storage.folders import escape_glob
 
 TOKENS_SCHEMA = "doc_id long, part int, start_in_part long, n_tokens long, ids array<int>"
@@ -82,7 +82,8 @@ def read_token_files(spark: SparkSession, location: str) -> DataFrame:
     """
     parts = F.broadcast(_table(spark, location, "parts", PARTS_SCHEMA))
     start = (F.col("part_start") + F.col("start_in_part")).alias("start")
-    return _table(spark, location, "tokens", TOKENS_SCHEMA).join(parts, "part").select("doc_id", start, "n_tokens", "ids")
+    tokens = _table(spark, location, "tokens", TOKENS_SCHEMA)
+    return tokens.join(parts, "part").select("doc_id", start, "n_tokens", "ids")
 
 
 def checksums(tokens: DataFrame) -> DataFrame:
@@ -112,15 +113,17 @@ def _encoder(definition: str) -> WordCache:
     def encode(words: list[str]) -> list[list[int]]:
         return [encoded.ids for encoded in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    return WordCache(encode, by_word=_splits_before_spaces(json.loads(definition)))
+    return WordCache(encode, by_word=_splits_at_word_ends(json.loads(definition)))
 
 
-def _splits_before_spaces(definition: dict) -> bool:
-    """Whether this is a plain byte-level tokenizer, whose pattern starts anew at each space that follows a word."""
+def _splits_at_word_ends(definition: dict) -> bool:
+    """Whether this is a plain byte-level tokenizer, whose pattern starts anew at every `WORD_END`."""
     splitter = definition["pre_tokenizer"] or {}
-    is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    reaches_on = any(token["rstrip"] or " " in token["content"] for token in definition["added_tokens"])
-    return is_byte_level and not (definition["normalizer"] or reaches_on or definition["model"].get("dropout"))
+    if splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"] or not splitter.get("use_regex", True):
+        return False
+    added = definition["added_tokens"]
+    reaches_on = any(token["rstrip"] or token["single_word"] or WORD_END.search(token["content"]) for token in added)
+    return not (reaches_on or definition["normalizer"] or definition["model"].get("dropout"))
 
 
 def _with_end(ids: pa.ListArray, end_id: int) -> pa.ListArray:

@@ -1,21 +1,25 @@
-"""Tokenising each distinct word once, for tokenizers whose tokens never reach back over a space into the word before."""
+"""Tokenising each distinct word once, for tokenizers in which no token runs on past the end of a word."""
 
 import os
-from collections.abc import Callable, Iterable, Sequence
+import re
+from collections.abc import Callable
 from pathlib import Path
-from struct import pack
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from gaugeline.llm.tasks import byte_buffers, from_byte_buffers, lists
 
-SLICE_BYTES = 1 << 21
-CACHED_WORDS, CACHED_LENGTH = 600_000, 32
-WORDS_AT_ONCE = 4096
+SLICE_BYTES = 1 << 22
+CACHED_WORDS, CACHED_LENGTH = 1_000_000, 32
+WORDS_AT_ONCE = 2048
 ID_BYTES = 4
-# The bytes in which the UTF-8 form of a white-space character can end.
-ENDS_WHITE_SPACE = np.isin(np.arange(256), [chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()])
+# A word ends where a space or line feed follows anything but white space, and where a stop follows an ASCII letter.
+SPACES, STOPS = " \n", ".,;:!?"
+WORD_END = re.compile(rf"\S[{SPACES}]|[A-Za-z][{STOPS}]")
+WHITE_SPACE = [chr(point).encode() for point in range(0x3001) if chr(point).isspace()]
 
 
 def tokenizer_file(name: str) -> Path:
@@ -26,9 +30,13 @@ def tokenizer_file(name: str) -> Path:
 class WordCache:
     """Wraps `encode`, a function from texts to their ids. Without `by_word` every text is passed to it whole."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], by_word: bool):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], by_word: bool):
         self._encode, self._by_word = encode, by_word
-        self._known: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        self._uses = np.zeros(0, np.float32)
+
+    def __len__(self) -> int:
+        return len(self._words)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, as 32-bit integers."""
@@ -36,26 +44,51 @@ class WordCache:
         is_bound = np.zeros(len(data) + 1, bool)
         is_bound[text_bounds] = True
         if self._by_word:
-            spaces = np.flatnonzero(data[1:] == ord(" "))
-            is_bound[spaces[~ENDS_WHITE_SPACE[data[spaces]]] + 1] = True
+            is_bound[_word_ends(data)] = True
         word_bounds = np.flatnonzero(is_bound)
         words = from_byte_buffers(data, word_bounds, pa.large_string()).dictionary_encode()
-        packed, id_bounds = byte_buffers(self._packed_ids(words.dictionary.to_pylist()).take(words.indices))
+        packed, id_bounds = byte_buffers(self._packed_ids(words.dictionary).take(words.indices))
         return lists(id_bounds[np.searchsorted(word_bounds, text_bounds)] // ID_BYTES, packed.view(np.int32))
 
-    def _packed_ids(self, words: list[str]) -> pa.Array:
-        known = self._known
-        if len(known) > CACHED_WORDS:
-            # Frequent words were met early, so it is the latest entries that go.
-            for _ in range(len(known) - CACHED_WORDS * 3 // 4):
-                known.popitem()
-        found = list(map(known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), WORDS_AT_ONCE):
-            places = missing[first : first + WORDS_AT_ONCE]
-            new_words = [words[place] for place in places]
-            for place, word, ids in zip(places, new_words, self._encode(new_words)):
-                found[place] = packed = pack(f"{len(ids)}i", *ids)
-                if len(word) <= CACHED_LENGTH:
-                    known[word] = packed
-        return pa.array(found, pa.large_binary())
+    def _packed_ids(self, words: pa.Array) -> pa.Array:
+        """The cache is looked up in the words, not the reverse, since they make the smaller hash table."""
+        sought_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        hits = np.flatnonzero(sought_at >= 0)
+        places = np.full(len(words), -1)
+        places[sought_at[hits]] = hits
+        new = words.filter(places < 0)
+        places[places < 0] = np.arange(len(new)) + len(self)
+        encoded = (self._pack(new.slice(first, WORDS_AT_ONCE)) for first in range(0, len(new), WORDS_AT_ONCE))
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *encoded])
+        self._uses = np.append(self._uses, np.zeros(len(new), np.float32))
+        self._uses[places] += 1
+        found = self._ids.take(places)
+        if len(self) > CACHED_WORDS or self._words.nbytes > CACHED_WORDS * CACHED_LENGTH:
+            self._forget()
+        return found
+
+    def _pack(self, words: pa.Array) -> pa.Array:
+        ids = pa.array(self._encode(words.to_numpy(zero_copy_only=False).tolist()), pa.large_list(pa.int32()))
+        return from_byte_buffers(ids.values.to_numpy(), ids.offsets.to_numpy() * ID_BYTES, pa.large_binary())
+
+    def _forget(self) -> None:
+        """Keep the short words that were used most, and halve their counts so that newer words can overtake them."""
+        short = np.flatnonzero(pc.binary_length(self._words).to_numpy() <= CACHED_LENGTH)
+        kept = np.sort(short[np.argsort(-self._uses[short], kind="stable")[: CACHED_WORDS * 3 // 4]])
+        self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), self._uses[kept] / 2
+
+
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """The places in UTF-8 bytes at which `WORD_END` has its second character."""
+    marks = np.flatnonzero(_is_one_of(data[1:], SPACES + STOPS)) + 1
+    last_two = data[marks - 2].astype(np.uint16) << 8 | data[marks - 1]
+    ends_white_space = np.zeros((256, 256), bool)
+    for encoded in WHITE_SPACE:
+        ends_white_space[encoded[-2] if len(encoded) > 1 else slice(None), encoded[-1]] = True
+    is_first_space = _is_one_of(data[marks], SPACES) & ~ends_white_space.ravel()[last_two]
+    return marks[is_first_space | _is_one_of(data[marks - 1], ascii_letters)]
+
+
+def _is_one_of(data: np.ndarray, characters: str) -> np.ndarray:
+    table = bytes(chr(byte) in characters for byte in range(256))
+    return np.frombuffer(data.tobytes().translate(table), bool)

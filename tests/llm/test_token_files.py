@@ -37,7 +37,8 @@ def test_the_sample_equals_whole_texts_through_the_library(spark, sample_dir, sa
 @pytest.mark.parametrize("name", [queries.BYTE_TOKENIZER, "word_bpe_49k.json"])
 def test_odd_rows_and_odd_white_space_are_read_back(spark, tmp_path, name):
     chance = random.Random(5)
-    parts = [" ", " ", " ", "\n", "\t", " ", " ", "　", "\x1c", "\x85", "é", "a", "'s", "7", "<|endoftext|>"]
+    parts = [" ", " ", " ", "\n", "\t", "\xa0", "\u2009", "\u3000", "\x1c", "\x85", "é", "a", "'s", "7"]
+    parts += ["<|endoftext|>", ".", ",", "'", "ß"]
     rows = odd_rows() + [(100 + at, "".join(chance.choices(parts, k=80))) for at in range(200)]
     assert_rows(written(spark, rows, tmp_path, name), plain_tokens(rows, name))
 
@@ -63,7 +64,7 @@ def test_the_layout_allows_selective_reads(spark, tmp_path, encoding, stored_as)
 
 def test_a_full_cache_forgets_words_but_no_ids(monkeypatch):
     monkeypatch.setattr(word_cache, "CACHED_WORDS", 20)
-    cache = WordCache(lambda words: [word.encode() for word in words], by_word=True)
+    cache = WordCache(lambda words: [list(word.encode()) for word in words], by_word=True)
     for seed in range(20):
         assert cache.encode(pa.array([prose(seed), ""])).to_pylist() == [list(prose(seed).encode()), []]
-    assert len(cache._known) <= 20 + 60
+    assert 0 < len(cache) <= 20
