@@ -37,6 +37,8 @@ def slices(batches: Iterator[pa.RecordBatch], by: str, size: int) -> Iterator[pa
         firsts = np.unique(starts // size, return_index=True)[1]
         for first, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(first, end - first)
+    # The worker lives on between tasks, and Arrow's allocator would hold on to all that it ever used.
+    pa.default_memory_pool().release_unused()
 
 
 class PerWorker(Generic[Made]):

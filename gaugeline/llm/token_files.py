@@ -21,7 +21,9 @@ from tokenizers import Tokenizer
 from gaugeline.llm.corpus import texts
 from gaugeline.llm.tasks import Columns, PerWorker, map_slices, offsets, slices
 from gaugeline.llm.word_cache import SLICE_BYTES, WORD_END, WordCache
+from gaugeline.session import session_settings
 from gaugeline.storage.folders import escape_glob
+from gaugeline.storage.scratch import materialize
 
 TOKENS_SCHEMA = "doc_id long, part int, start_in_part long, n_tokens long, ids array<int>"
 PARTS_SCHEMA = "part int, part_start long"
@@ -30,6 +32,11 @@ ENCODINGS = {
     "dictionary": {"parquet.enable.dictionary": "false", "parquet.enable.dictionary#ids.list.element": "true"},
     "delta": {"parquet.enable.dictionary": "false", "parquet.writer.version": "v2"},
 }
+# Spark sizes its batches for narrow rows. With thousands of ids in each, they would take hundreds of megabytes.
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES),
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+}
 
 
 def write_token_files(
@@ -69,7 +76,8 @@ def write_token_files(
         "parquet.page.size.row.check.max": page_rows,
     }
     encoded = ordered.withColumn("part", F.spark_partition_id()).mapInArrow(encode, TOKENS_SCHEMA)
-    encoded.write.options(**options).parquet(f"{location}/tokens")
+    with session_settings(spark, SMALL_BATCHES):
+        encoded.write.options(**options).parquet(f"{location}/tokens")
     sizes = _table(spark, location, "tokens", TOKENS_SCHEMA).groupBy("part").agg(F.sum("n_tokens").alias("size"))
     before = F.sum("size").over(Window.orderBy("part")) - F.col("size")
     sizes.select("part", before.alias("part_start")).write.parquet(f"{location}/parts")
@@ -96,7 +104,8 @@ def checksums(tokens: DataFrame) -> DataFrame:
         return {"doc_id": batch["doc_id"], "start": batch["start"], "n_tokens": np.diff(bounds), "ids_crc32": sums}
 
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
-    return map_slices(tokens.select("doc_id", "start", "ids"), work, schema, by="ids")
+    with session_settings(tokens.sparkSession, SMALL_BATCHES):
+        return materialize(map_slices(tokens.select("doc_id", "start", "ids"), work, schema, by="ids"))
 
 
 def _table(spark: SparkSession, location: str, name: str, schema: str) -> DataFrame:
