@@ -144,16 +144,21 @@ def _suspect_passages(docs: DataFrame, window_filter: np.ndarray, widths: Sequen
 
 def _covered_tokens(passage_windows: DataFrame, item_windows: DataFrame) -> DataFrame:
     """Per passage, item and way of reading them: how many of the item's `tokens` consistent windows have `covered`."""
-    hits = passage_windows.alias("found").join(item_windows.alias("item"), ["as_written", "window", "width"])
-    pair, position = ["passage", "item_id", "as_written"], F.col("item.position")
-    fillings = F.arrays_zip(F.col("item.slots").alias("asked"), F.col("found.slots").alias("given"))
-    alignments = hits.groupBy(*pair, "item.tokens", F.col("found.position") - position).agg(
+    key = F.xxhash64("as_written", "window", "width").alias("key")
+    use = F.struct("item_id", "position", "tokens", "slots")
+    uses = item_windows.groupBy(key).agg(F.collect_list(use).alias("uses"))
+    found = materialize(passage_windows.select(key, "passage", "as_written", "width", "position", "slots"))
+    hits = with_facts(found, uses, "key").withColumn("item", F.explode("uses"))
+    position = F.col("item.position")
+    fillings = F.arrays_zip(F.col("item.slots").alias("asked"), F.col("slots").alias("given"))
+    alignments = hits.groupBy("passage", "as_written", "item.item_id", "item.tokens", F.col("position") - position).agg(
         _united(F.sequence(position, position + F.col("width") - 1)).alias("places"),
         _united(fillings).alias("fillings"),
     )
     names = F.filter("fillings", lambda filling: filling["asked"] % 2 != 0)
     consistent = alignments.where(_all_differ(F.col("fillings.asked")) & _all_differ(names["given"]))
-    return consistent.groupBy(*pair, "tokens").agg(F.size(_united(F.col("places"))).alias("covered"))
+    pairs = consistent.groupBy("passage", "as_written", "item_id", "tokens")
+    return pairs.agg(F.size(_united(F.col("places"))).alias("covered"))
 
 
 def _united(arrays: Column) -> Column:
