@@ -1,7 +1,7 @@
 """Working space and intermediate results that survive the loss of executors."""
 
+import os
 import re
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -13,18 +13,21 @@ from pyspark.sql.types import StructType
 from gaugeline.storage.folders import Folder, escape_glob
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_SCRATCH_VARIABLE = "GAUGELINE_SCRATCH"
 
 
 def shared_location(spark: SparkSession) -> str:
-    """The folder that the cluster names for checkpoints. Only a one-machine session may go without."""
+    """The folder that the cluster names for checkpoints. Only a one-machine session may go without.
+
+    That uses the folder in the environment variable `GAUGELINE_SCRATCH`, or else one in its warehouse.
+    """
     context = spark.sparkContext
     named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if named:
         return named
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="gaugeline-"))
-    return context.getCheckpointDir()
+    return os.environ.get(LOCAL_SCRATCH_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
 
 
 def new_location(spark: SparkSession, label: str) -> str:

@@ -97,14 +97,18 @@ def test_a_drop_folder_removes_nothing_outside_itself(spark, tmp_path):
     assert outsider.exists()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    def cluster(**settings: str) -> SimpleNamespace:
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-        return SimpleNamespace(conf=settings, sparkContext=context)
-
-    assert shared_location(cluster(**{"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
+def test_only_one_machine_may_go_without_a_shared_folder(monkeypatch):
+    def session(master: str, settings: dict[str, str]) -> SimpleNamespace:
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf={"spark.sql.warehouse.dir": "/tables"} | settings, sparkContext=context)
+
+    monkeypatch.delenv("GAUGELINE_SCRATCH", raising=False)
+    assert shared_location(session("local[2]", {})) == "/tables/scratch"
+    monkeypatch.setenv("GAUGELINE_SCRATCH", "/chosen")
+    assert shared_location(session("local[2]", {})) == "/chosen"
+    assert shared_location(session("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_location(cluster())
+        shared_location(session("yarn", {}))
 
 
 def test_many_appends_leave_few_folders_and_a_view_follows_them(spark, tmp_path, monkeypatch):
