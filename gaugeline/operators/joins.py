@@ -38,7 +38,9 @@ def with_salted_lookup(
     lookup = lookup.withColumn("_salts", F.greatest(F.ceil(F.col(row_count) / share), F.lit(1)))
     salts = F.col("_salts")
     marked = with_lookup(rows, F.broadcast(lookup.where(salts > 1).select(*keys, salts)), keys)
-    scattered = marked.withColumn("_salt", F.zeroifnull(F.pmod(F.xxhash64(*rows.columns), salts)))
+    # The partition scatters even identical rows, and unlike a random number it is the same when a task is retried.
+    chance = F.xxhash64(*rows.columns, F.spark_partition_id())
+    scattered = marked.withColumn("_salt", F.zeroifnull(F.pmod(chance, salts)))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return with_lookup(scattered, repeated, [*keys, "_salt"], "inner").drop("_salts", "_salt")
 

@@ -13,6 +13,7 @@ from gaugeline.functions.folds import greatest, row_count
 from gaugeline.functions.readings import health_flag
 from gaugeline.functions.times import DAY, EPOCH, ceil_div, from_micros, micros, to_micros
 from gaugeline.operators.history import spans
+from gaugeline.operators.joins import with_salted_lookup
 from gaugeline.operators.ordered import OrderedGroups
 from gaugeline.schemas import MESSAGE_ID
 from gaugeline.storage.scratch import materialize
@@ -59,12 +60,13 @@ def timeline(history: DataFrame) -> DataFrame:
     """
     versions = _winners(_lasting_versions(history), "start", "end")
     edges = _lasting_versions(history).select("sensor_id", F.explode(F.array("start", "end")).alias("at"))
-    ordered = OrderedGroups.of(edges, ["sensor_id"], ["at"], drop_repeats=True)
+    ordered = OrderedGroups.of(edges.groupBy("sensor_id", "at").count(), ["sensor_id"], ["at"], at_most=edges.count())
     moments = materialize(ordered.with_running(stretch=row_count()).rows)
 
     covering = versions
     for edge, number in (("start", "first"), ("end", "beyond")):
-        covering = covering.join(moments.withColumnsRenamed({"at": edge, "stretch": number}), ["sensor_id", edge])
+        numbered = moments.withColumnsRenamed({"at": edge, "stretch": number})
+        covering = with_salted_lookup(covering, numbered, ["sensor_id", edge], "count").drop("count")
     first, beyond, width, stretch = F.col("first"), F.col("beyond"), F.col("width"), F.col("stretch")
     levels = F.sequence(F.lit(0), F.length(F.bin(beyond - first)) - 1)
     outermost = F.array(first + F.pmod(-first, width), beyond - F.pmod(beyond, width) - width)
@@ -79,7 +81,7 @@ def timeline(history: DataFrame) -> DataFrame:
         runs = _winners(runs, "stretch", "width").select(
             "sensor_id", "version", pieces.alias("stretch"), F.least(width, F.lit(step)).alias("width")
         )
-    return moments.join(_winners(runs, "stretch"), ["sensor_id", "stretch"], "left").drop("stretch")
+    return moments.join(_winners(runs, "stretch"), ["sensor_id", "stretch"], "left").drop("stretch", "count")
 
 
 def readings_as_of(silver: DataFrame, history: DataFrame) -> DataFrame:
