@@ -7,17 +7,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from gaugeline.operators import quality
-from gaugeline.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 
 def _logged(report: DataFrame, verdict: str, message: str) -> DataFrame:
     """Log each line of a report, which has one row per check, and return it without computing it again."""
-    report = materialize(report)
-    for line in report.collect():
-        log.log(logging.INFO if line[verdict] else logging.WARNING, message, line.asDict())
-    return report
+    lines = report.toArrow()
+    for line in lines.to_pylist():
+        log.log(logging.INFO if line[verdict] else logging.WARNING, message, line)
+    return report.sparkSession.createDataFrame(lines, report.schema)
 
 
 def check_rows(rows: DataFrame, checks: Sequence[quality.Check]) -> DataFrame:

@@ -25,20 +25,23 @@ class Restatement:
         home, no_readings = Folder.at(spark, home), _readings(empty_frame(spark, schemas.WIDE_READING))
         self.staging = Table(spark, home / "staging", no_readings.schema, ["day"])
         self.gold = Table(spark, home / "gold", _figures(no_readings).schema, ["day"])
-        self.restated = Table(spark, home / "restated", partition_by=["day"])
+        self.restated = Table(spark, home / "restated")
+        self._file_days = Table(spark, home / "file_days")
 
     def load(self, files: DataFrame, step: Step) -> None:
         """Let the wide rows of some files take the place of all readings that came from files of the same names.
 
-        Only the days on which those have readings, old or new, are rewritten. The touched groups are stored before
-        anything changes and gold changes in one commit, so a stopped load is finished by repeating it.
+        Only the days on which those have readings, old or new, are read or rewritten. The touched groups are stored
+        first and gold changes in one commit, so a stopped load is finished by repeating it.
         """
         with cached(files.select(F.col("file_name").alias("metadata_filename")).distinct()) as names:
             new = _readings(files)
-            moved = self.staging.read().join(names, "metadata_filename", "left_semi").unionByName(new)
-            touched = moved.withColumn("observation_hour", hour_of("ingestion_timestamp")).select(*GROUP, "day")
-            before = self.gold.read().selectExpr(*GROUP, "day", "reading_count old_count", "health_status old_status")
-            days = self.restated.replace(with_lookup(touched.distinct(), before, [*GROUP, "day"]), step).partitions()
+            index = self._file_days.append(new.select("metadata_filename", "day").distinct(), step).read()
+            days = [day for (day,) in index.join(names, "metadata_filename").select("day").distinct().collect()]
+            moved = self.staging.read(days).join(names, "metadata_filename", "left_semi").unionByName(new)
+            touched = moved.withColumn("observation_hour", hour_of("ingestion_timestamp")).select(*GROUP).distinct()
+            before = self.gold.read(days).selectExpr(*GROUP, "reading_count old_count", "health_status old_status")
+            self.restated.replace(with_lookup(touched, before, GROUP), step)
             others = self.staging.read(days).join(names, "metadata_filename", "left_anti")
             self.staging.replace(new.unionByName(others), step, days)
         groups, is_touched = self.restated.read().alias("touched"), same_keys("hours", "touched", GROUP)
