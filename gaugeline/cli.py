@@ -17,8 +17,8 @@ from gaugeline.jobs.retention import StagingRetention
 from gaugeline.jobs.scheduled import ScheduledRun
 from gaugeline.plans import named_queries
 from gaugeline.session import build_session
-from gaugeline.sources.topic import DEFAULT_TOPIC, kafka_messages, recorded_messages
-from gaugeline.storage.folders import Folder
+from gaugeline.sources.topic import DEFAULT_TOPIC, Replay, kafka_messages, recorded_messages
+from gaugeline.storage.folders import Folder, escape_glob
 from gaugeline.storage.ledger import Patience
 from gaugeline.storage.table import Table, tables_under
 from gaugeline.streaming.activity import ArrivalMonitor, Sessions
@@ -74,11 +74,15 @@ def run_schedule(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    job = stream_job(spark, args)
     messages = kafka_messages(spark, args.kafka, args.topic) if args.kafka else recorded_messages(spark, args.recording)
-    if args.once:
-        stream_job(spark, args).catch_up(messages)
+    if not args.once:
+        job.follow(messages, timedelta(seconds=args.every))
+    elif job.needs_sending_order and args.recording:
+        recorded = spark.read.schema(schemas.MESSAGE).parquet(escape_glob(args.recording), recursiveFileLookup=True)
+        job.replay(Replay.in_sending_order(recorded))
     else:
-        stream_job(spark, args).follow(messages, timedelta(seconds=args.every))
+        job.catch_up(messages)
 
 
 def run_retention(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -1,6 +1,6 @@
 """The streaming jobs, run over a data folder's recording of the topic until it is used up."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,11 +22,6 @@ def _run(job: StreamJob, data_dir: str) -> DataFrame:
     return job.catch_up(recorded_messages(job.spark, table_path(data_dir, "sensor_messages"))).read()
 
 
-def _replay(job: StreamJob, replay: Replay) -> DataFrame:
-    replay.feed(job.start(replay.stream, every=timedelta(0)))
-    return job.read()
-
-
 def stream_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each message once in an append-only table of semi-structured metadata and content."""
     return _run(Landing(spark, new_folder(spark, "landing")), data_dir)
@@ -45,7 +40,7 @@ def stream_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_master_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the master from the topic in daily micro-batches, under one global high-water mark."""
     replay = Replay.by_day(read_table(spark, data_dir, "sensor_messages"))
-    return _replay(MasterMerge(spark, new_folder(spark, "master")), replay)
+    return MasterMerge(spark, new_folder(spark, "master")).replay(replay).read()
 
 
 def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +66,7 @@ def stream_silver_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_health_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert whenever a series' health flag changes, recoveries included."""
     replay = Replay.in_sending_order(read_table(spark, data_dir, "sensor_messages"))
-    return _replay(HealthChanges(spark, new_folder(spark, "health-changes")), replay)
+    return HealthChanges(spark, new_folder(spark, "health-changes")).replay(replay).read()
 
 
 def stream_heat_vibration(spark: SparkSession, data_dir: str) -> DataFrame:

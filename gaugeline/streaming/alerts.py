@@ -43,6 +43,8 @@ class HealthChanges(StreamJob):
     spread over tasks when one sensor floods a batch.
     """
 
+    needs_sending_order = True
+
     def __init__(self, spark: SparkSession, home: Location):
         super().__init__(spark, home)
         self.alerts = Table(spark, self.home / "alerts", HEALTH_CHANGE)

@@ -11,16 +11,22 @@ from pyspark.sql.types import StructType
 
 from gaugeline.functions.times import date_of
 from gaugeline.schemas import DATE, schema_of
+from gaugeline.session import session_settings
+from gaugeline.sources.topic import Replay
 from gaugeline.storage.folders import Folder, Location
 from gaugeline.storage.merges import missing_from
 from gaugeline.storage.scratch import cached
 from gaugeline.storage.table import Step, Table
 
+# Lets Spark merge the small partitions of a cached result too, so that a small batch makes few files.
+SIZED_CACHES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 class StreamJob(ABC):
     """Keeps tables under `home` current from a stream of messages, and continues where it stopped."""
 
     output_mode = "append"
+    needs_sending_order = False
 
     def __init__(self, spark: SparkSession, home: Location):
         self.spark = spark
@@ -63,6 +69,11 @@ class StreamJob(ABC):
         self.on_idle()
         return self
 
+    def replay(self, recording: Replay) -> Self:
+        """Process a recording turn by turn, then stop."""
+        recording.feed(self.start(recording.stream, every=timedelta(0)))
+        return self
+
     def follow(self, messages: DataFrame, every: timedelta) -> None:
         """Process messages as they come, until the query is stopped."""
         query = self.start(messages, every)
@@ -80,28 +91,34 @@ class StreamJob(ABC):
                 table.compact(min_writes)
 
     def _apply_whole(self, batch: DataFrame, step: Step) -> None:
-        if self.output_mode == "append":
-            return self.apply(batch, step)
-        # Spark's state advances only if the batch is computed in full, even when the tables already have it.
-        with cached(batch):
-            batch.count()
-            self.apply(batch, step)
+        with session_settings(batch.sparkSession, SIZED_CACHES):
+            if self.output_mode == "append":
+                return self.apply(batch, step)
+            # Spark's state advances only if the batch is computed in full, even when the tables already have it.
+            with cached(batch):
+                batch.count()
+                self.apply(batch, step)
 
 
 class DistinctLog(Table):
     """An append-only table that takes each key once, partitioned by the date of a `time` that copies share."""
 
     def __init__(self, spark: SparkSession, location: Location, schema: StructType, keys: tuple[str, ...], time: str):
-        super().__init__(spark, location, schema_of(schema, day=DATE), ["day"])
+        super().__init__(spark, location, schema_of(schema, day=DATE), ["day"], rebalance=False)
         self._keys, self._time = keys, time
 
     def add_new(self, rows: DataFrame, step: Step) -> DataFrame:
         """Append one copy of each row whose keys are new, and return those. Repeating the latest step does too."""
-        with cached(rows.dropDuplicates(list(self._keys))) as distinct:
+        with cached(rows), cached(self.distinct(rows)) as distinct:
             return self.add_distinct(distinct, step)
 
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """One copy of each row of a micro-batch. Its only shuffle is by time, so files are few and easy to skip."""
+        position = list(dict.fromkeys([self._time, *self._keys]))
+        return rows.repartitionByRange(*position).dropDuplicates(position)
+
     def add_distinct(self, rows: DataFrame, step: Step) -> DataFrame:
-        """`add_new` for rows that are cheap to read again and hold no key twice."""
+        """`add_new` for rows that come from `distinct` and are cheap to read again."""
         if not self.has_applied(step):
             new = missing_from(self, rows, self._keys, self._time)
             self.append(new.withColumn("day", date_of(self._time)), step)

@@ -37,7 +37,7 @@ class Landing(StreamJob):
         is_object = F.col("record_content").isNotNull()
         with (
             session_settings(batch.sparkSession, REPEATED_FIELDS_ALLOWED),
-            cached(self._parsed(batch.dropDuplicates(list(MESSAGE_ID)))) as parsed,
+            cached(self._parsed(self.records.distinct(batch))) as parsed,
         ):
             self.dead_letters.add_distinct(parsed.where(~is_object).select(*MESSAGE.names), step)
             self.records.add_distinct(parsed.where(is_object).select(*LANDED_RECORD.names), step)

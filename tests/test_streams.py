@@ -250,7 +250,6 @@ def test_a_backlog_is_drained_in_bounded_batches_and_decoded_as_in_batch(spark,
 
 def test_a_shuffled_recording_is_replayed_in_sending_order(spark, tmp_path, odd_tables, odd_data):
     replay = Replay.in_sending_order(frame(spark, odd_tables["sensor_messages"], schemas.MESSAGE), batch_messages=500)
-    job = HealthChanges(spark, tmp_path / "home")
-    replay.feed(job.start(replay.stream, every=timedelta(0)))
+    job = HealthChanges(spark, tmp_path / "home").replay(replay)
     assert list(job.alerts.steps().values()) == [2]
     assert_matches_sql(job.read(), SQL["stream_health_changes"], odd_data)

@@ -18,7 +18,8 @@ from tests.samples import BAD_NUMBERS, BAD_PAYLOADS, BAD_TIMES, NAN, at, frame,
 
 
 def test_each_fault_is_given_its_reason(spark):
-    cases = {text: "not_object" for text in BAD_PAYLOADS} | {None: "no_payload"}
+    almost = ['{"a": 1}]', '{"sensor_id": "a",}', '{"sensor_id": "a", "b": {"c": 1}', '{"sensor_id": "a", "b": "}']
+    cases = {text: "not_object" for text in BAD_PAYLOADS + almost} | {None: "no_payload"}
     cases |= {payload("a", value, "junk"): "bad_value" for value in [*BAD_NUMBERS, "", "1\n", True, [1], {"raw": 1}]}
     cases |= {payload("a", 1, time): "bad_time" for time in [*BAD_TIMES, "", 5, "2024-03-09 01:00:00.1234567"]}
     assert dict(bronze.quarantine(messages(spark, cases)).select("payload", "reason").collect()) == cases
