@@ -25,6 +25,7 @@ UNDETERMINED = "und"
 WHOLE_WORD = 0
 BACKOFF = (WHOLE_WORD, 4, 3, 2, 1)
 FLOOR_MARGIN = 2.0
+MAX_LANGUAGES = 2_000
 COUNTED_BYTES = 1 << 23
 COUNTED_AT_ONCE = 1 << 19
 
@@ -84,7 +85,9 @@ def fit_language_model(docs: DataFrame, max_entries: int = 1_000_000) -> Languag
     labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), whole_text())
     partial = labelled.mapInArrow(_counts, "lang string, length int, key long, count long")
     counts = materialize(partial.groupBy("lang", "length", "key").agg(F.sum("count").alias("count")))
-    languages = sorted(row["lang"] for row in counts.select("lang").distinct().collect())
+    languages = sorted(row["lang"] for row in counts.select("lang").distinct().take(MAX_LANGUAGES + 1))
+    if len(languages) > MAX_LANGUAGES:
+        raise ValueError(f"The lang column has over {MAX_LANGUAGES} different values")
     room = max_entries // max(len(languages) * len(BACKOFF), 1)
     limits = F.broadcast(_least_kept_counts(counts, room))
     kept = counts.join(limits, ["lang", "length"]).where(F.col("count") >= F.col("least"))
@@ -113,7 +116,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
-    """The rows, with all their columns, whose text is in a language of the model with at least `min_score`."""
+    """The rows, with all their columns, whose text is in a language of the model with at least `min_score`.
+
+    A model that has learned nothing is no ground for emptying a corpus; it rejects only the texts without a letter.
+    """
+    if not model.languages:
+        return without(docs, texts(docs).where(~F.col("text").rlike(r"\p{L}")))
     is_rejected = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score)
     return without(docs, identify_languages(docs, model).where(is_rejected))
 

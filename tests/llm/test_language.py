@@ -87,3 +87,5 @@ def test_an_empty_table_teaches_nothing(spark):
     nothing = language.fit_language_model(documents(spark, []))
     assert language.identify_languages(documents(spark, []), nothing).collect() == []
     assert_rows(language.identify_languages(documents(spark, [(1, "word")]), nothing), [(1, "und", 0.0)])
+    kept = language.drop_unidentified(documents(spark, [(1, "word"), (2, "12"), (3, None)]), nothing)
+    assert_rows(kept.select("doc_id"), [(1,)])

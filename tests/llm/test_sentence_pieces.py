@@ -1,6 +1,8 @@
 import random
+import struct
 from itertools import cycle, islice
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -30,6 +32,26 @@ def library_rows(library, rows: list[tuple]) -> list[tuple]:
     return [(doc_id, ids, len(ids), library.decode(ids) == text) for doc_id, text, ids in encoded]
 
 
+def unigram_model(scores: dict[str, float]) -> bytes:
+    """A model file with default settings: per piece its text, its score and whether it is normal (1) or unknown (2)."""
+    pieces = [("<unk>", 0.0, 2), *((piece, score, 1) for piece, score in scores.items())]
+    records = (
+        bytes([10, len(piece.encode())]) + piece.encode() + struct.pack("<BfBB", 21, score, 24, kind)
+        for piece, score, kind in pieces
+    )
+    return b"".join(bytes([10, len(record)]) + record for record in records)
+
+
+def test_a_unigram_model_gets_the_ids_of_the_library():
+    chance = random.Random(9)
+    pieces = {*"abc▁", *("".join(chance.choices("abc▁", k=chance.randint(2, 5))) for _ in range(60))}
+    # Whole multiples of a power of two add up exactly, in the library's precision as in ours.
+    model = unigram_model({piece: -chance.randint(1024, 9000) / 1024 for piece in sorted(pieces)})
+    texts = ["".join(chance.choices("aabbcc  ?", k=chance.randrange(120))) for _ in range(300)]
+    found = sentence_pieces.PieceCodec(model).encode(pa.array(texts)).to_pylist()
+    assert found == SentencePieceProcessor(model_proto=model).encode(texts)
+
+
 def test_the_sample_gets_the_ids_of_the_library(spark, library, sample_dir, sample_rows):
     expected = library_rows(library, sample_rows)
     assert all(row[-1] for row in expected)
