@@ -17,7 +17,7 @@ from gaugeline.storage.scratch import materialize
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the rows that have a `lang`, and drop texts without letters or in none of them.
 
-    If no row has a `lang`, no language is known and every text goes.
+    If no row has a `lang`, nothing can be learned and only the texts without letters go.
     """
     return language.drop_unidentified(docs, language.fit_language_model(docs))
 
