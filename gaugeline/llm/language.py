@@ -26,7 +26,7 @@ WHOLE_WORD = 0
 BACKOFF = (WHOLE_WORD, 4, 3, 2, 1)
 FLOOR_MARGIN = 2.0
 MAX_LANGUAGES = 2_000
-COUNTED_BYTES = 1 << 23
+COUNTED_BYTES = 1 << 22
 COUNTED_AT_ONCE = 1 << 19
 
 

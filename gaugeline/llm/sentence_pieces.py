@@ -17,8 +17,9 @@ from sentencepiece import SentencePieceProcessor
 from gaugeline.llm.corpus import texts
 from gaugeline.llm.tasks import Columns, PerWorker, byte_buffers, from_byte_buffers, map_slices, offsets
 from gaugeline.llm.viterbi import Segmenter
-from gaugeline.llm.word_cache import SLICE_BYTES, WORD_END, WordCache
+from gaugeline.llm.word_cache import WORD_END, WordCache
 
+SLICE_BYTES, CACHED_WORDS = 1 << 20, 400_000
 # How SentencePiece writes a space inside a piece, and how it shows an unknown piece.
 SPACE_MARK, UNKNOWN_SURFACE = "▁", " ⁇ "
 
@@ -47,7 +48,7 @@ class PieceCodec:
         # If no piece runs past the end of a word, all paths meet there, and each word need be searched only once.
         # The unknown piece, which a model without byte pieces uses for a whole run of characters, may do so.
         by_word = bool(self._byte_ids) and not any(map(WORD_END.search, scores))
-        self._cache = WordCache(lambda words: list(map(self._word_ids, words)), by_word)
+        self._cache = WordCache(lambda words: list(map(self._word_ids, words)), by_word, CACHED_WORDS)
 
     def encode(self, values: pa.Array) -> pa.ListArray:
         normalised = [self._library.normalize(text).replace(SPACE_MARK, " ") for text in values.to_pylist()]

@@ -20,11 +20,12 @@ from tokenizers import Tokenizer
 
 from gaugeline.llm.corpus import texts
 from gaugeline.llm.tasks import Columns, PerWorker, map_slices, offsets, slices
-from gaugeline.llm.word_cache import SLICE_BYTES, WORD_END, WordCache
+from gaugeline.llm.word_cache import WORD_END, WordCache
 from gaugeline.session import session_settings
 from gaugeline.storage.folders import escape_glob
 from gaugeline.storage.scratch import materialize
 
+SLICE_BYTES, CACHED_WORDS = 1 << 22, 1_000_000
 TOKENS_SCHEMA = "doc_id long, part int, start_in_part long, n_tokens long, ids array<int>"
 PARTS_SCHEMA = "part int, part_start long"
 # Parquet's writer settings for each encoding of the ids. Without a dictionary its second version stores deltas.
@@ -122,7 +123,7 @@ def _encoder(definition: str) -> WordCache:
     def encode(words: list[str]) -> list[list[int]]:
         return [encoded.ids for encoded in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    return WordCache(encode, by_word=_splits_at_word_ends(json.loads(definition)))
+    return WordCache(encode, _splits_at_word_ends(json.loads(definition)), CACHED_WORDS)
 
 
 def _splits_at_word_ends(definition: dict) -> bool:

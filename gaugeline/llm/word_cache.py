@@ -12,8 +12,7 @@ import pyarrow.compute as pc
 
 from gaugeline.llm.tasks import byte_buffers, from_byte_buffers, lists
 
-SLICE_BYTES = 1 << 22
-CACHED_WORDS, CACHED_LENGTH = 1_000_000, 32
+CACHED_LENGTH = 32
 WORDS_AT_ONCE = 2048
 ID_BYTES = 4
 # A word ends where a space or line feed follows anything but white space, and where a stop follows an ASCII letter.
@@ -28,10 +27,13 @@ def tokenizer_file(name: str) -> Path:
 
 
 class WordCache:
-    """Wraps `encode`, a function from texts to their ids. Without `by_word` every text is passed to it whole."""
+    """Wraps `encode`, a function from texts to their ids. Without `by_word` every text is passed to it whole.
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], by_word: bool):
-        self._encode, self._by_word = encode, by_word
+    Each call goes through all `capacity` words, so it should bring texts of at least twice as many bytes.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], by_word: bool, capacity: int):
+        self._encode, self._by_word, self._capacity = encode, by_word, capacity
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
         self._uses = np.zeros(0, np.float32)
 
@@ -63,7 +65,7 @@ class WordCache:
         self._uses = np.append(self._uses, np.zeros(len(new), np.float32))
         self._uses[places] += 1
         found = self._ids.take(places)
-        if len(self) > CACHED_WORDS or self._words.nbytes > CACHED_WORDS * CACHED_LENGTH:
+        if len(self) > self._capacity or self._words.nbytes > self._capacity * CACHED_LENGTH:
             self._forget()
         return found
 
@@ -74,7 +76,7 @@ class WordCache:
     def _forget(self) -> None:
         """Keep the short words that were used most, and halve their counts so that newer words can overtake them."""
         short = np.flatnonzero(pc.binary_length(self._words).to_numpy() <= CACHED_LENGTH)
-        kept = np.sort(short[np.argsort(-self._uses[short], kind="stable")[: CACHED_WORDS * 3 // 4]])
+        kept = np.sort(short[np.argsort(-self._uses[short], kind="stable")[: self._capacity * 3 // 4]])
         self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), self._uses[kept] / 2
 
 

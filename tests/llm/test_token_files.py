@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from gaugeline.llm import queries, token_files, word_cache
+from gaugeline.llm import queries, token_files
 from gaugeline.llm.word_cache import WordCache, tokenizer_file
 from gaugeline.session import session_settings
 from tests.comparison import assert_rows
@@ -62,9 +62,8 @@ def test_the_layout_allows_selective_reads(spark, tmp_path, encoding, stored_as)
     assert "ids" not in tokens.select("start", "n_tokens")._jdf.queryExecution().executedPlan().toString()
 
 
-def test_a_full_cache_forgets_words_but_no_ids(monkeypatch):
-    monkeypatch.setattr(word_cache, "CACHED_WORDS", 20)
-    cache = WordCache(lambda words: [list(word.encode()) for word in words], by_word=True)
+def test_a_full_cache_forgets_words_but_no_ids():
+    cache = WordCache(lambda words: [list(word.encode()) for word in words], by_word=True, capacity=20)
     for seed in range(20):
         assert cache.encode(pa.array([prose(seed), ""])).to_pylist() == [list(prose(seed).encode()), []]
     assert 0 < len(cache) <= 20
