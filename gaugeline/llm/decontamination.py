@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.llm.characters import Characters
 from gaugeline.llm.corpus import identified_texts, whole_text, with_facts, without
-from gaugeline.llm.tasks import SLICE_SIZE, Columns, lists, map_slices, offsets, ranges, slices
+from gaugeline.llm.tasks import SLICE_SIZE, Columns, lists, map_batches, map_slices, offsets, ranges, slices
 from gaugeline.llm.templates import NAME, WORDING, Tokens, tokenise
 from gaugeline.storage.scratch import materialize
 
@@ -87,7 +87,7 @@ def _windows(rows: DataFrame, key: str, widths: Sequence[int]) -> DataFrame:
                     }
                     yield pa.record_batch(columns)
 
-    return rows.mapInArrow(run, f"{key} {rows.schema[key].dataType.simpleString()}, {WINDOW_SCHEMA}")
+    return map_batches(rows, run, f"{key} {rows.schema[key].dataType.simpleString()}, {WINDOW_SCHEMA}")
 
 
 def _slot_values(tokens: Tokens, firsts: np.ndarray, width: int) -> pa.ListArray:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.llm.characters import Characters, SpanHashes, lower_point, runs
 from gaugeline.llm.corpus import texts, whole_text, without
-from gaugeline.llm.tasks import Columns, PerWorker, map_slices, offsets, ranges, slices
+from gaugeline.llm.tasks import Columns, PerWorker, map_batches, map_slices, offsets, ranges, slices
 from gaugeline.storage.scratch import materialize
 
 UNDETERMINED = "und"
@@ -83,7 +83,7 @@ def fit_language_model(docs: DataFrame, max_entries: int = 1_000_000) -> Languag
     equally frequent entries stay or go together. A repeated row counts each time.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), whole_text())
-    partial = labelled.mapInArrow(_counts, "lang string, length int, key long, count long")
+    partial = map_batches(labelled, _counts, "lang string, length int, key long, count long")
     counts = materialize(partial.groupBy("lang", "length", "key").agg(F.sum("count").alias("count")))
     languages = sorted(row["lang"] for row in counts.select("lang").distinct().take(MAX_LANGUAGES + 1))
     if len(languages) > MAX_LANGUAGES:

@@ -12,11 +12,25 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 SLICE_SIZE = 1 << 19
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 22
 
 Columns = Mapping[str, pa.Array | np.ndarray]
 Made = TypeVar("Made")
 
 
+def map_batches(
+    rows: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """`mapInArrow` over wide rows.
+
+    Spark's default batches of 64 MB cost an executor hundreds of megabytes outside its heap. A result is computed
+    after this returns, so a smaller size is set for the session, unless the session has chosen one.
+    """
+    if rows.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+    return rows.mapInArrow(run, schema)
+
+
 def map_slices(
     rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str, by: str = "text", size: int = SLICE_SIZE
 ) -> DataFrame:
@@ -26,7 +40,7 @@ def map_slices(
         for part in slices(batches, by, size):
             yield pa.record_batch(dict(work(part)))
 
-    return rows.mapInArrow(run, schema)
+    return map_batches(rows, run, schema)
 
 
 def slices(batches: Iterator[pa.RecordBatch], by: str, size: int) -> Iterator[pa.RecordBatch]:

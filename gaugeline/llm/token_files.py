@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gaugeline.llm.corpus import texts
-from gaugeline.llm.tasks import Columns, PerWorker, map_slices, offsets, slices
+from gaugeline.llm.tasks import Columns, PerWorker, map_batches, map_slices, offsets, slices
 from gaugeline.llm.word_cache import WORD_END, WordCache
 from gaugeline.session import session_settings
 from gaugeline.storage.folders import escape_glob
@@ -33,11 +33,8 @@ ENCODINGS = {
     "dictionary": {"parquet.enable.dictionary": "false", "parquet.enable.dictionary#ids.list.element": "true"},
     "delta": {"parquet.enable.dictionary": "false", "parquet.writer.version": "v2"},
 }
-# Spark sizes its batches for narrow rows. With thousands of ids in each, they would take hundreds of megabytes.
-SMALL_BATCHES = {
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES),
-    "spark.sql.parquet.columnarReaderBatchSize": "128",
-}
+# Spark reads 4,096 rows at a time. With thousands of ids in each, those would take hundreds of megabytes.
+SMALL_BATCHES = {"spark.sql.parquet.columnarReaderBatchSize": "128"}
 
 
 def write_token_files(
@@ -76,9 +73,8 @@ def write_token_files(
         "parquet.page.size.row.check.min": 1,
         "parquet.page.size.row.check.max": page_rows,
     }
-    encoded = ordered.withColumn("part", F.spark_partition_id()).mapInArrow(encode, TOKENS_SCHEMA)
-    with session_settings(spark, SMALL_BATCHES):
-        encoded.write.options(**options).parquet(f"{location}/tokens")
+    encoded = map_batches(ordered.withColumn("part", F.spark_partition_id()), encode, TOKENS_SCHEMA)
+    encoded.write.options(**options).parquet(f"{location}/tokens")
     sizes = _table(spark, location, "tokens", TOKENS_SCHEMA).groupBy("part").agg(F.sum("n_tokens").alias("size"))
     before = F.sum("size").over(Window.orderBy("part")) - F.col("size")
     sizes.select("part", before.alias("part_start")).write.parquet(f"{location}/parts")
