@@ -1,6 +1,8 @@
 """A slice of texts as one array of code points, so that words can be found and hashed without a Python loop."""
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 
@@ -8,6 +10,8 @@ from gaugeline.llm.tasks import mixed, offsets
 
 HASH_BASE = 0x9E3779B97F4A7C15
 HASH_BASE_INVERSE = pow(HASH_BASE, -1, 1 << 64)
+STRETCH_SIZE = 1 << 19
+WHITE_SPACE = re.compile(r"\s")
 
 
 class Characters:
@@ -15,9 +19,21 @@ class Characters:
 
     def __init__(self, texts: Sequence[str]):
         self.joined = "\n".join(["", *texts, ""])
-        self.points = np.frombuffer(self.joined.encode("utf-32-le"), np.uint32).astype(np.intp)
         self.text_starts = offsets([len(text) + 1 for text in texts]) + 1
-        self._present = np.flatnonzero(np.bincount(self.points))
+
+    @cached_property
+    def points(self) -> np.ndarray:
+        return np.frombuffer(self.joined.encode("utf-32-le"), np.uint32).astype(np.intp)
+
+    @cached_property
+    def _present(self) -> np.ndarray:
+        return np.flatnonzero(np.bincount(self.points))
+
+    def stretches(self) -> Iterator["Stretch"]:
+        """All characters, a stretch at a time, so that the arrays made from them stay small however long a text is."""
+        yield (stretch := Stretch(self))
+        while not stretch.is_last:
+            yield (stretch := Stretch(self, stretch.end, stretch.end))
 
     def mapped(self, rule: Callable[[str], int], dtype: type) -> np.ndarray:
         """`rule` of every character; it is called once for each different one."""
@@ -31,6 +47,21 @@ class Characters:
         return np.repeat(np.arange(len(counts)), counts)
 
 
+class Stretch(Characters):
+    """The part of `whole` from `start` to some white space well past `read_to`, with a line feed before and after.
+
+    Texts keep their numbers, and a position plus `shift` is the one in `whole`. At least half of a stretch but the last
+    lies past `read_to`, so overlapping stretches take linear time. A short rest is taken along.
+    """
+
+    def __init__(self, whole: Characters, start: int = 1, read_to: int = 1):
+        last, least = len(whole.joined) - 1, read_to + max(STRETCH_SIZE, read_to - start)
+        self.end = last if least + STRETCH_SIZE // 2 >= last else WHITE_SPACE.search(whole.joined, least).start()
+        super().__init__([whole.joined[start : self.end]])
+        self.shift, self.is_last = start - 1, self.end == last
+        self.text_starts = whole.text_starts - self.shift
+
+
 class SpanHashes:
     """64-bit hashes of any spans of a sequence of unsigned numbers, each in constant time from prefix sums."""
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gaugeline.llm.characters import Characters
 from gaugeline.llm.corpus import identified_texts, whole_text, with_facts, without
 from gaugeline.llm.tasks import SLICE_SIZE, Columns, lists, map_batches, map_slices, offsets, ranges, slices
-from gaugeline.llm.templates import NAME, WORDING, Tokens, tokenise
+from gaugeline.llm.templates import NAME, WORDING, Tokens, tokenise, tokenise_stretches
 from gaugeline.storage.scratch import materialize
 
 SHORTEST_ITEM = 5
@@ -123,7 +123,7 @@ def _suspect_passages(docs: DataFrame, window_filter: np.ndarray, widths: Sequen
     def work(batch: pa.RecordBatch) -> Columns:
         characters = Characters(batch["text"].to_pylist())
         spans = [np.empty((2, 0), np.int64)]
-        for tokens in tokenise(characters):
+        for tokens in tokenise_stretches(characters, max(widths, default=1)):
             for width, firsts, hashes in tokens.windows(widths):
                 hits = firsts[_passing(hashes, shared.value)]
                 spans.append(np.array([tokens.starts[hits], tokens.ends[hits + width - 1]]))

@@ -42,23 +42,24 @@ class LanguageModel:
 
     def predict(self, values: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Each text's language, and the confidence in it."""
-        words = _Words(values)
-        numbers, distinct = pd.factorize(words.keys(WHOLE_WORD)[0])
-        examples = np.empty(len(distinct), np.intp)
-        examples[numbers] = np.arange(len(numbers))
-        scores = self._word_scores(words, examples)
-
-        def per_text(word_values: np.ndarray) -> np.ndarray:
-            return np.bincount(words.owners, word_values[numbers], len(values))
-
-        totals, counts = np.array([per_text(row) for row in scores]), np.maximum(per_text(np.ones(len(distinct))), 1)
+        sums = sum(self._sums(_Words(stretch), len(values)) for stretch in Characters(values).stretches())
+        totals, informative, counts = sums[:-2], sums[-2], np.maximum(sums[-1], 1)
         # A text's words are not independent, so their evidence is taken to grow with the root of their number.
         confidence = 1 / np.exp((totals - totals.max(axis=0)) / np.sqrt(counts)).sum(axis=0)
-        confidence *= per_text(scores.any(axis=0)) / counts
+        confidence *= informative / counts
         names = np.array(self.languages or [UNDETERMINED], object)[totals.argmax(axis=0)]
         has_letter = np.array([any(map(str.isalpha, text)) for text in values])
         return np.where(has_letter, names, UNDETERMINED), confidence * has_letter
 
+    def _sums(self, words: "_Words", text_count: int) -> np.ndarray:
+        """A column per text: its score in each language, how many of its words have a score, and how many it has."""
+        numbers, distinct = pd.factorize(words.keys(WHOLE_WORD)[0])
+        examples = np.empty(len(distinct), np.intp)
+        examples[numbers] = np.arange(len(numbers))
+        scores = self._word_scores(words, examples)
+        rows = (*scores, scores.any(axis=0), np.ones(len(distinct)))
+        return np.array([np.bincount(words.owners, row[numbers], text_count) for row in rows])
+
     def _word_scores(self, words: "_Words", examples: np.ndarray) -> np.ndarray:
         scores = np.zeros((max(len(self.languages), 1), len(examples)))
         waiting = np.arange(len(examples))
@@ -129,8 +130,7 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float =
 class _Words:
     """The words of some texts. Everything between them reads as a space, which n-grams include at both ends."""
 
-    def __init__(self, values: list[str]):
-        characters = Characters(values)
+    def __init__(self, characters: Characters):
         letters = characters.mapped(_letter_or_space, np.uint64)
         self._starts, self._ends = runs(letters != ord(" "))
         self._hashes = SpanHashes(letters)
@@ -161,7 +161,7 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             stretches = pc.ascii_split_whitespace(batch["text"].filter(pc.equal(batch["lang"], lang))).flatten()
             counted = pa.RecordBatch.from_struct_array(stretches.value_counts())
             for some in slices([counted], "values", COUNTED_AT_ONCE):
-                words = _Words(some["values"].to_pylist())
+                words = _Words(Characters(some["values"].to_pylist()))
                 weights = some["counts"].to_numpy()[words.owners]
                 for length in BACKOFF:
                     keys, places = words.keys(length)

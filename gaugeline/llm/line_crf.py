@@ -6,7 +6,7 @@ forward-backward algorithm is one log-odds number.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +17,8 @@ from gaugeline.llm.line_features import Lines
 OWN_PENALTY, NEIGHBOUR_PENALTY = 1e-4, 1e-2
 MAX_ITERATIONS, GRADIENT_TOLERANCE = 500, 1e-5
 LEAST_SCORE = 1e-9
+# Where a line's message comes from in the forward sweep and in the backward sweep.
+SOURCES = (-1, 1)
 
 logger = logging.getLogger(__name__)
 
@@ -27,14 +29,15 @@ class Chains:
     def __init__(self, bounds: np.ndarray):
         sizes = np.diff(bounds)
         self.owners = np.repeat(np.arange(len(sizes)), sizes)
-        depths = np.arange(bounds[-1]) - bounds[self.owners]
-        self._sweeps = [(-1, _by_depth(depths)), (1, _by_depth(sizes[self.owners] - 1 - depths))]
+        longest_first = np.argsort(-sizes, kind="stable")
+        self._origins = {-1: bounds[:-1][longest_first], 1: bounds[1:][longest_first] - 1}
+        self._longer_than = len(sizes) - np.cumsum(np.bincount(sizes))
 
     def messages(self, evidence: np.ndarray, coupling: float) -> np.ndarray:
         """Per line, the log-odds of good that the lines before it give, and that the lines after it give."""
         messages = np.zeros((2, len(evidence)))
-        for message, (source, steps) in zip(messages, self._sweeps):
-            for lines in steps:
+        for message, source in zip(messages, SOURCES):
+            for lines in self._steps(source):
                 belief = evidence[lines + source] + message[lines + source]
                 message[lines] = np.logaddexp(belief + coupling, 0) - np.logaddexp(belief, coupling)
         return messages
@@ -47,9 +50,9 @@ class Chains:
     ) -> tuple[np.ndarray, float]:
         """A loss's slopes by the evidence and the coupling, given its `slopes` by the marginal log-odds."""
         by_evidence, by_coupling = -slopes, 0.0
-        for message, (source, steps) in zip(messages, self._sweeps):
+        for message, source in zip(messages, SOURCES):
             by_belief = slopes.copy()
-            for lines in reversed(steps):
+            for lines in self._steps(source, order=-1):
                 belief = evidence[lines + source] + message[lines + source]
                 if_good, if_bad = _logistic(belief + coupling), _logistic(belief - coupling)
                 by_belief[lines + source] += by_belief[lines] * (if_good - if_bad)
@@ -61,6 +64,11 @@ class Chains:
         """Each line's part of its chain's length."""
         return lengths / np.bincount(self.owners, lengths)[self.owners]
 
+    def _steps(self, source: int, order: int = 1) -> Iterator[np.ndarray]:
+        """The second line that a sweep meets in each chain, then the third, and so on; or those steps in reverse."""
+        for depth in range(1, len(self._longer_than) - 1)[::order]:
+            yield self._origins[source][: self._longer_than[depth]] - source * depth
+
 
 @dataclass(frozen=True)
 class LineCrf:
@@ -72,9 +80,15 @@ class LineCrf:
     def judge(self, lines: Lines) -> tuple[np.ndarray, np.ndarray]:
         """The probability that each line is good, and each text's mean of those, weighted by length."""
         chains = Chains(lines.bounds)
-        marginals = chains.marginals(_inputs(lines, self.centre, self.scale) @ self.weights, self.coupling)
+        marginals = chains.marginals(self._evidence(lines), self.coupling)
         return marginals, np.minimum(np.bincount(chains.owners, chains.shares(lines.lengths) * marginals), 1)
 
+    def _evidence(self, lines: Lines) -> np.ndarray:
+        """`_inputs` times the weights, weighing first so that a line needs three numbers instead of all its inputs."""
+        weighed = ((lines.features - self.centre) / self.scale) @ self.weights[:-1].reshape(3, -1).T
+        before, after = _neighbours(weighed, lines.bounds)
+        return weighed[:, 0] + before[:, 1] + after[:, 2] + self.weights[-1]
+
     @classmethod
     def fit(cls, lines: Lines, labels: np.ndarray, importance: np.ndarray) -> "LineCrf":
         """Learn from labels of whole chains, the lines' own being unknown: minimise the log loss of the means."""
@@ -102,16 +116,16 @@ class LineCrf:
 
 
 def _inputs(lines: Lines, centre: np.ndarray, scale: np.ndarray) -> np.ndarray:
-    """Per line: its standardised features, those of its two neighbours (zero where it has none), and a constant."""
+    """Per line: its standardised features, those of its two neighbours, and a constant."""
     own = (lines.features - centre) / scale
-    before, after = np.roll(own, 1, axis=0), np.roll(own, -1, axis=0)
-    before[lines.bounds[:-1]] = after[lines.bounds[1:] - 1] = 0
-    return np.column_stack([own, before, after, np.ones(len(own))])
+    return np.column_stack([own, *_neighbours(own, lines.bounds), np.ones(len(own))])
 
 
-def _by_depth(depths: np.ndarray) -> list[np.ndarray]:
-    """The lines at depth 1, those at depth 2, and so on."""
-    return np.split(np.argsort(depths, kind="stable"), np.cumsum(np.bincount(depths)))[1:-1]
+def _neighbours(rows: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per line, the row of the line before it and that of the line after it; zero where its text has none."""
+    before, after = np.roll(rows, 1, axis=0), np.roll(rows, -1, axis=0)
+    before[bounds[:-1]] = after[bounds[1:] - 1] = 0
+    return before, after
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:

@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 
 from gaugeline.llm.characters import Characters, SpanHashes, lower_point, runs
+from gaugeline.llm.tasks import offsets
 
 SPACE, LETTER, CAPITAL, DIGIT, STOP, PAUSE, SYMBOL = KINDS = range(7)
 # Marks that end a sentence, and those that running prose has within one.
@@ -30,20 +31,11 @@ class Lines(NamedTuple):
 
 
 def measure_lines(texts: list[str]) -> Lines:
-    characters = Characters(texts)
-    kinds = characters.mapped(_kind, np.uint8)
-    breaks = np.flatnonzero(characters.points == ord("\n"))
-    lengths = np.diff(breaks)
-    cells = np.repeat(np.arange(len(lengths)) * len(KINDS), lengths) + kinds[1:]
-    counts = np.bincount(cells, minlength=len(lengths) * len(KINDS)).reshape(-1, len(KINDS))
-
-    starts, ends = runs(kinds != SPACE)
-    word_counts = np.diff(np.searchsorted(starts, breaks))
+    bounds = offsets([text.count("\n") + 1 for text in texts])
+    counts, word_counts, ends_sentence, words = _tallies(Characters(texts), bounds[-1])
+    lengths = counts.sum(axis=1)
     word_lines = np.repeat(np.arange(len(lengths)), word_counts)
-    ends_sentence = np.zeros(len(lengths))
-    ends_sentence[word_counts > 0] = kinds[ends[np.cumsum(word_counts)[word_counts > 0] - 1] - 1] == STOP
-    words = SpanHashes(characters.mapped(lower_point, np.uint64)).of(starts, ends)
-    repeats = _repeats(words + characters.owners(starts).astype(np.uint64))
+    words += np.repeat(np.arange(len(texts), dtype=np.uint64), np.add.reduceat(word_counts, bounds[:-1]))
 
     per_word = 1 / np.maximum(word_counts, 1)
     columns = [
@@ -51,10 +43,32 @@ def measure_lines(texts: list[str]) -> Lines:
         np.log(lengths),
         np.log1p((lengths - counts[:, SPACE]) * per_word),
         ends_sentence,
-        *(np.bincount(word_lines[places], minlength=len(lengths)) * per_word for places in repeats),
+        *(np.bincount(word_lines[places], minlength=len(lengths)) * per_word for places in _repeats(words)),
     ]
-    bounds = np.searchsorted(breaks, characters.text_starts - 1)
-    return Lines(np.column_stack(columns).astype(np.float32), lengths, bounds)
+    return Lines(np.column_stack([column.astype(np.float32) for column in columns]), lengths, bounds)
+
+
+def _tallies(characters: Characters, line_count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Per line: its characters of each kind, its number of words and whether it ends a sentence. Then the word hashes."""
+    counts = np.zeros((line_count, len(KINDS)), np.int32)
+    word_counts, ends_sentence = np.zeros(line_count, np.int64), np.zeros(line_count, bool)
+    words, open_line = [], 0
+    for stretch in characters.stretches():
+        kinds = stretch.mapped(_kind, np.uint8)
+        breaks = np.flatnonzero(stretch.points == ord("\n"))
+        lines = open_line + np.arange(len(breaks) - 1)
+        cells = np.repeat(np.arange(len(lines)) * len(KINDS), np.diff(breaks)) + kinds[1:]
+        counts[lines] += np.bincount(cells, minlength=len(lines) * len(KINDS)).reshape(-1, len(KINDS))
+        # The line feed after a stretch is not in the text: its last line goes on in the next stretch.
+        open_line = lines[-1]
+        counts[open_line, SPACE] -= not stretch.is_last
+
+        starts, ends = runs(kinds != SPACE)
+        found = np.diff(np.searchsorted(starts, breaks))
+        word_counts[lines] += found
+        ends_sentence[lines[found > 0]] = kinds[ends[np.cumsum(found)[found > 0] - 1] - 1] == STOP
+        words.append(SpanHashes(stretch.mapped(lower_point, np.uint64)).of(starts, ends))
+    return counts, word_counts, ends_sentence, np.concatenate(words)
 
 
 def _repeats(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

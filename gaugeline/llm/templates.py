@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 
-from gaugeline.llm.characters import Characters, SpanHashes, lower_point
+from gaugeline.llm.characters import Characters, SpanHashes, Stretch, lower_point
 from gaugeline.llm.tasks import offsets
 
 GAP, LETTER, DIGIT, SIGN, IDEOGRAPH = range(5)
@@ -75,6 +75,19 @@ def tokenise(characters: Characters) -> tuple[Tokens, Tokens]:
     return written, Tokens(starts, ends, owners, types, hashes.of(starts, ends))
 
 
+def tokenise_stretches(characters: Characters, overlap: int) -> Iterator[Tokens]:
+    """`tokenise`, a stretch at a time. Every window of up to `overlap` tokens lies whole in at least one of them."""
+    stretch = Stretch(characters)
+    while True:
+        written, template = tokenise(stretch)
+        for tokens in (written, template):
+            yield tokens._replace(starts=tokens.starts + stretch.shift, ends=tokens.ends + stretch.shift)
+        if stretch.is_last:
+            return
+        again = template.starts[-overlap:] + stretch.shift
+        stretch = Stretch(characters, int(again.min(initial=stretch.end)), stretch.end)
+
+
 def _kinds(characters: Characters) -> np.ndarray:
     """Each character's kind; a point or comma between digits is part of the number."""
     kinds = characters.mapped(_kind, np.uint8)
