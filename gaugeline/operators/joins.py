@@ -7,6 +7,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.storage.scratch import materialize
+
 ROWS_PER_SALT = 250_000
 MAX_SALTED_KEYS = 5_000
 
@@ -38,13 +40,39 @@ def with_salted_lookup(
     lookup = lookup.withColumn("_salts", F.greatest(F.ceil(F.col(row_count) / share), F.lit(1)))
     salts = F.col("_salts")
     marked = with_lookup(rows, F.broadcast(lookup.where(salts > 1).select(*keys, salts)), keys)
-    # The partition scatters even identical rows, and unlike a random number it is the same when a task is retried.
-    chance = F.xxhash64(*rows.columns, F.spark_partition_id())
-    scattered = marked.withColumn("_salt", F.zeroifnull(F.pmod(chance, salts)))
+    scattered = marked.withColumn("_salt", F.zeroifnull(F.pmod(_chance(rows), salts)))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return with_lookup(scattered, repeated, [*keys, "_salt"], "inner").drop("_salts", "_salt")
 
 
+def tiled_join(left: DataFrame, right: DataFrame, key: str, pairs_per_tile: int = ROWS_PER_SALT) -> DataFrame:
+    """Inner join on a `key` that many rows of both sides may share. Each side is read twice, so both should be stored.
+
+    A tile makes `pairs_per_tile` result rows, or one `MAX_SALTED_KEYS`th of all if that is more. A key with more is
+    cut into a grid of tiles, shaped so that few rows are repeated: a left row goes to one row of the grid and a right
+    row to one column, so each pair meets once. Only the grids' sizes are broadcast, at most `MAX_SALTED_KEYS`.
+    """
+    lefts, rights = (side.groupBy(key).agg(F.count("*").cast("double")) for side in (left, right))
+    loads = materialize(lefts.toDF(key, "_left").join(rights.toDF(key, "_right"), key))
+    pairs = F.col("_left") * F.col("_right")
+    tiles = F.ceil(pairs / loads.agg(F.greatest(F.sum(pairs) / MAX_SALTED_KEYS, F.lit(pairs_per_tile))).first()[0])
+    height = F.least(tiles, F.ceil(F.sqrt(tiles * F.col("_left") / F.col("_right"))))
+    grids = loads.where(tiles > 1).select(key, height.alias("_row"), F.ceil(tiles / height).alias("_column"))
+
+    def placed(side: DataFrame, scattered: str, repeated: str) -> DataFrame:
+        one = F.zeroifnull(F.pmod(_chance(side), F.col(scattered)))
+        every = F.explode(F.sequence(F.lit(0), F.zeroifnull(F.col(repeated) - 1)))
+        return side.join(F.broadcast(grids), key, "left").withColumn(scattered, one).withColumn(repeated, every)
+
+    tile = ["_row", "_column"]
+    return placed(left, *tile).join(placed(right, *reversed(tile)).hint("merge"), [key, *tile]).drop(*tile)
+
+
+def _chance(rows: DataFrame) -> Column:
+    """The partition scatters even identical rows, and unlike a random number it is the same when a task is retried."""
+    return F.xxhash64(*rows.columns, F.spark_partition_id())
+
+
 def upserted(stored: DataFrame, changes: DataFrame, keys: Sequence[str], nulls_match: bool = True) -> DataFrame:
     """The stored rows with each change put in place of the row of its key, or added if there is none."""
     marked = changes.withColumn("_changed", F.lit(True))

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions import folds
-from gaugeline.operators.joins import with_lookup, with_salted_lookup
+from gaugeline.operators.joins import tiled_join, with_lookup, with_salted_lookup
 from gaugeline.operators.ordered import BLOCK, BLOCK_ROWS_SETTING, Neighbours, OrderedGroups, with_trailing
 from gaugeline.schemas import COUNT, NUMBER, TEXT, schema_of
 from gaugeline.session import session_settings
@@ -110,3 +110,17 @@ def test_a_salted_lookup_scatters_a_hot_key_and_equals_a_plain_one(spark, sample
         salted = with_salted_lookup(rows, sizes, ["key"], "count", rows_per_salt=10)
         assert salted.where("key = 'hot'").select(F.spark_partition_id()).distinct().count() > 2
         assert_rows(salted, with_lookup(rows, sizes, ["key"], "inner"))
+
+
+@pytest.mark.parametrize("left_hot, right_hot", [(120, 90), (1, 3000), (3000, 1)])
+def test_a_tiled_join_spreads_a_key_that_is_hot_on_either_side_and_equals_a_plain_one(spark, left_hot, right_hot):
+    def side(hot: int, name: str):
+        return spark.range(-hot, 20).selectExpr("nullif(greatest(id, -1), 7) AS key", f"id AS {name}")
+
+    left, right = side(left_hot, "one"), side(right_hot, "other")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        tiled = tiled_join(left, right, "key", pairs_per_tile=50)
+        loads = [count for _, count in tiled.groupBy(F.spark_partition_id()).count().collect()]
+        assert max(loads) < sum(loads) / 2
+        assert_rows(tiled, left.join(right, "key"))
+    assert tiled_join(left.limit(0), right, "key").isEmpty()
