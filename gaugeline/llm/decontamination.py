@@ -17,6 +17,7 @@ from gaugeline.llm.characters import Characters
 from gaugeline.llm.corpus import identified_texts, whole_text, with_facts, without
 from gaugeline.llm.tasks import SLICE_SIZE, Columns, lists, map_batches, map_slices, offsets, ranges, slices
 from gaugeline.llm.templates import NAME, WORDING, Tokens, tokenise, tokenise_stretches
+from gaugeline.operators.joins import tiled_join
 from gaugeline.storage.scratch import materialize
 
 SHORTEST_ITEM = 5
@@ -145,10 +146,9 @@ def _suspect_passages(docs: DataFrame, window_filter: np.ndarray, widths: Sequen
 def _covered_tokens(passage_windows: DataFrame, item_windows: DataFrame) -> DataFrame:
     """Per passage, item and way of reading them: how many of the item's `tokens` consistent windows have `covered`."""
     key = F.xxhash64("as_written", "window", "width").alias("key")
-    use = F.struct("item_id", "position", "tokens", "slots")
-    uses = item_windows.groupBy(key).agg(F.collect_list(use).alias("uses"))
+    uses = item_windows.select(key, F.struct("item_id", "position", "tokens", "slots").alias("item"))
     found = materialize(passage_windows.select(key, "passage", "as_written", "width", "position", "slots"))
-    hits = with_facts(found, uses, "key").withColumn("item", F.explode("uses"))
+    hits = tiled_join(found, uses, "key")
     position = F.col("item.position")
     fillings = F.arrays_zip(F.col("item.slots").alias("asked"), F.col("slots").alias("given"))
     alignments = hits.groupBy("passage", "as_written", "item.item_id", "item.tokens", F.col("position") - position).agg(

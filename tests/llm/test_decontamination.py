@@ -83,6 +83,14 @@ def test_odd_rows_stay_and_every_copy_of_a_leak_goes(spark):
     assert_rows(kept, documents(spark, odd_rows() + halves))
 
 
+def test_an_opening_that_all_items_share_is_no_leak_and_hides_none(spark):
+    opening = "which of the following is the best answer to this"
+    items = [(at, f"{opening} item{prose(at, 30).lower()}") for at in range(2000)]
+    rows = [(1, f"{prose(5000)} {opening} riddle"), (2, f"so {items[1234][1]} so")]
+    found = decontamination.find_contamination(documents(spark, rows), benchmark(spark, items))
+    assert_rows(found.select("doc_id", "passages.item_id", "passages.items"), [(1, [], []), (2, [1234], [1])])
+
+
 def test_either_table_may_be_empty(spark):
     assert decontamination.find_contamination(documents(spark, []), benchmark(spark)).collect() == []
     found = decontamination.find_contamination(documents(spark, [(1, ORIGINAL)]), benchmark(spark, []))
