@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Callable, Iterator, Sequence
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 
@@ -10,7 +10,7 @@ from gaugeline.llm.tasks import mixed, offsets
 
 HASH_BASE = 0x9E3779B97F4A7C15
 HASH_BASE_INVERSE = pow(HASH_BASE, -1, 1 << 64)
-STRETCH_SIZE = 1 << 19
+STRETCH_SIZE, KEPT_POWERS = 1 << 19, 1 << 20
 WHITE_SPACE = re.compile(r"\s")
 
 
@@ -39,7 +39,7 @@ class Characters:
         """`rule` of every character; it is called once for each different one."""
         table = np.zeros(self._present[-1] + 1, dtype)
         table[self._present] = [rule(chr(point)) for point in self._present]
-        return table[self.points]
+        return table.take(self.points)
 
     def owners(self, positions: np.ndarray) -> np.ndarray:
         """The number of the text in which each of some ascending positions lies."""
@@ -66,9 +66,10 @@ class SpanHashes:
     """64-bit hashes of any spans of a sequence of unsigned numbers, each in constant time from prefix sums."""
 
     def __init__(self, values: np.ndarray):
-        self._inverses = np.cumprod(np.full(len(values), HASH_BASE_INVERSE, np.uint64))
+        self._inverses = _powers(HASH_BASE_INVERSE, len(values))
         self._sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values * np.cumprod(np.full(len(values), HASH_BASE, np.uint64)), out=self._sums[1:])
+        np.multiply(values, _powers(HASH_BASE, len(values)), out=self._sums[1:])
+        np.cumsum(self._sums, out=self._sums)
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mixed((self._sums[ends] - self._sums[starts]) * self._inverses[starts])
@@ -83,3 +84,13 @@ def runs(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def lower_point(character: str) -> int:
     """The code point of a character in lower case, in a way that never changes a text's length."""
     return ord(character.lower()[0])
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    """The first powers of `base` modulo 2^64. A worker keeps as many as a stretch needs."""
+    return _kept_powers(base)[:count] if count <= KEPT_POWERS else np.cumprod(np.full(count, base, np.uint64))
+
+
+@cache
+def _kept_powers(base: int) -> np.ndarray:
+    return np.cumprod(np.full(KEPT_POWERS, base, np.uint64))

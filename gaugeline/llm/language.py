@@ -131,7 +131,7 @@ class _Words:
     """The words of some texts. Everything between them reads as a space, which n-grams include at both ends."""
 
     def __init__(self, characters: Characters):
-        letters = characters.mapped(_letter_or_space, np.uint64)
+        letters = characters.mapped(_letter_or_space, np.uint32)
         self._starts, self._ends = runs(letters != ord(" "))
         self._hashes = SpanHashes(letters)
         self.owners = characters.owners(self._starts)

@@ -49,7 +49,7 @@ def measure_lines(texts: list[str]) -> Lines:
 
 
 def _tallies(characters: Characters, line_count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Per line: its characters of each kind, its number of words and whether it ends a sentence. Then the word hashes."""
+    """Per line: its characters of each kind, its word count and whether it ends a sentence. Then all word hashes."""
     counts = np.zeros((line_count, len(KINDS)), np.int32)
     word_counts, ends_sentence = np.zeros(line_count, np.int64), np.zeros(line_count, bool)
     words, open_line = [], 0
@@ -67,7 +67,7 @@ def _tallies(characters: Characters, line_count: int) -> tuple[np.ndarray, np.nd
         found = np.diff(np.searchsorted(starts, breaks))
         word_counts[lines] += found
         ends_sentence[lines[found > 0]] = kinds[ends[np.cumsum(found)[found > 0] - 1] - 1] == STOP
-        words.append(SpanHashes(stretch.mapped(lower_point, np.uint64)).of(starts, ends))
+        words.append(SpanHashes(stretch.mapped(lower_point, np.uint32)).of(starts, ends))
     return counts, word_counts, ends_sentence, np.concatenate(words)
 
 

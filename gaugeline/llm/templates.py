@@ -63,7 +63,7 @@ def tokenise(characters: Characters) -> tuple[Tokens, Tokens]:
     changes = np.flatnonzero((kinds[1:] != kinds[:-1]) | (kinds[1:] == IDEOGRAPH)) + 1
     begins = np.flatnonzero(kinds[changes])
     starts, ends = changes[begins], changes[begins + 1]
-    hashes = SpanHashes(characters.mapped(lower_point, np.uint64))
+    hashes = SpanHashes(characters.mapped(lower_point, np.uint32))
     written = Tokens(starts, ends, characters.owners(starts), np.zeros(len(starts), np.uint8), hashes.of(starts, ends))
 
     types = _types(characters, written, kinds[starts])

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from gaugeline.llm import characters, language
-from gaugeline.llm.characters import Characters
+from gaugeline.llm.characters import Characters, SpanHashes
 from gaugeline.llm.line_crf import Chains, LineCrf
 from gaugeline.llm.line_features import FEATURES, measure_lines
 from gaugeline.llm.templates import tokenise, tokenise_stretches
@@ -15,7 +15,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose
 OTHER_SYLLABLES = "sch ung ei ta ö ber"
 # Made up for the test: runs of names and numbers that are one slot each, and a long gap without any token.
 SLOTS = f"so Mary Ann Lee buys twenty one thousand kg of {'1 2,5 ' * 40}pears {'. ' * 90} from Tom and sells them all"
-TEXTS = [*(text or "" for text in ODD_TEXTS[:-1]), ODD_TEXTS[-1][:3000], SLOTS, prose(1, 90, OTHER_SYLLABLES), " end \n"]
+TEXTS = [*((text or "")[:3000] for text in ODD_TEXTS), SLOTS, prose(1, 90, OTHER_SYLLABLES), " end \n"]
 WIDTHS = (5, 8)
 CRF = LineCrf(np.full(len(FEATURES), 0.2), np.full(len(FEATURES), 2.0), np.sin(np.arange(3 * len(FEATURES) + 1)), 0.7)
 
@@ -68,6 +68,14 @@ def test_no_window_is_lost_or_made_at_a_cut(monkeypatch, size):
     assert window_ends(tokenise_stretches(Characters(TEXTS), max(WIDTHS))) == window_ends(tokenise(Characters(TEXTS)))
 
 
+def test_a_span_has_one_hash_however_long_its_sequence_is():
+    def hashed(before: int) -> int:
+        values = np.append(np.full(before, 32, np.uint32), np.array([97, 0x10FFFF, 98], np.uint32))
+        return SpanHashes(values).of(np.array([before]), np.array([before + 3]))[0]
+
+    assert len({hashed(before) for before in (0, 5, characters.KEPT_POWERS - 3, characters.KEPT_POWERS)}) == 1
+
+
 def test_a_line_is_weighed_with_its_neighbours_in_its_own_text():
     lines = measure_lines(TEXTS)
     evidence, nothing = [], np.zeros(len(FEATURES))
