@@ -4,6 +4,9 @@ Items and documents are cut into windows of tokens, as written and as `templates
 out the passages that may share a window with an item. Each distinct passage is then hash-joined to the items'
 windows once, however many documents hold it. The windows that line up with an item must agree on its slots: a value
 that the item repeats is repeated in the passage too, and two of its names do not become one.
+
+A window of nothing but slots fits any list of numbers or names, so it is sought only at the place that a window with
+wording gives it.
 """
 
 from collections.abc import Iterator, Sequence
@@ -25,7 +28,9 @@ PASSAGE_GAP = 100
 # The filter is a blocked Bloom filter of at most 32 MB. A window sets the bits that these parts of its hash name.
 FILTER_WORDS_PER_WINDOW, MAX_FILTER_WORDS = 4, 1 << 22
 FILTER_SHIFTS = (34, 40, 46, 52, 58)
-WINDOW_SCHEMA = "as_written boolean, window long, width int, position long, tokens long, slots array<long>"
+WINDOW_SCHEMA = (
+    "as_written boolean, window long, width int, position long, tokens long, slots array<long>, slot_places array<long>"
+)
 
 
 def find_contamination(
@@ -35,7 +40,8 @@ def find_contamination(
 
     The benchmark has `item_id` and `text`. A passage matches an item if shared windows cover `min_tokens` of the
     item's tokens or `min_share` of them. An item shorter than the window must be there whole, and one of fewer than
-    five tokens, or null, matches nothing, since it cannot be told from chance.
+    five tokens, or null, matches nothing, since it cannot be told from chance. For the same reason the covered tokens
+    must include half a window of wording, wherever it stands, or else be the whole item and include some wording.
 
     A passage has its `start` and `end` in code points, the number of `items` that it matches, and of the best its
     `item_id`, `coverage` and whether that much is there `as_written`. Of equally good items the largest id is named.
@@ -75,6 +81,7 @@ def _windows(rows: DataFrame, key: str, widths: Sequence[int]) -> DataFrame:
         for batch in slices(batches, "text", SLICE_SIZE):
             for as_written, tokens in zip((True, False), tokenise(Characters(batch["text"].to_pylist()))):
                 bounds = offsets(np.bincount(tokens.owners, minlength=len(batch)))
+                positions = np.arange(len(tokens.owners)) - bounds[tokens.owners]
                 for width, firsts, hashes in tokens.windows(widths):
                     owners = tokens.owners[firsts]
                     columns = {
@@ -82,22 +89,23 @@ def _windows(rows: DataFrame, key: str, widths: Sequence[int]) -> DataFrame:
                         "as_written": np.full(len(firsts), as_written),
                         "window": hashes.view(np.int64),
                         "width": np.full(len(firsts), width, np.int32),
-                        "position": firsts - bounds[owners],
+                        "position": positions[firsts],
                         "tokens": np.diff(bounds)[owners],
-                        "slots": _slot_values(tokens, firsts, width),
+                        **_slots(tokens, positions, firsts, width),
                     }
                     yield pa.record_batch(columns)
 
     return map_batches(rows, run, f"{key} {rows.schema[key].dataType.simpleString()}, {WINDOW_SCHEMA}")
 
 
-def _slot_values(tokens: Tokens, firsts: np.ndarray, width: int) -> pa.ListArray:
-    """The hashes of what fills each window's slots; that of a name is odd and any other is even."""
+def _slots(tokens: Tokens, positions: np.ndarray, firsts: np.ndarray, width: int) -> Columns:
+    """The hashes of what fills each window's slots, and their positions. A name's hash is odd and any other is even."""
     is_slot = tokens.types != WORDING
     values = ((tokens.values << 1) | (tokens.types == NAME))[is_slot].view(np.int64)
     before = offsets(is_slot)
     counts = before[firsts + width] - before[firsts]
-    return lists(offsets(counts), values[ranges(before[firsts], counts)])
+    bounds, chosen = offsets(counts), ranges(before[firsts], counts)
+    return {"slots": lists(bounds, values[chosen]), "slot_places": lists(bounds, positions[is_slot][chosen])}
 
 
 def _window_filter(windows: DataFrame, count: int) -> np.ndarray:
@@ -118,21 +126,25 @@ def _passing(hashes: np.ndarray, window_filter: np.ndarray) -> np.ndarray:
 
 
 def _suspect_passages(docs: DataFrame, window_filter: np.ndarray, widths: Sequence[int]) -> DataFrame:
-    """The stretches of text in which windows that pass the filter follow each other closely."""
+    """The stretches of text in which windows that pass the filter follow each other closely, some with wording."""
     shared = docs.sparkSession.sparkContext.broadcast(window_filter)
 
     def work(batch: pa.RecordBatch) -> Columns:
         characters = Characters(batch["text"].to_pylist())
-        spans = [np.empty((2, 0), np.int64)]
+        spans, anchors = [np.empty((2, 0), np.int64)], [np.empty(0, np.int64)]
         for tokens in tokenise_stretches(characters, max(widths, default=1)):
             for width, firsts, hashes in tokens.windows(widths):
                 hits = firsts[_passing(hashes, shared.value)]
                 spans.append(np.array([tokens.starts[hits], tokens.ends[hits + width - 1]]))
+                has_wording = np.any([tokens.types[hits + step] == WORDING for step in range(width)], axis=0)
+                anchors.append(tokens.starts[hits[has_wording]])
         starts, ends = np.sort(np.hstack(spans), axis=1)
         owners = characters.owners(starts)
         opens = np.ones(len(starts), bool)
         opens[1:] = (starts[1:] > ends[:-1] + PASSAGE_GAP) | (owners[1:] != owners[:-1])
         starts, ends, owners = starts[opens], ends[np.roll(opens, -1)], owners[opens]
+        anchored = np.unique(np.searchsorted(starts, np.concatenate(anchors), side="right") - 1)
+        starts, ends, owners = starts[anchored], ends[anchored], owners[anchored]
         return {
             "doc_id": batch["doc_id"].take(owners),
             "start": starts - characters.text_starts[owners],
@@ -146,19 +158,42 @@ def _suspect_passages(docs: DataFrame, window_filter: np.ndarray, widths: Sequen
 def _covered_tokens(passage_windows: DataFrame, item_windows: DataFrame) -> DataFrame:
     """Per passage, item and way of reading them: how many of the item's `tokens` consistent windows have `covered`."""
     key = F.xxhash64("as_written", "window", "width").alias("key")
-    uses = item_windows.select(key, F.struct("item_id", "position", "tokens", "slots").alias("item"))
+    item = F.struct("item_id", "position", "tokens", "slots", "slot_places").alias("item")
+    has_wording = F.size("slots") < F.col("width")
     found = materialize(passage_windows.select(key, "passage", "as_written", "width", "position", "slots"))
-    hits = tiled_join(found, uses, "key")
+    hits = tiled_join(found.where(has_wording), item_windows.where(has_wording).select(key, item), "key")
+    bare_uses = item_windows.where(~has_wording).select(key, item)
+    if not bare_uses.isEmpty():
+        hits = hits.unionByName(_in_line_with(hits, found.where(~has_wording), bare_uses))
+
     position = F.col("item.position")
+    places = F.sequence(position, position + F.col("width") - 1)
     fillings = F.arrays_zip(F.col("item.slots").alias("asked"), F.col("slots").alias("given"))
-    alignments = hits.groupBy("passage", "as_written", "item.item_id", "item.tokens", F.col("position") - position).agg(
-        _united(F.sequence(position, position + F.col("width") - 1)).alias("places"),
+    alignments = hits.groupBy("passage", "as_written", "width", "item.item_id", "item.tokens", _shift()).agg(
+        _united(places).alias("places"),
+        _united(F.array_except(places, "item.slot_places")).alias("wording"),
         _united(fillings).alias("fillings"),
     )
     names = F.filter("fillings", lambda filling: filling["asked"] % 2 != 0)
     consistent = alignments.where(_all_differ(F.col("fillings.asked")) & _all_differ(names["given"]))
-    pairs = consistent.groupBy("passage", "as_written", "item_id", "tokens")
-    return pairs.agg(F.size(_united(F.col("places"))).alias("covered"))
+    pairs = consistent.groupBy("passage", "as_written", "width", "item_id", "tokens").agg(
+        F.size(_united(F.col("places"))).alias("covered"), F.size(_united(F.col("wording"))).alias("wording")
+    )
+    is_beyond_chance = (2 * F.col("wording") >= F.col("width")) | (F.col("covered") == F.col("tokens"))
+    return pairs.where(is_beyond_chance).drop("width", "wording")
+
+
+def _in_line_with(hits: DataFrame, found: DataFrame, uses: DataFrame) -> DataFrame:
+    """The pairs of equal windows of passages and items that lie in an alignment which some of `hits` have made."""
+    owner = F.xxhash64("item.item_id", "item.tokens").alias("owner")
+    alignments = materialize(hits.where(~F.col("as_written")).select(owner, "passage", _shift()).distinct())
+    sought = tiled_join(alignments, uses.select(owner, "key", "item"), "owner")
+    position = (F.col("item.position") + F.col("shift")).alias("position")
+    return sought.select("key", "passage", position, "item").join(found, ["key", "passage", "position"])
+
+
+def _shift() -> Column:
+    return (F.col("position") - F.col("item.position")).alias("shift")
 
 
 def _united(arrays: Column) -> Column:

@@ -47,13 +47,11 @@ class Tokens(NamedTuple):
     values: np.ndarray
 
     def windows(self, widths: Sequence[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Per width: the first tokens and the hashes of all windows that lie in one text and are at most half slots."""
-        is_slot = self.types != WORDING
-        hashes, slots = SpanHashes(np.where(is_slot, self.types, self.values)), offsets(is_slot)
+        """Per width: the first tokens and the hashes of all windows that lie in one text."""
+        hashes = SpanHashes(np.where(self.types != WORDING, self.types, self.values))
         for width in widths:
-            count = max(len(is_slot) - width + 1, 0)
-            in_one_text = self.owners[:count] == self.owners[width - 1 :]
-            firsts = np.flatnonzero(in_one_text & (slots[width:] - slots[:count] <= width // 2))
+            count = max(len(self.types) - width + 1, 0)
+            firsts = np.flatnonzero(self.owners[:count] == self.owners[width - 1 :])
             yield width, firsts, hashes.of(firsts, firsts + width)
 
 

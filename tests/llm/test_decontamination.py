@@ -91,6 +91,30 @@ def test_an_opening_that_all_items_share_is_no_leak_and_hides_none(spark):
     assert_rows(found.select("doc_id", "passages.item_id", "passages.items"), [(1, [], []), (2, [1234], [1])])
 
 
+def test_questions_dense_in_slots_are_found_but_bare_lists_are_not(spark):
+    race = "{} runs {} km in {} minutes and {} runs {} km in {} minutes. Who is faster?"
+    numbers, others = (", ".join(map(str, range(first, first + 30))) for first in (1, 101))
+    items = [
+        (1, race.format("Tom", 5, 30, "Mary", 8, 40)),
+        (2, f"What is the median of {numbers}, 30?"),
+        (3, "Add 5 kg, 3 kg, 8 kg, 4 kg, 6 kg, 9 kg and 2 kg."),
+    ]
+    cases = [
+        (race.format("Ann", 7, 25, "Joe", 9, 50), [1]),
+        (race.format("Ann", 7, 25, "then Joe", 9, 50), [1]),
+        (race.format("Ann", 7, 25, "Ann", 9, 50), []),
+        (f"What is the median of {others}, 130?", [2]),
+        (f"What is the median of {others}, 131?", []),
+        ("Add 15 g, 13 g, 18 g, 14 g, 16 g, 19 g and 12 g.", [3]),
+        ("bags of 15 g, 13 g, 18 g, 14 g, 16 g, 19 g and 12 g", []),
+        (f"pages {others}", []),
+    ]
+    rows = [(at, f"{prose(at)} so {text} so {prose(at + 50)}") for at, (text, _) in enumerate(cases)]
+    found = decontamination.find_contamination(documents(spark, rows), benchmark(spark, items))
+    expected = [(at, ids, [1.0] * len(ids)) for at, (_, ids) in enumerate(cases)]
+    assert_rows(found.select("doc_id", "passages.item_id", "passages.coverage"), expected)
+
+
 def test_either_table_may_be_empty(spark):
     assert decontamination.find_contamination(documents(spark, []), benchmark(spark)).collect() == []
     found = decontamination.find_contamination(documents(spark, [(1, ORIGINAL)]), benchmark(spark, []))
