@@ -3,11 +3,13 @@
 A word is a run of letters and marks, in lower case. A word that the model knows scores its log frequency in each
 language. Any other scores the mean log frequency of its known n-grams, of the greatest length at which it has one.
 A language that lacks a known word or n-gram gets a floor below every frequency seen. A text's words are summed.
+
+The model keeps all that it counted. Every task loads its frequent head; the rest stays a table and is joined.
 """
 
 import unicodedata
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -17,8 +19,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.llm.characters import Characters, SpanHashes, lower_point, runs
-from gaugeline.llm.corpus import texts, whole_text, without
-from gaugeline.llm.tasks import Columns, PerWorker, map_batches, map_slices, offsets, ranges, slices
+from gaugeline.llm.corpus import texts, whole_text, with_facts, without
+from gaugeline.llm.tasks import Columns, PerWorker, lists, map_batches, map_slices, offsets, ranges, slices
+from gaugeline.operators.joins import with_salted_lookup
 from gaugeline.storage.scratch import materialize
 
 UNDETERMINED = "und"
@@ -28,76 +31,97 @@ FLOOR_MARGIN = 2.0
 MAX_LANGUAGES = 2_000
 COUNTED_BYTES = 1 << 22
 COUNTED_AT_ONCE = 1 << 19
+BACKED_OFF_AT_ONCE = 1 << 16
+# Sums of multiples of this step do not depend on their order, so a tie stays a tie wherever its words were scored.
+SCORE_STEP = 2.0**-36
+SPARSE_ROW = "array<struct<cell int, value double>>"
+VERDICT_SCHEMA = "doc_id long, lang_pred string, score double"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Sparse rows, one per known word or n-gram: the languages that have it, and how far above the floor."""
+    """Sparse rows, one per known word or n-gram: the languages that have it, and how far above the floor.
+
+    The arrays hold the head. `rest` has the `key`, `length` and `cells` of all other rows, which are of `rest_lengths`.
+    """
 
     languages: list[str]
     keys: pd.Index
     bounds: np.ndarray
     language_numbers: np.ndarray
     gains: np.ndarray
+    rest: DataFrame | None = None
+    rest_lengths: frozenset[int] = frozenset()
+
+    @property
+    def width(self) -> int:
+        """How many scores a word has."""
+        return max(len(self.languages), 1)
 
     def predict(self, values: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's language, and the confidence in it."""
+        """Each text's language, and the confidence in it. A model that is larger than its head asks Spark."""
+        if self.rest_lengths:
+            docs = self.rest.sparkSession.createDataFrame(list(enumerate(values)), "doc_id long, text string")
+            found = identify_languages(docs, self).toArrow().sort_by("doc_id")
+            return found["lang_pred"].to_numpy(), found["score"].to_numpy()
         sums = sum(self._sums(_Words(stretch), len(values)) for stretch in Characters(values).stretches())
+        return self.verdicts(sums, _has_letter(values))
+
+    def verdicts(self, sums: np.ndarray, has_letter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The language and the confidence for each column of `_text_sums`."""
         totals, informative, counts = sums[:-2], sums[-2], np.maximum(sums[-1], 1)
         # A text's words are not independent, so their evidence is taken to grow with the root of their number.
         confidence = 1 / np.exp((totals - totals.max(axis=0)) / np.sqrt(counts)).sum(axis=0)
         confidence *= informative / counts
         names = np.array(self.languages or [UNDETERMINED], object)[totals.argmax(axis=0)]
-        has_letter = np.array([any(map(str.isalpha, text)) for text in values])
         return np.where(has_letter, names, UNDETERMINED), confidence * has_letter
 
-    def _sums(self, words: "_Words", text_count: int) -> np.ndarray:
-        """A column per text: its score in each language, how many of its words have a score, and how many it has."""
-        numbers, distinct = pd.factorize(words.keys(WHOLE_WORD)[0])
-        examples = np.empty(len(distinct), np.intp)
-        examples[numbers] = np.arange(len(numbers))
-        scores = self._word_scores(words, examples)
-        rows = (*scores, scores.any(axis=0), np.ones(len(distinct)))
-        return np.array([np.bincount(words.owners, row[numbers], text_count) for row in rows])
+    def head_sums(self, keys: np.ndarray, owners: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """A column per owner: its keys' gains in the head and how many are there. Also, which keys are not there."""
+        rows = self.keys.get_indexer(keys)
+        is_missing = rows < 0
+        rows, owners = rows[~is_missing], owners[~is_missing]
+        sizes = self.bounds[rows + 1] - self.bounds[rows]
+        entries = ranges(self.bounds[rows], sizes)
+        cells = self.language_numbers[entries] * count + owners.repeat(sizes)
+        sums = np.bincount(cells, self.gains[entries], self.width * count).reshape(self.width, count)
+        return np.vstack([sums, np.bincount(owners, minlength=count)], dtype=float), is_missing
 
-    def _word_scores(self, words: "_Words", examples: np.ndarray) -> np.ndarray:
-        scores = np.zeros((max(len(self.languages), 1), len(examples)))
-        waiting = np.arange(len(examples))
+    def _sums(self, words: "_Words", text_count: int) -> np.ndarray:
+        numbers, examples = words.distinct()
+        scores, waiting = np.zeros((self.width, len(examples))), np.arange(len(examples))
         for length in BACKOFF:
-            keys, owners = words.keys(length, examples[waiting])
-            rows = self.keys.get_indexer(keys)
-            rows, owners = rows[rows >= 0], owners[rows >= 0]
-            found = np.bincount(owners, minlength=len(waiting))
-            sizes = self.bounds[rows + 1] - self.bounds[rows]
-            entries = ranges(self.bounds[rows], sizes)
-            cells = self.language_numbers[entries] * len(waiting) + owners.repeat(sizes)
-            sums = np.bincount(cells, self.gains[entries], len(scores) * len(waiting))
-            scores[:, waiting] = sums.reshape(len(scores), -1) / np.maximum(found, 1)
-            waiting = waiting[found == 0]
-        return scores
+            sums, _ = self.head_sums(*words.keys(length, examples[waiting]), len(waiting))
+            scores[:, waiting] = _means(sums)
+            waiting = waiting[sums[-1] == 0]
+        return _text_sums(scores, numbers, words.owners, text_count)
 
 
 def fit_language_model(docs: DataFrame, max_entries: int = 1_000_000) -> LanguageModel:
-    """Count the words and n-grams of every `text` that has a `lang`, and keep the most frequent.
+    """Count the words and n-grams of every `text` that has a `lang`, and keep them all.
 
-    `max_entries` bounds the model, which every task loads. It is shared evenly by the languages and n-gram lengths;
-    equally frequent entries stay or go together. A repeated row counts each time.
+    `max_entries` bounds the head of the model, which every task loads, and changes no result. N-grams take up to half
+    of it and words the remainder. A repeated row counts each time.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), whole_text())
     partial = map_batches(labelled, _counts, "lang string, length int, key long, count long")
     counts = materialize(partial.groupBy("lang", "length", "key").agg(F.sum("count").alias("count")))
-    languages = sorted(row["lang"] for row in counts.select("lang").distinct().take(MAX_LANGUAGES + 1))
+    totals = counts.groupBy("lang", "length").agg(F.sum("count").alias("total"), F.min("count").alias("rarest"))
+    totals = materialize(totals)
+    languages = sorted(row["lang"] for row in totals.select("lang").distinct().take(MAX_LANGUAGES + 1))
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"The lang column has over {MAX_LANGUAGES} different values")
-    room = max_entries // max(len(languages) * len(BACKOFF), 1)
-    limits = F.broadcast(_least_kept_counts(counts, room))
-    kept = counts.join(limits, ["lang", "length"]).where(F.col("count") >= F.col("least"))
-    kept = kept.select("key", "lang", "length", F.log(F.col("count") / F.col("total")).alias("log_frequency"))
-    entries = kept.toArrow().sort_by([("key", "ascending"), ("lang", "ascending")]).to_pandas()
-    floors = entries.groupby("length")["log_frequency"].transform("min") - FLOOR_MARGIN
-    keys, sizes = np.unique(entries["key"], return_counts=True)
-    numbers = pd.Index(languages).get_indexer(entries["lang"])
-    return LanguageModel(languages, pd.Index(keys), offsets(sizes), numbers, (entries["log_frequency"] - floors).values)
+    rows = materialize(_sparse_rows(counts, totals, languages))
+
+    is_word = F.col("length") == WHOLE_WORD
+    gram_limit, taken = _head_limit(rows.where(~is_word), max_entries // 2)
+    word_limit, _ = _head_limit(rows.where(is_word), max_entries - taken)
+    in_head = F.col("count") > F.when(is_word, word_limit).otherwise(gram_limit)
+    head, rest = rows.where(in_head).select("key", "cells").toArrow(), rows.where(~in_head).drop("count")
+    sizes, numbers, gains = _unpacked(head["cells"].combine_chunks())
+    rest_lengths = frozenset(row["length"] for row in rest.select("length").distinct().collect())
+    keys = pd.Index(head["key"].to_numpy())
+    return LanguageModel(languages, keys, offsets(sizes), numbers, gains, rest, rest_lengths)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -107,13 +131,28 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     null or has no letter is `und` with score 0, as is every text if the model has learned nothing. A tie goes to the
     language that sorts first. Repeated rows and rows without an id are judged like any other.
     """
-    shared = PerWorker(docs.sparkSession, lambda: model)
+    head = replace(model, rest=None)
+    shared = PerWorker(docs.sparkSession, lambda: head)
 
-    def work(batch: pa.RecordBatch) -> Columns:
-        names, scores = shared.get().predict(batch["text"].to_pylist())
+    def columns(batch: pa.RecordBatch, names: np.ndarray, scores: np.ndarray) -> Columns:
         return {"doc_id": batch["doc_id"], "lang_pred": pa.array(names, pa.string()), "score": scores}
 
-    return map_slices(texts(docs), work, "doc_id long, lang_pred string, score double")
+    def judge(batch: pa.RecordBatch) -> Columns:
+        return columns(batch, *shared.get().predict(batch["text"].to_pylist()))
+
+    def finish(batch: pa.RecordBatch) -> Columns:
+        has_letter = batch["has_letter"].to_numpy(zero_copy_only=False)
+        return columns(batch, *shared.get().verdicts(_completed_sums(batch), has_letter))
+
+    if not model.rest_lengths:
+        return map_slices(texts(docs), judge, VERDICT_SCHEMA)
+    schema = "doc_id long, has_letter boolean, sums array<double>, missing array<struct<word string, weight int>>"
+    begun = _numbered(map_slices(texts(docs), lambda batch: _begin_texts(shared.get(), batch), schema))
+    sought = begun.select("row", F.inline("missing"))
+    scores = _word_scores(sought.groupBy("word").agg(F.count("*").alias("uses")), model, shared)
+    found = with_salted_lookup(sought, scores.hint("merge"), ["word"], "uses")
+    terms = found.select("row", "weight", F.inline("cells")).withColumn("value", F.col("value") * F.col("weight"))
+    return map_slices(_with_terms(begun, terms), finish, VERDICT_SCHEMA, by="sums")
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
@@ -131,11 +170,23 @@ class _Words:
     """The words of some texts. Everything between them reads as a space, which n-grams include at both ends."""
 
     def __init__(self, characters: Characters):
-        letters = characters.mapped(_letter_or_space, np.uint32)
-        self._starts, self._ends = runs(letters != ord(" "))
-        self._hashes = SpanHashes(letters)
+        self._letters = characters.mapped(_letter_or_space, np.uint32)
+        self._starts, self._ends = runs(self._letters != ord(" "))
+        self._hashes = SpanHashes(self._letters)
         self.owners = characters.owners(self._starts)
 
+    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each word the number of its spelling, and for each spelling a word that has it."""
+        numbers, distinct = pd.factorize(self.keys(WHOLE_WORD)[0])
+        examples = np.empty(len(distinct), np.intp)
+        examples[numbers] = np.arange(len(numbers))
+        return numbers, examples
+
+    def spelled(self, chosen: np.ndarray) -> pa.Array:
+        starts = self._starts[chosen]
+        spaced = self._letters[ranges(starts, self._ends[chosen] - starts + 1)]
+        return pa.array(spaced.tobytes().decode("utf-32-le").split(" ")[:-1], pa.string())
+
     def keys(self, length: int, chosen: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of the chosen words or of their n-grams, and for each the place of its word among the chosen."""
         starts, ends = self._starts[chosen], self._ends[chosen]
@@ -171,13 +222,153 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     yield pa.record_batch(group | {"key": keys, "count": sums})
 
 
-def _least_kept_counts(counts: DataFrame, room: int) -> DataFrame:
-    """Per language and length: the `total` count, and the `least` count with which no more than `room` entries stay.
+def _sparse_rows(counts: DataFrame, totals: DataFrame, languages: list[str]) -> DataFrame:
+    """Per word or n-gram: its `count` in all languages, and `cells` with the number and gain of each that has it."""
+    numbers = counts.sparkSession.createDataFrame(list(enumerate(languages)), "cell int, lang string")
+    floor = F.min(F.log(F.col("rarest") / F.col("total"))).over(Window.partitionBy("length")) - FLOOR_MARGIN
+    scales = F.broadcast(totals.withColumn("floor", floor).join(numbers, "lang"))
+    gain = F.rint((F.log(F.col("count") / F.col("total")) - F.col("floor")) / SCORE_STEP) * SCORE_STEP
+    cells = F.collect_list(F.struct("cell", gain.alias("value"))).alias("cells")
+    return counts.join(scales, ["lang", "length"]).groupBy("length", "key").agg(F.sum("count").alias("count"), cells)
+
+
+def _head_limit(rows: DataFrame, room: int) -> tuple[int, int]:
+    """The least count above which the rows have no more than `room` entries, and how many those have.
 
     It is found from how many entries have each count, which is far less to sort than the entries themselves.
     """
-    spectrum = counts.groupBy("lang", "length", "count").agg(F.count("*").alias("entries"))
-    as_frequent = F.sum("entries").over(Window.partitionBy("lang", "length").orderBy(F.desc("count")))
-    marked = spectrum.withColumn("fitting", F.when(as_frequent <= room, F.col("count")))
-    total = F.sum(F.col("count") * F.col("entries")).alias("total")
-    return marked.groupBy("lang", "length").agg(total, F.min("fitting").alias("least"))
+    spectrum = rows.groupBy("count").agg(F.sum(F.size("cells"))).orderBy(F.desc("count")).limit(room + 1)
+    counts, entries = (column.to_numpy() for column in spectrum.toArrow().columns)
+    fits = entries.cumsum() <= room
+    return int(counts[~fits].max(initial=0)), int(entries[fits].sum())
+
+
+def _has_letter(values: list[str]) -> np.ndarray:
+    return np.array([any(map(str.isalpha, text)) for text in values])
+
+
+def _means(sums: np.ndarray) -> np.ndarray:
+    """Sums of gains, divided by the numbers of keys in the last row."""
+    return np.rint(sums[:-1] / np.maximum(sums[-1], 1) / SCORE_STEP) * SCORE_STEP
+
+
+def _text_sums(scores: np.ndarray, numbers: np.ndarray, owners: np.ndarray, text_count: int) -> np.ndarray:
+    """A column per text: its score in each language, how many of its words have a score, and how many it has."""
+    rows = (*scores, scores.any(axis=0), np.ones(scores.shape[1]))
+    return np.array([np.bincount(owners, row[numbers], text_count) for row in rows], float)
+
+
+def _begin_texts(model: LanguageModel, batch: pa.RecordBatch) -> Columns:
+    """Per text: its `sums` from the words of the head, and its `missing` words with how often each occurs."""
+    values = batch["text"].to_pylist()
+    sums, sizes, missing = 0, 0, []
+    for words in map(_Words, Characters(values).stretches()):
+        numbers, examples = words.distinct()
+        gains, is_missing = model.head_sums(*words.keys(WHOLE_WORD, examples), len(examples))
+        sums += _text_sums(gains[:-1], numbers, words.owners, len(values))
+        pairs, weights = np.unique((words.owners * len(examples) + numbers)[is_missing[numbers]], return_counts=True)
+        owners, spellings = np.divmod(pairs, len(examples))
+        sizes += np.bincount(owners, minlength=len(values))
+        missing.append(_structs(word=words.spelled(examples[spellings]), weight=weights.astype(np.int32)))
+    return {
+        "doc_id": batch["doc_id"],
+        "has_letter": _has_letter(values),
+        "sums": _column_lists(sums),
+        "missing": lists(offsets(sizes), pa.concat_arrays(missing)),
+    }
+
+
+def _word_scores(words: DataFrame, model: LanguageModel, shared: PerWorker[LanguageModel]) -> DataFrame:
+    """Give each distinct `word` outside the head its `cells`, from the rest of the model or else from its n-grams.
+
+    The cell after those of the languages is 1 if the word has any score.
+    """
+
+    def with_key(batch: pa.RecordBatch) -> Columns:
+        keys, _ = _Words(Characters(batch["word"].to_pylist())).keys(WHOLE_WORD)
+        return {"word": batch["word"], "uses": batch["uses"], "key": keys}
+
+    def begin(batch: pa.RecordBatch) -> Columns:
+        return _begin_backoff(shared.get(), batch)
+
+    tally = F.struct(F.lit(model.width).alias("cell"), F.lit(1.0).alias("value"))
+    rest, is_word = model.rest.withColumn("cells", F.array_append("cells", tally)), F.col("length") == WHOLE_WORD
+    keyed = map_slices(words, with_key, "word string, uses long, key long", by="word")
+    looked_up = keyed.join(rest.where(is_word).hint("merge"), "key", "left")
+    looked_up, is_known = materialize(looked_up.select("word", "uses", "cells")), F.col("cells").isNotNull()
+
+    schema = "word string, uses long, sums array<double>, missing array<struct<key long, level int>>"
+    begun = _numbered(map_slices(looked_up.where(~is_known).drop("cells"), begin, schema, "word", BACKED_OFF_AT_ONCE))
+    grams = rest.where(~is_word).select("key", "cells").hint("merge")
+    found = with_facts(begun.select("row", F.inline("missing")), grams, "key").select("row", "level", F.inline("cells"))
+    terms = found.withColumn("cell", F.col("level") * (model.width + 1) + F.col("cell"))
+    schema = f"word string, uses long, cells {SPARSE_ROW}"
+    backed_off = materialize(map_slices(_with_terms(begun, terms), _finish_backoff, schema, by="sums"))
+    return looked_up.where(is_known).unionByName(backed_off)
+
+
+def _begin_backoff(model: LanguageModel, batch: pa.RecordBatch) -> Columns:
+    """Per word: its `head_sums` at each length down to the first with a hit, and the n-grams that the rest may have."""
+    words = _Words(Characters(batch["word"].to_pylist()))
+    sums = np.zeros((len(BACKOFF) - 1, model.width + 1, len(batch)))
+    waiting, missing = np.arange(len(batch)), []
+    for level, length in enumerate(BACKOFF[1:]):
+        keys, places = words.keys(length, waiting)
+        found, is_missing = model.head_sums(keys, places, len(waiting))
+        sums[level][:, waiting] = found
+        is_sought = is_missing & (length in model.rest_lengths)
+        missing.append(np.array([waiting[places], keys, np.full(len(keys), level)])[:, is_sought])
+        waiting = waiting[found[-1] == 0]
+    owners, keys, levels = np.hstack(missing)
+    sought = _structs(key=keys, level=levels.astype(np.int32)).take(np.argsort(owners, kind="stable"))
+    return {
+        "word": batch["word"],
+        "uses": batch["uses"],
+        "sums": _column_lists(sums.reshape(-1, len(batch))),
+        "missing": lists(offsets(np.bincount(owners, minlength=len(batch))), sought),
+    }
+
+
+def _finish_backoff(batch: pa.RecordBatch) -> Columns:
+    sums = _completed_sums(batch).reshape(len(BACKOFF) - 1, -1, len(batch))
+    levels = (sums[:, -1] > 0).argmax(axis=0)
+    scores = _means(sums[levels, :, np.arange(len(batch))].T)
+    dense = np.vstack([scores, scores.any(axis=0)]).T
+    owners, cells = np.nonzero(dense)
+    sparse = _structs(cell=cells.astype(np.int32), value=dense[owners, cells])
+    bounds = offsets(np.count_nonzero(dense, axis=1))
+    return {"word": batch["word"], "uses": batch["uses"], "cells": lists(bounds, sparse)}
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """The rows, stored with a number `row` each, since ids may repeat or be null."""
+    return materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+
+
+def _with_terms(begun: DataFrame, terms: DataFrame) -> DataFrame:
+    """The begun rows, with the `cells` that their terms add up to in place of what they were `missing`."""
+    added = terms.groupBy("row", "cell").agg(F.sum("value").alias("value"))
+    sparse = added.groupBy("row").agg(F.collect_list(F.struct("cell", "value")).alias("cells"))
+    return begun.drop("missing").join(sparse.hint("merge"), "row", "left")
+
+
+def _completed_sums(batch: pa.RecordBatch) -> np.ndarray:
+    """A column for each row of `_with_terms`: its `sums` plus its `cells`."""
+    sums = batch["sums"].flatten().to_numpy().reshape(len(batch), -1).T.copy()
+    sizes, cells, values = _unpacked(batch["cells"])
+    sums[cells, np.arange(len(batch)).repeat(sizes)] += values
+    return sums
+
+
+def _unpacked(rows: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sizes of sparse rows, and their cells and values laid end to end."""
+    cells, values = rows.flatten().flatten()
+    return rows.value_lengths().fill_null(0).to_numpy(), cells.to_numpy().astype(np.intp), values.to_numpy()
+
+
+def _column_lists(matrix: np.ndarray) -> pa.ListArray:
+    return lists(np.arange(matrix.shape[1] + 1) * len(matrix), matrix.T.ravel())
+
+
+def _structs(**fields: pa.Array | np.ndarray) -> pa.StructArray:
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -83,6 +83,17 @@ def test_a_small_model_keeps_its_bound_and_still_works(spark):
     assert list(small.predict([prose(77, 30, parts) for parts in SYLLABLES.values()])[0]) == list(SYLLABLES)
 
 
+@pytest.mark.parametrize("max_entries", [0, 150])
+def test_the_size_of_the_head_changes_no_result(spark, model, max_entries):
+    small = language.fit_language_model(documents(spark, TRAINING), max_entries)
+    texts = [text for _, text, _ in TRAINING[::5]] + [prose(77, 30, parts) for parts in SYLLABLES.values()]
+    texts += ["Taremisoluka taremisoluka", "ungberö ta", "tq", "qöq", "рушелода ta!", "schre zzz", "ta 漢 ми"]
+    expected = [(at, *prediction) for at, prediction in enumerate(plain_predictions(texts), 1000)]
+    odd = [*odd_rows(), (70, prose(3, 150_000))]
+    expected += map(tuple, language.identify_languages(documents(spark, odd), model).collect())
+    assert_rows(language.identify_languages(documents(spark, [*enumerate(texts, 1000), *odd]), small), expected)
+
+
 def test_an_empty_table_teaches_nothing(spark):
     nothing = language.fit_language_model(documents(spark, []))
     assert language.identify_languages(documents(spark, []), nothing).collect() == []
