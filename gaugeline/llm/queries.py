@@ -51,12 +51,15 @@ def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in one of 40 shards of nearly equal bytes."""
-    docs = texts(read_table(spark, data_dir, "documents")).withColumn("text_crc32", F.crc32("text"))
-    return sharding.assign_shards(docs, SHARDS).select(
-        "record.doc_id",
-        "size",
-        "record.text_crc32",
+    """Write all documents into 40 shards of nearly equal bytes, and read back each one's place, size and checksum."""
+    location = new_location(spark, "shards")
+    docs = texts(read_table(spark, data_dir, "documents"))
+    sharding.write_shards(docs, location, SHARDS)
+    stored = sharding.read_shards(spark, location, docs.schema).select("record.*", "shard", "slot")
+    return stored.select(
+        "doc_id",
+        sharding.record_size(),
+        F.crc32("text").alias("text_crc32"),
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

@@ -9,9 +9,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gaugeline.llm.corpus import whole_text
 from gaugeline.llm.tasks import offsets
+from gaugeline.storage.folders import escape_glob
 from gaugeline.storage.scratch import materialize
 
 RECORD_OVERHEAD = 16
@@ -55,6 +57,12 @@ def write_shards(docs: DataFrame, location: str, shards: int) -> None:
     placed.select("shard", "slot", "record").write.partitionBy("shard").parquet(str(location))
 
 
+def read_shards(spark: SparkSession, location: str, record: StructType) -> DataFrame:
+    """The `slot`, `record` and `shard` of all that `write_shards` wrote, given the schema of the rows that it got."""
+    schema = StructType().add("slot", "long").add("record", record).add("shard", "integer")
+    return spark.read.schema(schema).parquet(escape_glob(str(location)))
+
+
 def _key() -> Column:
     parts = F.xxhash64(whole_text()), F.col("doc_id").cast("long")
     return F.concat_ws("", *(F.lpad(F.hex(part), GROUP_DIGITS, "0") for part in parts)).alias("key")

@@ -57,3 +57,14 @@ def test_written_shards_hold_every_record(spark, tmp_path):
     sharding.write_shards(documents(spark, rows), tmp_path / "out", 3)
     assert sorted(path.name for path in (tmp_path / "out").glob("shard=*")) == ["shard=0", "shard=1", "shard=2"]
     assert_rows(spark.read.parquet(str(tmp_path / "out")).select("record.doc_id", "record.text"), rows)
+
+
+@pytest.mark.parametrize("rows", [[], [(0, None), *((at, prose(at)) for at in range(1, 60))]])
+def test_sizes_and_checksums_are_those_of_the_texts_in_the_shards(spark, tmp_path, monkeypatch, rows):
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(queries, "new_location", lambda *_: str(tmp_path / "out"))
+    found = queries.shard_assignment(spark, str(tmp_path))
+    assert (tmp_path / "out").is_dir() and all("/out/shard=" in path for path in found.inputFiles())
+    encoded = [(at, (text or "").encode()) for at, text in rows]
+    expected = [(at, len(text) + 16, zlib.crc32(text)) for at, text in encoded]
+    assert_rows(found.select("doc_id", "size", "text_crc32"), expected)
