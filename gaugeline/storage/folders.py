@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 import shutil
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
@@ -74,6 +74,10 @@ def escape_glob(uri: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", uri)
 
 
+def _is_listed(stored_name: str, pattern: str) -> bool:
+    return not stored_name.startswith((".", "_")) and fnmatchcase(decode_name(stored_name), pattern)
+
+
 @dataclass(frozen=True)
 class Folder:
     """A folder that Spark reaches by `uri` and Python code, in tasks too, by `system` and `path`."""
@@ -104,6 +108,10 @@ class Folder:
         """The folder's URI in the form that Spark's readers expect."""
         return escape_glob(self.uri)
 
+    @property
+    def is_mounted(self) -> bool:
+        return isinstance(self.system, fs.LocalFileSystem)
+
     def create(self) -> Folder:
         self.system.create_dir(self.path)
         return self
@@ -125,18 +133,22 @@ class Folder:
 
     def files(self, pattern: str = "*") -> Iterator[FileEntry]:
         """The visible files whose name matches, empty ones included, in no order. Case matters."""
-        return (entry for entry in self._entries() if fnmatchcase(decode_name(entry.stored_name), pattern))
-
-    def _entries(self) -> Iterator[FileEntry]:
-        """A mounted folder is read entry by entry. Arrow hands over the listing of any other in one piece."""
-        if not isinstance(self.system, fs.LocalFileSystem):
-            files = (info for info in self._children() if info.is_file)
-            yield from (FileEntry(info.base_name, info.size, info.mtime_ns) for info in files)
-        elif os.path.isdir(self.path):
-            for found in os.scandir(self.path):
-                if found.is_file() and not found.name.startswith((".", "_")):
-                    with suppress(FileNotFoundError):
-                        yield FileEntry(found.name, found.stat().st_size, found.stat().st_mtime_ns)
+        if self.is_mounted:
+            return self.entries(self.mounted_names(pattern))
+        files = (info for info in self._children() if info.is_file and _is_listed(info.base_name, pattern))
+        return (FileEntry(info.base_name, info.size, info.mtime_ns) for info in files)
+
+    def mounted_names(self, pattern: str) -> Iterator[str]:
+        """The names of a mounted folder's `files`, read one by one from the folder alone."""
+        if os.path.isdir(self.path):
+            with os.scandir(self.path) as children:
+                yield from (found.name for found in children if _is_listed(found.name, pattern) and found.is_file())
+
+    def entries(self, names: Iterable[str]) -> Iterator[FileEntry]:
+        """Size and time of each named file that is still here."""
+        for name in names:
+            if (info := self.system.get_file_info(f"{self.path}/{name}")).is_file:
+                yield FileEntry(name, info.size, info.mtime_ns)
 
     def open(self, name: str) -> pa.NativeFile:
         return self.system.open_input_file(f"{self.path}/{name}")
@@ -171,14 +183,28 @@ Location = Folder | str | os.PathLike
 
 
 def list_files(spark: SparkSession, folder: Folder, pattern: str = "*") -> DataFrame:
-    """The folder's `files` as rows. An executor lists them page by page, each time the result is computed."""
+    """The folder's `files` as rows, listed by executors each time the result is computed.
 
-    def pages(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = folder.files(pattern)
+    Of a mounted folder one task reads only the names, page by page, and all cores fetch the sizes and times. Any other
+    store sends those along with the names, and Arrow hands them over in one piece.
+    """
+
+    def pages(entries: Iterator[FileEntry]) -> Iterator[pa.RecordBatch]:
         while page := list(islice(entries, LISTING_PAGE)):
             yield pa.record_batch(list(map(list, zip(*page))), LISTING_SCHEMA)
 
-    return spark.range(0, 1, 1, 1).mapInArrow(pages, from_arrow_schema(LISTING_SCHEMA))
+    def name_pages(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = folder.mounted_names(pattern)
+        while page := list(islice(names, LISTING_PAGE)):
+            yield pa.record_batch({"stored_name": page})
+
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return pages(folder.entries(name for batch in batches for name in batch["stored_name"].to_pylist()))
+
+    one_task, schema = spark.range(0, 1, 1, 1), from_arrow_schema(LISTING_SCHEMA)
+    if not folder.is_mounted:
+        return one_task.mapInArrow(lambda _: pages(folder.files(pattern)), schema)
+    return spread(one_task.mapInArrow(name_pages, "stored_name string")).mapInArrow(described, schema)
 
 
 def spread(files: DataFrame) -> DataFrame:

@@ -169,6 +169,17 @@ def test_a_large_day_is_compacted_into_several_files(spark, tmp_path, landing):
     assert 1 < inventory.stored_files <= 12
 
 
+def test_sizes_and_times_of_a_listing_are_fetched_by_many_tasks(spark, landing):
+    files = [landing / f"{number}.csv" for number in range(40)]
+    for size, path in enumerate([*files, landing / "_hidden.csv", landing / "other.txt"]):
+        path.write_text("x" * size)
+    (landing / "folder.csv").mkdir()
+    listed = list_files(spark, Folder.at(spark, landing), "*.csv").selectExpr("*", "spark_partition_id()").collect()
+    expected = [(path.name, path.stat().st_size, path.stat().st_mtime_ns) for path in files]
+    assert sorted(row[:3] for row in listed) == sorted(expected)
+    assert len({row[3] for row in listed}) > 1
+
+
 def test_more_files_than_one_page_are_each_loaded_once(spark, tmp_path, landing, monkeypatch):
     monkeypatch.setattr(folders, "LISTING_PAGE", 7)
     loader = StageLoader(spark, landing, tmp_path / "home")
