@@ -12,6 +12,8 @@ from gaugeline.storage.scratch import new_folder
 DEFAULT_TOPIC = "sensor_stream"
 # The most that one micro-batch takes. A backlog is worked off in as many as it needs.
 BATCH_MESSAGES, BATCH_BYTES = 4_000_000, 256 << 20
+# A replayed turn is stored in files of about this many messages, so that many tasks write it and many decode it.
+FILE_MESSAGES = 100_000
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -61,7 +63,8 @@ class Replay:
         spark = messages.sparkSession
         home = new_folder(spark, "replay")
         self._pending, self._released = home / "pending", (home / "released").create()
-        messages.withColumn("turn", turn).write.partitionBy("turn").parquet(self._pending.uri)
+        writer = messages.withColumn("turn", turn).write.option("maxRecordsPerFile", FILE_MESSAGES)
+        writer.partitionBy("turn").parquet(self._pending.uri)
         self.stream = recorded_messages(spark, self._released, batch_bytes=None)
 
     @classmethod
@@ -72,9 +75,11 @@ class Replay:
     @classmethod
     def in_sending_order(cls, messages: DataFrame, batch_messages: int = BATCH_MESSAGES) -> "Replay":
         """Turns of about `batch_messages` consecutive messages."""
-        turns = messages.count() // batch_messages + 1
-        ordered = messages.repartitionByRange(turns, "create_time", *schemas.MESSAGE_ID)
-        return cls(ordered, F.format_string("%010d", F.spark_partition_id()))
+        total = messages.count()
+        turns = total // batch_messages + 1
+        files_per_turn = total // (turns * FILE_MESSAGES) + 1
+        ordered = messages.repartitionByRange(turns * files_per_turn, "create_time", *schemas.MESSAGE_ID)
+        return cls(ordered, F.lpad(F.floor(F.spark_partition_id() / files_per_turn).cast("string"), 10, "0"))
 
     def feed(self, query: StreamingQuery) -> None:
         """Give a running query on `stream` one turn per micro-batch, then stop it. A turn appears in one rename."""

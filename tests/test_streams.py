@@ -18,6 +18,7 @@ from gaugeline.operators import bronze, gold, silver
 from gaugeline.plans import cross_check_sql
 from gaugeline.plans.periods import PERIOD_START, RUN_TIME
 from gaugeline.plans.streams import queries
+from gaugeline.sources import topic as topics
 from gaugeline.sources.topic import Replay, recorded_messages
 from gaugeline.storage.table import Table
 from gaugeline.streaming.activity import ArrivalMonitor, Sessions
@@ -253,3 +254,30 @@ def test_a_shuffled_recording_is_replayed_in_sending_order(spark, tmp_path, odd_
     job = HealthChanges(spark, tmp_path / "home").replay(replay)
     assert list(job.alerts.steps().values()) == [2]
     assert_matches_sql(job.read(), SQL["stream_health_changes"], odd_data)
+
+
+def minutely(count: int) -> list[tuple]:
+    return [(0, offset, at(offset), None, payload("s", 99, at(offset))) for offset in range(count)]
+
+
+def plans_run(spark, action) -> list[str]:
+    """The physical plans of the statements that an action runs."""
+
+    def executions() -> list:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        latest = store.executionsList(max(store.executionsCount() - 50, 0), 50)
+        return [latest.apply(place) for place in range(latest.size())]
+
+    earlier = max((run.executionId() for run in executions()), default=-1)
+    action()
+    return [run.physicalPlanDescription() for run in executions() if run.executionId() > earlier]
+
+
+def test_a_turn_is_replayed_from_many_files(spark, monkeypatch):
+    monkeypatch.setattr(topics, "FILE_MESSAGES", 20, raising=False)
+    replay = Replay.in_sending_order(frame(spark, minutely(190), schemas.MESSAGE), batch_messages=100)
+    turns = sorted(Path(replay._pending.path).glob("turn=*"))
+    files = [[parquet.read_table(file)["message_offset"].to_pylist() for file in one.glob("part-*")] for one in turns]
+    assert len(files) == 2 and all(len(file) <= 20 for turn in files for file in turn)
+    assert [offset for turn in files for offset in sorted(sum(turn, []))] == list(range(190))
