@@ -20,7 +20,7 @@ from gaugeline.plans.periods import PERIOD_START, RUN_TIME
 from gaugeline.plans.streams import queries
 from gaugeline.sources import topic as topics
 from gaugeline.sources.topic import Replay, recorded_messages
-from gaugeline.storage.table import Table
+from gaugeline.storage.table import Step, Table
 from gaugeline.streaming.activity import ArrivalMonitor, Sessions
 from gaugeline.streaming.alerts import HealthChanges, HeatWithVibration
 from gaugeline.streaming.archive import Archive
@@ -281,3 +281,11 @@ def test_a_turn_is_replayed_from_many_files(spark, monkeypatch):
     files = [[parquet.read_table(file)["message_offset"].to_pylist() for file in one.glob("part-*")] for one in turns]
     assert len(files) == 2 and all(len(file) <= 20 for turn in files for file in turn)
     assert [offset for turn in files for offset in sorted(sum(turn, []))] == list(range(190))
+
+
+def test_archived_payloads_are_shuffled_once(spark, tmp_path, monkeypatch):
+    job, written = Archive(spark, tmp_path), []
+    monkeypatch.setattr(job.files, "append", lambda rows, step: written.append(rows))
+    job.apply(frame(spark, minutely(5) * 2, schemas.MESSAGE), Step("test"))
+    assert written[0]._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert_rows(written[0].select(*schemas.MESSAGE.names), minutely(5))
