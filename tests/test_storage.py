@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from gaugeline.schemas import COUNT, DATE, TIME, schema_of
+from gaugeline.session import session_settings
 from gaugeline.sources.deliveries import DropFolder
 from gaugeline.storage import merges
 from gaugeline.storage import table as tables
@@ -132,3 +133,14 @@ def test_stored_copies_are_found_whatever_the_lookups_limits(spark, tmp_path, mo
     rows = [(key, at(key**3), at(key**3).date()) for key in range(20)] + [(None, None, None), (7, None, None)]
     table = Table(spark, tmp_path, schema, ["day"]).append(frame(spark, rows[::2], schema))
     assert_rows(merges.missing_from(table, frame(spark, rows, schema), ["key", "time"], "time"), rows[1::2])
+
+
+def test_a_large_batch_with_few_copies_is_not_shuffled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merges, "MAX_BROADCAST_KEYS", 5)
+    schema = schema_of(key=COUNT, time=TIME, day=DATE)
+    old, recent = ([(key, at(start + key), at(start).date()) for key in range(40)] for start in (0, 3000))
+    table = Table(spark, tmp_path, schema, ["day"]).append(frame(spark, old[1:] + recent[:2], schema))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        new = merges.missing_from(table, frame(spark, old[:2] + recent, schema), ["key", "time"], "time")
+        assert "hashpartitioning" not in new._jdf.queryExecution().executedPlan().toString()
+    assert_rows(new, old[:1] + recent[2:])
