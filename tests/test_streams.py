@@ -289,3 +289,12 @@ def test_archived_payloads_are_shuffled_once(spark, tmp_path, monkeypatch):
     job.apply(frame(spark, minutely(5) * 2, schemas.MESSAGE), Step("test"))
     assert written[0]._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert_rows(written[0].select(*schemas.MESSAGE.names), minutely(5))
+
+
+def test_a_later_batch_is_archived_without_joining_its_payloads(spark, tmp_path):
+    job, rows = Archive(spark, tmp_path), minutely(10)
+    job.apply(frame(spark, rows[::2], schemas.MESSAGE), Step("test", 0))
+    plans = plans_run(spark, lambda: job.apply(frame(spark, rows[1::2], schemas.MESSAGE), Step("test", 1)))
+    writes = [plan for plan in plans if "WriteFiles" in plan]
+    assert writes and not any("Join" in plan for plan in writes)
+    assert_rows(job.read().drop("topic"), rows)
