@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline import schemas
 from gaugeline.functions.times import date_of, from_micros
+from gaugeline.session import session_settings
 from gaugeline.storage.folders import Folder, Location, escape_glob
 from gaugeline.storage.scratch import new_folder
 
@@ -14,6 +15,8 @@ DEFAULT_TOPIC = "sensor_stream"
 BATCH_MESSAGES, BATCH_BYTES = 4_000_000, 256 << 20
 # A replayed turn is stored in files of about this many messages, so that many tasks write it and many decode it.
 FILE_MESSAGES = 100_000
+# With a file open for each turn, a task need not hold and sort its messages unless it meets more turns than this.
+OPEN_TURNS = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -63,8 +66,9 @@ class Replay:
         spark = messages.sparkSession
         home = new_folder(spark, "replay")
         self._pending, self._released = home / "pending", (home / "released").create()
-        writer = messages.withColumn("turn", turn).write.option("maxRecordsPerFile", FILE_MESSAGES)
-        writer.partitionBy("turn").parquet(self._pending.uri)
+        with session_settings(spark, OPEN_TURNS):
+            writer = messages.withColumn("turn", turn).write.option("maxRecordsPerFile", FILE_MESSAGES)
+            writer.partitionBy("turn").parquet(self._pending.uri)
         self.stream = recorded_messages(spark, self._released, batch_bytes=None)
 
     @classmethod

@@ -298,3 +298,8 @@ def test_a_later_batch_is_archived_without_joining_its_payloads(spark, tmp_path)
     writes = [plan for plan in plans if "WriteFiles" in plan]
     assert writes and not any("Join" in plan for plan in writes)
     assert_rows(job.read().drop("topic"), rows)
+
+
+def test_a_recording_is_cut_into_days_without_a_sort(spark, odd_tables):
+    plans = plans_run(spark, lambda: Replay.by_day(frame(spark, odd_tables["sensor_messages"], schemas.MESSAGE)))
+    assert plans and not any("Sort" in plan for plan in plans)
