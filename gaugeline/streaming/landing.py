@@ -21,6 +21,11 @@ from gaugeline.streaming.job import DistinctLog, StreamJob
 MESSAGE_STAMP = schema_of(partition_id=COUNT, message_offset=COUNT, create_time=TIME)
 # So are the decoded fields: models never parse a landed message again, and their filters reach the scan.
 LANDED_RECORD = StructType([*schema_of(MESSAGE_STAMP, record_metadata=VARIANT, record_content=VARIANT), *DECODED])
+# Shredding would store those fields as columns a second time, and every read would have to rebuild the objects.
+WHOLE_VARIANTS = {
+    "spark.sql.variant.writeShredding.enabled": "false",
+    "spark.sql.variant.inferShreddingSchema": "false",
+}
 
 
 class Landing(StreamJob):
@@ -36,7 +41,7 @@ class Landing(StreamJob):
         """Payloads are parsed after copies are dropped, since that shuffle spreads a busy partition over all tasks."""
         is_object = F.col("record_content").isNotNull()
         with (
-            session_settings(batch.sparkSession, REPEATED_FIELDS_ALLOWED),
+            session_settings(batch.sparkSession, REPEATED_FIELDS_ALLOWED | WHOLE_VARIANTS),
             cached(self._parsed(self.records.distinct(batch))) as parsed,
         ):
             self.dead_letters.add_distinct(parsed.where(~is_object).select(*MESSAGE.names), step)
@@ -44,14 +49,15 @@ class Landing(StreamJob):
 
     def read(self) -> DataFrame:
         """The landed records with their metadata unpacked and their content as JSON text."""
-        return self.records.read().selectExpr(
-            "record_metadata:partition::bigint AS partition_id",
-            "record_metadata:offset::bigint AS message_offset",
-            "record_metadata:topic::string AS topic",
-            "record_metadata:CreateTime::bigint AS create_ms",
-            "record_metadata:key::string AS message_key",
-            "cardinality(record_content::map<string, variant>) AS field_count",
-            "to_json(record_content) AS record_content",
+        as_text = self.records.read().withColumn("record_content", F.to_json("record_content"))
+        return as_text.selectExpr(
+            "variant_get(record_metadata, '$.partition', 'bigint') AS partition_id",
+            "variant_get(record_metadata, '$.offset', 'bigint') AS message_offset",
+            "variant_get(record_metadata, '$.topic', 'string') AS topic",
+            "variant_get(record_metadata, '$.CreateTime', 'bigint') AS create_ms",
+            "variant_get(record_metadata, '$.key', 'string') AS message_key",
+            "cardinality(json_object_keys(record_content)) AS field_count",
+            "record_content",
         )
 
     def _parsed(self, messages: DataFrame) -> DataFrame:

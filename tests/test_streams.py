@@ -25,7 +25,7 @@ from gaugeline.streaming.activity import ArrivalMonitor, Sessions
 from gaugeline.streaming.alerts import HealthChanges, HeatWithVibration
 from gaugeline.streaming.archive import Archive
 from gaugeline.streaming.current_state import LatestState, LiveFeed, MasterMerge
-from gaugeline.streaming.landing import LandingToGold
+from gaugeline.streaming.landing import Landing, LandingToGold
 from gaugeline.streaming.readings import DistinctSilver, HourlyFacts
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.samples import arrow_table, at, frame, payload
@@ -303,3 +303,16 @@ def test_a_later_batch_is_archived_without_joining_its_payloads(spark, tmp_path)
 def test_a_recording_is_cut_into_days_without_a_sort(spark, odd_tables):
     plans = plans_run(spark, lambda: Replay.by_day(frame(spark, odd_tables["sensor_messages"], schemas.MESSAGE)))
     assert plans and not any("Sort" in plan for plan in plans)
+
+
+def variant_parts(folder: Path) -> set[str]:
+    schemas_found = map(parquet.read_schema, folder.rglob("*.parquet"))
+    return {part.name for schema in schemas_found for part in schema.field("record_content").type}
+
+
+def test_landed_objects_are_stored_whole(spark, tmp_path, topic):
+    texts = ["{}", '{"a": null, "b": {"c": 1, "d": 2}}', '{"a": 1, "a": 1e999, "": [], "\\"": 0}']
+    topic.send([*minutely(20), *((1, offset, at(0), None, text) for offset, text in enumerate(texts))])
+    landed = Landing(spark, tmp_path / "home").catch_up(topic.stream).read()
+    assert variant_parts(tmp_path / "home/records") == {"metadata", "value"}
+    assert_rows(landed.where("partition_id = 1").select("message_offset", "field_count"), [(0, 0), (1, 2), (2, 3)])
