@@ -11,11 +11,14 @@ from gaugeline.functions.readings import ACCEPTED_METRICS, DEVICE_STATUSES, all_
 from gaugeline.functions.times import HALF_HOUR, from_micros, micros, seconds_between, slot_number
 from gaugeline.operators.bronze import once_per_message
 from gaugeline.operators.joins import with_salted_lookup
+from gaugeline.schemas import MESSAGE_ID
 from gaugeline.session import session_settings
 from gaugeline.storage.scratch import materialize
 
 # Offsets are audited in stretches of 2**22: small for one task, and few even in a partition of 10**12 messages.
 OFFSET_STRETCH_BITS = 22
+# Dropping redeliveries holds a task's payloads in memory, so there are as many tasks as give each about this many.
+PAYLOADS_PER_TASK = 250_000
 # How the name of a variant's type begins, and the JSON type that this means. All others are numbers.
 JSON_TYPES = {"STR": "string", "BOO": "boolean", "VOI": "null", "OBJ": "object", "ARR": "array"}
 
@@ -27,8 +30,9 @@ def _json_type(value: Column) -> Column:
 
 
 def _field_counts(messages: DataFrame) -> DataFrame:
+    tasks = max(messages.count() // PAYLOADS_PER_TASK + 1, messages.sparkSession.sparkContext.defaultParallelism)
     objects = (
-        once_per_message(messages, "create_time", "payload")
+        once_per_message(messages.repartition(tasks, *MESSAGE_ID), "create_time", "payload")
         .selectExpr("create_time", evaluated_once_sql(fields=f"({json_object_sql('payload')})::map<string, variant>"))
         .where(F.col("fields").isNotNull())
     )

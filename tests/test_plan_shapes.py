@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from gaugeline.operators import audits
 from gaugeline.plans import named_queries
+from tests.samples import messages
 
 QUERIES = named_queries()
 
@@ -65,3 +67,11 @@ def test_series_are_deduplicated_and_windowed_in_one_shuffle_and_one_sort(plan_o
 def test_in_memory_steps_run_once_and_where_the_series_lies(plan_of, name):
     plan = plan_of(name)
     assert (count_nodes(plan, "ArrowEvalPython"), count_nodes(plan, "Exchange")) == (1, 1)
+
+
+def test_payloads_are_shared_out_by_their_number_before_any_is_held(spark, monkeypatch):
+    monkeypatch.setattr(audits, "PAYLOADS_PER_TASK", 10, raising=False)
+    counts = audits._field_counts(messages(spark, ['{"a": 1}'] * 195))
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    above, below = re.split(r"Exchange hashpartitioning\(partition_id#\w+, message_offset#\w+, 20\)", plan)
+    assert "Aggregate" in above and "Aggregate" not in below
