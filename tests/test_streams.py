@@ -316,3 +316,12 @@ def test_landed_objects_are_stored_whole(spark, tmp_path, topic):
     landed = Landing(spark, tmp_path / "home").catch_up(topic.stream).read()
     assert variant_parts(tmp_path / "home/records") == {"metadata", "value"}
     assert_rows(landed.where("partition_id = 1").select("message_offset", "field_count"), [(0, 0), (1, 2), (2, 3)])
+
+
+def test_gold_is_fed_from_whole_objects_and_counts_redeliveries_once(spark, tmp_path, topic):
+    job, rows = LandingToGold(spark, tmp_path / "home"), minutely(20)
+    for batch in (rows[:12], rows[8:]):
+        topic.send(batch)
+        job.catch_up(topic.stream)
+    assert variant_parts(tmp_path / "home/records") == {"metadata", "value"}
+    assert_rows(job.read(), [("s", "VIBRATION", 20, 99.0, 99.0, 20)])
