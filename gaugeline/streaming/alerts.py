@@ -95,8 +95,8 @@ class HeatWithVibration(StreamJob):
     def apply(self, batch: DataFrame, step: Step) -> None:
         is_first = not self.excesses.has_files()
         new = self.excesses.add_new(batch, step)
-        alerts = self._matches(new if is_first else self._surroundings(new))
-        upsert_into(self.alerts, alerts.withColumn("day", date_of(TIME)), MESSAGE_ID, step)
+        with cached(new if is_first else self._surroundings(new)) as affected:
+            upsert_into(self.alerts, self._matches(affected).withColumn("day", date_of(TIME)), MESSAGE_ID, step)
 
     def read(self) -> DataFrame:
         return self.alerts.read().drop("day")
@@ -105,6 +105,7 @@ class HeatWithVibration(StreamJob):
         """The stored hot readings that the new ones can affect, and the shaking readings that those can match.
 
         With slots of one `within`, the former lie at most one slot from a new reading and the latter at most two.
+        The slots are as many as the readings, so they are joined in a shuffle and never broadcast.
         """
         time, reach = F.col(TIME), 3 * self.within
         days = new.select(F.explode(F.sequence(date_of(time - reach), date_of(time + reach)))).distinct().collect()
@@ -116,7 +117,7 @@ class HeatWithVibration(StreamJob):
             .withColumn("slot", F.col("center") + F.col("away"))
         )
         stored = self.excesses.read([day for (day,) in days]).withColumn("slot", slot_number(TIME, self.within))
-        return stored.join(wanted, [*SERIES, "slot"], "left_semi").drop("slot")
+        return stored.join(wanted.hint("merge"), [*SERIES, "slot"], "left_semi").drop("slot")
 
     def _matches(self, excesses: DataFrame) -> DataFrame:
         """Each hot reading looks back from `within` after its time over twice that span; no pairs are formed."""

@@ -325,3 +325,11 @@ def test_gold_is_fed_from_whole_objects_and_counts_redeliveries_once(spark, tmp_
         job.catch_up(topic.stream)
     assert variant_parts(tmp_path / "home/records") == {"metadata", "value"}
     assert_rows(job.read(), [("s", "VIBRATION", 20, 99.0, 99.0, 20)])
+
+
+def test_the_surroundings_of_new_excesses_are_not_broadcast(spark, tmp_path):
+    job = HeatWithVibration(spark, tmp_path)
+    new = job.excesses.add_new(job.prepare(frame(spark, minutely(5), schemas.MESSAGE)), Step("test"))
+    near = job._surroundings(new)
+    assert len(near.collect()) == 5
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
