@@ -20,15 +20,17 @@ from gaugeline.plans.periods import PERIOD_START, RUN_TIME
 from gaugeline.plans.streams import queries
 from gaugeline.sources import topic as topics
 from gaugeline.sources.topic import Replay, recorded_messages
+from gaugeline.storage import merges
 from gaugeline.storage.table import Step, Table
 from gaugeline.streaming.activity import ArrivalMonitor, Sessions
 from gaugeline.streaming.alerts import HealthChanges, HeatWithVibration
 from gaugeline.streaming.archive import Archive
 from gaugeline.streaming.current_state import LatestState, LiveFeed, MasterMerge
-from gaugeline.streaming.landing import Landing, LandingToGold
+from gaugeline.streaming.landing import MESSAGE_STAMP, Landing, LandingToGold
 from gaugeline.streaming.readings import DistinctSilver, HourlyFacts
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.samples import arrow_table, at, frame, payload
+from tests.shuffles import records_shuffled
 
 SQL = cross_check_sql()
 
@@ -300,6 +302,35 @@ def test_a_later_batch_is_archived_without_joining_its_payloads(spark, tmp_path)
     assert_rows(job.read().drop("topic"), rows)
 
 
+def cached_columns(monkeypatch, job, batch) -> set[str]:
+    persist, columns = type(batch).persist, set()
+
+    def noting_persist(rows):
+        if not rows.isEmpty():
+            columns.update(rows.columns)
+        return persist(rows)
+
+    monkeypatch.setattr(type(batch), "persist", noting_persist)
+    job.apply(batch, Step("test"))
+    return columns
+
+
+def test_the_archive_caches_no_payloads(spark, tmp_path, monkeypatch):
+    job, rows = Archive(spark, tmp_path), [*minutely(5), (1, 4, at(0), "", ""), (None, None, at(0), None, None)]
+    assert cached_columns(monkeypatch, job, frame(spark, rows * 2, schemas.MESSAGE)) == set(MESSAGE_STAMP.names)
+    assert_rows(job.read().drop("topic"), rows)
+
+
+def test_archived_ids_of_the_same_hours_are_not_shuffled_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merges, "MAX_BROADCAST_KEYS", 5)
+    job, old = Archive(spark, tmp_path), [(0, offset, at(offset % 20), None, "{}") for offset in range(20_000)]
+    new = [(0, 50_000 + minute, at(minute), None, "{}") for minute in range(20)]
+    job.apply(frame(spark, old, schemas.MESSAGE), Step("test", 0))
+    later = frame(spark, [old[-1], *new], schemas.MESSAGE)
+    assert 0 < records_shuffled(spark, lambda: job.apply(later, Step("test", 1))) < len(old) / 10
+    assert_rows(job.read().drop("topic"), old + new)
+
+
 def test_a_recording_is_cut_into_days_without_a_sort(spark, odd_tables):
     plans = plans_run(spark, lambda: Replay.by_day(frame(spark, odd_tables["sensor_messages"], schemas.MESSAGE)))
     assert plans and not any("Sort" in plan for plan in plans)
