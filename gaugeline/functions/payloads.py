@@ -34,8 +34,31 @@ def decoding_steps(columns: list[str]) -> list[SelectList]:
                       WHEN parsed.ingestion_timestamp IS NOT NULL AND typed_time IS NULL THEN 'bad_time' END""",
     )
     return [
-        ("*", f"{json_items_sql('payload', all_as_text)} AS items"),
-        ("*", f"{sole_item_sql('items')} AS parsed"),
+        *(_reading_steps if "record_content" in columns else _parsing_steps)(all_as_text),
         ("*", f"{value} AS typed_value", f"{time} AS typed_time"),
         (*(f"`{name}`" for name in columns), decoded),
     ]
+
+
+def _parsing_steps(fields: str) -> list[SelectList]:
+    """The steps that add `parsed`: the payload's `fields` as text, or null if it is no object."""
+    return [("*", f"{json_items_sql('payload', fields)} AS items"), ("*", f"{sole_item_sql('items')} AS parsed")]
+
+
+def _reading_steps(fields: str) -> list[SelectList]:
+    """`_parsing_steps` for messages that have their object as the variant `record_content`, which is read instead.
+
+    A variant spells numbers and nested values in its own way and drops the sign of a zero. So a payload is still
+    parsed if its value is zero, or if its sensor, metric or status begins as such a value would.
+    """
+    respelled = (
+        f"""contains('-0123456789[{{"', left(held.{name}, 1)) OR held.{name} = 'Infinity'"""
+        for name in ("sensor_id", "metric_name", "status")
+    )
+    doubts = ["held IS NULL", "held.metric_value LIKE '0%' AND try_cast(held.metric_value AS DOUBLE) = 0", *respelled]
+    return [
+        ("*", f"try_cast(record_content AS {fields}) AS held"),
+        ("*", f"({' OR '.join(doubts)}) IS TRUE AS is_doubtful"),
+        ("*", f"CASE WHEN is_doubtful THEN {json_items_sql('payload', fields)} END AS items"),
+        ("*", f"CASE WHEN is_doubtful THEN {sole_item_sql('items')} ELSE held END AS parsed"),
+    ]

@@ -14,7 +14,7 @@ from gaugeline.schemas import DATE, schema_of
 from gaugeline.session import session_settings
 from gaugeline.sources.topic import Replay
 from gaugeline.storage.folders import Folder, Location
-from gaugeline.storage.merges import missing_from
+from gaugeline.storage.merges import without_stored
 from gaugeline.storage.scratch import cached
 from gaugeline.storage.table import Step, Table
 
@@ -123,9 +123,9 @@ class DistinctLog(Table):
         position = list(dict.fromkeys([self._time, *self._keys]))
         return rows.repartitionByRange(*position).dropDuplicates(position)
 
-    def add_distinct(self, rows: DataFrame, step: Step) -> DataFrame:
-        """`add_new` for rows that come from `distinct` and are cheap to read again."""
+    def add_distinct(self, rows: DataFrame, step: Step, ids: DataFrame | None = None) -> DataFrame:
+        """`add_new` for rows that come from `distinct`. They, or else `ids` that cover them, are read several times."""
         if not self.has_applied(step):
-            new = missing_from(self, rows, self._keys, self._time)
+            new = without_stored(self, rows if ids is None else ids, self._keys, self._time)(rows)
             self.append(new.withColumn("day", date_of(self._time)), step)
         return self.read_last_written()

@@ -8,14 +8,15 @@ from gaugeline.functions.parsing import evaluated_once_sql, json_object_sql
 from gaugeline.functions.payloads import DECODED, REPEATED_FIELDS_ALLOWED
 from gaugeline.functions.times import floor_div, to_micros
 from gaugeline.operators import bronze, silver, tallies
+from gaugeline.operators.joins import same_keys
 from gaugeline.schemas import COUNT, MESSAGE, MESSAGE_ID, SILVER_READING, TEXT, TIME, VARIANT, schema_of
 from gaugeline.session import session_settings
 from gaugeline.sources.topic import DEFAULT_TOPIC
 from gaugeline.storage.folders import Location
-from gaugeline.storage.merges import combine_into
+from gaugeline.storage.merges import combine_into, filter_by
 from gaugeline.storage.scratch import cached
 from gaugeline.storage.table import Step, Table
-from gaugeline.streaming.job import DistinctLog, StreamJob
+from gaugeline.streaming.job import WHOLE_MESSAGES, DistinctLog, StreamJob
 
 # The id and time are kept as plain columns next to the metadata, so that lookups for copies can skip files.
 MESSAGE_STAMP = schema_of(partition_id=COUNT, message_offset=COUNT, create_time=TIME)
@@ -38,14 +39,21 @@ class Landing(StreamJob):
         self.dead_letters = DistinctLog(spark, self.home / "dead_letters", MESSAGE, MESSAGE_ID, "create_time")
 
     def apply(self, batch: DataFrame, step: Step) -> None:
-        """Payloads are parsed after copies are dropped, since that shuffle spreads a busy partition over all tasks."""
-        is_object = F.col("record_content").isNotNull()
+        """Payloads are parsed after copies are dropped, since that shuffle spreads a busy partition over all tasks.
+
+        Objects go straight into their files. Dead letters are then sought among the messages that this left over, so
+        that nothing but ids has to be cached.
+        """
+        is_object, stamp = F.col("record_content").isNotNull(), MESSAGE_STAMP.names
         with (
-            session_settings(batch.sparkSession, REPEATED_FIELDS_ALLOWED | WHOLE_VARIANTS),
-            cached(self._parsed(self.records.distinct(batch))) as parsed,
+            session_settings(batch.sparkSession, REPEATED_FIELDS_ALLOWED | WHOLE_VARIANTS | WHOLE_MESSAGES),
+            cached(batch.select(*stamp)) as ids,
         ):
-            self.dead_letters.add_distinct(parsed.where(~is_object).select(*MESSAGE.names), step)
-            self.records.add_distinct(parsed.where(is_object).select(*LANDED_RECORD.names), step)
+            objects = self._parsed(self.records.distinct(batch)).where(is_object).select(*LANDED_RECORD.names)
+            landed = self.records.add_distinct(objects, step, ids).alias("landed")
+            left_over = ids.alias("sent").join(landed, same_keys("sent", "landed", stamp[::-1]), "left_anti")
+            others = self._parsed(filter_by(left_over, "left_semi")(batch)).where(~is_object)
+            self.dead_letters.add_new(others.select(*MESSAGE.names), step)
 
     def read(self) -> DataFrame:
         """The landed records with their metadata unpacked and their content as JSON text."""
@@ -68,7 +76,7 @@ class Landing(StreamJob):
             floor_div(to_micros("create_time"), 1000).alias("CreateTime"),
             F.col("message_key").alias("key"),
         )
-        parsed = bronze.decode(messages).selectExpr("*", evaluated_once_sql(record_content=json_object_sql("payload")))
+        parsed = bronze.decode(messages.selectExpr("*", evaluated_once_sql(record_content=json_object_sql("payload"))))
         dead_letter = F.when(F.col("record_content").isNull(), F.col("payload"))
         return parsed.withColumns({"record_metadata": F.to_variant_object(metadata), "payload": dead_letter})
 

@@ -29,7 +29,7 @@ from gaugeline.streaming.current_state import LatestState, LiveFeed, MasterMerge
 from gaugeline.streaming.landing import MESSAGE_STAMP, Landing, LandingToGold
 from gaugeline.streaming.readings import DistinctSilver, HourlyFacts
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.samples import arrow_table, at, frame, payload
+from tests.samples import arrow_table, at, frame, messages, payload
 from tests.shuffles import records_shuffled
 
 SQL = cross_check_sql()
@@ -358,6 +358,39 @@ def test_gold_is_fed_from_whole_objects_and_counts_redeliveries_once(spark, tmp_
     assert_rows(job.read(), [("s", "VIBRATION", 20, 99.0, 99.0, 20)])
 
 
+def test_objects_land_without_being_cached(spark, tmp_path, monkeypatch):
+    job, batch = LandingToGold(spark, tmp_path), frame(spark, minutely(5) * 2, schemas.MESSAGE)
+    assert cached_columns(monkeypatch, job, batch) == set(MESSAGE_STAMP.names)
+    assert_rows(job.read(), [("s", "VIBRATION", 5, 99.0, 99.0, 5)])
+
+
+def test_landed_fields_equal_those_decoded_from_the_text(spark, tmp_path):
+    numbers = "0 -0 -0.0 0e0 -0e0 17 17.0 1.50 1e2 1e22 1e999 -1e999 -1e-999 0.1234567890123456789 9007199254740993"
+    others = 'null true [1.50] {"b":1,"a":2} "" "x" "17.0" "-0.0" "1d" "Infinity" "\\u00e9\\n" "\\ud800"'
+    values = [*numbers.split(), "9" * 45, "9" * 400, f"-0.{'0' * 30}", *others.split(), '"2024-03-01T00:00:00.5"']
+    names = ["sensor_id", "metric_name", "metric_value", "status", "ingestion_timestamp"]
+    forms = ['{{"{0}": {1}}}', '{{"{0}": "first", "{0}": {1}, "SENSOR_ID": "other"}}']
+    batch = messages(spark, [form.format(name, value) for form in forms for name in names for value in values])
+    job = Landing(spark, tmp_path)
+    job.apply(batch, Step("test"))
+    as_text = [f"string({name})" for name in ("message_offset", *names, "fault")]
+    assert_rows(job.records.read().selectExpr(*as_text), bronze.decode(batch).selectExpr(*as_text))
+
+
+def test_dead_letters_too_many_to_broadcast_survive_a_stop(spark, tmp_path, monkeypatch, stop_before_commit):
+    monkeypatch.setattr(merges, "MAX_BROADCAST_KEYS", 2)
+    # Payloads cut off on purpose, made up for this test.
+    broken = [(1, offset, at(offset), None, '{"sensor_id": ') for offset in range(5)]
+    job, batch = LandingToGold(spark, tmp_path), frame(spark, (minutely(5) + broken) * 2, schemas.MESSAGE)
+    stop_before_commit("dead_letters")
+    with pytest.raises(InterruptedError):
+        job.apply(batch, Step("test", 0))
+    for number in range(2):
+        job.apply(batch, Step("test", number))
+        assert_rows(job.dead_letters.read().drop("day"), broken)
+        assert_rows(job.read(), [("s", "VIBRATION", 5, 99.0, 99.0, 5)])
+
+
 def test_the_surroundings_of_new_excesses_are_not_broadcast(spark, tmp_path):
     job = HeatWithVibration(spark, tmp_path)
     new = job.excesses.add_new(job.prepare(frame(spark, minutely(5), schemas.MESSAGE)), Step("test"))
