@@ -8,6 +8,7 @@ import pytest
 from gaugeline.llm import language, queries
 from tests.comparison import assert_rows
 from tests.llm.corpora import documents, odd_rows, prose, sample_table
+from tests.shuffles import records_shuffled
 
 SYLLABLES = {"aa": "ta re mi so lu ka", "bb": "sch ung ei ta ö ber", "cc": "да но ми ру ше ло"}
 TRAINING = [(at, prose(at, 80, parts), lang) for lang, parts in SYLLABLES.items() for at in range(12)]
@@ -94,6 +95,16 @@ def test_the_size_of_the_head_changes_no_result(spark, model, max_entries):
     assert_rows(language.identify_languages(documents(spark, [*enumerate(texts, 1000), *odd]), small), expected)
 
 
+def test_texts_that_share_rare_words_fetch_them_together(spark):
+    headless = language.fit_language_model(documents(spark, TRAINING), max_entries=0)
+    text, copies, found = f"{TRAINING[0][1]} {prose(77, 80, SYLLABLES['bb'])}", 1000, []
+    docs = documents(spark, [(at, text) for at in range(copies)]).coalesce(1)
+    shuffled = records_shuffled(spark, lambda: found.extend(language.identify_languages(docs, headless).collect()))
+    (expected,) = plain_predictions([text])
+    assert_rows(found, [(at, *expected) for at in range(copies)])
+    assert copies <= shuffled - headless.rest.count() < 10 * copies
+
+
 def test_an_empty_table_teaches_nothing(spark):
     nothing = language.fit_language_model(documents(spark, []))
     assert language.identify_languages(documents(spark, []), nothing).collect() == []
