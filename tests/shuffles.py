@@ -1,9 +1,9 @@
-"""How much an action shuffles."""
+"""How much an action reads and shuffles."""
 
 from uuid import uuid4
 
 
-def records_shuffled(spark, action) -> int:
+def _stages_run(spark, action) -> list:
     context, group = spark.sparkContext, uuid4().hex
     context.setJobGroup(group, "measured")
     try:
@@ -13,4 +13,13 @@ def records_shuffled(spark, action) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+    return [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+
+
+def records_shuffled(spark, action) -> int:
+    return sum(stage.shuffleWriteRecords() for stage in _stages_run(spark, action))
+
+
+def records_read(spark, action) -> int:
+    """Rows read from files. A cache adds one for each of its batches."""
+    return sum(stage.inputRecords() for stage in _stages_run(spark, action))

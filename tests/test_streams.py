@@ -21,7 +21,7 @@ from gaugeline.plans.streams import queries
 from gaugeline.sources import topic as topics
 from gaugeline.sources.topic import Replay, recorded_messages
 from gaugeline.storage import merges
-from gaugeline.storage.table import Step, Table
+from gaugeline.storage.table import NULL_PARTITION, Step, Table
 from gaugeline.streaming.activity import ArrivalMonitor, Sessions
 from gaugeline.streaming.alerts import HealthChanges, HeatWithVibration
 from gaugeline.streaming.archive import Archive
@@ -30,7 +30,7 @@ from gaugeline.streaming.landing import MESSAGE_STAMP, Landing, LandingToGold
 from gaugeline.streaming.readings import DistinctSilver, HourlyFacts
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.samples import arrow_table, at, frame, messages, payload
-from tests.shuffles import records_shuffled
+from tests.shuffles import records_read, records_shuffled
 
 SQL = cross_check_sql()
 
@@ -391,6 +391,31 @@ def test_dead_letters_too_many_to_broadcast_survive_a_stop(spark, tmp_path, monk
         assert_rows(job.read(), [("s", "VIBRATION", 5, 99.0, 99.0, 5)])
 
 
+def test_dead_letters_are_found_without_comparing_all_ids(spark, tmp_path, topic):
+    # A payload cut off on purpose, made up for this test.
+    rows = [*minutely(1000), (1, 0, at(0), None, '{"sensor_id": ')]
+    topic.send(rows)
+    batch, one, other = spark.read.parquet(str(topic.folder)), *(Landing(spark, tmp_path / name) for name in "ab")
+    assert len(rows) <= records_read(spark, lambda: one.apply(batch, Step("test"))) < 3.1 * len(rows)
+    assert len(rows) <= records_shuffled(spark, lambda: other.apply(batch, Step("test"))) < 1.1 * len(rows)
+    assert_rows(one.dead_letters.read().drop("day"), rows[-1:])
+    assert sum(parquet.read_metadata(file).num_rows for file in (tmp_path / "a/records").rglob("*.parquet")) == 1000
+
+
+@pytest.mark.parametrize("broadcast_keys", [1, 100])
+def test_null_ids_reused_ids_and_batches_without_objects(spark, tmp_path, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(merges, "MAX_BROADCAST_KEYS", broadcast_keys)
+    objects = [(0, 0, at(0), None, "{}"), (None, 1, at(1), "", "{}"), (0, None, None, None, "{}")]
+    # Payloads that are no objects, made up for this test. The last one comes under an id that has landed.
+    others = [(None, None, None, None, None), (1, 0, at(0), "", ""), (1, 1, at(0), "k", "[]"), (0, 0, at(0), None, "{")]
+    job = Landing(spark, tmp_path)
+    for number, rows in enumerate([[], others[:2] * 2, objects * 2 + others[:3], objects + others]):
+        job.apply(frame(spark, rows, schemas.MESSAGE), Step("test", number))
+    assert_rows(job.records.read().select(*MESSAGE_STAMP.names), [row[:3] for row in objects])
+    assert_rows(job.dead_letters.read().drop("day"), others)
+    assert job.records.partitions() == ["2024-03-09", NULL_PARTITION]
+
+
 def test_the_surroundings_of_new_excesses_are_not_broadcast(spark, tmp_path):
     job = HeatWithVibration(spark, tmp_path)
     new = job.excesses.add_new(job.prepare(frame(spark, minutely(5), schemas.MESSAGE)), Step("test"))
