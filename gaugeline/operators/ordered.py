stream_health_changes: get alerts and state from one shuffle

Symptom: Each micro-batch's readings went through three shuffles: to drop copies, to follow the series, and to find each series' newest reading.
Evidence: For 3.2 million messages these wrote 128, 216 and 16 MB, although the second already ignores copies and passes every newest reading.
Fix: One pass over the series keeps the changes and the few readings that may be the newest; copies are merged beforehand only if they pile up.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1495 -> 1395 s, shuffle 6.13 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 11.19 -> 8.65 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 9017 -> 7015 s, shuffle 46.80 -> 22.65 GB, spill 0.00 -> 0.00 GB, read 84.58 -> 79.53 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1811 -> 1396 s, shuffle 6.12 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 11.22 -> 8.49 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -73,12 +73,16 @@ class OrderedGroups:
         neighbours: Neighbours = NO_NEIGHBOURS,
         drop_repeats: bool = False,
         at_most: int | None = None,
+        allow_copies: bool = False,
     ) -> OrderedGroups:
         """Cut the oversized groups into blocks and add the `neighbours` columns, in one shuffle and one sort.
 
         The order must be unique within a group, unless `drop_repeats` is set: then, of the rows at one position,
         which may differ in one value, only the greatest is kept. The rows are sampled right away, and counted
         unless their number is known to be `at_most` so many.
+
+        `allow_copies` is for callers to whom identical rows make no difference. Those are merged only if so many
+        pile up that they would swell a task.
         """
         if neighbours.before + neighbours.after > SAMPLES_PER_BLOCK:
             raise ValueError(f"A block can lend its neighbours at most {SAMPLES_PER_BLOCK} rows")
@@ -89,6 +93,8 @@ class OrderedGroups:
         if drop_repeats and skew.has_piles:
             greatest = [F.max(name).alias(name) for name in values]
             rows = rows.groupBy(*keys, *order).agg(*greatest).select(*rows.columns) if values else rows.distinct()
+        elif allow_copies and skew.has_piles:
+            rows = rows.distinct()
 
         groups = cls(_in_blocks(rows, keys, order, skew), tuple(keys), tuple(order), skew.marks is not None)
         blocked = groups.blocked

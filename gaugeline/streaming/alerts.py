@@ -11,7 +11,7 @@ from gaugeline.functions.readings import TEMPERATURE_LIMIT, VIBRATION_LIMIT, all
 from gaugeline.functions.times import date_of, micros, slot_number, to_micros
 from gaugeline.operators import bronze, silver
 from gaugeline.operators.joins import greatest_per_key
-from gaugeline.operators.ordered import OrderedGroups, with_trailing
+from gaugeline.operators.ordered import Neighbours, OrderedGroups, with_trailing
 from gaugeline.operators.series import SERIES, TIME, VALUE
 from gaugeline.schemas import COUNT, DATE, MESSAGE_ID, NUMBER, READING, SILVER_READING, TEXT, schema_of
 from gaugeline.storage.folders import Location
@@ -55,19 +55,28 @@ class HealthChanges(StreamJob):
         return readings.select(*READING.names, to_micros("create_time").alias("sent"), *MESSAGE_ID)
 
     def apply(self, batch: DataFrame, step: Step) -> None:
+        """One pass over the series gives both the alerts and the few readings that may be the newest of theirs.
+
+        A redelivery is not newer than its first delivery, so it is ignored without being removed beforehand.
+        """
         arrival = ["sent", *MESSAGE_ID]
         # The stored reading has no arrival: it sorts first, and it wins a tie in time like any earlier arrival.
         precedence = [F.col(TIME), F.isnull("sent"), *map(F.bitwise_not, arrival)]
-        with cached(batch.distinct().unionByName(self.accepted.read(), allowMissingColumns=True)) as readings:
-            newest = folds.greatest(F.struct(*precedence, VALUE))
-            followed = OrderedGroups.of(readings, SERIES, arrival).with_running(inclusive=False, before=newest).rows
-            is_accepted = F.isnotnull("sent") & (F.isnull("before") | (F.col(TIME) > F.col("before")[TIME]))
-            flagged = followed.where(is_accepted).withColumns(
-                {"changed_at": F.col(TIME), "old_status": health_flag(f"before.{VALUE}"), "new_status": health_flag()}
-            )
-            changes = flagged.where(F.col("old_status") != F.col("new_status"))
-            self.alerts.append(changes.select(*HEALTH_CHANGE.names), step)
-            self.accepted.replace(greatest_per_key(readings, SERIES, precedence, [VALUE, TIME]), step)
+        ranked = F.struct(*precedence, VALUE)
+        is_accepted = F.isnotnull("sent") & (F.isnull("before") | (F.col(TIME) > F.col("before")[TIME]))
+        is_outdated = ((F.col("next_time") > F.col(TIME)) | (F.col("before") >= ranked)).eqNullSafe(True)
+        # Adding zero turns -0.0 into 0.0.
+        new = batch.withColumn(VALUE, F.col(VALUE) + 0.0)
+        with cached(new.unionByName(self.accepted.read(), allowMissingColumns=True)) as readings:
+            ahead = Neighbours(lambda window: {"next_time": F.lead(TIME).over(window)}, after=1)
+            series = OrderedGroups.of(readings, SERIES, arrival, ahead, allow_copies=True)
+            followed = series.with_running(inclusive=False, before=folds.greatest(ranked)).rows
+            flagged = followed.withColumns({"old_status": health_flag(f"before.{VALUE}"), "new_status": health_flag()})
+            judged = flagged.withColumn("is_change", is_accepted & (F.col("old_status") != F.col("new_status")))
+            with cached(judged.where(F.col("is_change") | ~is_outdated).drop("before", "next_time")) as notable:
+                changes = notable.where("is_change").withColumnRenamed(TIME, "changed_at")
+                self.alerts.append(changes.select(*HEALTH_CHANGE.names), step)
+                self.accepted.replace(greatest_per_key(notable, SERIES, precedence, [VALUE, TIME]), step)
 
     def read(self) -> DataFrame:
         return self.alerts.read()

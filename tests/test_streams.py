@@ -262,6 +262,41 @@ def minutely(count: int) -> list[tuple]:
     return [(0, offset, at(offset), None, payload("s", 99, at(offset))) for offset in range(count)]
 
 
+def follow_health(job: HealthChanges, rows: list[tuple], number: int = 0) -> None:
+    job.apply(job.prepare(frame(job.spark, rows, schemas.MESSAGE)), Step("test", number))
+
+
+def test_readings_are_shuffled_once_for_alerts_and_state(spark, tmp_path):
+    job, rows = HealthChanges(spark, tmp_path), minutely(1000)
+    assert len(rows) <= records_shuffled(spark, lambda: follow_health(job, rows)) < 1.1 * len(rows)
+    assert_rows(job.read(), [("s", "VIBRATION", at(0), "HEALTHY", "CRITICAL", 99.0)])
+    assert_rows(job.accepted.read(), [("s", "VIBRATION", 99.0, at(999))])
+
+
+def test_a_flood_of_one_message_is_merged_before_the_shuffle(spark, tmp_path, tiny_blocks):
+    job, rows = HealthChanges(spark, tmp_path), minutely(10) + minutely(1) * 2000
+    assert 0 < records_shuffled(spark, lambda: follow_health(job, rows)) < len(rows) / 10
+    assert_rows(job.read(), [("s", "VIBRATION", at(0), "HEALTHY", "CRITICAL", 99.0)])
+
+
+def test_health_is_followed_alike_in_blocks_and_with_copies(spark, tmp_path, odd_tables, odd_data, tiny_blocks):
+    job = HealthChanges(spark, tmp_path)
+    for number, rows in enumerate(in_sending_order(odd_tables["sensor_messages"])):
+        follow_health(job, rows, number)
+    assert_matches_sql(job.read(), SQL["stream_health_changes"], odd_data)
+
+
+def test_the_newest_reading_outlasts_ties_stragglers_and_empty_batches(spark, tmp_path):
+    readings = [("s", 99, 0), ("s", 95, 5), ("s", 80, 5), ("s", 10, 3), ("s", None, 9), (None, 80, 9)]
+    rows = [(None, sent, at(sent), None, payload(*what, at(taken))) for sent, (*what, taken) in enumerate(readings)]
+    later = [(0, 0, at(7), None, payload("s", 80, at(4))), (0, 0, at(8), None, payload("s", -0.0, at(6)))]
+    job = HealthChanges(spark, tmp_path)
+    for number, batch in enumerate([[], [*rows, (0, 1, at(0), None, None)] * 2, [], later]):
+        follow_health(job, batch, number)
+    changes = job.read().selectExpr("changed_at", "old_status", "new_status", "string(metric_value)")
+    assert_rows(changes, [(at(0), "HEALTHY", "CRITICAL", "99.0"), (at(6), "CRITICAL", "HEALTHY", "0.0")])
+
+
 def plans_run(spark, action) -> list[str]:
     """The physical plans of the statements that an action runs."""
 
