@@ -54,12 +54,14 @@ class ScheduledRun(LakeGate):
         self.history.snapshot(self.staged(), claim.taken_at)
 
     def build_models(self, claim: Claim) -> None:
-        self.warehouse.build(self.messages, self.history.table, claim.step)
+        self.warehouse.build(self.messages, self.history.table, claim.step, check_silver=self.check_silver)
+
+    def check_silver(self, readings: DataFrame) -> None:
+        checks.check_rows(readings, silver_checks())
 
     def check(self, claim: Claim) -> None:
         side_by_side(
             self.spark,
             lambda: checks.check_arrivals(self.warehouse.read("sensor_messages"), [claim.taken_at]),
-            lambda: checks.check_rows(self.warehouse.read("silver_readings"), silver_checks()),
             lambda: checks.check_counts(self.staged(), self.warehouse.master.read()),
         )

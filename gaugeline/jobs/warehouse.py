@@ -1,5 +1,6 @@
 """Build the bronze, silver and gold models and publish them in the session's catalog."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,11 +52,19 @@ class Warehouse:
     def read(self, model: str) -> DataFrame:
         return self.spark.table(self.name(model))
 
-    def build(self, messages: Source, history: Source, step: Step | None = None, full_refresh: bool = False) -> None:
+    def build(
+        self,
+        messages: Source,
+        history: Source,
+        step: Step | None = None,
+        full_refresh: bool = False,
+        check_silver: Callable[[DataFrame], object] = lambda rows: None,
+    ) -> None:
         """Build every model from the landed messages and the history. Views follow those two from then on.
 
         Tables are rebuilt whole, except that the master is merged into unless `full_refresh` is set; `step` keeps a
-        retry from merging twice. A table switches to its new files only once they are complete.
+        retry from merging twice. A table switches to its new files only once they are complete. `check_silver` gets
+        the rows of the new silver table while they are still at hand, so that it need not read them back.
         """
         for schema in sorted(set(MODEL_SCHEMAS.values())):
             location = quoted((self.home / schema).uri)
@@ -68,12 +77,17 @@ class Warehouse:
         # The messages are read once, and all tables are built from the same ones even if more are landing.
         with cached(bronze.status_readings(bronze.typed_messages(self._rows(messages)))) as status:
             typed = status.withColumnRenamed("ingestion_ts", "ingestion_timestamp")
+            cleaned = silver.silver_readings(typed)
+            # Silver goes first and fills the cache. Writes that began beside it would decode some messages again.
+            self._rebuild("silver_readings", cleaned)
             side_by_side(
                 self.spark,
-                lambda: self._rebuild_silver_and_its_summaries(typed),
+                lambda: self._rebuild("sensor_metric_summary", gold.sensor_metric_summary(cleaned)),
+                lambda: self._rebuild("hourly_metric_stats", gold.hourly_metric_stats(cleaned)),
                 lambda: self._rebuild("hourly_sensor_stats", gold.hourly_sensor_stats(status)),
                 lambda: self._rebuild("document_sensors", empty_frame(self.spark, schemas.DOCUMENT_SENSOR)),
                 lambda: self._merge_master(bronze.bronze_readings(typed), step, full_refresh),
+                lambda: check_silver(cleaned),
             )
 
         inputs = {"master": self.name(MASTER_MODEL), "history": self.name("sensor_history")}
@@ -109,15 +123,6 @@ class Warehouse:
     def _rebuild(self, model: str, rows: DataFrame) -> None:
         self._publish(model, Table(self.spark, self._folder(model)).replace(rows))
 
-    def _rebuild_silver_and_its_summaries(self, typed: DataFrame) -> None:
-        self._rebuild("silver_readings", silver.silver_readings(typed))
-        cleaned = self.read("silver_readings")
-        side_by_side(
-            self.spark,
-            lambda: self._rebuild("sensor_metric_summary", gold.sensor_metric_summary(cleaned)),
-            lambda: self._rebuild("hourly_metric_stats", gold.hourly_metric_stats(cleaned)),
-        )
-
     def _merge_master(self, readings: DataFrame, step: Step | None, full_refresh: bool) -> None:
         rows = master.latest_per_sensor(readings) if full_refresh else master.merge(self.master.read(), readings)
         self._publish(MASTER_MODEL, self.master.replace(rows, step))

@@ -15,11 +15,13 @@ from gaugeline.jobs.hourly_refresh import HourlyStatsTable
 from gaugeline.jobs.scheduled import ScheduledRun
 from gaugeline.jobs.warehouse import Warehouse
 from gaugeline.operators import quality
+from gaugeline.plans import cross_check_sql
 from gaugeline.sources.tables import table_sql
 from gaugeline.storage.ledger import NO_WAITING
 from gaugeline.storage.table import Table
-from tests.comparison import assert_rows
+from tests.comparison import assert_matches_sql, assert_rows
 from tests.samples import arrow_table, at, frame, messages, payload, write_data_folder
+from tests.shuffles import records_read
 
 BATCH_FILE = "sensor_batch_1.parquet"
 
@@ -98,6 +100,29 @@ def test_views_follow_their_inputs_and_tables_outlive_a_failed_rebuild(spark, pl
     assert_rows(spark.sql(f"SELECT * FROM {warehouse.name('metric_health_summary')}"), [("m", 1.0, 3, at(0))])
 
 
+def test_silver_is_summed_up_and_checked_without_being_read_back(spark, plant, caplog):
+    rows = [(0, n, at(n), None, payload("a", n or None, at(n))) for n in range(1000)]
+    write_data_folder(plant, sensor_messages=rows)
+    site = site_at(spark, plant)
+    with caplog.at_level(logging.WARNING, "gaugeline"):
+        read = records_read(spark, lambda: site.run(at(30), NO_WAITING))
+    # Once for the models, and once more for the times of arrival.
+    assert len(rows) <= read < 2.1 * len(rows)
+    assert "not_null_metric_value: 1 of 1000 rows fail" in caplog.messages
+    assert_rows(site.warehouse.read("sensor_metric_summary"), [("a", "VIBRATION", 1000, 500.0, 999.0, 909)])
+
+
+@pytest.mark.parametrize("is_empty", [False, True])
+def test_summaries_and_checks_cover_nulls_repeats_and_no_messages(spark, tmp_path, odd_data, is_empty):
+    data, sql, checked = write_data_folder(tmp_path) if is_empty else odd_data, cross_check_sql(), []
+    warehouse = Warehouse(spark, tmp_path / "warehouse", f"test_{uuid4().hex}_")
+    sources = [table_sql(data, name) for name in ("sensor_messages", "sensor_history")]
+    warehouse.build(*sources, check_silver=lambda rows: checked.extend(rows.collect()))
+    assert_rows(checked, warehouse.read("silver_readings"))
+    for model in ("silver_readings", "sensor_metric_summary", "hourly_metric_stats", "hourly_sensor_stats"):
+        assert_matches_sql(warehouse.read(model), sql[model], data)
+
+
 def test_a_late_load_corrects_its_hour_once(spark, tmp_path, stop_before_commit):
     rows = [("a", "m (C)", 1.0, at(0), None, at(0)), ("a", "M", 3.0, at(59), None, at(3000))]
     stats = HourlyStatsTable(spark, tmp_path / "stats").refresh(frame(spark, rows[:1], schemas.STAGED_READING))
