@@ -33,6 +33,10 @@ def _is_object() -> Column:
     return F.col("record_content").isNotNull()
 
 
+def _create_ms() -> Column:
+    return floor_div(to_micros("create_time"), 1000)
+
+
 class Landing(StreamJob):
     """Each message goes once into `records` if its payload is a JSON object, and into `dead_letters` if not."""
 
@@ -63,15 +67,17 @@ class Landing(StreamJob):
                 self.dead_letters.add_new(others.select(*MESSAGE.names), step)
 
     def read(self) -> DataFrame:
-        """The landed records with their metadata unpacked and their content as JSON text."""
+        """The landed records with their metadata unpacked and their content as JSON text.
+
+        The id and time come from their plain columns, which costs far less than finding them in the metadata.
+        """
         as_text = self.records.read().withColumn("record_content", F.to_json("record_content"))
-        return as_text.selectExpr(
-            "variant_get(record_metadata, '$.partition', 'bigint') AS partition_id",
-            "variant_get(record_metadata, '$.offset', 'bigint') AS message_offset",
-            "variant_get(record_metadata, '$.topic', 'string') AS topic",
-            "variant_get(record_metadata, '$.CreateTime', 'bigint') AS create_ms",
-            "variant_get(record_metadata, '$.key', 'string') AS message_key",
-            "cardinality(json_object_keys(record_content)) AS field_count",
+        return as_text.select(
+            *MESSAGE_ID,
+            F.variant_get("record_metadata", "$.topic", "string").alias("topic"),
+            _create_ms().alias("create_ms"),
+            F.variant_get("record_metadata", "$.key", "string").alias("message_key"),
+            F.cardinality(F.json_object_keys("record_content")).alias("field_count"),
             "record_content",
         )
 
@@ -80,7 +86,7 @@ class Landing(StreamJob):
             F.lit(self.topic).alias("topic"),
             F.col("partition_id").alias("partition"),
             F.col("message_offset").alias("offset"),
-            floor_div(to_micros("create_time"), 1000).alias("CreateTime"),
+            _create_ms().alias("CreateTime"),
             F.col("message_key").alias("key"),
         )
         parsed = bronze.decode(messages.selectExpr("*", evaluated_once_sql(record_content=json_object_sql("payload"))))

@@ -451,6 +451,17 @@ def test_null_ids_reused_ids_and_batches_without_objects(spark, tmp_path, monkey
     assert job.records.partitions() == ["2024-03-09", NULL_PARTITION]
 
 
+def test_ids_and_times_are_read_from_plain_columns_and_equal_the_metadata(spark, tmp_path):
+    rows = [(0, 2**40, EPOCH - timedelta(microseconds=1), "k", "{}"), (None, None, None, None, "{}"), *minutely(2)]
+    job = Landing(spark, tmp_path)
+    assert job.read().isEmpty()
+    job.apply(frame(spark, rows * 2, schemas.MESSAGE), Step("test"))
+    stored = [f"variant_get(record_metadata, '$.{name}', 'bigint')" for name in ("partition", "offset", "CreateTime")]
+    assert_rows(job.read().select(*schemas.MESSAGE_ID, "create_ms"), job.records.read().selectExpr(*stored))
+    assert "create_time" in job.read()._jdf.queryExecution().executedPlan().toString()
+    assert "$.offset" not in job.read()._jdf.queryExecution().analyzed().toString()
+
+
 def test_the_surroundings_of_new_excesses_are_not_broadcast(spark, tmp_path):
     job = HeatWithVibration(spark, tmp_path)
     new = job.excesses.add_new(job.prepare(frame(spark, minutely(5), schemas.MESSAGE)), Step("test"))
